@@ -1,0 +1,15 @@
+"""Independent Spark actions, submitted side by side so that a small one waits for no large one."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
+    """Run all actions to their end, in the caller's job group, then raise the first error."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    for action in running:
+        action.result()
