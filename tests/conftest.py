@@ -3,6 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import awkward_tables
+from tests.support import settings, write_extract
 from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
@@ -31,6 +33,33 @@ def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_extract(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_extract(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_extract(tmp_path_factory) -> str:
+    return write_extract(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def spread_out(spark):
+    """Make small tables behave like large ones: several partitions, and no automatic broadcast."""
+    large = {
+        "spark.sql.shuffle.partitions": "5",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with settings(spark, large):
+        yield
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))

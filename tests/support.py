@@ -88,9 +88,13 @@ def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
 
 
 def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> None:
-    """The result has the rows of its SQL definition, in any order. Only run ids go unchecked."""
-    columns, expected = run_sql(folder, definition(name))
-    result = result.drop("run_id")
+    """The result has the rows of its SQL definition. Only run ids go unchecked."""
+    assert_same_rows(result.drop("run_id"), definition(name), folder)
+
+
+def assert_same_rows(result: DataFrame, sql: str, folder: Path | str) -> None:
+    """Rows match in any order: floats to nine digits, and everything else exactly."""
+    columns, expected = run_sql(folder, sql)
     assert result.columns == columns
 
     def exact_part(row):

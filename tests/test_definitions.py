@@ -15,6 +15,16 @@ DEFINED = {
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_the_sample_extract(spark, data_dir, name):
-    source = str(data_dir / "sf0.01")
-    assert_matches_definition(DEFINED[name](spark, source), name, source)
+def test_on_the_sample_extract(spark, sample_extract, name):
+    assert_matches_definition(DEFINED[name](spark, sample_extract), name, sample_extract)
+
+
+@pytest.mark.usefixtures("spread_out")
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_rows_spread_over_partitions(spark, awkward_extract, name):
+    assert_matches_definition(DEFINED[name](spark, awkward_extract), name, awkward_extract)
+
+
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_empty_tables(spark, empty_extract, name):
+    assert_matches_definition(DEFINED[name](spark, empty_extract), name, empty_extract)

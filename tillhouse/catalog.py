@@ -12,6 +12,13 @@ AREAS = (
     "quality",
     "star",
     "marts",
+    "incremental",
+    "streaming",
+    "audits",
+    "analytics",
+    "inventory",
+    "baskets",
+    "models",
 )
 
 

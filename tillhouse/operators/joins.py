@@ -1,6 +1,6 @@
 """Joins and unions."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,3 +35,15 @@ def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) ->
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more DataFrames with the same columns."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def new_matches(
+    left_before: DataFrame,
+    left_new: DataFrame,
+    right_before: DataFrame,
+    right_new: DataFrame,
+    join: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """The rows that an inner join gains when both of its sides grow, each exactly once."""
+    right_all = right_before.unionByName(right_new)
+    return join(left_new, right_all).unionByName(join(left_before, right_new))

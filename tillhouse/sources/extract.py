@@ -34,14 +34,12 @@ def source_name(table: Table) -> str:
     return table.name.replace(".", "_")
 
 
-def split_by_arrival(
-    rows: DataFrame, cut_offs: Sequence[date], arrival: str = "ingested_at"
-) -> list[DataFrame]:
+def split_by_arrival(rows: DataFrame, cut_offs: Sequence[date]) -> list[DataFrame]:
     """The deliveries that brought `rows`, had one been made at each of the ascending cut-offs.
 
     There is one more delivery than cut-offs. The last also has the rows of unknown arrival.
     """
-    arrived = F.col(arrival)
+    arrived = F.col("ingested_at" if "ingested_at" in rows.columns else "received_at")
     bounds = [moment(cut_off) for cut_off in cut_offs]
     return [
         rows.where(arrived < bounds[0]),
