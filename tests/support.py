@@ -4,6 +4,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
+from itertools import count
 from pathlib import Path
 
 import duckdb
@@ -14,19 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from tillhouse.definitions import definition
-from tillhouse.sources import schemas
+from tillhouse.definitions import definition, with_shared_terms
 from tillhouse.sources.extract import source_name
+from tillhouse.sources.schemas import SOURCE_TABLES
 from tillhouse.sources.tables import TIME, Table
-
-SOURCE_TABLES = (
-    *schemas.RAW_TABLES,
-    schemas.ORDER_UPDATES,
-    schemas.CUSTOMER_PROFILES,
-    schemas.SALES_FEED,
-    schemas.PURCHASE_FILES,
-    schemas.QUALITY_RULES,
-)
+from tillhouse.sources.warehouse import Warehouse
 
 
 def arrow_table(schema: StructType, records: list[dict]) -> pa.Table:
@@ -87,9 +80,16 @@ def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
+def shared_term(folder: Path | str, term: str) -> list[dict]:
+    """The rows of a term of the SQL definitions, such as `booked_orders`."""
+    columns, rows = run_sql(folder, with_shared_terms(f"SELECT * FROM {term}"))
+    return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
 def assert_matches_definition(result: DataFrame, name: str, folder: Path | str) -> None:
-    """The result has the rows of its SQL definition. Only run ids go unchecked."""
-    assert_same_rows(result.drop("run_id"), definition(name), folder)
+    """The result has the rows of its SQL definition, but for the columns that no SQL can state."""
+    fixed = result.drop("run_id", "order_key", "sale_key", "purchase_key")
+    assert_same_rows(fixed, definition(name), folder)
 
 
 def assert_same_rows(result: DataFrame, sql: str, folder: Path | str) -> None:
@@ -123,3 +123,24 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class CrashingWarehouse(Warehouse):
+    """Dies once, right after its `crash_after`-th append or upsert has been stored."""
+
+    def __init__(self, spark: SparkSession, root: str, crash_after: int):
+        super().__init__(spark, root)
+        self._writes = count(1)
+        self._crash_after = crash_after
+
+    def append(self, table, rows, load_id):
+        super().append(table, rows, load_id)
+        self._maybe_crash()
+
+    def upsert(self, table, rows, load_id):
+        super().upsert(table, rows, load_id)
+        self._maybe_crash()
+
+    def _maybe_crash(self):
+        if next(self._writes) == self._crash_after:
+            raise InterruptedError("planned crash")

@@ -10,8 +10,21 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.quality.log import raw_tables
 from tillhouse.settings import EXTRACT_TIME, SEED
-from tillhouse.sources.extract import Extract
-from tillhouse.sources.schemas import RAW_ORDERS, RAW_PURCHASES, RAW_SALES, RAW_TABLES
+from tillhouse.sources.extract import Extract, source_name
+from tillhouse.sources.reports import row_counts
+from tillhouse.sources.schemas import (
+    RAW_ORDERS,
+    RAW_PURCHASES,
+    RAW_SALES,
+    RAW_TABLES,
+    SOURCE_TABLES,
+)
+
+
+def source_row_counts(spark: SparkSession, source: str) -> DataFrame:
+    """The rows of every table of an extract. Fails if a table or a declared column is missing."""
+    read = Extract(spark, source).read
+    return row_counts({source_name(table): read(table) for table in SOURCE_TABLES})
 
 
 def orphan_order_ids(spark: SparkSession, source: str) -> DataFrame:

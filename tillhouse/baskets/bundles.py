@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.items import basket_count, baskets_per_product
 from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
 from tillhouse.operators.joins import skew_safe_join, union_all
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 
 
 def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
@@ -18,13 +18,13 @@ def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int =
     all_baskets = basket_count(items)
     needed = max(min_baskets, -(-all_baskets // one_in))
     popular = baskets_per_product(items).where(F.col("baskets") >= needed).select("product_id")
-    items = materialize(skew_safe_join(items, popular, "product_id", how="left_semi"))
+    items = scratch_table(skew_safe_join(items, popular, "product_id", how="left_semi"))
 
     rarity = [
         F.struct(F.col(f"baskets_{side}").alias("baskets"), F.col(f"product_{side}").alias("id"))
         for side in "ab"
     ]
-    pairs = materialize(
+    pairs = scratch_table(
         with_product_baskets(frequent_pairs(items, needed), items).select(
             F.array("product_a", "product_b").alias("products"),
             F.least(*rarity).alias("rarest"),
@@ -35,12 +35,12 @@ def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int =
     # Popular products number at most `one_in` times the mean basket size at any scale, which
     # bounds these lists. Baskets with the same list are then counted as one, with a weight.
     lists = items.groupBy("basket").agg(F.sort_array(F.collect_list("product_id")).alias("held"))
-    contents = materialize(lists.where(F.size("held") > 2).groupBy("held").count())
+    contents = scratch_table(lists.where(F.size("held") > 2).groupBy("held").count())
 
     found = [pairs]
     while not found[-1].isEmpty():
         counted = _count(_one_larger(found[-1], pairs), contents, size=len(found) + 2)
-        found.append(materialize(counted.where(F.col("baskets") >= needed)))
+        found.append(scratch_table(counted.where(F.col("baskets") >= needed)))
 
     return union_all(found).select(
         "products",

@@ -7,7 +7,7 @@ into their baskets and back out, which takes time in proportion to the items.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.items import in_company
+from tillhouse.baskets.items import basket_sizes
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import materialize
 from tillhouse.operators.ordering import with_surrogate_key
@@ -26,7 +26,7 @@ def cross_sell_rank(
 
     The edge between two products weighs their number of shared baskets. Scores add up to 1.
     """
-    shared = materialize(in_company(items))
+    shared = materialize(skew_safe_join(items, basket_sizes(items).where("size > 1"), "basket"))
     weights = shared.groupBy("product_id").agg(
         F.sum(F.col("size") - 1).alias("weight"), F.max(F.struct("size", "basket")).alias("largest")
     )

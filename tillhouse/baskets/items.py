@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 from tillhouse.quality.cleanse import clean_sales
 
 
@@ -12,7 +12,7 @@ def basket_items(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """The distinct products on the clean lines of each booked order id, computed once."""
     lines = clean_sales(sales).where(F.col("product_id").isNotNull())
     booked = skew_safe_join(lines, orders.select("order_id").distinct(), "order_id", how="left_semi")
-    return materialize(booked.select(F.col("order_id").alias("basket"), "product_id").distinct())
+    return scratch_table(booked.select(F.col("order_id").alias("basket"), "product_id").distinct())
 
 
 def basket_count(items: DataFrame) -> int:
@@ -23,7 +23,5 @@ def baskets_per_product(items: DataFrame) -> DataFrame:
     return items.groupBy("product_id").agg(F.count("*").alias("baskets"))
 
 
-def in_company(items: DataFrame) -> DataFrame:
-    """The items that share their basket with another, each with the basket's `size`."""
-    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
-    return skew_safe_join(items, sizes.where(F.col("size") > 1), "basket")
+def basket_sizes(items: DataFrame) -> DataFrame:
+    return items.groupBy("basket").agg(F.count("*").alias("size"))

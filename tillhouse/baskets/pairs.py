@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.items import basket_count, baskets_per_product, in_company
+from tillhouse.baskets.items import basket_count, basket_sizes, baskets_per_product
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 
 MIN_SHARED_BASKETS = 3
 
@@ -16,8 +16,9 @@ LINK_PERCENT = 5
 # How many of a product's baskets are set aside at most. Each costs a lookup per candidate pair.
 _MOST_SET_ASIDE = 4
 
-# A basket is matched in blocks of about this many products, which can go to different tasks.
-_BLOCK = 64
+# Baskets of more products than this are large. They are matched in blocks of about this size,
+# which can go to different tasks.
+_BLOCK = 32
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> DataFrame:
@@ -25,32 +26,37 @@ def frequent_pairs(items: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> D
 
     Listing the pairs of every basket is quadratic in the largest one. This is a prefix-filtered
     overlap join instead (Bayardo and others, "Scaling Up All Pairs Similarity Search", 2007). Each
-    product sets aside its k largest baskets, for some k below `min_baskets`. A frequent pair loses
-    at most k shared baskets that way, so it still meets in the smaller ones. Only pairs that meet
-    there often enough are looked up in the baskets that were set aside.
+    product sets aside the k largest of its large baskets, for some k below `min_baskets`. A
+    frequent pair loses at most k shared baskets that way, so it still meets in a smaller one. Only
+    pairs that meet often enough are then looked up in the baskets that were set aside.
     """
     k = min(min_baskets - 1, _MOST_SET_ASIDE)
-    sized = materialize(in_company(items))
+    large = scratch_table(basket_sizes(items).where(F.col("size") > _BLOCK))
+    in_large = skew_safe_join(items, large, "basket")
 
     # Spark applies a limit on row_number within each task before the shuffle.
     by_size = Window.partitionBy("product_id").orderBy(F.desc("size"), "basket")
-    ranked = sized.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= k)
-    set_aside = ranked.groupBy("product_id").agg(F.collect_list("basket").alias("aside"))
-
-    matched = skew_safe_join(sized, set_aside, "product_id", how="left")
-    matched = matched.where(F.isnull("aside") | ~F.array_contains("aside", F.col("basket")))
-    candidates = _meetings(matched).where(F.col("met") >= min_baskets - k)
-
-    for product in ("product_a", "product_b"):
-        own = set_aside.toDF(product, f"{product}_aside")
-        candidates = skew_safe_join(candidates, own, product, how="left")
-    aside_a, aside_b = F.col("product_a_aside"), F.col("product_b_aside")
-    lookups = candidates.withColumn("basket", F.explode_outer(F.array_union(aside_a, aside_b)))
-    sought = F.when(F.array_contains(aside_a, F.col("basket")), F.col("product_b"))
-    lookups = lookups.withColumn("product_id", F.coalesce(sought, "product_a"))
+    ranked = in_large.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= k)
+    asides = scratch_table(ranked.groupBy("product_id").agg(F.collect_list("basket").alias("aside")))
 
+    sized = skew_safe_join(items, large, "basket", how="left")
+    kept = F.isnull("aside") | ~F.array_contains("aside", F.col("basket"))
+    candidates = _meetings(skew_safe_join(sized, asides, "product_id", how="left").where(kept))
+    for side in "ab":
+        own = asides.toDF(f"product_{side}", f"aside_{side}")
+        candidates = skew_safe_join(candidates, own, f"product_{side}", how="left")
+
+    # Null, and so nothing to look up, unless both products are in a large basket.
+    unchecked = F.array_union("aside_a", "aside_b")
+    within_reach = F.col("met") + F.when(unchecked.isNull(), 0).otherwise(k) >= min_baskets
+    sought = F.when(F.array_contains("aside_a", F.col("basket")), F.col("product_b"))
+    lookups = (
+        candidates.where(within_reach)
+        .withColumn("basket", F.explode_outer(unchecked))
+        .withColumn("product_id", F.coalesce(sought, "product_a"))
+    )
     return (
-        skew_safe_join(lookups, sized, "basket", "product_id", how="left")
+        skew_safe_join(lookups, in_large, "basket", "product_id", how="left")
         .groupBy("product_a", "product_b")
         .agg((F.max("met") + F.count("size")).alias("pair_baskets"))
         .where(F.col("pair_baskets") >= min_baskets)
@@ -80,7 +86,7 @@ def affinity_groups(items: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
     """Each product's group of directly or indirectly linked products, named after its smallest."""
     strong = F.col("pair_baskets") * 100 >= F.greatest("baskets_a", "baskets_b") * link_percent
     pairs = with_product_baskets(frequent_pairs(items), items)
-    links = materialize(pairs.where(strong).select("product_a", "product_b"))
+    links = scratch_table(pairs.where(strong).select("product_a", "product_b"))
 
     ends = links.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
     members = connected_components(links).toDF("product_id", "group_id")
@@ -98,8 +104,8 @@ def affinity_groups(items: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
 
 
 def _meetings(items: DataFrame) -> DataFrame:
-    """How often each two products have `met` among the given items."""
-    blocks = F.ceil(F.col("size") / _BLOCK)
+    """How often each two products have `met` among items, whose `size` is null in a small basket."""
+    blocks = F.coalesce(F.ceil(F.col("size") / _BLOCK), F.lit(1))
     one_block = F.pmod(F.xxhash64("product_id"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")
     first = items.select("basket", one_block, F.col("product_id").alias("product_a"))

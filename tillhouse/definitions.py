@@ -12,7 +12,12 @@ from importlib.resources import files
 
 def definition(name: str) -> str:
     """The complete statement for a name such as `marts/top_products`."""
-    return f"{_text('shared_terms')}SELECT * FROM {_subquery(name)}"
+    return with_shared_terms(f"SELECT * FROM {_subquery(name)}")
+
+
+def with_shared_terms(select: str) -> str:
+    """A SELECT statement, with the definitions of the shared terms in front of it."""
+    return _text("shared_terms") + select
 
 
 def _subquery(name: str) -> str:

@@ -11,15 +11,17 @@ PERCENT = DecimalType(5, 2)
 GRAND_TOTAL = DecimalType(38, 2)
 
 
-def net_amount(quantity: Column, unit_price: Column, discount_pct: Column) -> Column:
+def net_amount(
+    quantity: Column, unit_price: Column, discount_pct: Column, result: DecimalType = MONEY
+) -> Column:
     """The price of a line after its discount; null if an operand is null."""
     share_paid = (Decimal(100) - discount_pct) * Decimal("0.01")
-    return (quantity * unit_price * share_paid).cast(MONEY)
+    return (quantity * unit_price * share_paid).cast(result)
 
 
-def total_cost(quantity: Column, unit_cost: Column) -> Column:
+def total_cost(quantity: Column, unit_cost: Column, result: DecimalType = MONEY) -> Column:
     """The cost of a purchase; null if an operand is null."""
-    return (quantity * unit_cost).cast(MONEY)
+    return (quantity * unit_cost).cast(result)
 
 
 def total(amount: Column | str, result: DecimalType = MONEY) -> Column:

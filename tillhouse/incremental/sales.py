@@ -42,7 +42,7 @@ def load_sales(
 
     def keep_orders() -> None:
         ids = booked_orders(orders, as_of).select("order_id")
-        keyed = with_surrogate_key(ids, "order_key", ["order_id"], old_orders.count() + 1)
+        keyed = with_surrogate_key(ids, "order_key", start=old_orders.count() + 1)
         warehouse.append(ARRIVED_ORDERS, keyed, load_id)
 
     def keep_lines() -> None:

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import MONEY
-from tillhouse.ingest.raw import with_total_cost
+from tillhouse.functions.money import GRAND_TOTAL, MONEY, total_cost
 from tillhouse.ingest.verdicts import (
     ACCEPTED,
     not_yet_loaded,
@@ -37,13 +36,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cells = F.when(well_formed, F.regexp_extract_all(text, F.lit(f"({_FIELD}),")))
     split = lines.where(F.col("line_no") != 1).withColumn("cells", F.transform(cells, _unquoted))
 
-    given = {name: F.get("cells", index) for index, name in enumerate(_FIELDS)}
-    purchases = split.withColumns({name: _typed(cell, name) for name, cell in given.items()})
-    unreadable = [cell.isNotNull() & F.isnull(name) for name, cell in given.items()]
-    judged = with_verdict(purchases, F.isnull("cells"), unreadable, list(_FIELDS))
-    rejected_text = F.when(F.col("verdict") != ACCEPTED, F.col("line_text"))
-    judged = with_total_cost(judged).withColumn("line_text", rejected_text)
-    return judged.select(*LINE_INTAKE.columns)
+    cell = {name: F.get("cells", index) for index, name in enumerate(_FIELDS)}
+    purchases = split.withColumns({name: _typed(cell[name], name) for name in _FIELDS})
+    cost = total_cost(F.col("quantity"), F.col("unit_cost"), GRAND_TOTAL)
+    return with_verdict(
+        purchases.withColumn("total_cost", cost.try_cast(MONEY)),
+        RAW_PURCHASES,
+        text="line_text",
+        malformed=F.isnull("cells"),
+        given={name: value.isNotNull() for name, value in {**cell, "total_cost": cost}.items()},
+    ).select(*LINE_INTAKE.columns)
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:

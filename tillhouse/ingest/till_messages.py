@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.raw import with_net_amount
+from tillhouse.functions.money import GRAND_TOTAL, MONEY, net_amount
 from tillhouse.ingest.verdicts import (
     ACCEPTED,
     not_yet_loaded,
@@ -35,11 +35,15 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         "sale_date": parse_time(F.col("line.sale_date").cast("string"), "T"),
     }
     lines = opened.withColumns({name: typed.get(name, F.col(f"line.{name}")) for name in _FIELDS})
-    unreadable = [F.isnull(name) & (_json_type(name) != "VOID") for name in typed]
-    judged = with_verdict(lines, F.isnull("line"), unreadable, list(_FIELDS))
-    rejected_payload = F.when(F.col("verdict") != ACCEPTED, F.col("payload"))
-    judged = with_net_amount(judged).withColumn("payload", rejected_payload)
-    return judged.select(*MESSAGE_INTAKE.columns)
+    amount = net_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), GRAND_TOTAL)
+    given = {name: _json_type(name) != "VOID" for name in typed} | {"net_amount": amount.isNotNull()}
+    return with_verdict(
+        lines.withColumn("net_amount", amount.try_cast(MONEY)),
+        RAW_SALES,
+        text="payload",
+        malformed=F.isnull("line"),
+        given=given,
+    ).select(*MESSAGE_INTAKE.columns)
 
 
 def load_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:

@@ -1,6 +1,6 @@
 """What the parsers of text records share: one verdict per record, and where each record goes."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 from operator import or_
 
@@ -22,21 +22,25 @@ def parse_time(text: Column, separator: str) -> Column:
 
 
 def with_verdict(
-    records: DataFrame, malformed: Column, unreadable: Iterable[Column], fields: Sequence[str]
+    records: DataFrame, raw: Table, *, text: str, malformed: Column, given: Mapping[str, Column]
 ) -> DataFrame:
-    """Add each record's verdict, and blank the `fields` of those that are not accepted.
+    """Add a verdict to records that have their `text` and the typed columns of a `raw` table.
 
-    The first of the fields is the id, without which a record cannot be loaded.
+    `given` tells for a column whether the record has a value for it. If the typed column is null
+    all the same, the value did not fit. Accepted records keep only their typed columns, and the
+    others only their text.
     """
+    unreadable = [has_value & F.isnull(name) for name, has_value in given.items()]
     verdict = (
         F.when(malformed, "malformed")
         .when(reduce(or_, unreadable), "bad_value")
-        .when(F.isnull(fields[0]), "missing_id")
+        .when(F.isnull(raw.id_column), "missing_id")
         .otherwise(ACCEPTED)
     )
     accepted = F.col("verdict") == ACCEPTED
-    judged = records.withColumn("verdict", verdict)
-    return judged.withColumns({name: F.when(accepted, F.col(name)) for name in fields})
+    kept = {name: F.when(accepted, F.col(name)) for name in raw.columns_except("ingested_at")}
+    kept[text] = F.when(~accepted, F.col(text))
+    return records.withColumn("verdict", verdict).withColumns(kept)
 
 
 def not_yet_loaded(

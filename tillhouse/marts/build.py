@@ -54,6 +54,7 @@ RECIPES = {
     tables.STORE_PERFORMANCE_ORDER_GRAIN: Recipe(
         partial(summaries.store_performance, order_grain=True), (FACT_ORDERS, DIM_STORE, FACT_SALES)
     ),
+    tables.WEEKLY_SALES: Recipe(summaries.weekly_sales, (FACT_SALES, DIM_DATE)),
 }
 
 

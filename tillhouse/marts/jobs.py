@@ -28,6 +28,13 @@ def daily_sales_order_grain(
     return _stored(tables.DAILY_SALES_ORDER_GRAIN, Warehouse(spark, target), source, as_of)
 
 
+def weekly_sales(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Orders, units and revenue per trading week from Sunday, and the weekend's part of it."""
+    return _stored(tables.WEEKLY_SALES, Warehouse(spark, target), source, as_of)
+
+
 def monthly_revenue(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:

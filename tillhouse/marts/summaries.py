@@ -55,6 +55,22 @@ def daily_sales_summary(
     )
 
 
+def weekly_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Orders, units and revenue per calendar week, and the revenue of its Sunday and Saturday."""
+    week = ["year", "week_of_year"]
+    return (
+        _on_calendar(sales, "sale_date_key", dates, *week, "full_date", "is_weekend")
+        .groupBy(*week)
+        .agg(
+            F.min("full_date").alias("first_sale_day"),
+            F.count_distinct("order_key").alias("total_orders"),
+            F.sum("quantity").alias("total_quantity"),
+            total("net_amount").alias("net_revenue"),
+            total(F.when(F.col("is_weekend"), F.col("net_amount"))).alias("weekend_revenue"),
+        )
+    )
+
+
 def monthly_revenue(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per sale month of the calendar and category of the product."""
     return (

@@ -138,3 +138,19 @@ DAILY_SALES_ORDER_GRAIN = replace(DAILY_SALES_SUMMARY, name="semantic.mv_daily_s
 STORE_PERFORMANCE_ORDER_GRAIN = replace(
     STORE_PERFORMANCE, name="semantic.mv_store_performance_order_grain"
 )
+
+# Also built on request.
+WEEKLY_SALES = Table(
+    "semantic.mv_weekly_sales",
+    dict(
+        year=INT,
+        week_of_year=INT,
+        first_sale_day=DAY,
+        total_orders=LONG,
+        total_quantity=LONG,
+        net_revenue=MONEY,
+        weekend_revenue=MONEY,
+        refreshed_at=TIME,
+    ),
+    control="net_revenue",
+)

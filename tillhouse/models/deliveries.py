@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import days_between
 from tillhouse.marts.summaries import ON_TIME_DAYS
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 
 # An effect that rests on few purchases is pulled toward none, as if this many more showed none.
 _PRIOR_PURCHASES = 2
@@ -39,7 +39,7 @@ def delivery_days_model(purchases: DataFrame, cut_off: date) -> DataFrame:
     earlier = F.to_date("purchase_date") < cut_off
     for trait in ("supplier_id", "lot_class", "month"):
         residual = F.log1p("delivery_days") - F.col("estimate")
-        effects = materialize(_median_effects(delivered.where(earlier), trait, residual))
+        effects = scratch_table(_median_effects(delivered.where(earlier), trait, residual))
         delivered = (
             skew_safe_join(delivered, effects, trait, how="left")
             .withColumn("estimate", F.col("estimate") + F.zeroifnull("effect"))

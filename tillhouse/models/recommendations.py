@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.baskets.items import basket_count, baskets_per_product
 from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.quality.cleanse import bookable_lines
 
@@ -34,11 +34,11 @@ def product_recommendations(
     """
     lines = bookable_lines(sales).where(F.to_date("sale_date") < cut_off)
     buyers = orders.select("order_id", "customer_id").distinct()
-    bought = materialize(
+    bought = scratch_table(
         skew_safe_join(lines.select("order_id", "product_id").distinct(), buyers, "order_id")
     )
-    items = materialize(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
-    owned = materialize(bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
+    items = scratch_table(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
+    owned = scratch_table(bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
 
     candidates = _suggested(owned, items).unionByName(_popular(owned, items, places))
     purchases = owned.groupBy("customer_id").agg(F.sum("times").alias("purchases"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = scratch_table(_small_star(_large_star(links)))
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, into the shared folder, and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet, whose true size Spark knows before it plans a join.
+
+    Use it for a join side that may be small. If it is, Spark broadcasts it from the start, where
+    it would otherwise find that out only after shuffling the large side.
+    """
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

@@ -23,15 +23,14 @@ _POSITION = "_position"
 
 
 def with_surrogate_key(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str], start: int = 1
+    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
 ) -> DataFrame:
-    """Add a first column that numbers the rows from `start`, without gaps, in the given order.
+    """Add a first column that numbers the rows from `start`, without gaps.
 
-    The other columns break ties, so the same rows always get the same numbers.
+    With an `order_by` that has no ties, the same rows always get the same numbers. Without one,
+    the rows are numbered where they lie, which takes no shuffle.
     """
-    leading = {column for column in order_by if isinstance(column, str)}
-    tie_breakers = [column for column in rows.columns if column not in leading]
-    sliced = _sorted_slices(rows, [*order_by, *tie_breakers])
+    sliced = _sorted_slices(rows, order_by) if order_by else _slices(rows)
     sizes = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
 
     shifts = [0] * (max((size[0] for size in sizes), default=0) + 1)
@@ -150,18 +149,17 @@ def as_of_join(
 
 
 def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """The rows with their slice number and a position that counts up within the slice."""
     # The input partition salts the order, so that even a flood of equal rows is split. Unlike a
     # random salt it is the same when a lost task runs again.
     salted = rows.withColumn("_salt", F.spark_partition_id())
     in_order = salted.repartitionByRange(*order_by, "_salt").sortWithinPartitions(*order_by)
-    return materialize(
-        in_order.select(
-            *rows.columns,
-            F.spark_partition_id().alias(_SLICE),
-            F.monotonically_increasing_id().alias(_POSITION),
-        )
-    )
+    return _slices(in_order.drop("_salt"))
+
+
+def _slices(rows: DataFrame) -> DataFrame:
+    """The rows with the number of their partition, and a position that counts up within it."""
+    places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(places))
 
 
 def _rows_before(partition: Sequence[str], order: Column):

@@ -110,6 +110,7 @@ def refresh(
         SILVER_STAGE: lambda: check_and_build_star(warehouse, warehouse, as_of),
         SEMANTIC_STAGE: lambda: build_marts(warehouse, as_of),
     }
+    logger.info("run %s refreshes %s as of %s", run_id, warehouse.root, as_of.isoformat())
     with warehouse.folder("_lock").lock(STAGE_LEASE) as renew_lease:
         if journal.overtaken():
             raise ValueError(f"run {run_id} cannot be resumed: a later run has replaced its tables")

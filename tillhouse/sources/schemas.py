@@ -125,3 +125,12 @@ QUALITY_RULES = Table(
         parent_column=TEXT,
     ),
 )
+
+SOURCE_TABLES = (
+    *RAW_TABLES,
+    ORDER_UPDATES,
+    CUSTOMER_PROFILES,
+    SALES_FEED,
+    PURCHASE_FILES,
+    QUALITY_RULES,
+)

@@ -126,18 +126,18 @@ class Warehouse:
         ]
 
     def register(self, tables: Iterable[Table]) -> None:
-        """Let Spark SQL query replaced tables by name, as in `FROM silver.fact_sales`.
+        """Let Spark SQL query tables without a merge key by name, as in `FROM silver.fact_sales`.
 
         The views show the loads that are current now, so register again after a refresh.
         """
         for table in tables:
-            folders = self.folders(table)
-            if len(folders) != 1:
-                raise ValueError(f"{table.name} is not stored as one full load")
+            folders = [folder.replace("`", "``") for folder in self.folders(table)]
+            if table.merge_key or not folders:
+                raise ValueError(f"{table.name} is not stored as plain Parquet folders")
             layer, _ = table.name.split(".")
-            files = folders[0].replace("`", "``")
+            loads = " UNION ALL ".join(f"SELECT * FROM parquet.`{folder}`" for folder in folders)
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
-            self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS FROM parquet.`{files}`")
+            self.spark.sql(f"CREATE OR REPLACE VIEW {table.name} AS {loads}")
 
     def _write(self, table: Table, rows: DataFrame, extent: str, load_id: str) -> None:
         # The random part keeps a retry out of the folder that a failed attempt left.
@@ -151,16 +151,20 @@ class Warehouse:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
             return self.spark.range(0).limit(0).select(*nulls)
 
-        reader = self.spark.read.schema(table.schema.add("load", TEXT))
-        folders = [self._load_path(table, load.number) for load in loads]
-        rows = reader.option("basePath", self._path(table)).parquet(*folders)
+        rows = self._scan(table, loads)
         if table.merge_key and len(loads) > 1:
-            upserted = rows.where(F.col("load") > loads[0].number)
+            # Scanned on their own, small upserts are seen to be small and spare the rest a shuffle.
+            upserted = self._scan(table, loads[1:])
             newest = upserted.groupBy(*table.merge_key).agg(F.max("load").alias("newest_load"))
             rows = skew_safe_join(rows, newest, *table.merge_key, how="left", match_nulls=True)
             rows = rows.where(F.col("load") == F.coalesce("newest_load", "load"))
         return rows.select(*table.columns)
 
+    def _scan(self, table: Table, loads: list[_Load]) -> DataFrame:
+        reader = self.spark.read.schema(table.schema.add("load", TEXT))
+        folders = [self._load_path(table, load.number) for load in loads]
+        return reader.option("basePath", self._path(table)).parquet(*folders)
+
     def _loads(self, table: Table) -> list[_Load]:
         markers = (name.split(".", 2) for name in self._markers(table).names())
         return [_Load(number, extent, unquote(load_id)) for number, extent, load_id in markers]

@@ -97,15 +97,17 @@ def sold_products(sales: DataFrame) -> DataFrame:
 
     Where lines disagree, the greatest name and the greatest category survive, each on its own.
     """
-    return (
+    # Spark sorts its input to take the maximum of text, so reduce the lines by hashing first.
+    descriptions = (
         sales.where(F.col("quantity") > 0)
-        .groupBy("product_id")
-        .agg(
-            F.max("product_name").alias("product_name"),
-            F.max("category").alias("category"),
-            F.sum("unit_price").alias("price_sum"),
-            F.count("unit_price").alias("price_count"),
-        )
+        .groupBy("product_id", "product_name", "category")
+        .agg(F.sum("unit_price").alias("price_sum"), F.count("unit_price").alias("price_count"))
+    )
+    return descriptions.groupBy("product_id").agg(
+        F.max("product_name").alias("product_name"),
+        F.max("category").alias("category"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_count").alias("price_count"),
     )
 
 

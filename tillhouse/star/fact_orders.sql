@@ -1,7 +1,5 @@
-SELECT row_number() OVER (
-           ORDER BY order_date::DATE, order_id, customer_key, store_key, order_status,
-                    payment_method NULLS FIRST, channel NULLS FIRST, total_amount) AS order_key,
-       order_id, customer_key, customer_id, store_key, store_id,
+-- Without order_key, which is issued in no particular order.
+SELECT order_id, customer_key, customer_id, store_key, store_id,
        strftime(order_date, '%Y%m%d')::INTEGER AS order_date_key,
        order_status, payment_method, channel, total_amount,
        (SELECT count(*) FROM raw_sales line WHERE line.order_id = header.order_id) AS item_count,

@@ -1,8 +1,5 @@
-SELECT row_number() OVER (
-           ORDER BY purchase_date::DATE NULLS FIRST, purchase_id, supplier_key, product_key,
-                    store_key, quantity NULLS FIRST, unit_cost NULLS FIRST, total_cost,
-                    purchase_status, delivery_days NULLS FIRST) AS purchase_key,
-       purchase_id, supplier_key, supplier_id, product_key, product_id, store_key, store_id,
+-- Without purchase_key, which is issued in no particular order.
+SELECT purchase_id, supplier_key, supplier_id, product_key, product_id, store_key, store_id,
        strftime(purchase_date, '%Y%m%d')::INTEGER AS purchase_date_key,
        quantity, unit_cost, total_cost, purchase_status, delivery_days,
        TIMESTAMP '2025-06-30 12:00:00' AS loaded_at

@@ -1,7 +1,7 @@
 """The three facts: clean raw rows whose business ids are swapped for surrogate keys.
 
-A row whose id a dimension lacks drops out. Repeated rows all stay. Each fact is numbered, and so
-stored, in date order, which lets a scan of a few days skip most files.
+A row whose id a dimension lacks drops out. Repeated rows all stay. A fact's own key is issued in
+no particular order, which spares the largest tables a sort.
 
 No join is hinted, because every dimension grows with the data. Spark broadcasts those that it
 finds small, and splits the hot keys of the others, for which they should be stored tables.
@@ -63,8 +63,6 @@ def fact_purchases(
 
 def _numbered(rows: DataFrame, fact: Table, event_time: str) -> DataFrame:
     """The fact's columns but for the load time, with its date key and its own key added."""
-    own_key, business_id, *_ = fact.columns
-    day_key = f"{event_time}_key"
-    dated = rows.withColumn(day_key, date_key(event_time))
-    narrow = dated.select(*fact.columns_except(own_key, "loaded_at"))
-    return with_surrogate_key(narrow, own_key, [day_key, business_id])
+    dated = rows.withColumn(f"{event_time}_key", date_key(event_time))
+    narrow = dated.select(*fact.columns_except(fact.id_column, "loaded_at"))
+    return with_surrogate_key(narrow, fact.id_column)

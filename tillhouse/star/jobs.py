@@ -12,6 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import tables
 from tillhouse.star.build import build_star, with_business_ids
 from tillhouse.star.export import SALES_EXPORT, wide_sales
+from tillhouse.star.integrity import check_star
 
 
 def dim_customer(
@@ -73,6 +74,15 @@ def sales_star_export(
     return warehouse.replace(SALES_EXPORT, wide_sales(warehouse))
 
 
+def star_key_checks(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Store the star schema, verify its keys, and count the facts that lie outside the calendar."""
+    warehouse = Warehouse(spark, target)
+    build_star(warehouse, Extract(spark, source), as_of)
+    return check_star(warehouse)
+
+
 def _stored(
     table: Table, spark: SparkSession, source: str, target: str | None, as_of: datetime
 ) -> DataFrame:
