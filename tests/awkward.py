@@ -51,7 +51,8 @@ def awkward_tables(seed: int = 7) -> dict:
 
     def with_copies(rows, resend=False):
         copies = chance.choices(rows, k=len(rows) // 10) + [rows[0]] * 12
-        mixed = rows + [{**row, "ingested_at": time()} if resend else row for row in copies] + copies
+        resent = [{**row, "ingested_at": time()} if resend else row for row in copies]
+        mixed = rows + resent + copies
         chance.shuffle(mixed)
         return mixed
 

@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import settings, write_extract
-from tillhouse.session import build_session
+from tests.support import write_extract
+from tillhouse.session import build_session, session_settings
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # A zone with daylight saving time, so that a result which depends on the zone shows.
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            # A join that loses its condition fails instead of becoming a cross join.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -56,7 +58,7 @@ def spread_out(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, large):
+    with session_settings(spark, large):
         yield
 
 

@@ -1,7 +1,6 @@
 """Building small tables and comparing results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 from itertools import count
@@ -109,22 +108,6 @@ def assert_same_rows(result: DataFrame, sql: str, folder: Path | str) -> None:
         assert row == tolerant(wanted)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class CrashingWarehouse(Warehouse):
     """Dies once, right after its `crash_after`-th append or upsert has been stored."""
 

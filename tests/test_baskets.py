@@ -69,6 +69,7 @@ def test_page_rank_and_partners(spark, baskets, broadcast_products):
             inflow[b] += scores[a] * shared / weights[a]
         scores = {b: 0.15 / len(weights) + 0.85 * inflow[b] for b in weights}
 
-    found = cross_sell_rank(items_of(spark, baskets), 4, broadcast_products=broadcast_products).collect()
+    items = items_of(spark, baskets)
+    found = cross_sell_rank(items, iterations=4, broadcast_products=broadcast_products).collect()
     assert {row.product_id: row.score for row in found} == pytest.approx(scores, rel=1e-9)
     assert {row.product_id: row.partners for row in found} == Counter(a for a, _ in edges)

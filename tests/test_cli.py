@@ -18,7 +18,8 @@ def test_a_generated_warehouse_answers_sql(tmp_path, capsys):
     cli.main(["refresh", "--generate", "0.05", "--target", str(tmp_path)])
     assert "semantic.mv_top_products" in capsys.readouterr().out
 
-    counts = "SELECT 'orders', COUNT(*) FROM raw.orders UNION SELECT 'days', COUNT(*) FROM silver.dim_date"
+    counts = """SELECT 'orders', COUNT(*) FROM raw.orders
+                UNION SELECT 'days', COUNT(*) FROM silver.dim_date"""
     cli.main(["sql", counts, "--target", str(tmp_path)])
     printed = capsys.readouterr().out.replace(" ", "")
     assert "|orders|1500|" in printed and "|days|730|" in printed
@@ -26,7 +27,8 @@ def test_a_generated_warehouse_answers_sql(tmp_path, capsys):
 
 def test_a_job_takes_the_run_time_and_writes_its_result(awkward_extract, tmp_path):
     output = str(tmp_path / "result")
-    cli.main(["run", "clean_orders", "--source", awkward_extract, "--as-of", "2000-01-01", "--output", output])
+    options = ["--source", awkward_extract, "--as-of", "2000-01-01", "--output", output]
+    cli.main(["run", "clean_orders", *options])
     assert {time.year for time in pq.read_table(output)["order_date"].to_pylist()} == {1970}
 
 

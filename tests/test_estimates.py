@@ -29,9 +29,12 @@ def test_column_profile(spark, source):
         rows = read_records(source, table)
         for name, kind in table.columns.items():
             given = [row[name] for row in rows if row[name] is not None]
-            text = [given.count(""), max(map(len, given), default=None)] if kind == TEXT else [None] * 2
             *exact, estimate = found[table.name, name]
-            assert exact == [len(rows), len(rows) - len(given), *text]
+            assert exact[:2] == [len(rows), len(rows) - len(given)]
+            if kind == TEXT:
+                assert exact[2:] == [given.count(""), max(map(len, given), default=None)]
+            else:
+                assert exact[2:] == [None, None]
             assert estimate == pytest.approx(len(set(given)), rel=0.05)
 
 
@@ -48,7 +51,8 @@ def test_hot_keys(spark, source):
 def test_hot_keys_among_more_values_than_a_sketch_holds(spark):
     part = F.col("id") % 1000
     key = F.when(part < 10, "one percent").when(part < 14, "too rare").when(part < 900, F.hex("id"))
-    (found,) = hot_keys(spark.range(500_000, numPartitions=7).select(key.alias("k")), ["k"]).collect()
+    rows = spark.range(500_000, numPartitions=7).select(key.alias("key"))
+    (found,) = hot_keys(rows, ["key"]).collect()
     assert (found.key_value, found.rows_estimate) == ("one percent", pytest.approx(5000, abs=500))
 
 

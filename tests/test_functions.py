@@ -12,18 +12,16 @@ def values(rows, column):
 
 
 def test_a_net_amount_rounds_halves_away_from_zero(spark):
-    lines = frame(
-        spark,
-        "quantity int, price decimal(18,2), discount decimal(5,2)",
-        [(1, "4.69", "50"), (-1, "4.69", "50"), (2, "10", "120"), (2, "10", None), (None, "1", "0")],
-    )
+    rows = [(1, "4.69", 50), (-1, "4.69", 50), (2, "10", 120), (2, "10", None), (None, "1", 0)]
+    lines = frame(spark, "quantity int, price decimal(18,2), discount decimal(5,2)", rows)
     amounts = values(lines, money.net_amount(lines.quantity, lines.price, lines.discount))
     assert amounts == [Decimal("2.35"), Decimal("-2.35"), Decimal("-4.00"), None, None]
 
 
 def test_a_ratio_is_rounded_once_whatever_the_size_of_its_terms(spark):
     just_under_a_half = ("50000000000.00", 10**13 + 1)
-    cases = [("100.00", 20001), ("0.05", 2), ("-0.05", 2), ("-0.01", 3), ("2", 3), just_under_a_half]
+    cases = [("100.00", 20001), ("0.05", 2), ("-0.05", 2), ("-0.01", 3), ("2", 3)]
+    cases.append(just_under_a_half)
     terms = frame(spark, "amount decimal(28,2), n long", cases)
     with localcontext(prec=60):
         exact = [(Decimal(a) / n).quantize(Decimal("0.01"), ROUND_HALF_UP) for a, n in cases]
@@ -54,7 +52,8 @@ def test_an_hour_that_the_session_zone_skips_is_kept(spark):
 
 
 def test_days_between_counts_midnights(spark):
-    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [("2024-02-01 23:00", "2024-02-15 01:00")])
+    times = ("2024-02-01 23:00", "2024-02-15 01:00")
+    rows = frame(spark, "a timestamp_ntz, b timestamp_ntz", [times])
     assert values(rows, dates.days_between("a", "b")) == [14]
     assert values(rows, dates.days_between("b", "a")) == [-14]
 

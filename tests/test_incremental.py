@@ -1,4 +1,4 @@
-"""Merges give the rows of their SQL definitions through crashes, replays and any order of arrival."""
+"""Merges match their SQL definitions through crashes, replays and any order of arrival."""
 
 from datetime import date
 
@@ -24,7 +24,9 @@ CUT_OFFS = [date(2024, 3, 11), date(2025, 6, 1)]
         (jobs.daily_sales_incremental, 7),
     ],
 )
-def test_running_again_after_a_crash(spark, awkward_extract, tmp_path, monkeypatch, job, crash_after):
+def test_running_again_after_a_crash(
+    spark, awkward_extract, tmp_path, monkeypatch, job, crash_after
+):
     crashing = CrashingWarehouse(spark, str(tmp_path), crash_after)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(jobs, "Warehouse", lambda *_: crashing)
@@ -55,7 +57,8 @@ def test_profiles_in_reverse_and_repeated_under_a_new_id(spark, awkward_extract,
     first, second, third = split_by_arrival(profiles, CUT_OFFS)
     for number, delivery in enumerate([third, second, first, third]):
         customers.merge_profiles(warehouse, delivery, str(number))
-    result = warehouse.read(customers.CUSTOMER_HISTORY).withColumn("valid_to", time_text("valid_to"))
+    history = warehouse.read(customers.CUSTOMER_HISTORY)
+    result = history.withColumn("valid_to", time_text("valid_to"))
     assert_matches_definition(result, "incremental/customer_history", awkward_extract)
 
 

@@ -7,9 +7,16 @@ import pytest
 from tests.plain_parsers import read_message, read_purchase
 from tests.support import as_text, bag, read_records, table_of
 from tillhouse.ingest import jobs, purchase_files, synthetic, till_messages
+from tillhouse.operators import parallel
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources import schemas
-from tillhouse.sources.schemas import PURCHASE_FILES, RAW_ORDERS, RAW_PURCHASES, RAW_SALES, SALES_FEED
+from tillhouse.sources.schemas import (
+    PURCHASE_FILES,
+    RAW_ORDERS,
+    RAW_PURCHASES,
+    RAW_SALES,
+    SALES_FEED,
+)
 
 # Made up for the test, and most of them corrupted on purpose.
 PAYLOADS = {
@@ -18,7 +25,8 @@ PAYLOADS = {
         ' {"sale_id":"","quantity":null,"sale_date":null}\n',
         '{"sale_id":"S","quantity":-2147483648,"unit_price":1.005,"discount_pct":1e1}',
         '{"sale_id":"S","product_name":"13\\" \\u9752 \\ud83d\\udd0c ","till":{"quantity":"x"}}',
-        '{"sale_id":"S","sale_date":"2024-03-10T02:30:00","Quantity":"x","memo":"%s"}' % ("m" * 40_000),
+        '{"sale_id":"S","sale_date":"2024-03-10T02:30:00","Quantity":"x"}',
+        '{"memo":"' + "m" * 40_000 + '","sale_id":"S"}',
         '{"sale_id":"first","sale_id":"last"}',
     ],
     "malformed": [
@@ -59,7 +67,15 @@ LINES = {
         'U,V,N,P,13" screen,+5,.5,,,,ORDERED,' + "s" * 40_000,
         'U,V,"' + 'a"",' * 10_000 + '",P,N,"7","1e2",,,,,',
     ],
-    "malformed": ["", " ", "page break", "U,,,,,,,,,,", "U,,,,,,,,,,,,", 'U,,,,,,,,,,,"S', 'U,"V"x,,,,,,,,,,'],
+    "malformed": [
+        "",
+        " ",
+        "page break",
+        "U,,,,,,,,,,",
+        "U,,,,,,,,,,,,",
+        'U,,,,,,,,,,,"S',
+        'U,"V"x,,,,,,,,,,',
+    ],
     "bad_value": [
         ",,,,,12 boxes,,,,,,",
         "U,,,,,2147483648,,,,,,",
@@ -101,8 +117,9 @@ def test_odd_purchase_lines(spark):
 def test_an_amount_too_large_to_store_is_a_bad_value_and_stops_nothing(spark):
     payload = '{"sale_id":"S","quantity":2000000000,"unit_price":9e15,"discount_pct":0}'
     line = dict(line_id=1, line_no=2, line_text="U,,,,,2000000000,9e15,,,,,")
-    assert till_messages.parse_messages(messages(spark, [(1, payload)])).first().verdict == "bad_value"
-    assert purchase_files.parse_lines(table_of(spark, PURCHASE_FILES, [line])).first().verdict == "bad_value"
+    sale = till_messages.parse_messages(messages(spark, [(1, payload)])).first()
+    purchase = purchase_files.parse_lines(table_of(spark, PURCHASE_FILES, [line])).first()
+    assert sale.verdict == purchase.verdict == "bad_value"
 
 
 def test_the_sample_feed_is_loaded_once(spark, sample_extract, warehouse):
@@ -114,7 +131,9 @@ def test_the_sample_feed_is_loaded_once(spark, sample_extract, warehouse):
         assert {row.message_id: row.asDict() for row in found} == expected
 
     accepted = {n for n, row in expected.items() if row["verdict"] == "accepted"}
-    assert bag(warehouse.read(RAW_SALES).select("sale_id", "ingested_at")) == Counter(
+    stored = warehouse.read(till_messages.TILL_SALES)
+    assert stored.schema == RAW_SALES.schema
+    assert bag(stored.select("sale_id", "ingested_at")) == Counter(
         (expected[n]["sale_id"], feed[n]["received_at"]) for n in accepted
     )
     assert bag(warehouse.read(till_messages.QUARANTINED_MESSAGES)) == Counter(
@@ -123,7 +142,8 @@ def test_the_sample_feed_is_loaded_once(spark, sample_extract, warehouse):
 
 
 def test_the_sample_files_are_loaded_once(spark, sample_extract, warehouse):
-    lines = {r["line_id"]: r for r in read_records(sample_extract, PURCHASE_FILES) if r["line_no"] != 1}
+    files = read_records(sample_extract, PURCHASE_FILES)
+    lines = {line["line_id"]: line for line in files if line["line_no"] != 1}
     expected = {n: {"line_id": n, **read_purchase(row["line_text"])} for n, row in lines.items()}
     for _ in range(2):
         found = jobs.purchase_files_ingest(spark, sample_extract, warehouse.root).collect()
@@ -131,7 +151,7 @@ def test_the_sample_files_are_loaded_once(spark, sample_extract, warehouse):
         assert {row.line_id: row.asDict() for row in found} == expected
 
     rejected = {n for n, row in expected.items() if row["verdict"] != "accepted"}
-    assert warehouse.read(RAW_PURCHASES).count() == len(lines) - len(rejected)
+    assert warehouse.read(purchase_files.FILE_PURCHASES).count() == len(lines) - len(rejected)
     assert bag(warehouse.read(purchase_files.QUARANTINED_LINES)) == Counter(
         (*lines[n].values(), expected[n]["verdict"]) for n in rejected
     )
@@ -142,7 +162,7 @@ def test_a_load_that_stopped_after_its_intake_is_completed_by_the_next(spark, wa
     entered = till_messages.parse_messages(messages(spark, [first]))
     warehouse.append(till_messages.MESSAGE_INTAKE, entered, "stopped")
     till_messages.load_messages(warehouse, messages(spark, [first, second, second]), "next")
-    assert as_text(warehouse.read(RAW_SALES), "sale_id") == ["A", "B"]
+    assert as_text(warehouse.read(till_messages.TILL_SALES), "sale_id") == ["A", "B"]
 
 
 def assert_share(flags, share: float) -> None:
@@ -154,9 +174,8 @@ def assert_share(flags, share: float) -> None:
 def assert_uniform(values, labels) -> None:
     values, labels = list(values), list(labels)
     assert set(values) == set(labels)
-    counts = Counter(values)
     for label in labels:
-        assert_share([True] * counts[label] + [False] * (len(values) - counts[label]), 1 / len(labels))
+        assert_share((value == label for value in values), 1 / len(labels))
 
 
 def assert_in_past_year(times) -> None:
@@ -223,7 +242,7 @@ def test_generated_rows_depend_on_the_seed_and_not_on_the_tasks(spark, monkeypat
         return bag(synthetic.SyntheticExtract(spark, EXTRACT_TIME, 0.02, seed).read(table))
 
     in_few_tasks = generated(seed=1)
-    monkeypatch.setattr(synthetic, "_ROWS_PER_TASK", 11)
+    monkeypatch.setattr(parallel, "ROWS_PER_PARTITION", 11)
     assert generated(seed=1) == in_few_tasks != generated(seed=2)
 
 

@@ -1,4 +1,4 @@
-"""Models are accurate on rows they have not seen, learn nothing from those rows, and always answer."""
+"""Models are accurate on held-out rows, learn nothing from those rows, and always answer."""
 
 import math
 from collections import Counter, defaultdict
@@ -88,8 +88,9 @@ def test_customers_who_are_all_alike_share_a_segment(spark):
 def test_repeat_orders_are_ranked_and_calibrated(spark, sample_extract, orders_by_customer):
     rows = jobs.repeat_order_model(spark, sample_extract).collect()
     times = {c: [order["order_date"] for order in own] for c, own in orders_by_customer.items()}
+    end = APRIL + timedelta(90)
     assert {row[0]: row[1:3] for row in rows} == {
-        customer: (sum(t < APRIL for t in own), any(APRIL <= t < APRIL + timedelta(90) for t in own))
+        customer: (sum(time < APRIL for time in own), any(APRIL <= time < end for time in own))
         for customer, own in times.items()
         if min(own) < APRIL
     }
@@ -110,14 +111,17 @@ def test_later_orders_change_no_probability(read):
 
 
 def test_delivery_days_beat_the_median(spark, sample_extract):
-    took = [
-        (row["purchase_date"].year, (row["actual_delivery"].date() - row["purchase_date"].date()).days)
-        for row in read_records(sample_extract, RAW_PURCHASES)
-        if row["purchase_status"] == "DELIVERED" and row["actual_delivery"] and row["purchase_date"]
-    ]
-    usual = median(days for year, days in took if year < 2025 and days >= 0)
+    earlier, later = [], []
+    for row in read_records(sample_extract, RAW_PURCHASES):
+        placed, arrived = row["purchase_date"], row["actual_delivery"]
+        if row["purchase_status"] == "DELIVERED" and placed and arrived:
+            days = (arrived.date() - placed.date()).days
+            if days >= 0:
+                (earlier if placed.year < 2025 else later).append(days)
+    usual = median(earlier)
+
     rows = jobs.delivery_days_model(spark, sample_extract).collect()
-    assert Counter(r.delivery_days for r in rows) == Counter(d for y, d in took if y >= 2025 and d >= 0)
+    assert sorted(row.delivery_days for row in rows) == sorted(later)
     error = fmean(abs(row.predicted_days - row.delivery_days) for row in rows)
     assert error <= 0.75 * fmean(abs(usual - row.delivery_days) for row in rows)
 
@@ -125,7 +129,8 @@ def test_delivery_days_beat_the_median(spark, sample_extract):
 def test_delivery_predictions_need_neither_the_outcome_nor_any_history(read):
     purchases, cut_off = read(RAW_PURCHASES), date(2025, 1, 1)
     later, arrival = F.year("purchase_date") >= 2025, F.col("actual_delivery")
-    delay = F.when(later & (arrival > F.col("purchase_date")), timedelta(30)).otherwise(timedelta(0))
+    predicted = later & (arrival > F.col("purchase_date"))
+    delay = F.when(predicted, timedelta(30)).otherwise(timedelta(0))
     whole, delayed = (
         bag(delivery_days_model(given, cut_off).select("purchase_id", "predicted_days"))
         for given in (purchases, purchases.withColumn("actual_delivery", arrival + delay))
@@ -203,7 +208,8 @@ def recommended(spark, request) -> tuple[list[dict], dict[str, list]]:
 
 def test_recommendations_are_the_exact_top_of_all_unbought_products(recommended):
     lines, lists = recommended
-    bought = {(r["customer_id"], r["order_id"], r["product_id"]) for r in lines if r["sale_date"] < APRIL}
+    earlier = [line for line in lines if line["sale_date"] < APRIL]
+    bought = {(line["customer_id"], line["order_id"], line["product_id"]) for line in earlier}
     holders, owned = defaultdict(set), defaultdict(Counter)
     for customer, order, product in bought:
         holders[product].add(order)
@@ -249,7 +255,8 @@ def test_recommendations_beat_popularity(spark, data_dir):
 
 def test_each_kind_of_unusual_order_is_flagged_for_its_reason(spark):
     # Customer, total, amount of the one line, units.
-    cases = {f"usual {n}": (f"C{n % 20}", 20 + 10 * (n % 20), 20 + 10 * (n % 20), 2) for n in range(600)}
+    habits = [(f"C{n}", 20 + 10 * n, 20 + 10 * n, 2) for n in range(20)]
+    cases = {f"usual {n}": habit for n, habit in enumerate(habits * 30)}
     cases |= {f"trade {n}": ("trade", 400, 400, 2) for n in range(40)}
     odd = {
         "total_for_customer": ("C0", 400, 400, 2),
@@ -263,11 +270,11 @@ def test_each_kind_of_unusual_order_is_flagged_for_its_reason(spark):
         lines.append(dict(sale_id=name, order_id=name, net_amount=amount, quantity=units))
     unscored = [{**orders[0], "order_id": "twice"}] * 2 + [{**header, "order_id": "no customer"}]
 
-    scores = order_anomaly_scores(
-        table_of(spark, RAW_ORDERS, orders + unscored), table_of(spark, RAW_SALES, lines), EXTRACT_TIME
-    )
+    tables = table_of(spark, RAW_ORDERS, orders + unscored), table_of(spark, RAW_SALES, lines)
+    scores = order_anomaly_scores(*tables, EXTRACT_TIME)
     assert scores.count() == len(orders)
-    assert as_text(scores.where("needs_check"), "order_id", "main_reason") == [f"{n} {n}" for n in odd]
+    flagged = as_text(scores.where("needs_check"), "order_id", "main_reason")
+    assert flagged == [f"{name} {name}" for name in odd]
 
 
 def test_hundredfold_totals_stand_out_in_the_sample(read):

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_text, bag, frame, settings
+from tests.support import as_text, bag, frame
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_safe_join, with_membership
 from tillhouse.operators.lineage import materialize, scratch_table, shared_folder
@@ -20,9 +20,10 @@ from tillhouse.operators.ordering import (
     over_ordered_groups,
     with_surrogate_key,
 )
+from tillhouse.operators.parallel import run_together
 from tillhouse.operators.sampling import stratified_sample
-from tillhouse.operators.together import run_together
 from tillhouse.operators.versions import latest_per_key
+from tillhouse.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -129,13 +130,14 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(spark, how):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     }
-    with settings(spark, small_thresholds):
+    with session_settings(spark, small_thresholds):
         assert largest_partition(materialize(skew_safe_join(rows, totals, "key", how=how))) < 5_000
 
 
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100, 400), 300)
-    edges = [*pairwise(chain), *((50, n) for n in range(20, 50)), (1, 2), (2, 3), (3, 1), (2, 1), (7, 7)]
+    star, cycle = [(50, n) for n in range(20, 50)], [(1, 2), (2, 3), (3, 1), (2, 1)]
+    edges = [*pairwise(chain), *star, *cycle, (7, 7)]
     found = dict(connected_components(frame(spark, "a long, b long", edges)).collect())
     expected = dict.fromkeys(chain, 100) | dict.fromkeys(range(20, 51), 20) | {1: 1, 2: 1, 3: 1}
     assert found == expected
@@ -150,14 +152,16 @@ def test_a_sample_is_the_same_for_any_input_order_and_weighs_up_to_the_table(spa
     assert bag(sample) == bag(stratified_sample(shuffled, ["stratum"], 5, seed=1))
     assert bag(sample) != bag(stratified_sample(table, ["stratum"], 5, seed=2))
     assert bag(sample.select("stratum", "n")) <= Counter(rows)
-    assert bag(sample.drop("n")) == {("big", 80, 16.0): 5, (None, 2, 1.0): 2, ("copies", 30, 6.0): 5}
+    weighted = {("big", 80, 16.0): 5, (None, 2, 1.0): 2, ("copies", 30, 6.0): 5}
+    assert bag(sample.drop("n")) == weighted
 
 
 def test_copies_are_drawn_as_separate_rows(spark):
     # In each of 2,000 strata, 6 of 12 rows are copies. Their number among 4 is hypergeometric.
     rows = spark.range(24_000).selectExpr("id div 12 AS stratum", "greatest(id % 12, 5) AS n")
     drawn = stratified_sample(rows, ["stratum"], 4, seed=1)
-    copies = Counter(row[1] for row in drawn.groupBy("stratum").agg(F.count_if(drawn.n == 5)).collect())
+    strata = drawn.groupBy("stratum").agg(F.count_if(drawn.n == 5)).collect()
+    copies = Counter(count for _, count in strata)
     for count, ways in enumerate([15, 120, 225, 120, 15]):
         expected = 2000 * ways / 495
         assert abs(copies[count] - expected) < 4 * expected**0.5

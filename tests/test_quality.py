@@ -7,7 +7,7 @@ from tests.support import as_text, bag, frame, read_records, table_of
 from tillhouse.quality import checks, jobs
 from tillhouse.quality.checks import Check, CountRule
 from tillhouse.quality.cleanse import booked_orders
-from tillhouse.quality.log import QUALITY_LOG, status_summary
+from tillhouse.quality.log import QUALITY_HISTORY, status_summary
 from tillhouse.quality.rejects import QUARANTINES
 from tillhouse.quality.rules import run_rules
 from tillhouse.settings import EXTRACT_TIME
@@ -52,7 +52,7 @@ def test_history_keeps_one_run_id_per_run_and_is_not_doubled(spark, awkward_extr
 
     runs = bag(history.select("run_id"))
     assert list(runs.values()) == [12, 12, 12]
-    one_run = status_summary(warehouse.read(QUALITY_LOG), *next(iter(runs)))
+    one_run = status_summary(warehouse.read(QUALITY_HISTORY), *next(iter(runs)))
     assert sum(row.n for row in one_run.collect()) == 12
 
 
@@ -82,7 +82,8 @@ def test_declared_rules_match_a_count_by_hand(spark, sample_extract):
             "accepted_values": lambda: sum(value not in rule["accepted"] for value in given),
             "references": lambda: sum(value not in parents for value in given),
         }[kind]()
-        rate = (Decimal(100) * (len(rows) - failed) / len(rows)).quantize(Decimal("1e-4"), ROUND_HALF_UP)
+        passed = Decimal(100) * (len(rows) - failed) / len(rows)
+        rate = passed.quantize(Decimal("0.0001"), ROUND_HALF_UP)
         status = "PASS" if not failed else "WARN" if failed * 10 < len(rows) else "FAIL"
         return (len(rows), failed, rate, status)
 
@@ -91,6 +92,7 @@ def test_declared_rules_match_a_count_by_hand(spark, sample_extract):
     assert found == {rule["rule_id"]: outcome(rule) for rule in rules}
 
 
+TO_SALES = dict(rule_kind="references", parent_table="raw_sales")
 INVALID_RULES = [
     dict(table_name="raw_nothing", column_name="sale_id", rule_kind="not_null"),
     dict(column_name="SALE_ID", rule_kind="not_null"),
@@ -100,8 +102,8 @@ INVALID_RULES = [
     dict(column_name="quantity", rule_kind="not_future"),
     dict(column_name="quantity", rule_kind="accepted_values", accepted=["1"]),
     dict(column_name="region", rule_kind="accepted_values"),
-    dict(column_name="region", rule_kind="references", parent_table="raw_sales"),
-    dict(column_name="region", rule_kind="references", parent_table="raw_sales", parent_column="quantity"),
+    dict(column_name="region", **TO_SALES),
+    dict(column_name="region", **TO_SALES, parent_column="quantity"),
 ]
 
 
@@ -123,7 +125,7 @@ def test_invalid_rules_stop_no_others(spark):
         dict(column_name="region", rule_kind="accepted_values", accepted=[]),
         dict(column_name="quantity", rule_kind="at_least", lower_bound="1.01"),
         dict(column_name="region", rule_kind="unique"),
-        dict(column_name="quantity", rule_kind="references", parent_table="raw_sales", parent_column="unit_price"),
+        dict(column_name="quantity", **TO_SALES, parent_column="unit_price"),
     ]
     invalid = ["None INVALID"] * len(INVALID_RULES)
     graded = ["1 FAIL", "2 FAIL", "1 FAIL", "1 FAIL", "1 FAIL"]

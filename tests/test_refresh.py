@@ -8,7 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_text, assert_matches_definition, bag, read_records, run_sql, write_extract
+from tests.support import (
+    as_text,
+    assert_matches_definition,
+    bag,
+    read_records,
+    run_sql,
+    write_extract,
+)
 from tillhouse.definitions import definition
 from tillhouse.marts.tables import TOP_PRODUCTS
 from tillhouse.plans import jobs
@@ -43,7 +50,8 @@ def expected_report(awkward_extract, tmp_path_factory) -> set:
 
     def amount(quantity, price, discount=Decimal(0)):
         if None not in (quantity, price, discount):
-            return (quantity * price * (1 - discount / 100)).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            exact = quantity * price * (1 - discount / 100)
+            return exact.quantize(Decimal("0.01"), ROUND_HALF_UP)
 
     for line in tables[RAW_SALES]:
         line["net_amount"] = amount(line["quantity"], line["unit_price"], line["discount_pct"])
@@ -104,10 +112,13 @@ def test_key_checks_count_facts_outside_the_calendar_and_find_damage(
     ]
 
 
-def test_a_second_refresh_leaves_no_row_of_the_first(spark, awkward_extract, empty_extract, tmp_path):
+def test_a_second_refresh_leaves_no_row_of_the_first(
+    spark, awkward_extract, empty_extract, tmp_path
+):
     jobs.warehouse_refresh(spark, awkward_extract, str(tmp_path))
     report = jobs.warehouse_refresh(spark, empty_extract, str(tmp_path))
-    assert as_text(report.where("n > 0"), "tbl", "n") == ["audit.quality_log 12", "silver.dim_date 730"]
+    filled = as_text(report.where("n > 0"), "tbl", "n")
+    assert filled == ["audit.quality_log 12", "silver.dim_date 730"]
 
 
 def test_a_drill_ends_with_the_tables_of_an_undisturbed_run(
@@ -180,7 +191,8 @@ def test_each_month_of_the_export_is_readable_alone(spark, awkward_extract, ware
     assert bag(export) == once
 
     (folder,) = warehouse.folders(SALES_EXPORT)
-    on_disk = {path.name: pq.read_table(path).num_rows for path in Path(folder).glob("sale_month=*")}
+    folders = Path(folder).glob("sale_month=*")
+    on_disk = {path.name: pq.read_table(path).num_rows for path in folders}
     months = export.groupBy("sale_month").count().collect()
     assert on_disk == {f"sale_month={month}": rows for month, rows in months}
     assert "sale_month=unknown" in on_disk

@@ -12,13 +12,17 @@ from tests.support import CrashingWarehouse, assert_matches_definition, bag, rea
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import ORDER_UPDATES, RAW_ORDERS, RAW_SALES, SALES_FEED
-from tillhouse.streaming import jobs, orders, sales
-from tillhouse.streaming.inbox import Inbox, drain
+from tillhouse.streaming import jobs, matching, orders, sales
+from tillhouse.streaming.inbox import Inbox
+
+
+def drain(writer):
+    writer.trigger(availableNow=True).start().awaitTermination()
 
 
 @pytest.fixture
 def run_roughly(spark, warehouse):
-    """Deal the rows into files at random, take one file per batch, and crash in the second batch."""
+    """Deal the rows into files at random, take one file per batch, and crash in the second."""
 
     def run(source, writer_for, *tables, writes_per_batch=1):
         inboxes = [Inbox(warehouse, table) for table in tables]
@@ -52,8 +56,9 @@ def test_daily_sales(spark, run_roughly, awkward_extract, warehouse):
 
 
 def test_matched_lines(run_roughly, awkward_extract, warehouse):
-    run_roughly(awkward_extract, sales.match_lines_to_orders, RAW_ORDERS, RAW_SALES, writes_per_batch=2)
-    result = warehouse.read(sales.MATCHED_LINES)
+    follow = matching.match_lines_to_orders
+    run_roughly(awkward_extract, follow, RAW_ORDERS, RAW_SALES, writes_per_batch=2)
+    result = warehouse.read(matching.MATCHED_LINES)
     assert_matches_definition(result, "streaming/stream_order_line_match", awkward_extract)
 
 
@@ -68,7 +73,8 @@ def test_order_quality(spark, run_roughly, awkward_extract, warehouse):
 
 
 def test_customer_value(run_roughly, awkward_extract, warehouse):
-    run_roughly(awkward_extract, partial(orders.follow_customer_value, as_of=EXTRACT_TIME), RAW_ORDERS)
+    follow = partial(orders.follow_customer_value, as_of=EXTRACT_TIME)
+    run_roughly(awkward_extract, follow, RAW_ORDERS)
     result = warehouse.read(orders.CUSTOMER_VALUE)
     assert_matches_definition(result, "streaming/stream_customer_value", awkward_extract)
 

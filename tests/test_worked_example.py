@@ -16,29 +16,35 @@ from tillhouse.star import tables as star
 
 AS_OF = datetime(2024, 3, 31, 12)
 
+# Column names, then an empty line, then the rows. A dash is a null.
 ORDERS = """
 order_id customer_id order_date order_status total_amount store_id
-O1       C1          2024-01-06 DELIVERED    100          A
-O2       C1          2024-02-10 SHIPPED      400          A
-O3       C2          2024-02-10 PENDING      5000         B
-O4       -           2024-02-11 PENDING      10           A
-O5       C3          2024-02-11 PENDING      -5           A
-O6       C3          2024-04-02 PENDING      10           A
-O7       C3          2024-02-11 UNKNOWN      10           A
-O8       C3          2024-02-11 -            10           C
+
+O1 C1 2024-01-06 DELIVERED 100  A
+O2 C1 2024-02-10 SHIPPED   400  A
+O3 C2 2024-02-10 PENDING   5000 B
+O4 -  2024-02-11 PENDING   10   A
+O5 C3 2024-02-11 PENDING   -5   A
+O6 C3 2024-04-02 PENDING   10   A
+O7 C3 2024-02-11 UNKNOWN   10   A
+O8 C3 2024-02-11 -         10   C
 """
 SALES = """
-sale_id order_id product_id product_name category quantity unit_price discount_pct sale_date store_id
-L1      O1       P1         Mouse        Accessories 2     10         0            2024-02-10 A
-L2      O1       P2         Disk         Storage     1     50         10           2024-02-10 B
-L3      O2       P1         Cable        Electronics 3     20         0            2024-02-10 A
-L4      O9       P1         Cable        Electronics 1     30         0            2024-02-11 A
-L5      -        P2         Disk         Storage     1     50         0            2024-02-11 A
-L6      O4       P2         Disk         Storage     1     50         0            2024-02-11 A
-L7      O2       P3         Hub          Networking  -1    5          0            2024-02-11 A
+sale_id order_id product_id product_name category
+quantity unit_price discount_pct sale_date store_id
+
+L1 O1 P1 Mouse Accessories 2  10 0  2024-02-10 A
+L2 O1 P2 Disk  Storage     1  50 10 2024-02-10 B
+L3 O2 P1 Cable Electronics 3  20 0  2024-02-10 A
+L4 O9 P1 Cable Electronics 1  30 0  2024-02-11 A
+L5 -  P2 Disk  Storage     1  50 0  2024-02-11 A
+L6 O4 P2 Disk  Storage     1  50 0  2024-02-11 A
+L7 O2 P3 Hub   Networking  -1 5  0  2024-02-11 A
 """
 PURCHASES = """
-purchase_id supplier_id product_id quantity unit_cost purchase_date actual_delivery purchase_status store_id
+purchase_id supplier_id product_id quantity unit_cost
+purchase_date actual_delivery purchase_status store_id
+
 U1 V1 P1 100 10 2024-02-01T23:00 2024-02-15T01:00 DELIVERED A
 U2 V1 P2 1   30 2024-03-01       2024-03-16       DELIVERED A
 U3 V2 P2 2   5  2024-03-05       -                CANCELLED B
@@ -91,7 +97,8 @@ EXPECTED = {
     marts.SUPPLIER_PERFORMANCE: """supplier_id total_spend avg_delivery_days on_time_pct
         V1 1030.00 14.50 50.00
         V2 10.00 None None""",
-    marts.SALES_VS_PURCHASES: """month product_key total_sold total_purchased gross_margin margin_pct
+    marts.SALES_VS_PURCHASES: """\
+        month product_key total_sold total_purchased gross_margin margin_pct
         2 1 5 100 -920.00 -1150.00
         2 2 1 0 45.00 100.00
         3 2 0 3 -40.00 0.00""",
@@ -99,7 +106,8 @@ EXPECTED = {
 
 
 def records(text: str) -> list[dict]:
-    header, *lines = (line.split() for line in text.strip().splitlines())
+    names, rows = text.strip().split("\n\n")
+    header, lines = names.split(), map(str.split, rows.splitlines())
     return [
         {
             name: int(value) if name == "quantity" else value
@@ -137,4 +145,5 @@ def test_counting_each_order_once(example):
     days = build_mart(example, marts.DAILY_SALES_ORDER_GRAIN, AS_OF)
     stores = build_mart(example, marts.STORE_PERFORMANCE_ORDER_GRAIN, AS_OF)
     assert as_text(days, "avg_order_value") == ["250.00"]
-    assert as_text(stores, "total_revenue", "avg_order_value") == ["500.00 250.00", "5000.00 5000.00"]
+    revenues = as_text(stores, "total_revenue", "avg_order_value")
+    assert revenues == ["500.00 250.00", "5000.00 5000.00"]

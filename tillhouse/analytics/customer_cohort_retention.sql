@@ -3,7 +3,8 @@ WITH cohorts AS (
     FROM booked_orders GROUP BY ALL
 ),
 activity AS (
-    SELECT cohort_month, date_diff('month', cohort_month, order_date::DATE)::INTEGER AS months_since,
+    SELECT cohort_month,
+           date_diff('month', cohort_month, order_date::DATE)::INTEGER AS months_since,
            cohort_size, count(DISTINCT customer_id) AS active_customers,
            sum(total_amount)::DECIMAL(18, 2) AS revenue
     FROM booked_orders

@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.audits.profiles import HLL_PRECISION
 from tillhouse.functions.dates import days_between, in_calendar, moment, month_start
 from tillhouse.functions.money import MONEY, percentage, total
+from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.marts.summaries import value_tier
 from tillhouse.operators.lineage import materialize
 from tillhouse.operators.ordering import SumBefore, as_of_join, over_ordered_groups
@@ -114,15 +114,13 @@ def active_customers(orders: DataFrame) -> DataFrame:
     """
     axes = ["store_id", "order_month"]
     finest = orders.groupBy("store_id", month_start("order_date").alias("order_month")).agg(
-        F.count("*").alias("orders"),
-        # Hashed first, because the sketch would skip an empty id.
-        F.hll_sketch_agg(F.xxhash64("customer_id"), HLL_PRECISION).alias("customers"),
+        F.count("*").alias("orders"), distinct_sketch("customer_id").alias("customers")
     )
     grain = F.get(F.lit(["store_month", "store", "month", "all"]), F.grouping_id().cast("int"))
     levels = finest.cube(*axes).agg(
         grain.alias("grain"),
         F.sum("orders").alias("total_orders"),
-        F.hll_sketch_estimate(F.hll_union_agg("customers")).alias("customers_estimate"),
+        distinct_estimate("customers").alias("customers_estimate"),
     )
     return levels.select("grain", *axes, "total_orders", "customers_estimate")
 

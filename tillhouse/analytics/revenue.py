@@ -47,11 +47,12 @@ def best_sellers_by_month(
         .join(_categories(sales), "product_id")
     )
     # Spark applies a limit on row_number within each task before the shuffle.
-    chart = Window.partitionBy("sale_month", "category").orderBy(F.desc("net_revenue"), "product_id")
+    chart = ["sale_month", "category"]
+    best_first = Window.partitionBy(*chart).orderBy(F.desc("net_revenue"), "product_id")
     return (
-        months.withColumn("sales_rank", F.row_number().over(chart))
+        months.withColumn("sales_rank", F.row_number().over(best_first))
         .where(F.col("sales_rank") <= places)
-        .select("sale_month", "category", "sales_rank", "product_id", "net_revenue", "total_quantity")
+        .select(*chart, "sales_rank", "product_id", "net_revenue", "total_quantity")
     )
 
 
@@ -67,29 +68,22 @@ def revenue_cube(orders: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy("order_id", month_start("sale_date").alias("sale_month"), "category")
         .agg(F.sum("quantity").alias("units"), total("net_amount").alias("revenue"))
     )
-    kept_apart = {"overall": [], "month": ["sale_month"], "category": ["category"]}
-    for subtotal, columns in kept_apart.items():
-        within = Window.partitionBy("order_id", *columns).orderBy("sale_month", "category")
-        cells = cells.withColumn(f"marks_{subtotal}", F.row_number().over(within) == 1)
+    marks = {"in_all": [], "in_month": ["sale_month"], "in_category": ["category"]}
+    for mark, kept_apart in marks.items():
+        within = Window.partitionBy("order_id", *kept_apart).orderBy("sale_month", "category")
+        cells = cells.withColumn(mark, (F.row_number().over(within) == 1).cast("int"))
 
     headers = orders.groupBy("order_id", "channel").agg(F.count("*").alias("copies"))
     copies, axes = F.col("copies"), ["sale_month", "category", "channel"]
-    finest = (
-        cells.join(headers, "order_id")
-        .groupBy(*axes)
-        .agg(
-            F.sum(copies).alias("orders"),
-            *(F.sum(copies * F.col(f"marks_{name}").cast("int")).alias(f"orders_{name}") for name in kept_apart),
-            F.sum(copies * F.col("units")).alias("units"),
-            total(copies * F.col("revenue")).alias("revenue"),
-        )
-    )
+    sums = [F.sum(copies * F.col(name)).alias(name) for name in (*marks, "units", "revenue")]
+    booked = cells.join(headers, "order_id")
+    finest = booked.groupBy(*axes).agg(F.sum(copies).alias("orders"), *sums)
 
     all_months, all_categories = F.grouping("sale_month") == 1, F.grouping("category") == 1
     order_count = (
-        F.when(all_months & all_categories, F.sum("orders_overall"))
-        .when(all_months, F.sum("orders_category"))
-        .when(all_categories, F.sum("orders_month"))
+        F.when(all_months & all_categories, F.sum("in_all"))
+        .when(all_months, F.sum("in_category"))
+        .when(all_categories, F.sum("in_month"))
         .otherwise(F.sum("orders"))
     )
     cube = finest.cube(*axes).agg(
@@ -143,15 +137,15 @@ def store_revenue_trend(orders: DataFrame, as_of: datetime) -> DataFrame:
     # From here on a store has at most one row per calendar day, so its window is small.
     first_day, last_day = calendar_bounds(as_of)
     trading_days = Window.partitionBy("store_id").orderBy("traded_on")
-    spans = traded.withColumns(
-        {
-            "start": F.when(F.row_number().over(trading_days) == 1, first_day).otherwise(F.col("traded_on")),
-            "end": F.coalesce(F.lead("traded_on").over(trading_days) - 1, F.lit(last_day)),
-        }
-    )
-    revenue = F.when(F.col("full_date") == F.col("traded_on"), F.col("takings")).otherwise(0)
-    series = spans.withColumn("full_date", F.explode(F.sequence("start", "end"))).select(
-        "store_id", "full_date", revenue.alias("revenue")
+    # Each trading day brings the idle days after it, and the first also those before it.
+    traded_on = F.col("traded_on")
+    start = F.when(F.row_number().over(trading_days) == 1, first_day).otherwise(traded_on)
+    end = F.coalesce(F.lead(traded_on).over(trading_days) - 1, F.lit(last_day))
+    revenue = F.when(F.col("full_date") == traded_on, F.col("takings")).otherwise(0)
+    series = (
+        traded.withColumn("span", F.sequence(start, end))
+        .withColumn("full_date", F.explode("span"))
+        .select("store_id", "full_date", revenue.alias("revenue"))
     )
 
     days = Window.partitionBy("store_id").orderBy("full_date")

@@ -5,7 +5,8 @@ WITH records(table_name, record_id, content, ingested_at) AS (
     SELECT 'raw.sales', sale_id, row(*COLUMNS(* EXCLUDE (ingested_at)))::VARCHAR, ingested_at
     FROM raw_sales
     UNION ALL
-    SELECT 'raw.purchases', purchase_id, row(*COLUMNS(* EXCLUDE (ingested_at)))::VARCHAR, ingested_at
+    SELECT 'raw.purchases', purchase_id, row(*COLUMNS(* EXCLUDE (ingested_at)))::VARCHAR,
+           ingested_at
     FROM raw_purchases
 )
 SELECT table_name, record_id, count(*) AS copies, count(DISTINCT content) AS versions,

@@ -2,15 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tillhouse.functions.sketches import distinct_estimate, distinct_sketch
 from tillhouse.operators.joins import union_all
 from tillhouse.sources.tables import TEXT
 
-# HyperLogLog sketches of 2^14 registers have a standard error of 0.8%.
-HLL_PRECISION = 14
-
 # Task sketches are merged in this many groups first, so that no task has to merge them all.
 _MERGE_GROUPS = 256
 
@@ -26,7 +24,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.sum("nulls").alias("null_records"),
         F.sum("empties").alias("empty_records"),
         F.max("longest").alias("max_length"),
-        F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct_estimate"),
+        distinct_estimate("values").alias("distinct_estimate"),
     )
 
 
@@ -52,7 +50,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> Da
     return (
         merged.select("column_name", "rows", frequent)
         .where(F.col("item").isNotNull() & (F.col("count") >= F.col("rows") * share * 0.75))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("rows_estimate"))
+        .selectExpr("column_name", "item AS key_value", "count AS rows_estimate")
     )
 
 
@@ -60,13 +58,12 @@ def _partial_profiles(table_name: str, rows: DataFrame) -> DataFrame:
     profiles = F.array(*(_profile(field.name, field.dataType == TEXT) for field in rows.schema))
     groups = _merge_groups(rows).agg(profiles.alias("profiles")).select("profiles")
     # The profile of no rows keeps the columns of an empty table listed.
-    blank = rows.limit(0).agg(profiles.alias("profiles"))
+    blank = rows.where(F.lit(False)).agg(profiles.alias("profiles"))
     return groups.union(blank).select(F.lit(table_name).alias("table_name"), F.inline("profiles"))
 
 
 def _profile(name: str, is_text: bool) -> Column:
     value = F.col(name)
-    hashed = F.when(value.isNotNull(), F.xxhash64(value))
     empties = F.count_if(value == "") if is_text else F.lit(None).cast("long")
     longest = F.max(F.length(value)) if is_text else F.lit(None).cast("int")
     return F.struct(
@@ -75,9 +72,9 @@ def _profile(name: str, is_text: bool) -> Column:
         F.count_if(value.isNull()).alias("nulls"),
         empties.alias("empties"),
         longest.alias("longest"),
-        F.hll_sketch_agg(hashed, HLL_PRECISION).alias("values"),
+        distinct_sketch(name).alias("values"),
     )
 
 
-def _merge_groups(rows: DataFrame):
+def _merge_groups(rows: DataFrame) -> GroupedData:
     return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")

@@ -4,30 +4,32 @@ They are found size by size, as in Agrawal and Srikant's Apriori. MLlib's FP-gro
 substitute: one basket with a thousand frequent products overflows its executors' stacks.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.items import basket_count, baskets_per_product
 from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
-from tillhouse.operators.joins import skew_safe_join, union_all
+from tillhouse.operators.joins import having_keys, skew_safe_join, union_all
 from tillhouse.operators.lineage import scratch_table
 
 
 def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
-    """Sets of two or more products in at least `min_baskets` and at least `one_in` so many baskets."""
+    """The sets of two or more products that lie in `min_baskets`, and in one of every `one_in`."""
     all_baskets = basket_count(items)
-    needed = max(min_baskets, -(-all_baskets // one_in))
-    popular = baskets_per_product(items).where(F.col("baskets") >= needed).select("product_id")
-    items = scratch_table(skew_safe_join(items, popular, "product_id", how="left_semi"))
+    needed = max(min_baskets, math.ceil(all_baskets / one_in))
+    popular = baskets_per_product(items).where(F.col("baskets") >= needed)
+    items = scratch_table(having_keys(items, popular, "product_id"))
 
-    rarity = [
-        F.struct(F.col(f"baskets_{side}").alias("baskets"), F.col(f"product_{side}").alias("id"))
-        for side in "ab"
-    ]
+    rarer = F.least(
+        F.struct(F.col("baskets_a").alias("baskets"), F.col("product_a").alias("product_id")),
+        F.struct(F.col("baskets_b").alias("baskets"), F.col("product_b").alias("product_id")),
+    )
     pairs = scratch_table(
         with_product_baskets(frequent_pairs(items, needed), items).select(
             F.array("product_a", "product_b").alias("products"),
-            F.least(*rarity).alias("rarest"),
+            rarer.alias("rarest"),
             F.col("pair_baskets").alias("baskets"),
         )
     )
@@ -51,20 +53,18 @@ def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int =
 
 
 def _one_larger(sets: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Candidates that are frequent without their first product, without their last, and in both."""
-    first, last = F.element_at("products", 1), F.element_at("products", -1)
-    shared = F.size("products") - 1
-    heads = sets.select(first.alias("first"), F.slice("products", 2, shared).alias("middle"), "rarest")
-    tails = sets.select(
-        F.slice("products", 1, shared).alias("middle"), last.alias("last"), F.col("rarest").alias("rival")
-    )
-    ends = pairs.select(first.alias("first"), last.alias("last"))
+    """Candidates made of two sets that overlap in all but their ends, which must be a pair."""
+    first = F.element_at("products", 1).alias("first")
+    last = F.element_at("products", -1).alias("last")
+    overlap = F.size("products") - 1
+    heads = sets.select(first, F.slice("products", 2, overlap).alias("middle"), "rarest")
+    tails = sets.select(F.slice("products", 1, overlap).alias("middle"), last, "rarest")
     return (
-        heads.join(tails, "middle")
-        .join(ends, ["first", "last"], "left_semi")
+        heads.join(tails.withColumnRenamed("rarest", "rarest_of_tail"), "middle")
+        .join(pairs.select(first, last), ["first", "last"], "left_semi")
         .select(
             F.concat(F.array("first"), "middle", F.array("last")).alias("products"),
-            F.least("rarest", "rival").alias("rarest"),
+            F.least("rarest", "rarest_of_tail").alias("rarest"),
         )
     )
 
@@ -72,6 +72,6 @@ def _one_larger(sets: DataFrame, pairs: DataFrame) -> DataFrame:
 def _count(candidates: DataFrame, contents: DataFrame, size: int) -> DataFrame:
     """The baskets of each candidate. It is tried only on the baskets of its rarest product."""
     holders = contents.where(F.size("held") >= size).withColumn("product_id", F.explode("held"))
-    tried = skew_safe_join(holders, candidates.withColumn("product_id", F.col("rarest.id")), "product_id")
+    tried = skew_safe_join(holders, candidates.select("*", "rarest.product_id"), "product_id")
     complete = F.forall("products", lambda product: F.array_contains("held", product))
     return tried.where(complete).groupBy("products", "rarest").agg(F.sum("count").alias("baskets"))

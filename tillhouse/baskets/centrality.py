@@ -4,6 +4,9 @@ The graph is never built, as one large basket would fill it with pairs. Score fl
 into their baskets and back out, which takes time in proportion to the items.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +14,7 @@ from tillhouse.baskets.items import basket_sizes
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import materialize
 from tillhouse.operators.ordering import with_surrogate_key
+from tillhouse.operators.parallel import partitions_for
 
 # Up to this many products, their scores (16 bytes each) are broadcast and the items never move.
 BROADCAST_PRODUCTS = 2_000_000
@@ -34,7 +38,21 @@ def cross_sell_rank(
     members = materialize(skew_safe_join(shared, products, "product_id").drop("product_id", "size"))
 
     nodes = products.count()
-    scores = _page_rank(members, nodes, iterations, damping, nodes <= broadcast_products)
+    even_share = 1 / max(nodes, 1)
+    scores = products.select("node", F.lit(even_share).alias("score"))
+    iterate = partial(_iterate, scores, iterations, (1 - damping) * even_share, damping)
+    edges = members.select("basket", "node", "weight")
+    if nodes <= broadcast_products:
+        # A basket has no more items than there are products, so it fits one partition.
+        width = partitions_for(items.sparkSession, edges.count())
+        by_basket = edges.repartition(width, "basket").sortWithinPartitions("basket").persist()
+        try:
+            scores = iterate(partial(_pool_in_place, by_basket))
+        finally:
+            by_basket.unpersist()
+    else:
+        scores = iterate(partial(_pool_by_shuffle, edges))
+
     partners = F.col("largest.size") - 1 + F.zeroifnull("further")
     return (
         products.join(scores, "node")
@@ -43,34 +61,34 @@ def cross_sell_rank(
     )
 
 
-def _page_rank(
-    members: DataFrame, nodes: int, iterations: int, damping: float, few_products: bool
+def _iterate(
+    scores: DataFrame,
+    iterations: int,
+    floor: float,
+    damping: float,
+    pool: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    members = members.select("basket", "node", "weight")
-    if few_products:
-        # A basket has no more items than there are products, so it fits one partition.
-        members = members.repartition("basket").sortWithinPartitions("basket").persist()
-
-    start = 1 / max(nodes, 1)
-    scores = members.select("node").distinct().withColumn("score", F.lit(start))
-    try:
-        for _ in range(iterations):
-            inflow = F.sum(F.col("pooled") - F.col("score") / F.col("weight"))
-            score = ((1 - damping) * start + damping * inflow).alias("score")
-            scores = materialize(_pooled(members, scores, few_products).groupBy("node").agg(score))
-    finally:
-        members.unpersist()
+    """`pool` gives each item what its product `sent` per edge, and what its basket has `pooled`."""
+    received = F.sum(F.col("pooled") - F.col("sent"))
+    score = (floor + damping * received).alias("score")
+    for _ in range(iterations):
+        scores = materialize(pool(scores).groupBy("node").agg(score))
     return scores
 
 
-def _pooled(members: DataFrame, scores: DataFrame, few_products: bool) -> DataFrame:
-    """Each item with its product's score, and with what all items of its basket send per edge."""
-    sent = F.sum(F.col("score") / F.col("weight"))
-    if few_products:
-        scored = members.join(F.broadcast(scores), "node")
-        return scored.withColumn("pooled", sent.over(Window.partitionBy("basket")))
-    scored = skew_safe_join(members, scores, "node")
-    return skew_safe_join(scored, scored.groupBy("basket").agg(sent.alias("pooled")), "basket")
+def _pool_in_place(by_basket: DataFrame, scores: DataFrame) -> DataFrame:
+    sending = _sending(by_basket.join(F.broadcast(scores), "node"))
+    return sending.withColumn("pooled", F.sum("sent").over(Window.partitionBy("basket")))
+
+
+def _pool_by_shuffle(edges: DataFrame, scores: DataFrame) -> DataFrame:
+    sending = _sending(skew_safe_join(edges, scores, "node"))
+    pools = sending.groupBy("basket").agg(F.sum("sent").alias("pooled"))
+    return skew_safe_join(sending, pools, "basket")
+
+
+def _sending(scored: DataFrame) -> DataFrame:
+    return scored.selectExpr("basket", "node", "score / weight AS sent")
 
 
 def _partners_beyond_largest_basket(members: DataFrame) -> DataFrame:

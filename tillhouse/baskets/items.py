@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.lineage import scratch_table
 from tillhouse.quality.cleanse import clean_sales
 
@@ -11,7 +11,7 @@ from tillhouse.quality.cleanse import clean_sales
 def basket_items(orders: DataFrame, sales: DataFrame) -> DataFrame:
     """The distinct products on the clean lines of each booked order id, computed once."""
     lines = clean_sales(sales).where(F.col("product_id").isNotNull())
-    booked = skew_safe_join(lines, orders.select("order_id").distinct(), "order_id", how="left_semi")
+    booked = having_keys(lines, orders, "order_id")
     return scratch_table(booked.select(F.col("order_id").alias("basket"), "product_id").distinct())
 
 

@@ -37,7 +37,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int = MIN_SHARED_BASKETS) -> D
     # Spark applies a limit on row_number within each task before the shuffle.
     by_size = Window.partitionBy("product_id").orderBy(F.desc("size"), "basket")
     ranked = in_large.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= k)
-    asides = scratch_table(ranked.groupBy("product_id").agg(F.collect_list("basket").alias("aside")))
+    aside = F.collect_list("basket").alias("aside")
+    asides = scratch_table(ranked.groupBy("product_id").agg(aside))
 
     sized = skew_safe_join(items, large, "basket", how="left")
     kept = F.isnull("aside") | ~F.array_contains("aside", F.col("basket"))
@@ -67,7 +68,8 @@ def with_product_baskets(pairs: DataFrame, items: DataFrame) -> DataFrame:
     """Add `baskets_a` and `baskets_b`, the number of baskets that hold each product of a pair."""
     counts = baskets_per_product(items)
     for side in "ab":
-        pairs = skew_safe_join(pairs, counts.toDF(f"product_{side}", f"baskets_{side}"), f"product_{side}")
+        own = counts.toDF(f"product_{side}", f"baskets_{side}")
+        pairs = skew_safe_join(pairs, own, f"product_{side}")
     return pairs
 
 
@@ -104,7 +106,7 @@ def affinity_groups(items: DataFrame, link_percent: int = LINK_PERCENT) -> DataF
 
 
 def _meetings(items: DataFrame) -> DataFrame:
-    """How often each two products have `met` among items, whose `size` is null in a small basket."""
+    """How often two products have `met` among items, whose `size` is null in a small basket."""
     blocks = F.coalesce(F.ceil(F.col("size") / _BLOCK), F.lit(1))
     one_block = F.pmod(F.xxhash64("product_id"), blocks).alias("block")
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block")

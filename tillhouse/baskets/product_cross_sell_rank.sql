@@ -1,6 +1,7 @@
 WITH RECURSIVE
 edges AS MATERIALIZED (
-    SELECT product_a, product_b, pair_baskets / sum(pair_baskets) OVER (PARTITION BY product_a) AS share
+    SELECT product_a, product_b,
+           pair_baskets / sum(pair_baskets) OVER (PARTITION BY product_a) AS share
     FROM {baskets/shared_baskets}
 ),
 nodes AS MATERIALIZED (

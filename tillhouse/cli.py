@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_jobs, area_of
@@ -35,7 +36,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = options.action(build_session(), options)
     except StageFailed as failure:
         raise SystemExit(f"{failure}: {failure.__cause__ or 'no attempt is left'}") from failure
-    except (LockHeld, SchemaError) as error:
+    except (AnalysisException, LockHeld, SchemaError) as error:
         raise SystemExit(str(error)) from error
 
     if options.output:

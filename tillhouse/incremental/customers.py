@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import END_OF_TIME, moment
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.ordering import FirstAfter, LastBefore, SumBefore, over_ordered_groups
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.schemas import CUSTOMER_PROFILES
@@ -12,12 +12,11 @@ from tillhouse.sources.tables import FLAG, INT, TEXT, TIME, Table, conform
 from tillhouse.sources.warehouse import Warehouse
 
 _DETAILS = dict(customer_name=TEXT, city=TEXT, country=TEXT, customer_segment=TEXT)
+_VALIDITY = dict(valid_from=TIME, valid_to=TIME, is_current=FLAG)
 
 CUSTOMER_HISTORY = Table(
     "silver.customer_history",
-    dict(
-        customer_id=TEXT, version_no=INT, **_DETAILS, valid_from=TIME, valid_to=TIME, is_current=FLAG
-    ),
+    dict(customer_id=TEXT, version_no=INT, **_DETAILS, **_VALIDITY),
     merge_key=("customer_id",),
 )
 
@@ -57,10 +56,5 @@ def merge_profiles(warehouse: Warehouse, profiles: DataFrame, load_id: str) -> N
     """Restate the history of the customers in a delivery, and leave all others as they are."""
     warehouse.append(PROFILE_LOG, profiles.dropna(subset=["customer_id", "effective_at"]), load_id)
     delivered = warehouse.read_load(PROFILE_LOG, load_id)
-    earlier = skew_safe_join(
-        warehouse.read_before(PROFILE_LOG, load_id),
-        delivered.select("customer_id").distinct(),
-        "customer_id",
-        how="left_semi",
-    )
+    earlier = having_keys(warehouse.read_before(PROFILE_LOG, load_id), delivered, "customer_id")
     warehouse.upsert(CUSTOMER_HISTORY, profile_versions(earlier.unionByName(delivered)), load_id)

@@ -9,7 +9,7 @@ from tillhouse.functions.dates import in_calendar
 from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.joins import new_matches
 from tillhouse.operators.ordering import with_surrogate_key
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.quality.cleanse import bookable_lines, booked_orders
 from tillhouse.sources.tables import DAY, FLAG, INT, LONG, TEXT, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -35,7 +35,7 @@ DAILY_SALES = Table(
 def load_sales(
     warehouse: Warehouse, orders: DataFrame, sales: DataFrame, load_no: int, as_of: datetime
 ) -> None:
-    """Append the lines that this delivery completes, by bringing the line or by bringing its order."""
+    """Append the lines that a delivery completes, by bringing the line or its order."""
     load_id = str(load_no)
     old_orders = warehouse.read_before(ARRIVED_ORDERS, load_id)
     old_lines = warehouse.read_before(ARRIVED_LINES, load_id)

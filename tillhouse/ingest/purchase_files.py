@@ -1,20 +1,18 @@
 """Purchase files: CSV with a header line and one purchase per line."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import GRAND_TOTAL, MONEY, total_cost
-from tillhouse.ingest.verdicts import (
-    ACCEPTED,
-    not_yet_loaded,
-    parse_time,
-    store_by_verdict,
-    with_verdict,
-)
+from tillhouse.ingest.verdicts import not_yet_loaded, parse_time, store_by_verdict, with_verdict
 from tillhouse.sources.schemas import PURCHASE_FILES, RAW_PURCHASES
 from tillhouse.sources.tables import INT, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
 
+# The raw schema under a name of its own, since a refresh replaces `raw.purchases` from the extract.
+FILE_PURCHASES = replace(RAW_PURCHASES, name="raw.file_purchases")
 QUARANTINED_LINES = Table("quarantine.purchase_files", {**PURCHASE_FILES.columns, "verdict": TEXT})
 LINE_INTAKE = Table(
     "audit.purchase_files_intake",
@@ -41,7 +39,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     cost = total_cost(F.col("quantity"), F.col("unit_cost"), GRAND_TOTAL)
     return with_verdict(
         purchases.withColumn("total_cost", cost.try_cast(MONEY)),
-        RAW_PURCHASES,
+        FILE_PURCHASES,
         text="line_text",
         malformed=F.isnull("cells"),
         given={name: value.isNotNull() for name, value in {**cell, "total_cost": cost}.items()},
@@ -49,14 +47,14 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_lines(warehouse: Warehouse, lines: DataFrame, load_id: str) -> None:
-    """Add lines not seen before to the raw purchases, and quarantine the bad ones."""
+    """Store the purchases on the lines not seen before, and quarantine the bad lines."""
     new = not_yet_loaded(warehouse, lines, LINE_INTAKE, load_id)
     store_by_verdict(
         warehouse,
         parse_lines(new),
         load_id,
         intake=LINE_INTAKE,
-        raw=RAW_PURCHASES,
+        raw=FILE_PURCHASES,
         quarantine=QUARANTINED_LINES,
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import moment
 from tillhouse.functions.money import GRAND_TOTAL, net_amount, total, total_cost
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.sources.schemas import RAW_ORDERS, RAW_PURCHASES, RAW_SALES, RAW_TABLES
 from tillhouse.sources.tables import TableSource
 from tillhouse.sources.warehouse import Warehouse

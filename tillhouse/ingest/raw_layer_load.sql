@@ -2,7 +2,8 @@ WITH loaded AS (
     SELECT 'raw.orders' AS tbl, total_amount AS amount, ingested_at FROM raw_orders
     UNION ALL
     SELECT 'raw.sales',
-           round(quantity * unit_price::DECIMAL(30, 2) * (100 - discount_pct) * 0.01, 2), ingested_at
+           round(quantity * unit_price::DECIMAL(30, 2) * (100 - discount_pct) * 0.01, 2),
+           ingested_at
     FROM raw_sales
     UNION ALL
     SELECT 'raw.purchases', quantity * unit_cost::DECIMAL(30, 2), ingested_at FROM raw_purchases

@@ -21,6 +21,7 @@ from tillhouse.functions.draws import (
 )
 from tillhouse.functions.money import PERCENT
 from tillhouse.ingest.raw import with_net_amount, with_total_cost
+from tillhouse.operators.parallel import partitions_for
 from tillhouse.settings import SEED
 from tillhouse.sources.schemas import (
     CATEGORIES,
@@ -55,13 +56,10 @@ CUSTOMERS, PRODUCTS, SUPPLIERS, STORES = 5_000, 500, 100, 50
 # Orphaned lines name this order, or the first number beyond the orders if there are that many.
 ORPHAN_ORDER = 999_999
 
-_ROWS_PER_TASK = 5_000_000
-
 
 def numbered_rows(spark: SparkSession, n: int, prefix: str, width: int = 6) -> DataFrame:
     """`n` rows with `row_no` counting from 1 and `id`, the business id of that number."""
-    tasks = max(spark.sparkContext.defaultParallelism, n // _ROWS_PER_TASK)
-    numbers = spark.range(1, n + 1, numPartitions=tasks).toDF("row_no")
+    numbers = spark.range(1, n + 1, numPartitions=partitions_for(spark, n)).toDF("row_no")
     return numbers.withColumn("id", business_id(prefix, F.col("row_no"), width))
 
 
@@ -161,7 +159,7 @@ def generate_purchases(
 
 @dataclass(frozen=True)
 class SyntheticExtract:
-    """Generated raw tables, to be loaded wherever an extract can be. `scale` multiplies the rows."""
+    """Generated raw tables that load like an extract. `scale` multiplies their rows."""
 
     spark: SparkSession
     as_of: datetime

@@ -1,20 +1,18 @@
 """Till messages: one order line each, as a JSON object."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import GRAND_TOTAL, MONEY, net_amount
-from tillhouse.ingest.verdicts import (
-    ACCEPTED,
-    not_yet_loaded,
-    parse_time,
-    store_by_verdict,
-    with_verdict,
-)
+from tillhouse.ingest.verdicts import not_yet_loaded, parse_time, store_by_verdict, with_verdict
 from tillhouse.sources.schemas import RAW_SALES, SALES_FEED
 from tillhouse.sources.tables import TEXT, Table
 from tillhouse.sources.warehouse import Warehouse
 
+# The raw schema under a name of its own, since a refresh replaces `raw.sales` from the extract.
+TILL_SALES = replace(RAW_SALES, name="raw.till_sales")
 QUARANTINED_MESSAGES = Table("quarantine.sales_feed", {**SALES_FEED.columns, "verdict": TEXT})
 MESSAGE_INTAKE = Table(
     "audit.sales_feed_intake",
@@ -36,10 +34,11 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     }
     lines = opened.withColumns({name: typed.get(name, F.col(f"line.{name}")) for name in _FIELDS})
     amount = net_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), GRAND_TOTAL)
-    given = {name: _json_type(name) != "VOID" for name in typed} | {"net_amount": amount.isNotNull()}
+    given = {name: _json_type(name) != "VOID" for name in typed}
+    given["net_amount"] = amount.isNotNull()
     return with_verdict(
         lines.withColumn("net_amount", amount.try_cast(MONEY)),
-        RAW_SALES,
+        TILL_SALES,
         text="payload",
         malformed=F.isnull("line"),
         given=given,
@@ -47,14 +46,14 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def load_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> None:
-    """Add the lines of messages not seen before to the raw sales, and quarantine the bad ones."""
+    """Store the lines of the messages not seen before, and quarantine the bad messages."""
     new = not_yet_loaded(warehouse, messages.distinct(), MESSAGE_INTAKE, load_id)
     store_by_verdict(
         warehouse,
         parse_messages(new),
         load_id,
         intake=MESSAGE_INTAKE,
-        raw=RAW_SALES,
+        raw=TILL_SALES,
         quarantine=QUARANTINED_MESSAGES,
     )
 

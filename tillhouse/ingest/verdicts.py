@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
@@ -74,4 +74,5 @@ def store_by_verdict(
                 warehouse.append(table, rows.withColumn("ingested_at", rows.received_at), entered)
 
     accepted = F.col("verdict") == ACCEPTED
-    run_together(warehouse.spark, [partial(copy, raw, accepted), partial(copy, quarantine, ~accepted)])
+    copies = [partial(copy, raw, accepted), partial(copy, quarantine, ~accepted)]
+    run_together(warehouse.spark, copies)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import calendar_bounds, days_between
 from tillhouse.functions.money import MONEY, percentage
 from tillhouse.inventory.stock import LIVE_PURCHASE_STATUSES
+from tillhouse.operators.histograms import histogram_by, quantile
 
 
 def promise_keeping(purchases: DataFrame) -> DataFrame:
@@ -16,34 +17,21 @@ def promise_keeping(purchases: DataFrame) -> DataFrame:
     Deliveries are counted per day of delay first, so the quantiles of even the largest supplier
     are read off a short histogram.
     """
-    delay = F.col("delay")
-    histogram = (
+    delays = (
         purchases.where(F.col("purchase_status") == "DELIVERED")
         .dropna(subset=["supplier_id", "expected_delivery", "actual_delivery"])
-        .groupBy(
-            "supplier_id",
-            F.trunc(F.to_date("expected_delivery"), "quarter").alias("due_quarter"),
-            days_between("expected_delivery", "actual_delivery").alias("delay"),
-        )
-        .count()
-    )
-    quarter = Window.partitionBy("supplier_id", "due_quarter")
-    cumulative = histogram.withColumns(
-        {"so_far": F.sum("count").over(quarter.orderBy(delay)), "all": F.sum("count").over(quarter)}
+        .withColumn("due_quarter", F.trunc(F.to_date("expected_delivery"), "quarter"))
+        .withColumn("delay", days_between("expected_delivery", "actual_delivery"))
     )
-
-    def delay_at(percent: int) -> Column:
-        return F.min(F.when(F.col("so_far") * 100 >= F.col("all") * percent, delay))
-
-    late = F.sum(F.when(delay > 0, F.col("count")).otherwise(0))
     deliveries = F.sum("count")
-    return cumulative.groupBy("supplier_id", "due_quarter").agg(
+    late = F.sum(F.when(F.col("delay") > 0, F.col("count")).otherwise(0))
+    return histogram_by(delays, ["supplier_id", "due_quarter"], "delay").agg(
         deliveries.alias("deliveries"),
         late.alias("late_deliveries"),
         percentage(deliveries - late, deliveries).alias("kept_pct"),
-        delay_at(50).alias("median_delay"),
-        delay_at(90).alias("p90_delay"),
-        F.max(delay).alias("max_delay"),
+        quantile("delay", 50).alias("median_delay"),
+        quantile("delay", 90).alias("p90_delay"),
+        F.max("delay").alias("max_delay"),
     )
 
 

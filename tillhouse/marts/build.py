@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tillhouse.marts import summaries, tables
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.tables import (
@@ -49,10 +49,12 @@ RECIPES = {
         summaries.sales_vs_purchases, (FACT_SALES, FACT_PURCHASES, DIM_DATE, DIM_PRODUCT)
     ),
     tables.DAILY_SALES_ORDER_GRAIN: Recipe(
-        partial(summaries.daily_sales_summary, order_grain=True), (FACT_SALES, FACT_ORDERS, DIM_DATE)
+        partial(summaries.daily_sales_summary, order_grain=True),
+        (FACT_SALES, FACT_ORDERS, DIM_DATE),
     ),
     tables.STORE_PERFORMANCE_ORDER_GRAIN: Recipe(
-        partial(summaries.store_performance, order_grain=True), (FACT_ORDERS, DIM_STORE, FACT_SALES)
+        partial(summaries.store_performance, order_grain=True),
+        (FACT_ORDERS, DIM_STORE, FACT_SALES),
     ),
     tables.WEEKLY_SALES: Recipe(summaries.weekly_sales, (FACT_SALES, DIM_DATE)),
 }

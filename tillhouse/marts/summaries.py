@@ -162,7 +162,7 @@ def sales_vs_purchases(
 ) -> DataFrame:
     """What was sold against what was bought, per month of the calendar and product.
 
-    The two facts are stacked and grouped in one shuffle, which lines them up as an outer join would.
+    Stacking and grouping the two facts lines them up like an outer join, in one shuffle.
     """
     sold = sales.select(
         "product_key", "sale_date_key", F.col("quantity").alias("sold"), "net_amount"

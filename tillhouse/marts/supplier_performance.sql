@@ -6,7 +6,9 @@ WITH supplying AS (
     FROM booked_purchases GROUP BY ALL
 )
 SELECT supplier_key, supplier_id, supplier_name, total_purchases, total_spend,
-       ((days * 200 + sign(days) * dated) // (2 * dated) * 0.01)::DECIMAL(10, 2) AS avg_delivery_days,
-       ((on_time * 20000 + delivered) // nullif(2 * delivered, 0) * 0.01)::DECIMAL(5, 2) AS on_time_pct,
+       ((days * 200 + sign(days) * dated) // (2 * dated) * 0.01)::DECIMAL(10, 2)
+           AS avg_delivery_days,
+       ((on_time * 20000 + delivered) // nullif(2 * delivered, 0) * 0.01)::DECIMAL(5, 2)
+           AS on_time_pct,
        TIMESTAMP '2025-06-30 12:00:00' AS refreshed_at
 FROM supplying JOIN supplier_keys USING (supplier_id)

@@ -11,6 +11,9 @@ from tillhouse.sources.schemas import CATEGORIES
 # Products whose id ends in one of these digits are kept out of training, to test the model on.
 HELD_OUT_DIGITS = ("0", "5")
 
+# Two or more letters. Model numbers differ for every product and say nothing of its kind.
+_WORD = r"(\p{L}[\p{L}\p{M}]+)"
+
 # Words are hashed to this many features, which fixes the size of the model.
 _FEATURES = 2**16
 
@@ -20,13 +23,12 @@ def product_category_model(sales: DataFrame) -> DataFrame:
     products = materialize(usual_descriptions(sales)).withColumn(
         "held_out", F.right("product_id", F.lit(1)).isin(*HELD_OUT_DIGITS)
     )
-    # Runs of letters only: model numbers differ for every product and say nothing of its kind.
-    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(r"(\p{L}[\p{L}\p{M}]+)"))
+    words = F.regexp_extract_all(F.lower(F.coalesce("product_name", F.lit(""))), F.lit(_WORD))
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_FEATURES, binary=True)
     encoded = hashing.transform(products.withColumn("words", words))
 
     training = encoded.where(~F.col("held_out")).dropna(subset=["product_name", "known_category"])
-    seen = sorted(category for (category,) in training.select("known_category").distinct().collect())
+    seen = sorted(name for (name,) in training.select("known_category").distinct().collect())
     if len(seen) < 2:
         return products.withColumn("predicted_category", F.lit((*seen, *CATEGORIES)[0]))
 

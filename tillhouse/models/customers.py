@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timedelta
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
@@ -19,6 +19,8 @@ REPEAT_HORIZON_DAYS = 90
 # With fewer customers than this on either side, a fit would mostly learn noise.
 _FEWEST_OUTCOMES = 10
 
+_MOST_STARTS = 3
+
 
 def customer_segments(orders: DataFrame, as_of: datetime, seed: int = SEED) -> DataFrame:
     """Cluster customers by recency, orders and spend, and name the clusters by falling spend.
@@ -36,7 +38,7 @@ def customer_segments(orders: DataFrame, as_of: datetime, seed: int = SEED) -> D
         for log, (mean, spread) in zip(logs, moments, strict=True)
     ]
     points = customers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=len(CUSTOMER_SEGMENTS), seed=seed, maxIter=100, tol=0.01).fit(points)
+    model = _cluster(points, seed)
 
     spends = [centre[-1] for centre in model.clusterCenters()]
     by_spend = sorted(range(len(spends)), key=lambda cluster: -spends[cluster])
@@ -69,6 +71,18 @@ def repeat_order_model(
     return scored.select("customer_id", "past_orders", "ordered_again", "probability")
 
 
+def _cluster(points: DataFrame, seed: int) -> KMeansModel:
+    """Fit k-means, and start afresh if a centre got stuck on an outlier such as a guest account."""
+    fits = []
+    for start in range(_MOST_STARTS):
+        k_means = KMeans(k=len(CUSTOMER_SEGMENTS), seed=seed + start, maxIter=100, tol=0.01)
+        fits.append(k_means.fit(points))
+        sizes = fits[-1].summary.clusterSizes
+        if min(sizes) * 100 >= sum(sizes):
+            break
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
 def _snapshot(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
     """Customers known before `day`: `features` from before it, and the outcome from then on."""
     age = days_between("order_date", F.lit(day))

@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between
 from tillhouse.marts.summaries import ON_TIME_DAYS
+from tillhouse.operators.histograms import histogram_by, quantile
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import scratch_table
 
@@ -19,7 +20,7 @@ def delivery_days_model(purchases: DataFrame, cut_off: date) -> DataFrame:
 
     The prediction starts from the promised days and is corrected by three factors, learned in turn
     from earlier purchases: one for the supplier, one for the size of the lot and one for the month.
-    Each is the median of what the ones before leave unexplained, so rare long delays do not move it.
+    Each is the median of what is still unexplained, so rare long delays do not move it.
     """
     promised = days_between("purchase_date", "expected_delivery")
     delivered = (
@@ -38,8 +39,7 @@ def delivery_days_model(purchases: DataFrame, cut_off: date) -> DataFrame:
     )
     earlier = F.to_date("purchase_date") < cut_off
     for trait in ("supplier_id", "lot_class", "month"):
-        residual = F.log1p("delivery_days") - F.col("estimate")
-        effects = scratch_table(_median_effects(delivered.where(earlier), trait, residual))
+        effects = scratch_table(_median_effects(delivered.where(earlier), trait))
         delivered = (
             skew_safe_join(delivered, effects, trait, how="left")
             .withColumn("estimate", F.col("estimate") + F.zeroifnull("effect"))
@@ -51,13 +51,9 @@ def delivery_days_model(purchases: DataFrame, cut_off: date) -> DataFrame:
     return later.select("purchase_id", "supplier_id", "purchase_date", "delivery_days", predicted)
 
 
-def _median_effects(rows: DataFrame, trait: str, residual: Column) -> DataFrame:
-    """The median residual per value of `trait`, read off a histogram in steps of one percent."""
-    steps = rows.groupBy(trait, F.round(residual, 2).alias("step")).count()
-    group = Window.partitionBy(trait)
-    counted = steps.withColumns(
-        {"so_far": F.sum("count").over(group.orderBy("step")), "all": F.sum("count").over(group)}
-    )
-    median = F.min(F.when(F.col("so_far") * 2 >= F.col("all"), F.col("step")))
+def _median_effects(training: DataFrame, trait: str) -> DataFrame:
+    """Per value of `trait`, the median of what the estimate misses, in steps of one percent."""
+    miss = F.round(F.log1p("delivery_days") - F.col("estimate"), 2)
     trust = F.sum("count") / (F.sum("count") + _PRIOR_PURCHASES)
-    return counted.groupBy(trait).agg((median * trust).alias("effect"))
+    misses = histogram_by(training.withColumn("miss", miss), [trait], "miss")
+    return misses.agg((quantile("miss", 50) * trust).alias("effect"))

@@ -36,10 +36,9 @@ def store_demand_forecast(sales: DataFrame, cut_off: date, days: int = FORECAST_
     # Days without a sale have no row, so the weights of all days since opening are a closed sum.
     decay = 0.5 ** (1 / HALF_LIFE_DAYS)
     all_weights = (1 - F.pow(decay, -F.min(day))) / (1 - decay)
-    stores = history.groupBy("store_id").agg(
-        (F.sum(units * F.pow(decay, -day - 1)) / all_weights).alias("level"),
-        F.array(*(F.sum(F.when(day == n - 7, units).otherwise(0)) for n in range(7))).alias("last_week"),
-    )
+    level = F.sum(units * F.pow(decay, -day - 1)) / all_weights
+    last_week = F.array(*(F.sum(F.when(day == n, units).otherwise(0)) for n in range(-7, 0)))
+    stores = history.groupBy("store_id").agg(level.alias("level"), last_week.alias("last_week"))
 
     ahead = stores.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     return ahead.join(daily, ["store_id", "day"], "left").select(

@@ -1,7 +1,8 @@
 WITH fits AS (
     SELECT product_id, count(*) AS line_count, regr_slope(quantity, discount_pct) AS slope,
            regr_intercept(quantity, discount_pct) AS intercept,
-           CASE WHEN min(quantity) < max(quantity) THEN regr_r2(quantity, discount_pct) END AS r_squared
+           CASE WHEN min(quantity) < max(quantity) THEN regr_r2(quantity, discount_pct)
+           END AS r_squared
     FROM raw_sales
     WHERE product_id IS NOT NULL AND quantity > 0 AND discount_pct >= 0 AND discount_pct < 100
     GROUP BY product_id

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.items import basket_count, baskets_per_product
@@ -38,48 +38,56 @@ def product_recommendations(
         skew_safe_join(lines.select("order_id", "product_id").distinct(), buyers, "order_id")
     )
     items = scratch_table(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
-    owned = scratch_table(bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times")))
+    owned = scratch_table(_shares_of_purchases(bought))
 
-    candidates = _suggested(owned, items).unionByName(_popular(owned, items, places))
-    purchases = owned.groupBy("customer_id").agg(F.sum("times").alias("purchases"))
+    popularity = F.max("baskets") / max(basket_count(items), 1)
+    score = F.round(popularity + PERSONAL_WEIGHT * F.zeroifnull(F.sum("pull")), 12)
     unbought = (
-        candidates.unionByName(owned, allowMissingColumns=True)
+        _suggested(owned, items)
+        .unionByName(_popular(owned, items, places), allowMissingColumns=True)
+        .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(*(F.max(name).alias(name) for name in ("baskets", "times")), F.sum("pull").alias("pull"))
-        .where(F.isnull("times"))
+        .agg(score.alias("score"), F.count("share").alias("owned"))
+        .where(F.col("owned") == 0)
     )
-    popularity = F.col("baskets") / max(basket_count(items), 1)
-    score = F.round(popularity + PERSONAL_WEIGHT * F.col("pull") / F.col("purchases"), 12)
 
     # Spark applies a limit on row_number within each task before the shuffle.
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        skew_safe_join(unbought, purchases, "customer_id")
-        .withColumn("score", score)
-        .withColumn("rec_rank", F.row_number().over(best_first))
-        .where(F.col("rec_rank") <= places)
-        .select("customer_id", "rec_rank", "product_id", "score")
-    )
+    ranked = unbought.withColumn("rec_rank", F.row_number().over(best_first))
+    chosen = ranked.where(F.col("rec_rank") <= places)
+    return chosen.select("customer_id", "rec_rank", "product_id", "score")
+
+
+def _shares_of_purchases(bought: DataFrame) -> DataFrame:
+    """The products of each customer, with the `share` of their purchases that each makes up."""
+    times = bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
+    totals = bought.groupBy("customer_id").agg(F.count("*").alias("purchases"))
+    share = (F.col("times") / F.col("purchases")).alias("share")
+    return skew_safe_join(times, totals, "customer_id").select("customer_id", "product_id", share)
 
 
 def _suggested(owned: DataFrame, items: DataFrame) -> DataFrame:
     """One row per owned product and product that it suggests, with the strength of its `pull`."""
-    directions = [
-        F.struct(
+
+    def rule(given: str, then: str) -> Column:
+        confidence = F.col("pair_baskets") / (F.col(f"baskets_{given}") + _PRIOR_BASKETS)
+        return F.struct(
             F.col(f"product_{given}").alias("product_id"),
             F.col(f"product_{then}").alias("suggested"),
             F.col(f"baskets_{then}").alias("baskets"),
-            (F.col("pair_baskets") / (F.col(f"baskets_{given}") + _PRIOR_BASKETS)).alias("confidence"),
+            confidence.alias("confidence"),
         )
-        for given, then in ("ab", "ba")
-    ]
-    pairs = with_product_baskets(frequent_pairs(items), items)
-    rules = pairs.select(F.inline(F.array(*directions))).where(F.col("confidence") >= MIN_CONFIDENCE)
+
+    rules = (
+        with_product_baskets(frequent_pairs(items), items)
+        .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
+    )
     return skew_safe_join(owned, rules, "product_id").select(
         "customer_id",
         F.col("suggested").alias("product_id"),
         "baskets",
-        (F.col("times") * F.col("confidence")).alias("pull"),
+        (F.col("share") * F.col("confidence")).alias("pull"),
     )
 
 
@@ -90,13 +98,12 @@ def _popular(owned: DataFrame, items: DataFrame, places: int) -> DataFrame:
     they own too much.
     """
     page_size = 2 * places
-    chart = with_surrogate_key(baskets_per_product(items), "rank", [F.desc("baskets"), "product_id"], 0)
-    chart = chart.withColumn("page", F.floor(F.col("rank") / page_size)).drop("rank")
+    by_popularity = [F.desc("baskets"), "product_id"]
+    chart = with_surrogate_key(baskets_per_product(items), "rank", by_popularity, start=0)
+    chart = chart.withColumn("page", F.floor(F.col("rank") / page_size))
 
     per_page = skew_safe_join(owned, chart, "product_id").groupBy("customer_id", "page").count()
     crowded = per_page.where(F.col("count") > page_size - places)
     first_pages = owned.select("customer_id", F.lit(0).alias("page")).distinct()
     pages = first_pages.union(crowded.select("customer_id", F.col("page") + 1))
-    return skew_safe_join(pages, chart, "page").select(
-        "customer_id", "product_id", "baskets", F.lit(0.0).alias("pull")
-    )
+    return skew_safe_join(pages, chart, "page").select("customer_id", "product_id", "baskets")

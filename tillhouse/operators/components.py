@@ -30,7 +30,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point each node past its parent, at the parent's own smallest parent."""
     lowest = _lowest_parents(links).withColumnRenamed("node", "parent")
     lifted = skew_safe_join(links, lowest, "parent", how="left")
-    return lifted.select("node", F.coalesce("lowest", "parent").alias("parent")).distinct()
+    return lifted.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -50,5 +50,5 @@ def _is_forest_of_stars(links: DataFrame) -> bool:
     roles = links.select("node", F.lit(True).alias("is_child")).union(
         links.select("parent", F.lit(False))
     )
-    nodes = roles.groupBy("node").agg(F.max("is_child").alias("is_child"), F.count("*").alias("links"))
-    return nodes.where(F.col("is_child") & (F.col("links") > 1)).isEmpty()
+    misplaced = F.bool_or("is_child") & (F.count("*") > 1)
+    return roles.groupBy("node").agg(misplaced.alias("misplaced")).where("misplaced").isEmpty()

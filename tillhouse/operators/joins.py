@@ -26,6 +26,14 @@ def skew_safe_join(
     return rows.join(other.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def having_keys(
+    rows: DataFrame, members: DataFrame, *keys: str, match_nulls: bool = False
+) -> DataFrame:
+    """The rows whose keys occur in `members`, where a key may be hot as well."""
+    known = members.select(*keys).distinct()
+    return skew_safe_join(rows, known, *keys, how="left_semi", match_nulls=match_nulls)
+
+
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`, which tells whether `members` has the row's key. A null key is no member."""
     known = members.select(key).distinct().withColumn(flag, F.lit(True))

@@ -12,7 +12,7 @@ Otherwise a retried stage could pair a summary with different slices.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
@@ -103,6 +103,10 @@ def over_ordered_groups(
 
     Null is a group like any other. With no `group_by`, the whole table is one group.
     """
+    if not group_by:
+        whole = rows.withColumn("_whole", F.lit(True))
+        return over_ordered_groups(whole, ["_whole"], order_by, **wanted).drop("_whole")
+
     sliced = _sorted_slices(rows, [*group_by, *order_by])
     piece = [*group_by, _SLICE]
     carry = {name: f"_carried_{name}" for name in wanted}
@@ -162,5 +166,5 @@ def _slices(rows: DataFrame) -> DataFrame:
     return materialize(rows.withColumns(places))
 
 
-def _rows_before(partition: Sequence[str], order: Column):
+def _rows_before(partition: Sequence[str], order: Column) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)

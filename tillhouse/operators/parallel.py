@@ -1,4 +1,4 @@
-"""Independent Spark actions, submitted side by side so that a small one waits for no large one."""
+"""Keeping the cluster busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,9 +6,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+ROWS_PER_PARTITION = 2_000_000
+
+
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The width of a step that adaptive execution cannot size; never less than the cores."""
+    return max(spark.sparkContext.defaultParallelism, rows // ROWS_PER_PARTITION)
+
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Run all actions to their end, in the caller's job group, then raise the first error."""
+    """Run independent Spark actions side by side, in the caller's job group.
+
+    All of them run to their end before the first error is raised.
+    """
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:

@@ -26,8 +26,10 @@ class InterruptedWarehouse(Warehouse):
         return super().replace(table, rows, as_of)
 
 
-def recovery_drill(warehouse: InterruptedWarehouse, source: TableSource, as_of: datetime) -> DataFrame:
-    """Refresh through the interruption; report each table with its stage and the stage's attempts."""
+def recovery_drill(
+    warehouse: InterruptedWarehouse, source: TableSource, as_of: datetime
+) -> DataFrame:
+    """Refresh through the interruption, and report each table with the attempts of its stage."""
     journal = refresh_with_retry(warehouse, source, as_of, pause=timedelta(0))
     return control_totals(warehouse, WAREHOUSE_TABLES).select(
         "tbl",

@@ -48,7 +48,7 @@ def warehouse_restart(
 def quality_silver_build(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Log the standard checks and rebuild the star schema, with amounts as the extract states them."""
+    """Log the standard checks and rebuild the star schema, taking amounts as they are stated."""
     warehouse = Warehouse(spark, target)
     check_and_build_star(warehouse, Extract(spark, source), as_of)
     return control_totals(warehouse, SILVER_STAGE.tables)

@@ -15,7 +15,7 @@ from urllib.parse import quote
 from tillhouse.ingest.raw import load_raw_layer
 from tillhouse.marts.build import build_marts
 from tillhouse.marts.tables import MARTS
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.quality.log import QUALITY_LOG, log_checks, raw_tables, status_summary
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.tables import Table, TableSource

@@ -24,7 +24,8 @@ outcomes AS (
            unnest([order_id IS NULL, parents IS NULL OR (order_id IS NOT NULL AND copies IS NULL),
                    quantity <= 0, net_amount < 0])
     FROM seen_sales
-    LEFT JOIN (SELECT logged_at, sees_all, order_id, count(*) AS copies FROM seen_orders GROUP BY ALL)
+    LEFT JOIN (SELECT logged_at, sees_all, order_id, count(*) AS copies
+              FROM seen_orders GROUP BY ALL)
         USING (logged_at, sees_all, order_id)
     LEFT JOIN (SELECT logged_at, sees_all, count(*) AS parents FROM seen_orders GROUP BY ALL)
         USING (logged_at, sees_all)

@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.quality import cleanse, log
-from tillhouse.quality.log import QUALITY_LOG
 from tillhouse.quality.rejects import QUARANTINES, rejected_rows
 from tillhouse.quality.rules import RULE_RESULTS, run_rules
 from tillhouse.settings import EXTRACT_TIME
@@ -61,8 +60,8 @@ def quality_log_history(
         run_times.insert(0, run_times[0].replace(day=1) - timedelta(days=1))
     warehouse, tables = Warehouse(spark, target), log.raw_tables(Extract(spark, source))
     for run_time in run_times:
-        log.log_checks(warehouse, log.as_known_at(tables, run_time), run_time, keep_history=True)
-    return log.pass_rate_changes(warehouse.read(QUALITY_LOG))
+        log.add_to_history(warehouse, tables, run_time)
+    return log.pass_rate_changes(warehouse.read(log.QUALITY_HISTORY))
 
 
 def quality_rule_checks(
@@ -96,7 +95,8 @@ def silver_rejects(
     """Quarantine the raw rows that reach no fact table, and list their ids with the reason."""
     warehouse = Warehouse(spark, target)
     rejected = rejected_rows(Extract(spark, source), as_of).items()
-    run_together(spark, [partial(warehouse.replace, QUARANTINES[raw], rows) for raw, rows in rejected])
+    writes = [partial(warehouse.replace, QUARANTINES[raw], rows) for raw, rows in rejected]
+    run_together(spark, writes)
     return union_all(
         warehouse.read(quarantine).select(
             F.lit(raw.name).alias("table_name"), F.col(raw.id_column).alias("record_id"), "reason"
@@ -110,4 +110,4 @@ def _checked(
 ) -> tuple[DataFrame, str]:
     warehouse = Warehouse(spark, target)
     run_id = log.log_checks(warehouse, log.raw_tables(Extract(spark, source)), as_of)
-    return warehouse.read(QUALITY_LOG), run_id
+    return warehouse.read(log.QUALITY_LOG), run_id

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -47,6 +48,9 @@ QUALITY_LOG = Table(
     control="failed_records",
 )
 
+# The log of many runs. It has a name of its own, since every refresh replaces the one above.
+QUALITY_HISTORY = replace(QUALITY_LOG, name="audit.quality_history")
+
 
 def order_row_checks(as_of: datetime) -> list[Check]:
     """The standard checks that judge an order by its own row."""
@@ -80,32 +84,21 @@ def raw_tables(source: TableSource) -> dict[str, DataFrame]:
     return {table.name: source.read(table) for table in RAW_TABLES}
 
 
-def as_known_at(tables: Mapping[str, DataFrame], as_of: datetime) -> dict[str, DataFrame]:
-    """The tables without the rows that arrived after `as_of`."""
-    known = F.isnull("ingested_at") | (F.col("ingested_at") <= moment(as_of))
-    return {name: rows.where(known) for name, rows in tables.items()}
-
-
-def log_checks(
-    warehouse: Warehouse,
-    tables: Mapping[str, DataFrame],
-    as_of: datetime,
-    keep_history: bool = False,
-) -> str:
-    """Run the standard checks under a new run id, which is returned. A FAIL stops nothing.
-
-    The run replaces the log. With `keep_history` it is appended instead, unless the log already
-    has an appended run for `as_of`.
-    """
+def log_checks(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> str:
+    """Replace the log with a run of the standard checks, and return the run's new id."""
     run_id = str(uuid.uuid4())
-    graded = run_checks(tables, retail_checks(as_of), run_id, as_of).repartition(1)
-    if keep_history:
-        warehouse.append(QUALITY_LOG, graded, as_of.isoformat())
-    else:
-        warehouse.replace(QUALITY_LOG, graded)
+    warehouse.replace(QUALITY_LOG, _standard_run(tables, run_id, as_of))
     return run_id
 
 
+def add_to_history(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> None:
+    """Append a run over the rows that had arrived by `as_of`, unless that run is already there."""
+    arrived = F.isnull("ingested_at") | (F.col("ingested_at") <= moment(as_of))
+    known = {name: rows.where(arrived) for name, rows in tables.items()}
+    graded = _standard_run(known, str(uuid.uuid4()), as_of)
+    warehouse.append(QUALITY_HISTORY, graded, as_of.isoformat())
+
+
 def status_summary(log: DataFrame, run_id: str) -> DataFrame:
     """The number `n` of checks per status in one run."""
     return log.where(F.col("run_id") == run_id).groupBy("status").agg(F.count("*").alias("n"))
@@ -120,16 +113,12 @@ def type_summary(log: DataFrame) -> DataFrame:
 def pass_rate_changes(log: DataFrame) -> DataFrame:
     """Each logged check with the change of its pass rate since the run before."""
     runs = Window.partitionBy("table_name", "check_name").orderBy("logged_at")
-    return log.select(
-        "logged_at",
-        "table_name",
-        "check_name",
-        "run_id",
-        "total_records",
-        "failed_records",
-        "pass_rate",
-        "status",
-        (F.col("pass_rate") - F.lag("pass_rate").over(runs))
-        .cast(PASS_RATE)
-        .alias("pass_rate_change"),
-    )
+    change = (F.col("pass_rate") - F.lag("pass_rate").over(runs)).cast(PASS_RATE)
+    check = ["logged_at", "table_name", "check_name", "run_id"]
+    outcome = ["total_records", "failed_records", "pass_rate", "status"]
+    return log.select(*check, *outcome, change.alias("pass_rate_change"))
+
+
+def _standard_run(tables: Mapping[str, DataFrame], run_id: str, as_of: datetime) -> DataFrame:
+    """The twelve log rows of a run, gathered so that they make one file."""
+    return run_checks(tables, retail_checks(as_of), run_id, as_of).repartition(1)

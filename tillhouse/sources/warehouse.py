@@ -148,8 +148,8 @@ class Warehouse:
     def _rows(self, table: Table, loads: list[_Load]) -> DataFrame:
         loads = _current(loads)
         if not loads:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
-            return self.spark.range(0).limit(0).select(*nulls)
+            # The filter lets the optimizer see that there are no rows, and drop joins to them.
+            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
 
         rows = self._scan(table, loads)
         if table.merge_key and len(loads) > 1:

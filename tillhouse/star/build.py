@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.settings import CALENDAR_DAYS
 from tillhouse.sources.schemas import RAW_ORDERS, RAW_PURCHASES, RAW_SALES
 from tillhouse.sources.tables import Table, TableSource

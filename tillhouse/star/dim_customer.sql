@@ -5,5 +5,6 @@ SELECT customer_key, customer_id, 'Customer ' || customer_id AS customer_name,
        first_order_date, TIMESTAMP '2025-06-30 12:00:00' AS valid_from,
        '9999-12-31 00:00:00' AS valid_to, true AS is_current
 FROM customer_keys
-JOIN (SELECT customer_id, min(order_date)::DATE AS first_order_date FROM passing_orders GROUP BY ALL)
+JOIN (SELECT customer_id, min(order_date)::DATE AS first_order_date
+      FROM passing_orders GROUP BY ALL)
     USING (customer_id)

@@ -1,7 +1,6 @@
 """Folders into which deliveries are dropped for a stream to pick up."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.sources.extract import source_name
 from tillhouse.sources.tables import Table, conform
@@ -32,8 +31,3 @@ class Inbox:
         reader = self._warehouse.spark.readStream.schema(self._table.schema)
         deliveries = f"{self._warehouse.root}/{self._folder}/delivery-*"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(deliveries)
-
-
-def drain(writer: DataStreamWriter) -> None:
-    """Start a stream from its checkpoint, work through what has been delivered, and stop."""
-    writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,25 +1,16 @@
-"""Jobs that backfill a live table by replaying an extract through its stream.
+"""Jobs that backfill a live table by replaying an extract through its stream."""
 
-The extract is dropped into the inbox as three deliveries, in order of arrival: earlier years,
-earlier months of this year, and this month. The stream is started from its checkpoint and stopped
-again for each. It can then be left running on the same target to take further deliveries.
-"""
-
-from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.together import run_together
 from tillhouse.settings import EXTRACT_TIME
-from tillhouse.sources.extract import Extract, split_by_arrival
+from tillhouse.sources.extract import Extract
 from tillhouse.sources.schemas import ORDER_UPDATES, RAW_ORDERS, RAW_SALES, SALES_FEED
-from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import orders, sales
-from tillhouse.streaming.inbox import Inbox, drain
+from tillhouse.streaming import matching, orders, sales
+from tillhouse.streaming.backfill import backfill
 
 
 def stream_sales_deduplicate(
@@ -27,7 +18,7 @@ def stream_sales_deduplicate(
 ) -> DataFrame:
     """Land the stream of order lines with resent copies removed and amendments kept."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, sales.land_distinct_sales, RAW_SALES)
+    backfill(warehouse, source, as_of, sales.land_distinct_sales, RAW_SALES)
     return warehouse.read(sales.DISTINCT_SALES)
 
 
@@ -36,7 +27,7 @@ def stream_feed_store_revenue(
 ) -> DataFrame:
     """Turn till messages into revenue per store and hour, counting a redelivered message once."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, sales.follow_store_revenue, SALES_FEED)
+    backfill(warehouse, source, as_of, sales.follow_store_revenue, SALES_FEED)
     return warehouse.read(sales.HOURLY_STORE_REVENUE)
 
 
@@ -46,7 +37,7 @@ def stream_daily_sales(
     """Keep daily units and revenue per channel from a stream of lines and the orders at rest."""
     warehouse, at_rest = Warehouse(spark, target), Extract(spark, source).read(RAW_ORDERS)
     follow = partial(sales.follow_daily_sales, orders=at_rest, as_of=as_of)
-    _replay(warehouse, source, as_of, follow, RAW_SALES)
+    backfill(warehouse, source, as_of, follow, RAW_SALES)
     return warehouse.read(sales.DAILY_CHANNEL_SALES)
 
 
@@ -55,8 +46,8 @@ def stream_order_line_match(
 ) -> DataFrame:
     """Attach order details to lines when both arrive as streams, within a day of each other."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, sales.match_lines_to_orders, RAW_ORDERS, RAW_SALES)
-    return warehouse.read(sales.MATCHED_LINES)
+    backfill(warehouse, source, as_of, matching.match_lines_to_orders, RAW_ORDERS, RAW_SALES)
+    return warehouse.read(matching.MATCHED_LINES)
 
 
 def stream_quality_monitor(
@@ -64,7 +55,8 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Sort arriving orders into clean and quarantined, and grade each source system per day."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, partial(orders.monitor_order_quality, as_of=as_of), RAW_ORDERS)
+    monitor = partial(orders.monitor_order_quality, as_of=as_of)
+    backfill(warehouse, source, as_of, monitor, RAW_ORDERS)
     return warehouse.read(orders.SOURCE_GRADES)
 
 
@@ -73,7 +65,8 @@ def stream_customer_value(
 ) -> DataFrame:
     """Keep every customer's spend and value tier current as orders arrive."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, partial(orders.follow_customer_value, as_of=as_of), RAW_ORDERS)
+    follow = partial(orders.follow_customer_value, as_of=as_of)
+    backfill(warehouse, source, as_of, follow, RAW_ORDERS)
     return warehouse.read(orders.CUSTOMER_VALUE)
 
 
@@ -82,7 +75,7 @@ def stream_order_state(
 ) -> DataFrame:
     """Keep each order's current state from changes that repeat, delete and come out of order."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, orders.follow_order_state, ORDER_UPDATES)
+    backfill(warehouse, source, as_of, orders.follow_order_state, ORDER_UPDATES)
     return orders.order_states(warehouse)
 
 
@@ -91,23 +84,5 @@ def stream_stalled_orders(
 ) -> DataFrame:
     """Flag orders that stay undelivered without a further change for more than three days."""
     warehouse = Warehouse(spark, target)
-    _replay(warehouse, source, as_of, orders.watch_for_stalls, ORDER_UPDATES)
+    backfill(warehouse, source, as_of, orders.watch_for_stalls, ORDER_UPDATES)
     return orders.stalled_orders(warehouse, as_of)
-
-
-def _replay(
-    warehouse: Warehouse,
-    source: str,
-    as_of: datetime,
-    writer_for: Callable[..., DataStreamWriter],
-    *tables: Table,
-) -> None:
-    extract = Extract(warehouse.spark, source)
-    month = as_of.date().replace(day=1)
-    cut_offs = [month.replace(month=1), month]
-    inboxes = [Inbox(warehouse, table) for table in tables]
-    deliveries = zip(*(split_by_arrival(extract.read(table), cut_offs) for table in tables))
-    for number, parts in enumerate(deliveries, start=1):
-        drops = [partial(box.deliver, rows, f"backfill-{number}") for box, rows in zip(inboxes, parts)]
-        run_together(warehouse.spark, drops)
-        drain(writer_for(warehouse, *(inbox.stream() for inbox in inboxes)))

@@ -1,4 +1,4 @@
-"""Streams of orders and order changes. Each function returns a writer that is ready to start."""
+"""Streams of orders and order changes, as writers that are ready to start."""
 
 from datetime import datetime, timedelta
 from functools import partial
@@ -11,9 +11,9 @@ from tillhouse.functions.dates import in_calendar, moment
 from tillhouse.functions.money import MONEY, total
 from tillhouse.incremental.orders import CHANGE_ORDER
 from tillhouse.marts.summaries import value_tier
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.ordering import FirstAfter, over_ordered_groups
-from tillhouse.operators.together import run_together
+from tillhouse.operators.parallel import run_together
 from tillhouse.quality.checks import PASS_RATE, grade
 from tillhouse.quality.cleanse import booked_orders, first_unmet, order_requirements
 from tillhouse.quality.log import order_row_checks
@@ -174,13 +174,9 @@ def watch_for_stalls(
     due = changes.withColumn("stalled_from", F.when(waiting, F.col("changed_at") + patience))
 
     def store(batch: DataFrame, load_id: str) -> None:
-        stored = skew_safe_join(
-            warehouse.read_before(ORDER_WAITS, load_id),
-            batch.select("order_id").distinct(),
-            "order_id",
-            how="left_semi",
-        )
-        known = stored.unionByName(batch.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+        stored = having_keys(warehouse.read_before(ORDER_WAITS, load_id), batch, "order_id")
+        arrived = batch.withColumn("is_new", F.lit(True))
+        known = stored.unionByName(arrived, allowMissingColumns=True)
         chained = over_ordered_groups(
             known, ["order_id"], CHANGE_ORDER, following=FirstAfter(F.col("changed_at"))
         )
@@ -197,5 +193,5 @@ def watch_for_stalls(
 
 def stalled_orders(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """The flagged changes: waits that ended too late, and open ones that are overdue at `as_of`."""
-    wait_ended = F.coalesce("next_changed_at", moment(as_of))
-    return warehouse.read(ORDER_WAITS).where(F.col("stalled_from") < wait_ended).drop("stalled_from")
+    stalled = F.col("stalled_from") < F.coalesce("next_changed_at", moment(as_of))
+    return warehouse.read(ORDER_WAITS).where(stalled).drop("stalled_from")

@@ -1,6 +1,6 @@
-"""Streams of order lines and till messages. Each function returns a writer that is ready to start."""
+"""Streams of order lines and till messages, as writers that are ready to start."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +11,8 @@ from tillhouse.functions.dates import hour_start, in_calendar
 from tillhouse.functions.money import MONEY
 from tillhouse.ingest.till_messages import QUARANTINED_MESSAGES, parse_messages
 from tillhouse.ingest.verdicts import ACCEPTED
-from tillhouse.operators.joins import new_matches, skew_safe_join
-from tillhouse.operators.together import run_together
+from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.parallel import run_together
 from tillhouse.quality.cleanse import bookable_lines, booked_orders, clean_sales
 from tillhouse.sources.schemas import RAW_SALES
 from tillhouse.sources.tables import DAY, LONG, TEXT, TIME, Table
@@ -34,11 +34,6 @@ DAILY_CHANNEL_SALES = Table(
     merge_key=("full_date", "channel"),
 )
 
-_LINE = dict(sale_id=TEXT, product_id=TEXT, net_amount=MONEY, sale_ingested_at=TIME)
-_ORDER = dict(customer_id=TEXT, channel=TEXT, order_ingested_at=TIME)
-MATCHED_LINES = Table("live.matched_lines", dict(order_id=TEXT, **_LINE, **_ORDER))
-MATCH_ARRIVALS = Table("live.match_arrivals", dict(**MATCHED_LINES.columns, arrival_day=DAY))
-
 
 def land_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     """Append each line once, however far apart its resends arrive. Amended lines all stay."""
@@ -91,50 +86,3 @@ def follow_daily_sales(
 
     needed = ["order_id", "product_id", "store_id", "quantity", "net_amount", "sale_date"]
     return warehouse_sink(warehouse, sales.select(*needed), "daily_sales", store)
-
-
-def match_lines_to_orders(
-    warehouse: Warehouse, orders: DataFrame, sales: DataFrame, within: timedelta = timedelta(days=1)
-) -> DataStreamWriter:
-    """Append each line with each row of its order that arrived `within` so long before or after it.
-
-    A stream-stream join would have to drop rows behind a watermark or keep all of them in its
-    state, and gives a placeholder order id to one task. Here the arrivals are kept in a table, and
-    a batch is joined only to the days around it.
-    """
-    stamped = [
-        rows.dropna(subset=["order_id", "ingested_at"])
-        .withColumns({stamp: F.col("ingested_at"), "arrival_day": F.to_date("ingested_at")})
-        .select("order_id", *columns, "arrival_day")
-        for rows, columns, stamp in (
-            (sales, _LINE, "sale_ingested_at"),
-            (orders, _ORDER, "order_ingested_at"),
-        )
-    ]
-    arrivals = stamped[0].unionByName(stamped[1], allowMissingColumns=True)
-
-    def lines_of(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("sale_ingested_at").isNotNull()).select("order_id", *_LINE)
-
-    def orders_of(rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("order_ingested_at").isNotNull()).select("order_id", *_ORDER)
-
-    def close_in_time(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        gap = F.abs(F.col("sale_ingested_at") - F.col("order_ingested_at"))
-        return lines.join(headers, "order_id").where(gap <= within)
-
-    def store(batch: DataFrame, load_id: str) -> None:
-        reach = range(-within.days - 1, within.days + 2)
-        days = batch.select("arrival_day").distinct().collect()
-        nearby = sorted({day + timedelta(offset) for (day,) in days for offset in reach})
-        old = warehouse.read_before(MATCH_ARRIVALS, load_id).where(F.col("arrival_day").isin(nearby))
-        pairs = new_matches(
-            lines_of(old), lines_of(batch), orders_of(old), orders_of(batch), close_in_time
-        )
-        writes = [
-            partial(warehouse.append, MATCHED_LINES, pairs, load_id),
-            partial(warehouse.append, MATCH_ARRIVALS, batch, load_id),
-        ]
-        run_together(warehouse.spark, writes)
-
-    return warehouse_sink(warehouse, arrivals, "matched_lines", store)

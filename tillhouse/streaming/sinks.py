@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.lineage import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -53,14 +53,14 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 
 
 def fold_into_stored(
-    warehouse: Warehouse, table: Table, load_id: str, partial: DataFrame, **folds: Column
+    warehouse: Warehouse, table: Table, load_id: str, rows: DataFrame, **folds: Column
 ) -> DataFrame:
-    """Combine a batch's rows with the stored rows of the same keys, by the aggregates in `folds`."""
+    """Combine new rows with the stored rows of the same keys, by the aggregates in `folds`."""
     keys = table.merge_key
     aggregates = [fold.alias(name) for name, fold in folds.items()]
-    changes = materialize(partial.groupBy(*keys).agg(*aggregates))
+    changes = materialize(rows.groupBy(*keys).agg(*aggregates))
     stored = warehouse.read_before(table, load_id).select(*changes.columns)
-    touched = skew_safe_join(stored, changes.select(*keys), *keys, how="left_semi", match_nulls=True)
+    touched = having_keys(stored, changes, *keys, match_nulls=True)
     return touched.unionByName(changes).groupBy(*keys).agg(*aggregates)
 
 

@@ -3,11 +3,12 @@ WITH counted AS (
            count(*) FILTER (failed) AS failed_records
     FROM (
         SELECT *,
-               unnest(['NULL customer_id', 'Negative amount', 'Future order_date', 'Invalid status'])
-                   AS check_name,
+               unnest(['NULL customer_id', 'Negative amount', 'Future order_date',
+                       'Invalid status']) AS check_name,
                unnest([customer_id IS NULL, total_amount < 0,
                        order_date > TIMESTAMP '2025-06-30 12:00:00',
-                       order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED')]) AS failed
+                       order_status NOT IN ('PENDING', 'PROCESSING', 'SHIPPED', 'DELIVERED')])
+                   AS failed
         FROM raw_orders
     )
     GROUP BY ALL
