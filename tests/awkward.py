@@ -59,7 +59,7 @@ def awkward_tables(seed: int = 7) -> dict:
     order_ids = [f"O{n}" for n in range(150)] + ["o1", "O1 ", ""]
     customers = [f"C{n}" for n in range(40)] + ["c1", "C1 ", ""]
     products = [f"P{n}" for n in range(25)] + ["", "～", "\U0001f50c"]
-    stores = ["S1", "S2", "S3", "s1", ""]
+    stores = ["Hull", "York", "Bath", "hull", ""]
 
     def order():
         return {
@@ -87,7 +87,7 @@ def awkward_tables(seed: int = 7) -> dict:
             "discount_pct": pick(["0", "10", "12.5", "50", "99.99", "100", "120", "-5"]),
             "net_amount": pick(AMOUNTS),
             "sale_date": time(),
-            "store_id": pick([*stores, "S4"]),
+            "store_id": pick([*stores, "Kiosk"]),
             "region": pick(["North"]),
             "ingested_at": pick(TIMES),
         }
@@ -106,7 +106,7 @@ def awkward_tables(seed: int = 7) -> dict:
             "expected_delivery": time(),
             "actual_delivery": pick([time(), time(), None]),
             "purchase_status": pick([*schemas.PURCHASE_STATUSES, "RECEIVED"], hot="DELIVERED"),
-            "store_id": pick([*stores, "S4", "DEPOT"]),
+            "store_id": pick([*stores, "Kiosk", "DEPOT"]),
             "ingested_at": pick(TIMES),
         }
 
@@ -139,7 +139,7 @@ def awkward_tables(seed: int = 7) -> dict:
         "order_date": "2024-05-01",
         "order_status": "SHIPPED",
         "total_amount": "10",
-        "store_id": "S1",
+        "store_id": "Hull",
     }
     return {
         schemas.RAW_ORDERS: with_copies([*orders, bulk_order], resend=True),

@@ -63,13 +63,13 @@ def test_page_rank_and_partners(spark, baskets, broadcast_products):
     edges = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     weights = Counter(a for a, _ in edges.elements())
     scores = dict.fromkeys(weights, 1 / len(weights))
-    for _ in range(4):
+    for _ in range(20):
         inflow = Counter()
         for (a, b), shared in edges.items():
             inflow[b] += scores[a] * shared / weights[a]
         scores = {b: 0.15 / len(weights) + 0.85 * inflow[b] for b in weights}
 
     items = items_of(spark, baskets)
-    found = cross_sell_rank(items, iterations=4, broadcast_products=broadcast_products).collect()
+    found = cross_sell_rank(items, broadcast_products=broadcast_products).collect()
     assert {row.product_id: row.score for row in found} == pytest.approx(scores, rel=1e-9)
     assert {row.product_id: row.partners for row in found} == Counter(a for a, _ in edges)

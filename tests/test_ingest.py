@@ -84,6 +84,7 @@ LINES = {
         'U,,,,,,"1,000.00",,,,,',
         "U,,,,,,1e16,,,,,",
         "U,,,,,,,2023-02-29 00:00:00,,,,",
+        "U,,,,,,,0000-01-01 00:00:00,,,,",
         "U,,,,,,,,2024-01-01,,,",
         "U,,,,,,,,,next week,,",
     ],

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.items import basket_sizes
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import materialize, scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.operators.parallel import partitions_for
 
@@ -82,7 +82,7 @@ def _pool_in_place(by_basket: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def _pool_by_shuffle(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    sending = _sending(skew_safe_join(edges, scores, "node"))
+    sending = scratch_table(_sending(skew_safe_join(edges, scores, "node")))
     pools = sending.groupBy("basket").agg(F.sum("sent").alias("pooled"))
     return skew_safe_join(sending, pools, "basket")
 

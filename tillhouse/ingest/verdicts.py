@@ -17,7 +17,7 @@ ACCEPTED = "accepted"
 
 def parse_time(text: Column, separator: str) -> Column:
     """Read yyyy-MM-dd, the separator and HH:mm:ss; null for other text and impossible days."""
-    pattern = rf"\A\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d\z"
+    pattern = rf"\A(?!0000)\d{{4}}-\d\d-\d\d{separator}\d\d:\d\d:\d\d\z"
     return F.when(text.rlike(pattern), text.try_cast("timestamp_ntz"))
 
 

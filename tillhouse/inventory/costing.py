@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_start
 from tillhouse.functions.money import total, total_cost
 from tillhouse.inventory.stock import LIVE_PURCHASE_STATUSES, receipts
-from tillhouse.operators.ordering import SumBefore, as_of_join, over_ordered_groups
+from tillhouse.operators.ordering import LastBefore, SumBefore, as_of_join, over_ordered_groups
 from tillhouse.quality.cleanse import clean_sales
 
 
@@ -37,45 +37,47 @@ def margin_at_last_cost(sales: DataFrame, purchases: DataFrame) -> DataFrame:
 def fifo_cost_of_sales(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each sold line's cost, if a product's k-th unit sold is its k-th unit received.
 
-    Laid end to end, a product's lots give the cost of its first n units for any n. A line covers a
-    stretch of those units, so its cost is the difference between the two ends of the stretch. Each
-    end is one as-of lookup, however many lots lie between them. Units beyond the last lot are not
-    costed.
+    Laid end to end, a product's lots and its lines each cover stretches of the same units. Where a
+    lot and a line overlap, one of them starts inside the other. So every start, paired with the
+    stretch of the other kind that is open there, gives every overlap once and without a join.
+    Units beyond the last lot are not costed.
     """
-    quantity = F.col("quantity")
-    lots = over_ordered_groups(
-        receipts(purchases)
-        .where(F.col("unit_cost") >= 0)
-        .select("product_id", "actual_delivery", "purchase_id", "unit_cost", "quantity"),
-        ["product_id"],
-        ["actual_delivery", "purchase_id", "unit_cost"],
-        lot_start=SumBefore(quantity),
-        cost_before=SumBefore(total_cost(quantity, F.col("unit_cost"))),
-    ).select("product_id", "lot_start", "cost_before", "unit_cost", quantity.alias("lot_size"))
+    received = receipts(purchases).where(F.col("unit_cost") >= 0)
+    lots = _end_to_end(received, ["actual_delivery", "purchase_id", "unit_cost", "quantity"])
+    lots = lots.select("product_id", "start", F.struct("end", "unit_cost").alias("lot"))
+
+    line_order = ["sale_date", "sale_id", "quantity"]
+    lines = _end_to_end(_dated(sales).where(F.col("quantity") > 0), line_order)
+    lines = lines.select("product_id", "start", F.struct("end", *line_order).alias("line"))
 
-    line = ["sale_id", "product_id", "sale_date", "quantity"]
-    stretches = over_ordered_groups(
-        _dated(sales.where(quantity > 0)).select(*line),
+    starts = over_ordered_groups(
+        lots.unionByName(lines, allowMissingColumns=True),
         ["product_id"],
-        ["sale_date", "sale_id", "quantity"],
-        line_start=SumBefore(quantity),
+        ["start"],
+        open_lot=LastBefore(F.col("lot")),
+        open_line=LastBefore(F.col("line")),
     )
-    ends = stretches.withColumn("sign", F.explode(F.lit([-1, 1]))).withColumn(
-        "unit", F.col("line_start") + F.when(F.col("sign") > 0, quantity).otherwise(0)
+    overlaps = starts.withColumns(
+        {"lot": F.coalesce("lot", "open_lot"), "line": F.coalesce("line", "open_line")}
     )
-
-    into_lot = F.least(F.col("unit") - F.col("lot_start"), F.col("lot_size"))
-    units_so_far = F.col("lot_start") + into_lot
-    cost_so_far = F.col("cost_before") + total_cost(into_lot, F.col("unit_cost"))
-    return (
-        as_of_join(ends, lots, "product_id", at="unit", valid_from="lot_start")
-        .groupBy(*line, "line_start")
+    shared_end = F.least(F.zeroifnull("lot.end"), "line.end")
+    units = F.greatest(shared_end - F.col("start"), F.lit(0))
+    costs = (
+        overlaps.where(F.col("line").isNotNull())
+        .groupBy("line.sale_id", "product_id", "line.sale_date", "line.quantity", "line.end")
         .agg(
-            F.zeroifnull(F.sum(F.col("sign") * units_so_far)).alias("costed_quantity"),
-            total(F.col("sign") * cost_so_far).alias("cost"),
+            F.sum(units).alias("costed_quantity"),
+            total(total_cost(units, F.col("lot.unit_cost"))).alias("cost"),
         )
-        .drop("line_start")
     )
+    return costs.drop("end")
+
+
+def _end_to_end(rows: DataFrame, order_by: list[str]) -> DataFrame:
+    """Give each row the units from `start` up to `end` among those of its product."""
+    narrow, quantity = rows.select("product_id", *order_by), F.col("quantity")
+    placed = over_ordered_groups(narrow, ["product_id"], order_by, start=SumBefore(quantity))
+    return placed.withColumn("end", F.col("start") + quantity)
 
 
 def _dated(sales: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ class Policy:
     """How the buying office orders.
 
     Attributes:
-        review_days: days until the next plan, which an order must also cover.
+        cycle_days: days until the next plan, which an order must also cover.
         service_level: the wanted chance of not running out before the next order arrives.
         demand_days: how far back demand is measured.
         open_days: an undelivered purchase older than this is no longer counted on.
@@ -27,7 +27,7 @@ class Policy:
         default_lead_days: the delivery time assumed where none has been seen.
     """
 
-    review_days: int = 7
+    cycle_days: int = 7
     service_level: float = 0.95
     demand_days: int = 91
     open_days: int = 90
@@ -53,7 +53,7 @@ def replenishment_plan(
         {"on_order": 0, "lead_days": policy.default_lead_days, "lead_variance": 0.0}
     )
 
-    demand, cover = F.col("daily_demand"), F.col("lead_days") + policy.review_days
+    demand, cover = F.col("daily_demand"), F.col("lead_days") + policy.cycle_days
     swing = F.sqrt(cover * F.col("demand_variance") + demand * demand * F.col("lead_variance"))
     target = F.round(demand * cover + NormalDist().inv_cdf(policy.service_level) * swing)
     shortfall = F.col("target_stock") - F.col("on_hand") - F.col("on_order")

@@ -32,7 +32,8 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet, whose true size Spark knows before it plans a join.
 
     Use it for a join side that may be small. If it is, Spark broadcasts it from the start, where
-    it would otherwise find that out only after shuffling the large side.
+    it would otherwise find that out only after shuffling the large side. Use it also in a loop that
+    joins rows to themselves, where the estimates that checkpoints inherit would multiply up.
     """
     spark = rows.sparkSession
     folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"

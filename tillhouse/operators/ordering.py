@@ -9,6 +9,7 @@ The slice bounds come from a sample, so the slices are materialized before they
 Otherwise a retried stage could pair a summary with different slices.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,11 +46,27 @@ def with_surrogate_key(
 
 
 @dataclass(frozen=True, eq=False)
-class SumBefore:
-    """The sum of `value` over the earlier rows of the group, 0 for its first row."""
+class Look(ABC):
+    """What a row wants to know about `value` in the rows before or after it in its group."""
 
     value: Column
 
+    @abstractmethod
+    def of_slice(self) -> Column:
+        """Aggregate: what the group's rows in one slice pass on to the other slices."""
+
+    @abstractmethod
+    def along(self, value: Column, partition: Sequence[str], position: str) -> Column:
+        """The window expression, both over a slice's rows and over the slices' summaries."""
+
+    def combine(self, in_slice: Column, carried: Column) -> Column:
+        """The answer, from that within the row's slice and that from the other slices."""
+        return F.coalesce(in_slice, carried)
+
+
+class SumBefore(Look):
+    """The sum of `value` over the earlier rows of the group, 0 for its first row."""
+
     def of_slice(self) -> Column:
         return F.sum(self.value)
 
@@ -60,28 +77,19 @@ class SumBefore:
         return F.coalesce(in_slice, F.lit(0)) + F.coalesce(carried, F.lit(0))
 
 
-@dataclass(frozen=True, eq=False)
-class LastBefore:
+class LastBefore(Look):
     """The nearest non-null `value` among the earlier rows of the group."""
 
-    value: Column
-
     def of_slice(self) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
 
     def along(self, value: Column, partition: Sequence[str], position: str) -> Column:
         return F.last(value, ignorenulls=True).over(_rows_before(partition, F.asc(position)))
 
-    def combine(self, in_slice: Column, carried: Column) -> Column:
-        return F.coalesce(in_slice, carried)
-
 
-@dataclass(frozen=True, eq=False)
-class FirstAfter:
+class FirstAfter(Look):
     """The nearest non-null `value` among the later rows of the group."""
 
-    value: Column
-
     def of_slice(self) -> Column:
         return F.min_by(self.value, F.when(self.value.isNotNull(), F.col(_POSITION)))
 
@@ -89,15 +97,12 @@ class FirstAfter:
         # Spark takes quadratic time over a frame that reaches to the end, so look back instead.
         return F.last(value, ignorenulls=True).over(_rows_before(partition, F.desc(position)))
 
-    def combine(self, in_slice: Column, carried: Column) -> Column:
-        return F.coalesce(in_slice, carried)
-
 
 def over_ordered_groups(
     rows: DataFrame,
     group_by: Sequence[str],
     order_by: Sequence[Column | str],
-    **wanted: SumBefore | LastBefore | FirstAfter,
+    **wanted: Look,
 ) -> DataFrame:
     """Add the `wanted` columns, each of which looks along the sorted rows of its group.
 
