@@ -10,8 +10,9 @@ from datetime import datetime, timedelta
 from tillhouse.sources import schemas
 
 # Both sides of the calendar's ends, of the run time and of the delivery cut-offs, times exactly one
-# and three days apart, and an hour that the test session's time zone skips.
+# and three days apart, an hour that the test session's time zone skips, and the ends of time.
 TIMES = [
+    "0001-01-01 00:00:00",
     "1970-01-01 00:00:00",
     "2023-07-01 23:59:59.999999",
     "2023-07-02 00:00:00",
@@ -30,6 +31,7 @@ TIMES = [
     "2025-06-30 12:00:00",
     "2025-06-30 12:00:00.000001",
     "2025-07-01 00:00:00",
+    "9999-12-31 23:59:59",
 ]
 # The last two are ordered one way by code point and the other way in UTF-16.
 NAMES = ["Mouse", "mouse", "Mouse ", "", "Café", "Café", "～", "\U0001f50c"]

@@ -13,7 +13,8 @@ from tillhouse.sources.warehouse import Warehouse
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),

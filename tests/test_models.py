@@ -268,6 +268,7 @@ def test_each_kind_of_unusual_order_is_flagged_for_its_reason(spark):
     for name, (customer, total, amount, units) in (cases | odd).items():
         orders.append({**header, "order_id": name, "customer_id": customer, "total_amount": total})
         lines.append(dict(sale_id=name, order_id=name, net_amount=amount, quantity=units))
+    lines[0] |= dict(net_amount="0", unit_price="10", discount_pct="0")
     unscored = [{**orders[0], "order_id": "twice"}] * 2 + [{**header, "order_id": "no customer"}]
 
     tables = table_of(spark, RAW_ORDERS, orders + unscored), table_of(spark, RAW_SALES, lines)

@@ -6,6 +6,7 @@ from itertools import pairwise
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import as_text, bag, frame
@@ -48,6 +49,19 @@ def test_copies_get_dense_keys_and_stay_spread(spark, order_by):
     assert largest_partition(keyed) <= 300
 
 
+@pytest.mark.parametrize("order_by", [[], ["id"]])
+def test_keys_stay_dense_when_tasks_die_midway(spark, order_by):
+    def die_once(batches):
+        yield from batches
+        task = TaskContext.get()
+        if task.attemptNumber() == 0 and task.partitionId() % 2:
+            raise RuntimeError("planned loss of a task")
+
+    rows = spark.range(4000, numPartitions=4).repartition(6).mapInArrow(die_once, "id long")
+    keys, ids = zip(*with_surrogate_key(rows, "key", order_by, start=0).collect(), strict=True)
+    assert sorted(keys) == sorted(ids) == list(range(4000))
+
+
 def test_looking_along_groups_that_span_slices(spark):
     chance = random.Random(2)
     rows = [

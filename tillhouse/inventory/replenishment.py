@@ -44,11 +44,11 @@ def replenishment_plan(
     for the swings in demand and delivery time, to the nearest unit. What is on hand or on order is
     taken off. A product that was never bought is listed without a supplier, for a buyer to source.
     """
-    purchases = purchases.where(F.col("purchase_date") <= moment(as_of))
+    placed = purchases.where(F.col("purchase_date") <= moment(as_of))
     shelves = _shelves(sales, purchases, as_of, policy).join(
-        _on_order(purchases, as_of, policy), ["store_id", "product_id"], "left"
+        _on_order(placed, as_of, policy), ["store_id", "product_id"], "left"
     )
-    offers = preferred_suppliers(purchases, as_of, policy)
+    offers = preferred_suppliers(placed, as_of, policy)
     sourced = skew_safe_join(shelves, offers, "product_id", how="left").fillna(
         {"on_order": 0, "lead_days": policy.default_lead_days, "lead_variance": 0.0}
     )

@@ -5,9 +5,10 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import total
+from tillhouse.functions.money import MONEY
+from tillhouse.ingest.raw import with_net_amount
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import materialize, scratch_table
 from tillhouse.quality.cleanse import booked_orders
 
 # Orders that lie at least this many standard deviations out are marked for a manual check.
@@ -19,6 +20,15 @@ _PRIOR_ORDERS = 5
 # No spread is taken to be below this, so that a very regular customer is not flagged for pennies.
 _LEAST_SPREAD = 0.25
 
+# Each signal compares one measure of an order with that of the orders that share a column with it.
+_SIGNALS = {
+    "total_for_customer": ("value", "customer_id"),
+    "total_for_store": ("value", "store_id"),
+    "total_for_lines": ("markup", "store_id"),
+    "units_for_store": ("bulk", "store_id"),
+}
+_DETAILS = ("order_id", "customer_id", "store_id", "order_date", "total_amount")
+
 
 def order_anomaly_scores(orders: DataFrame, sales: DataFrame, as_of: datetime) -> DataFrame:
     """Score each booked order whose id is not repeated, and say what is most unusual about it.
@@ -27,50 +37,59 @@ def order_anomaly_scores(orders: DataFrame, sales: DataFrame, as_of: datetime) -
     the customer's other orders, the total against the store's, the total against the order's own
     lines, and the units against the store's other orders. The score is the largest of them.
     """
-    lines = sales.groupBy("order_id").agg(
-        F.count("*").alias("line_count"),
-        total("net_amount").alias("lines_amount"),
-        F.log1p(F.sum(F.abs(F.col("quantity").cast("long")))).alias("bulk"),
-    )
-    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1)
-    single = skew_safe_join(booked_orders(orders, as_of), repeated, "order_id", how="left_anti")
-    details = ["order_id", "customer_id", "store_id", "order_date", "total_amount"]
-    measured = materialize(
-        single.select(*details)
-        .join(lines, "order_id", "left")
-        .withColumn("value", F.log1p("total_amount"))
-        .withColumn("markup", F.col("value") - F.log1p(F.abs("lines_amount")))
-    )
-    overall = measured.agg(
-        *(F.struct(F.avg(x), F.var_pop(x)).alias(x) for x in ("value", "markup", "bulk"))
-    ).first()
-
-    comparisons = {
-        "total_for_customer": ("value", "customer_id"),
-        "total_for_store": ("value", "store_id"),
-        "total_for_lines": ("markup", "store_id"),
-        "units_for_store": ("bulk", "store_id"),
-    }
+    measured = materialize(_measured_orders(orders, sales, as_of))
+    norms = [F.struct(F.avg(x), F.var_pop(x)).alias(x) for x in ("value", "markup", "bulk")]
+    overall = measured.agg(*norms).first()
+
     compared = measured
     for peer in ("customer_id", "store_id"):
-        moments = [_moments(x).alias(name) for name, (x, by) in comparisons.items() if by == peer]
-        compared = skew_safe_join(compared, measured.groupBy(peer).agg(*moments), peer)
-    signals = {name: _distance(x, F.col(name), *overall[x]) for name, (x, _) in comparisons.items()}
+        measures = {signal: measure for signal, (measure, by) in _SIGNALS.items() if by == peer}
+        moments = [_moments(measure).alias(signal) for signal, measure in measures.items()]
+        distances = {
+            signal: _distance(measure, F.col(signal), *overall[measure])
+            for signal, measure in measures.items()
+        }
+        peers = scratch_table(measured.groupBy(peer).agg(*moments))
+        compared = skew_safe_join(compared, peers, peer).withColumns(distances)
 
     strongest = F.greatest(
-        *(F.struct(F.abs(name).alias("score"), F.lit(name).alias("reason")) for name in signals)
+        *(F.struct(F.abs(name).alias("score"), F.lit(name).alias("reason")) for name in _SIGNALS)
     )
-    return compared.withColumns(signals).select(
-        *details,
-        F.zeroifnull("line_count").alias("line_count"),
+    return compared.select(
+        *_DETAILS,
+        "line_count",
         "lines_amount",
-        *signals,
+        *_SIGNALS,
         strongest["score"].alias("anomaly_score"),
         strongest["reason"].alias("main_reason"),
         (strongest["score"] >= CHECK_FROM_SCORE).alias("needs_check"),
     )
 
 
+def _measured_orders(orders: DataFrame, sales: DataFrame, as_of: datetime) -> DataFrame:
+    """The orders to score, with the logarithms of their total, its markup and their units."""
+    # Sources state 0.00 where they have not worked an amount out, which is no fault of the order.
+    amount = F.coalesce(F.nullifzero("net_amount"), "derived")
+    lines = (
+        with_net_amount(sales, "derived")
+        .groupBy("order_id")
+        .agg(
+            F.count("*").alias("line_count"),
+            F.sum(amount).cast(MONEY).alias("lines_amount"),
+            F.log1p(F.sum(F.abs(F.col("quantity").cast("long")))).alias("bulk"),
+        )
+    )
+    repeated = orders.groupBy("order_id").count().where(F.col("count") > 1)
+    return (
+        skew_safe_join(booked_orders(orders, as_of), repeated, "order_id", how="left_anti")
+        .select(*_DETAILS)
+        .join(lines, "order_id", "left")
+        .fillna({"line_count": 0})
+        .withColumn("value", F.log1p("total_amount"))
+        .withColumn("markup", F.col("value") - F.log1p(F.abs("lines_amount")))
+    )
+
+
 def _moments(measure: str) -> Column:
     x = F.col(measure)
     return F.struct(F.count(x).alias("n"), F.sum(x).alias("sum"), F.sum(x * x).alias("squares"))

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.functions.money import MONEY
 from tillhouse.operators.joins import new_matches
 from tillhouse.operators.parallel import run_together
-from tillhouse.sources.tables import DAY, TEXT, TIME, Table
+from tillhouse.sources.tables import INT, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import warehouse_sink
 
@@ -24,8 +24,8 @@ _ORDER = dict(customer_id=TEXT, channel=TEXT, order_ingested_at=TIME)
 
 MATCHED_LINES = Table("live.matched_lines", dict(order_id=TEXT, **_LINE, **_ORDER))
 
-# Lines and orders in one table, each with nulls in the columns of the other.
-ARRIVALS = Table("live.match_arrivals", dict(**MATCHED_LINES.columns, arrival_day=DAY))
+# Lines and orders in one table, each with nulls in the columns of the other. Days count from 1970.
+ARRIVALS = Table("live.match_arrivals", dict(**MATCHED_LINES.columns, arrival_day=INT))
 
 
 def match_lines_to_orders(
@@ -40,7 +40,7 @@ def match_lines_to_orders(
         # At most one row per day. As a literal list the days reach the Parquet scan.
         days = batch.select("arrival_day").distinct().collect()
         reach = range(-within_days, within_days + 1)
-        nearby = sorted({day + timedelta(offset) for (day,) in days for offset in reach})
+        nearby = sorted({day + offset for (day,) in days for offset in reach})
         old = warehouse.read_before(ARRIVALS, load_id).where(F.col("arrival_day").isin(nearby))
 
         join = partial(_close_in_time, within_days=within_days)
@@ -72,7 +72,7 @@ def _close_in_time(lines: DataFrame, orders: DataFrame, within_days: int) -> Dat
 
 def _arrivals(stream: DataFrame, stamp: str, columns: dict) -> DataFrame:
     known = stream.withColumnRenamed("ingested_at", stamp).dropna(subset=["order_id", stamp])
-    return known.select("order_id", *columns, F.to_date(stamp).alias("arrival_day"))
+    return known.select("order_id", *columns, F.unix_date(F.to_date(stamp)).alias("arrival_day"))
 
 
 def _lines(arrivals: DataFrame) -> DataFrame:
