@@ -17,7 +17,9 @@ from tillhouse.streaming.inbox import Inbox
 
 
 def drain(writer):
-    writer.trigger(availableNow=True).start().awaitTermination()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query
 
 
 @pytest.fixture
@@ -91,6 +93,14 @@ def test_stalled_orders(run_roughly, awkward_extract, warehouse):
     assert_matches_definition(result, "streaming/stream_stalled_orders", awkward_extract)
 
 
+def test_a_batch_read_twice_passes_through_the_state_once(spark, awkward_extract, warehouse):
+    changes = Extract(spark, awkward_extract).read(ORDER_UPDATES)
+    inbox = Inbox(warehouse, ORDER_UPDATES)
+    inbox.deliver(changes, "all")
+    (state,) = drain(orders.watch_for_stalls(warehouse, inbox.stream())).lastProgress.stateOperators
+    assert state.numRowsUpdated == changes.distinct().count()
+
+
 def assert_store_revenue(warehouse, source):
     payloads = {row["message_id"]: row["payload"] for row in read_records(source, SALES_FEED)}
     lines = {message: read_message(payload) for message, payload in payloads.items()}

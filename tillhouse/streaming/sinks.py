@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,21 +21,11 @@ def warehouse_sink(
     The checkpoint lies in the warehouse under `name`. After a stop, Spark repeats the unfinished
     batch with the same rows and the same load id, which tables that already have it ignore.
     """
-    spark = warehouse.spark
 
     def on_batch(batch: DataFrame, batch_no: int) -> None:
-        # The stream's own session plans without adaptive execution. A global view takes the batch
-        # over to the warehouse's session, where joins are sized and hot keys split.
-        view = f"batch_{uuid.uuid4().hex}"
-        batch.persist().createGlobalTempView(view)
-        try:
-            # State advances only if the whole batch is computed, even one that is already stored.
-            batch.count()
-            views = spark.conf.get("spark.sql.globalTempDatabase")
-            store(spark.table(f"{views}.{view}"), f"{name}-{batch_no}")
-        finally:
-            spark.catalog.dropGlobalTempView(view)
-            batch.unpersist()
+        # The stream's state needs the batch computed once and in full, however often `store` reads
+        # it, and even if it does not because the batch is already stored.
+        store(_moved_to(warehouse.spark, materialize(batch)), f"{name}-{batch_no}")
 
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
@@ -68,3 +58,13 @@ def add_to_totals(warehouse: Warehouse, table: Table, load_id: str, amounts: Dat
     """Add a batch's amounts to a table that has nothing but keys and sums."""
     sums = {name: F.sum(name) for name in table.columns_except(*table.merge_key)}
     warehouse.upsert(table, fold_into_stored(warehouse, table, load_id, amounts, **sums), load_id)
+
+
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """The batch in another session. A stream's own has no adaptive execution to split hot keys."""
+    view = f"batch_{uuid.uuid4().hex}"
+    batch.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
