@@ -15,7 +15,6 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A refresh compiles several hundred classes, which the default cache would keep evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
