@@ -201,8 +201,10 @@ def recommended(spark, request) -> tuple[list[dict], dict[str, list]]:
     """The booked lines of an extract, and each customer's recommendations in order of rank."""
     source = request.getfixturevalue(request.param)
     lists = defaultdict(list)
-    for row in jobs.product_recommendations(spark, source).orderBy("rec_rank").collect():
-        lists[row.customer_id].append(row)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(recommendations, "BASKETS_PER_SALT", 25)
+        for row in jobs.product_recommendations(spark, source).orderBy("rec_rank").collect():
+            lists[row.customer_id].append(row)
     return [line for line in shared_term(source, "booked_lines") if line["sale_date"]], lists
 
 

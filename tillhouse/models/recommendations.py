@@ -21,6 +21,9 @@ PERSONAL_WEIGHT = 2.0
 # Confidence is taken as if the product had this many more baskets, which damps lucky pairs.
 _PRIOR_BASKETS = 10
 
+# A product's owners are salted into one group for every so many of its baskets.
+BASKETS_PER_SALT = 20_000
+
 
 def product_recommendations(
     orders: DataFrame, sales: DataFrame, cut_off: date, places: int = 10
@@ -38,13 +41,14 @@ def product_recommendations(
         skew_safe_join(lines.select("order_id", "product_id").distinct(), buyers, "order_id")
     )
     items = scratch_table(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
-    owned = scratch_table(_shares_of_purchases(bought))
+    chart = _popularity_chart(items, page_size=2 * places)
+    owned = scratch_table(skew_safe_join(_shares_of_purchases(bought), chart, "product_id"))
 
     popularity = F.max("baskets") / max(basket_count(items), 1)
     score = F.round(popularity + PERSONAL_WEIGHT * F.zeroifnull(F.sum("pull")), 12)
     unbought = (
         _suggested(owned, items)
-        .unionByName(_popular(owned, items, places), allowMissingColumns=True)
+        .unionByName(_popular(owned, chart, places), allowMissingColumns=True)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(score.alias("score"), F.count("share").alias("owned"))
@@ -58,6 +62,13 @@ def product_recommendations(
     return chosen.select("customer_id", "rec_rank", "product_id", "score")
 
 
+def _popularity_chart(items: DataFrame, page_size: int) -> DataFrame:
+    """Each product's `baskets`, and its `page` when products are listed from the most popular."""
+    by_popularity = [F.desc("baskets"), "product_id"]
+    ranked = with_surrogate_key(baskets_per_product(items), "rank", by_popularity, start=0)
+    return ranked.select("product_id", "baskets", F.floor(F.col("rank") / page_size).alias("page"))
+
+
 def _shares_of_purchases(bought: DataFrame) -> DataFrame:
     """The products of each customer, with the `share` of their purchases that each makes up."""
     times = bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
@@ -67,14 +78,22 @@ def _shares_of_purchases(bought: DataFrame) -> DataFrame:
 
 
 def _suggested(owned: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per owned product and product that it suggests, with the strength of its `pull`."""
+    """One row per owned product and product that it suggests, with the strength of its `pull`.
+
+    The join multiplies a best seller's owners by its rules. Spark judges skew by the input alone,
+    and would notice too late, so the join is salted.
+    """
+
+    def salts(baskets: str) -> Column:
+        return F.ceil(F.col(baskets) / BASKETS_PER_SALT)
 
     def rule(given: str, then: str) -> Column:
         confidence = F.col("pair_baskets") / (F.col(f"baskets_{given}") + _PRIOR_BASKETS)
         return F.struct(
             F.col(f"product_{given}").alias("product_id"),
+            salts(f"baskets_{given}").alias("salts"),
             F.col(f"product_{then}").alias("suggested"),
-            F.col(f"baskets_{then}").alias("baskets"),
+            F.col(f"baskets_{then}").alias("suggested_baskets"),
             confidence.alias("confidence"),
         )
 
@@ -82,28 +101,29 @@ def _suggested(owned: DataFrame, items: DataFrame) -> DataFrame:
         with_product_baskets(frequent_pairs(items), items)
         .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
         .where(F.col("confidence") >= MIN_CONFIDENCE)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     )
-    return skew_safe_join(owned, rules, "product_id").select(
+    owners = owned.withColumn("salt", F.pmod(F.xxhash64("customer_id"), salts("baskets")))
+    return skew_safe_join(owners, rules, "product_id", "salt").select(
         "customer_id",
         F.col("suggested").alias("product_id"),
-        "baskets",
+        F.col("suggested_baskets").alias("baskets"),
         (F.col("share") * F.col("confidence")).alias("pull"),
     )
 
 
-def _popular(owned: DataFrame, items: DataFrame, places: int) -> DataFrame:
+def _popular(owned: DataFrame, chart: DataFrame, places: int) -> DataFrame:
     """Enough of the most popular products for each customer to lack `places` of them.
 
-    The chart is cut into pages. Everyone gets the first, and also the page after each one on which
-    they own too much.
+    A page of the chart has twice that many. Everyone gets the first page, and also the page after
+    each one of which they own more than half.
     """
-    page_size = 2 * places
-    by_popularity = [F.desc("baskets"), "product_id"]
-    chart = with_surrogate_key(baskets_per_product(items), "rank", by_popularity, start=0)
-    chart = chart.withColumn("page", F.floor(F.col("rank") / page_size))
-
-    per_page = skew_safe_join(owned, chart, "product_id").groupBy("customer_id", "page").count()
-    crowded = per_page.where(F.col("count") > page_size - places)
-    first_pages = owned.select("customer_id", F.lit(0).alias("page")).distinct()
-    pages = first_pages.union(crowded.select("customer_id", F.col("page") + 1))
-    return skew_safe_join(pages, chart, "page").select("customer_id", "product_id", "baskets")
+    # The first page is one short list. Joining to it would bring all customers to one key.
+    first_page = chart.where("page = 0").agg(F.collect_list(F.struct("product_id", "baskets")))
+    customers = owned.select("customer_id").distinct().withColumn("listed", first_page.scalar())
+
+    crowded = owned.groupBy("customer_id", "page").count().where(F.col("count") > places)
+    further = skew_safe_join(crowded.withColumn("page", F.col("page") + 1), chart, "page")
+    return customers.select("customer_id", F.inline("listed")).union(
+        further.select("customer_id", "product_id", "baskets")
+    )
