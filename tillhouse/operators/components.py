@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import scratch_table
+from tillhouse.operators.lineage import Store, scratch_table
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, store: Store = scratch_table) -> DataFrame:
     """Each `node` of a two-column edge list, with `component`, the smallest node it can reach.
 
-    Edges from a node to itself are ignored.
+    Edges from a node to itself are ignored. The edges left after each pass go to `store`.
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = links.where(F.col("node") != F.col("parent"))
     while not _is_forest_of_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     roots = links.select("parent", "parent").distinct()
     return links.union(roots).toDF("node", "component")
 

@@ -2,9 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.sources.folders import Folder
+
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that all executors reach, which `spark.checkpoint.dir` names.
@@ -14,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
     if context.getCheckpointDir() is None:
@@ -35,7 +41,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     it would otherwise find that out only after shuffling the large side. Use it also in a loop that
     joins rows to themselves, where the estimates that checkpoints inherit would multiply up.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    return _written_under(shared_folder(rows.sparkSession), rows)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """Yields a function like `scratch_table`, whose tables are removed when the block ends."""
+    with Folder(spark, shared_folder(spark)).temporary_child() as folder:
+        yield lambda rows: _written_under(folder, rows)
+
+
+def _written_under(parent: str, rows: DataFrame) -> DataFrame:
+    folder = f"{parent}/scratch-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

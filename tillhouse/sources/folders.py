@@ -1,6 +1,7 @@
 """Empty marker files on whichever file system Spark writes to."""
 
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -21,6 +22,11 @@ class Folder:
         self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme."""
+        return self._files.makeQualified(self._path).toString()
+
     def make(self) -> None:
         """Create the folder if it is missing."""
         self._files.mkdirs(self._path)
@@ -43,6 +49,16 @@ class Folder:
                 raise FileExistsError(name) from error
             raise
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """The path of a newly made subfolder, which is removed when the block ends."""
+        child = self._child(f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     @contextmanager
     def lock(self, lease: timedelta) -> Iterator[Callable[[], None]]:
         """Hold the folder as a lock, or raise `LockHeld`. Yields a function that renews the lease.
