@@ -54,15 +54,15 @@ def in_fold(folds: int, fold: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """The `text` and 0/1 `label` of the rows of up to `size` labelled ids, with a random `draw`.
+    """One whole `text` and a 0/1 `label` for up to `size` labelled ids, with a random `draw`.
 
     The ids with the smallest draws are taken, so the sample is the same in every run. Labels that
     are null or have no id are ignored, and an id with conflicting labels gets the more common one,
-    1 on a tie.
+    1 on a tie. Of several texts with one id, the first in code point order is taken.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
     votes = known.groupBy("doc_id").agg((F.avg("label") >= 0.5).cast("int").alias("label"))
     present = votes.join(docs.select("doc_id").distinct(), "doc_id")
     chosen = present.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(size)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    return texts.select("draw", "label", whole_text("text").alias("text"))
+    return texts.groupBy("draw", "label").agg(F.min(whole_text("text")).alias("text"))
