@@ -8,16 +8,32 @@ embedding). The operators say what becomes of null, empty and repeated rows.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.attention import AttentionModel
+from tillhouse.llm.class_model import fit_class_model, score_texts
 from tillhouse.llm.digest_index import DigestIndex
+from tillhouse.llm.documents import in_fold
 from tillhouse.llm.mixing import cycling_weights, with_copies
+from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.page_differencing import extract_main_text
+from tillhouse.llm.quality import fit_quality, score_quality
 from tillhouse.llm.secret_scan import PATTERN_RULES, RANDOM, find_secrets
+from tillhouse.llm.similar_vectors import find_similar_vectors
 from tillhouse.llm.tokens import Vocabulary, round_trip, tokenizer_file
+from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
 
 TOKENIZER = "word_bpe_49k.json"
 SCAN_VOCABULARY = "byte_bpe_50k.tiktoken"
 SOURCE_WEIGHTS = (1, 2, 3)
 
+# The scores from which a document counts as good and as toxic.
+MIN_QUALITY = 0.7
+MIN_TOXICITY = 0.5
+
+# The documents that each model does not learn from, as the number of folds and the one held out.
+QUALITY_FOLD = (4, 2)
+TOXICITY_FOLD = (5, 0)
+LANGUAGE_FOLD = (7, 2)
+
 
 def read_table(spark: SparkSession, corpus: str, name: str) -> DataFrame:
     """One table of a corpus."""
@@ -31,6 +47,51 @@ def page_main_text(spark: SparkSession, corpus: str) -> DataFrame:
     return pages.select("page_id", "url", "text", length.alias("n_chars"), "shared_lines")
 
 
+def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: how likely it is of good quality, learnt from three quarters of the labels."""
+    scored = score_quality(read_table(spark, corpus, "documents"), quality_model(spark, corpus))
+    return scored.select(*_prediction(QUALITY_FOLD, MIN_QUALITY))
+
+
+def quality_model(spark: SparkSession, corpus: str) -> AttentionModel:
+    """The quality model of a corpus, fitted without the labels that are held out."""
+    labels = read_table(spark, corpus, "labels").where(~in_fold(*QUALITY_FOLD))
+    return fit_quality(read_table(spark, corpus, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: how likely it is toxic, learnt from four fifths of the labels, and where."""
+    docs = read_table(spark, corpus, "documents")
+    labels = read_table(spark, corpus, "labels").where(~in_fold(*TOXICITY_FOLD))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select(*_prediction(TOXICITY_FOLD, MIN_TOXICITY), "passages")
+
+
+def _prediction(fold: tuple[int, int], threshold: float) -> list[Column | str]:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", in_fold(*fold).alias("held_out"), "score", predicted.alias("predicted")]
+
+
+def language_model_scores(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: its probability under a class bigram model and under a unigram model.
+
+    Both are learnt from six sevenths of the documents.
+    """
+    docs = read_table(spark, corpus, "documents")
+    docs = docs.select("doc_id", in_fold(*LANGUAGE_FOLD).alias("held_out"), "text")
+    model = fit_class_model(docs.where(~F.col("held_out")))
+    return score_texts(docs, model).select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        "n_known",
+        F.lit(model.words + model.texts).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
 def token_round_trip(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Per document: its number of tokens, and digests of their ids and of their decoding."""
     vocabulary = Vocabulary.load(tokenizer_file(TOKENIZER, tokenizers))
@@ -80,6 +141,19 @@ def exact_duplicates(spark: SparkSession, corpus: str, index: str | None = None)
     return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
+def near_duplicates(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document: the smallest id it reaches by links of 85% shared three-word shingles."""
+    docs = read_table(spark, corpus, "documents")
+    verdicts = find_near_duplicates(docs, words=3, similarity=0.85)
+    kept = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    return verdicts.select("doc_id", "n_shingles", "component_id", kept.alias("kept"))
+
+
+def similar_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per vector: its links at a cosine of 0.95 or more, and the smallest id they lead to."""
+    return find_similar_vectors(read_table(spark, corpus, "embeddings"), cosine=0.95)
+
+
 def source_mix(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: the words that a mix of the corpus's own size takes from it."""
     docs = with_copies(read_table(spark, corpus, "documents"), cycling_weights(*SOURCE_WEIGHTS))
