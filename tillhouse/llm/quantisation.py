@@ -13,8 +13,10 @@ import numpy as np
 ROTATION_BITS = 64
 ROWS_PER_BUCKET = 64
 _ITERATIONS = 30
-# Centring widens angles, without bound as the mean nears the unit sphere.
-_MAX_CENTRE = 0.5
+# Where bits flip so often that more tables than this would be needed, keys are shortened instead.
+_MOST_TABLES = 128
+# The centre is the mean of the sample and this many zeros, so that it never splits a few vectors.
+_CENTRE_PRIOR = 100
 # The Hamming radius lies this many standard deviations above what the threshold leads to expect.
 _TOLERANCE = 4
 # A place is crowded if this many vectors of the sample lie near it.
@@ -50,19 +52,21 @@ class Quantiser:
         find a share `recall` of the pairs that lie exactly on the threshold `cosine`.
         """
         random = np.random.default_rng(seed)
-        mean = sample.sum(axis=0) / max(len(sample), 1)
-        centre = mean * _MAX_CENTRE / max(np.linalg.norm(mean), _MAX_CENTRE)
-        rotations = [learn_rotation(sample - centre, random)]
+        centre = sample.sum(axis=0) / (len(sample) + _CENTRE_PRIOR)
+        probes, learning = np.split(sample, [len(sample) // 4])
+        rotations = [learn_rotation(learning - centre, random)]
+        flip_rate = _flip_rate(probes, centre, rotations[0], cosine, random)
+
+        def tables_for(key_bits: int) -> int:
+            return math.ceil(math.log1p(-recall) / math.log1p(-((1 - flip_rate) ** key_bits)))
 
         key_bits = int(np.clip(round(math.log2(max(rows, 1) / ROWS_PER_BUCKET)), 4, 32))
-        moved = _at_cosine(sample, cosine, random)
-        flips = ((sample - centre) @ rotations[0] > 0) != ((moved - centre) @ rotations[0] > 0)
-        flip_rate = max(flips.sum() / max(flips.size, 1), math.acos(cosine) / math.pi, 0.01)
-        tables = math.ceil(math.log(1 - recall) / math.log(1 - (1 - flip_rate) ** key_bits))
+        while key_bits > 1 and tables_for(key_bits) > _MOST_TABLES:
+            key_bits -= 1
 
-        bits = tables * key_bits
+        bits = tables_for(key_bits) * key_bits
         while len(rotations) * rotations[0].shape[1] < bits:
-            rotations.append(learn_rotation(sample - centre, random))
+            rotations.append(learn_rotation(learning - centre, random))
         # In few dimensions, further rotations repeat the first ones and add no independent bits.
         spread = bits * math.sqrt(flip_rate * (1 - flip_rate) / min(bits, 2 * sample.shape[1]))
         radius = math.ceil(bits * flip_rate + _TOLERANCE * spread)
@@ -102,8 +106,26 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.where(lengths > 0, lengths, 1)
 
 
-def _at_cosine(sample: np.ndarray, cosine: float, random: np.random.Generator) -> np.ndarray:
-    """Each vector turned to this cosine with itself, in a direction in which the sample varies."""
-    drift = random.permutation(sample) - random.permutation(sample)
-    sideways = unit_vectors(drift - sample * (drift * sample).sum(axis=1, keepdims=True))
-    return cosine * sample + math.sqrt(1 - cosine**2) * sideways
+def _flip_rate(
+    probes: np.ndarray,
+    centre: np.ndarray,
+    rotation: np.ndarray,
+    cosine: float,
+    random: np.random.Generator,
+) -> float:
+    """The share of bits in which two vectors at this cosine differ, at the worse of two estimates.
+
+    One is their angle as seen from the centre. The other turns vectors that the rotation has not
+    seen, each in a direction in which the data vary.
+    """
+    if not len(probes):
+        return max(math.acos(cosine) / math.pi, 0.01)
+    half_chord = math.sqrt((1 - cosine) / 2)
+    distances = np.maximum(np.linalg.norm(probes - centre, axis=1), half_chord)
+    by_angle = 2 * np.arcsin(half_chord / distances).mean() / math.pi
+
+    drift = random.permutation(probes) - random.permutation(probes)
+    sideways = unit_vectors(drift - probes * (drift * probes).sum(axis=1, keepdims=True))
+    turned = cosine * probes + math.sqrt(1 - cosine**2) * sideways
+    flipped = ((probes - centre) @ rotation > 0) != ((turned - centre) @ rotation > 0)
+    return float(np.clip(max(by_angle, flipped.mean()), 0.01, 0.5))
