@@ -228,8 +228,11 @@ def _words_per_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
 
 def _totals(counts: DataFrame, size: int) -> np.ndarray:
     """From rows of a number below `size` and a count, the total count of each number."""
-    summed = counts.toDF("number", "count").groupBy("number").sum("count").toArrow()
-    return np.bincount(summed[0].to_numpy(), summed[1].to_numpy(), size).astype(float, copy=False)
+    summed = counts.toDF("number", "count").groupBy(F.col("number").cast("int")).sum("count")
+    totals = np.zeros(size)
+    for batch in summed.toArrow().to_batches():
+        totals[batch[0].to_numpy()] = batch[1].to_numpy()
+    return totals
 
 
 def _with_boundaries(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
