@@ -39,11 +39,11 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
 
     The text has one line per block. It is empty if the html is null or has no main text. Of the two
     paths beside a page's own in sorted order, the partner is the one with the longer common prefix,
-    then the earlier; one that has all of the page's content is a copy and is passed over. Pages at
-    one path, such as repeated rows, are never partners. A page without a partner, because it is
-    alone on its host or its `url` is null or has no host, loses only what its markup gives away.
-    With `use_markup` off, differencing alone decides. Other columns are passed on, except those
-    with the names of the new ones.
+    then the earlier. If either page holds all of the other, they are copies and it is passed over.
+    Pages at one path, such as repeated rows, are never partners, and the one with the most lines
+    stands for them. A page without a partner, because it is alone on its host or its `url` is null
+    or has no host, loses only what its markup gives away. With `use_markup` off, differencing alone
+    decides. Other columns are passed on, except those with the names of the new ones.
     """
     others = [quoted(name) for name in pages.columns if name != "html"]
     lines = over_texts("html", "binary", lambda: _packed_lines)
@@ -73,7 +73,7 @@ def _neighbours(pages: DataFrame) -> DataFrame:
     paths = (
         hashed.where(F.size("hashes") > 0)
         .groupBy("host", "path")
-        .agg(F.min("hashes").alias("hashes"))
+        .agg(F.max(F.struct(F.size("hashes"), "hashes"))["hashes"].alias("hashes"))
     )
     page = F.struct("path", "hashes")
     beside = over_ordered_groups(
@@ -110,8 +110,12 @@ def _main_text(
     nearest_first = sorted(
         filter(None, (before, after)), key=lambda page: -len(commonprefix([path, page["path"]]))
     )
-    alignments = (set(common_subsequence(hashes, page["hashes"])) for page in nearest_first)
-    shared = next((found for found in alignments if not found.issuperset(content)), set())
+    for page in nearest_first:
+        shared = set(common_subsequence(hashes, page["hashes"]))
+        if len(shared) < len(page["hashes"]) and not shared.issuperset(content):
+            break
+    else:
+        shared = set()
 
     kept = [lines[number] for number in content if number not in shared or marks[number] == PROSE]
     return "\n".join(kept), len(shared)
