@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
@@ -70,6 +71,19 @@ def bag(rows: DataFrame) -> Counter:
     return Counter(map(tuple, rows.collect()))
 
 
+def largest_partition(rows: DataFrame) -> int:
+    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+
+def halves(folder: Path, source: str) -> list[str]:
+    """Two extracts that between them have the rows of `source`."""
+    tables = {table: read_records(source, table) for table in SOURCE_TABLES}
+    return [
+        write_extract(folder / f"half-{n}", {table: rows[n::2] for table, rows in tables.items()})
+        for n in range(2)
+    ]
+
+
 def run_sql(folder: Path | str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB statement over an extract."""
     with duckdb.connect() as db:
@@ -108,6 +122,22 @@ def assert_same_rows(result: DataFrame, sql: str, folder: Path | str) -> None:
         assert row == tolerant(wanted)
 
 
+class WatchedWarehouse(Warehouse):
+    """Remembers the rows of each table's latest append or upsert, for a look at their plan."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root)
+        self.written: dict[Table, DataFrame] = {}
+
+    def append(self, table, rows, load_id):
+        self.written[table] = rows
+        super().append(table, rows, load_id)
+
+    def upsert(self, table, rows, load_id):
+        self.written[table] = rows
+        super().upsert(table, rows, load_id)
+
+
 class CrashingWarehouse(Warehouse):
     """Dies once, right after its `crash_after`-th append or upsert has been stored."""
 

@@ -3,16 +3,17 @@
 import random
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import as_text, bag, frame
+from tests.support import as_text, bag, frame, largest_partition
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import skew_safe_join, with_membership
-from tillhouse.operators.lineage import materialize, scratch_table, shared_folder
+from tillhouse.operators.joins import many_to_many_join, skew_safe_join, with_membership
+from tillhouse.operators.lineage import materialize, scratch_space, scratch_table, shared_folder
 from tillhouse.operators.ordering import (
     FirstAfter,
     LastBefore,
@@ -29,10 +30,6 @@ from tillhouse.session import session_settings
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
-def largest_partition(rows) -> int:
-    return rows.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
-
-
 @pytest.mark.parametrize("partitions", [1, 7])
 def test_ordered_keys_do_not_depend_on_partitioning(spark, partitions):
     names = [f"id{n:03d}" for n in random.Random(1).sample(range(999), 200)]
@@ -148,6 +145,18 @@ def test_a_hot_key_is_split_even_against_a_grouped_table(spark, how):
         assert largest_partition(materialize(skew_safe_join(rows, totals, "key", how=how))) < 5_000
 
 
+def test_keys_that_are_hot_on_one_side_or_both_give_all_their_pairs_once(spark):
+    def side(name, sizes):
+        keys = [key for key, size in sizes.items() for _ in range(size)]
+        return frame(spark, f"key string, {name} int", [(k, n % 3) for n, k in enumerate(keys)])
+
+    rows = side("a", {"both": 700, "left": 900, "right": 2, "plain": 1, "own": 1, None: 600})
+    other = side("b", {"both": 1100, "left": 2, "right": 900, "plain": 1, None: 600})
+    found, expected = many_to_many_join(rows, other, "key"), rows.join(other, "key")
+    assert bag(found.groupBy(found.columns).count()) == bag(expected.groupBy(found.columns).count())
+    assert largest_partition(found) < 700 * 1100 * 0.7
+
+
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = random.Random(4).sample(range(100, 400), 300)
     star, cycle = [(50, n) for n in range(20, 50)], [(1, 2), (2, 3), (3, 1), (2, 1)]
@@ -193,6 +202,14 @@ def test_scratch_results_lie_in_the_shared_folder(spark):
     assert shared_folder(spark) in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    with scratch_space(spark) as store:
+        passing = store(spark.range(9))
+        lasting = scratch_table(passing)
+    assert not any(Path(file.removeprefix("file:")).exists() for file in passing.inputFiles())
+    assert lasting.count() == 9
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,9 +3,19 @@
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.lineage import materialize, scratch_table
+
+# A key with up to this many rows on one side multiplies the other too little to matter.
+FEW_COPIES = 32
+
+# A key with many rows on both sides is joined in cells of about this many rows of each.
+CELL_ROWS = 500
+
+_MOST_TASKS = 50_000
+
 
 def skew_safe_join(
     rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner", match_nulls: bool = False
@@ -26,6 +36,46 @@ def skew_safe_join(
     return rows.join(other.withColumnsRenamed(twins), same_keys, how).drop(*twins.values())
 
 
+def many_to_many_join(rows: DataFrame, other: DataFrame, *keys: str) -> DataFrame:
+    """An inner equi-join that spreads a key which is hot on both sides over many tasks.
+
+    Adaptive execution judges skew by the input, and so misses a key whose few thousand rows a side
+    make millions of pairs. The rows of such a key are dealt into the rows and columns of a grid,
+    whose cells are joined apart. `other` should be the side on which keys are usually unique: if
+    none of them is much repeated, one count of its keys is all that this adds to a plain join.
+    """
+    copies = other.dropna(subset=keys).groupBy(*keys).agg(F.count("*").alias("_across"))
+    repeated = copies.where(F.col("_across") > FEW_COPIES)
+    if not repeated.count():
+        return rows.join(other, list(keys))
+
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_down")).join(repeated, list(keys))
+    hot = sizes.where(F.col("_down").cast("double") * F.col("_across") > CELL_ROWS**2)
+    sides = {side: F.ceil(F.col(side) / CELL_ROWS) for side in ("_down", "_across")}
+    grids = scratch_table(hot.withColumns(sides))
+    cells = grids.agg(F.sum(F.col("_down") * F.col("_across"))).first()[0]
+    if not cells:
+        return rows.join(other, list(keys))
+
+    def dealt(side: DataFrame, own: str, spanned: str) -> DataFrame:
+        # Copies cannot be told apart by a hash. Stored, their numbers survive a lost task.
+        number = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.col(own))
+        numbered = materialize(skew_safe_join(side, grids, *keys).withColumn(own, number))
+        copied = numbered.withColumn(spanned, _each_below(spanned))
+        return copied.repartition(min(cells, _MOST_TASKS), *cell)
+
+    cell = [*keys, "_down", "_across"]
+    in_cells = dealt(rows, "_down", "_across").join(
+        dealt(other, "_across", "_down").hint("merge"), cell
+    )
+    usual = skew_safe_join(other, grids.select(*keys), *keys, how="left_anti")
+    return rows.join(usual, list(keys)).unionByName(in_cells.drop("_down", "_across"))
+
+
+def _each_below(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
 def having_keys(
     rows: DataFrame, members: DataFrame, *keys: str, match_nulls: bool = False
 ) -> DataFrame:

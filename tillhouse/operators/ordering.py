@@ -17,21 +17,26 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize
+from tillhouse.operators.lineage import Store, materialize
 
 _SLICE = "_slice"
 _POSITION = "_position"
 
 
 def with_surrogate_key(
-    rows: DataFrame, name: str, order_by: Sequence[Column | str] = (), start: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str] = (),
+    start: int = 1,
+    store: Store = materialize,
 ) -> DataFrame:
     """Add a first column that numbers the rows from `start`, without gaps.
 
     With an `order_by` that has no ties, the same rows always get the same numbers. Without one,
-    the rows are numbered where they lie, which takes no shuffle.
+    the rows are numbered where they lie, which takes no shuffle. They are kept in `store` while
+    they are counted, which reads just two columns if that is Parquet.
     """
-    sliced = _sorted_slices(rows, order_by) if order_by else _slices(rows)
+    sliced = store(_sorted_slices(rows, order_by) if order_by else _slices(rows))
     sizes = sliced.groupBy(_SLICE).agg(F.min(_POSITION), F.count("*")).collect()
 
     shifts = [0] * (max((size[0] for size in sizes), default=0) + 1)
@@ -112,7 +117,7 @@ def over_ordered_groups(
         whole = rows.withColumn("_whole", F.lit(True))
         return over_ordered_groups(whole, ["_whole"], order_by, **wanted).drop("_whole")
 
-    sliced = _sorted_slices(rows, [*group_by, *order_by])
+    sliced = materialize(_sorted_slices(rows, [*group_by, *order_by]))
     piece = [*group_by, _SLICE]
     carry = {name: f"_carried_{name}" for name in wanted}
 
@@ -168,7 +173,7 @@ def _sorted_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFra
 def _slices(rows: DataFrame) -> DataFrame:
     """The rows with the number of their partition, and a position that counts up within it."""
     places = {_SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return materialize(rows.withColumns(places))
+    return rows.withColumns(places)
 
 
 def _rows_before(partition: Sequence[str], order: Column) -> WindowSpec:

@@ -1,13 +1,20 @@
 """Keeping the cluster busy."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
+from datetime import timedelta
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 ROWS_PER_PARTITION = 2_000_000
 
+# How often the jobs of an overdue action are cancelled, and how long it is given to wind down.
+_CANCEL_EVERY_SECONDS = 0.05
+_WIND_DOWN_SECONDS = 3
+
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """The width of a step that adaptive execution cannot size; never less than the cores."""
@@ -23,3 +30,34 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def run_within(spark: SparkSession, limit: timedelta, action: Callable[[], object]) -> None:
+    """Run an action, or raise `TimeoutError` at the limit and cancel its Spark jobs.
+
+    A thread cannot be killed, so jobs that the action starts after that are cancelled as well.
+    """
+    context, tag, outcome = spark.sparkContext, uuid.uuid4().hex, Future()
+
+    def run() -> None:
+        try:
+            context.addJobTag(tag)
+            context.setInterruptOnCancel(True)
+            outcome.set_result(action())
+        except BaseException as error:
+            outcome.set_exception(error)
+
+    def cancel() -> None:
+        while not outcome.done():
+            context.cancelJobsWithTag(tag)
+            wait([outcome], _CANCEL_EVERY_SECONDS)
+
+    threading.Thread(target=inheritable_thread_target(spark)(run), daemon=True).start()
+    try:
+        in_time = wait([outcome], limit.total_seconds()).done
+    finally:
+        threading.Thread(target=cancel, daemon=True).start()
+    if not in_time:
+        wait([outcome], _WIND_DOWN_SECONDS)
+        raise TimeoutError(f"not finished within {limit}")
+    outcome.result()

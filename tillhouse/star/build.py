@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tillhouse.operators.lineage import scratch_space
 from tillhouse.operators.parallel import run_together
 from tillhouse.settings import CALENDAR_DAYS
 from tillhouse.sources.schemas import RAW_ORDERS, RAW_PURCHASES, RAW_SALES
@@ -33,36 +34,43 @@ def build_star(
     as_of: datetime,
     tables: Iterable[Table] = STAR_TABLES,
     calendar_days: int = CALENDAR_DAYS,
-) -> None:
+) -> set[Table]:
     """Replace `tables`, and the tables whose keys they hold, from the raw tables of `source`.
 
     A fact reads its keys from tables that are already stored, so it cannot disagree with them.
-    Keys are issued afresh by every build, so facts that were stored before are rebuilt as well.
+    Keys are issued afresh by every build, so stored facts that hold such keys are rebuilt as well.
+    Returns all tables that were replaced.
     """
     raw = source.read
-
-    def keys_for(fact: Table) -> list[DataFrame]:
-        return [warehouse.read(parent) for parent in PARENTS[fact]]
-
-    builders = {
+    dimension_rows = {
         DIM_DATE: lambda: dimensions.dim_date(warehouse.spark, as_of, calendar_days),
         DIM_CUSTOMER: lambda: dimensions.dim_customer(raw(RAW_ORDERS), as_of),
         DIM_PRODUCT: lambda: dimensions.dim_product(raw(RAW_SALES)),
         DIM_SUPPLIER: lambda: dimensions.dim_supplier(raw(RAW_PURCHASES)),
         DIM_STORE: lambda: dimensions.dim_store(raw(RAW_ORDERS), raw(RAW_SALES)),
-        FACT_ORDERS: lambda: facts.fact_orders(
-            raw(RAW_ORDERS), raw(RAW_SALES), *keys_for(FACT_ORDERS), as_of
-        ),
-        FACT_SALES: lambda: facts.fact_sales(raw(RAW_SALES), *keys_for(FACT_SALES)),
-        FACT_PURCHASES: lambda: facts.fact_purchases(raw(RAW_PURCHASES), *keys_for(FACT_PURCHASES)),
+    }
+    fact_recipes = {
+        FACT_ORDERS: (partial(facts.fact_orders, as_of=as_of), [RAW_ORDERS, RAW_SALES]),
+        FACT_SALES: (facts.fact_sales, [RAW_SALES]),
+        FACT_PURCHASES: (facts.fact_purchases, [RAW_PURCHASES]),
     }
 
     def store(table: Table) -> None:
-        warehouse.replace(table, builders[table](), as_of)
+        if table in dimension_rows:
+            warehouse.replace(table, dimension_rows[table](), as_of)
+            return
+        build, raw_tables = fact_recipes[table]
+        inputs = [*map(raw, raw_tables), *map(warehouse.read, PARENTS[table])]
+        with scratch_space(warehouse.spark) as staging:
+            warehouse.replace(table, build(*inputs, staging=staging), as_of)
 
-    wanted = _with_parents([*tables, *(fact for fact in PARENTS if warehouse.load_ids(fact))])
+    wanted = _with_parents(tables)
+    stored = {fact for fact in PARENTS if warehouse.load_ids(fact)}
+    while stale := {fact for fact in stored - wanted if wanted.intersection(PARENTS[fact])}:
+        wanted |= _with_parents(stale)
     for wave in (DIMENSIONS, (FACT_ORDERS, FACT_PURCHASES), (FACT_SALES,)):
         run_together(warehouse.spark, [partial(store, table) for table in wave if table in wanted])
+    return wanted
 
 
 def with_business_ids(warehouse: Warehouse, rows: DataFrame, parents: Iterable[Table]) -> DataFrame:

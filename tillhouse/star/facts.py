@@ -1,7 +1,8 @@
 """The three facts: clean raw rows whose business ids are swapped for surrogate keys.
 
 A row whose id a dimension lacks drops out. Repeated rows all stay. A fact's own key is issued in
-no particular order, which spares the largest tables a sort.
+no particular order, which spares the largest tables a sort. The rows wait in `staging` while they
+are counted for it.
 
 No join is hinted, because every dimension grows with the data. Spark broadcasts those that it
 finds small, and splits the hot keys of the others, for which they should be stored tables.
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, days_between
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import many_to_many_join, skew_safe_join
+from tillhouse.operators.lineage import Store, scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.quality.cleanse import clean_orders, clean_purchases, clean_sales
 from tillhouse.sources.tables import Table
@@ -21,7 +23,12 @@ from tillhouse.star.tables import FACT_ORDERS, FACT_PURCHASES, FACT_SALES
 
 
 def fact_orders(
-    orders: DataFrame, sales: DataFrame, customers: DataFrame, stores: DataFrame, as_of: datetime
+    orders: DataFrame,
+    sales: DataFrame,
+    customers: DataFrame,
+    stores: DataFrame,
+    as_of: datetime,
+    staging: Store = scratch_table,
 ) -> DataFrame:
     """One row per clean order. `item_count` counts its raw lines, rejected ones included."""
     line_counts = sales.groupBy("order_id").agg(F.count("*").alias("item_count"))
@@ -31,24 +38,32 @@ def fact_orders(
         .join(customers.select("customer_id", "customer_key"), "customer_id")
     )
     counted = skew_safe_join(keyed, line_counts, "order_id", how="left").fillna({"item_count": 0})
-    return _numbered(counted, FACT_ORDERS, "order_date")
+    return _numbered(counted, FACT_ORDERS, "order_date", staging)
 
 
 def fact_sales(
-    sales: DataFrame, order_facts: DataFrame, products: DataFrame, stores: DataFrame
+    sales: DataFrame,
+    order_facts: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    staging: Store = scratch_table,
 ) -> DataFrame:
     """One row per clean line and fact row of its order. The store is the line's own."""
     keyed = (
         clean_sales(sales)
         .join(stores.select("store_id", "store_key"), "store_id")
         .join(products.select("product_id", "product_key"), "product_id")
-        .join(order_facts.select("order_id", "order_key"), "order_id")
     )
-    return _numbered(keyed, FACT_SALES, "sale_date")
+    booked = many_to_many_join(keyed, order_facts.select("order_id", "order_key"), "order_id")
+    return _numbered(booked, FACT_SALES, "sale_date", staging)
 
 
 def fact_purchases(
-    purchases: DataFrame, suppliers: DataFrame, products: DataFrame, stores: DataFrame
+    purchases: DataFrame,
+    suppliers: DataFrame,
+    products: DataFrame,
+    stores: DataFrame,
+    staging: Store = scratch_table,
 ) -> DataFrame:
     """One row per clean purchase of a known product for a known store, with its delivery days."""
     keyed = (
@@ -58,11 +73,11 @@ def fact_purchases(
         .join(products.select("product_id", "product_key"), "product_id")
         .withColumn("delivery_days", days_between("purchase_date", "actual_delivery"))
     )
-    return _numbered(keyed, FACT_PURCHASES, "purchase_date")
+    return _numbered(keyed, FACT_PURCHASES, "purchase_date", staging)
 
 
-def _numbered(rows: DataFrame, fact: Table, event_time: str) -> DataFrame:
+def _numbered(rows: DataFrame, fact: Table, event_time: str, staging: Store) -> DataFrame:
     """The fact's columns but for the load time, with its date key and its own key added."""
     dated = rows.withColumn(f"{event_time}_key", date_key(event_time))
     narrow = dated.select(*fact.columns_except(fact.id_column, "loaded_at"))
-    return with_surrogate_key(narrow, fact.id_column)
+    return with_surrogate_key(narrow, fact.id_column, store=staging)
