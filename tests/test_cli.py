@@ -3,7 +3,6 @@ import pytest
 
 from tillhouse import cli
 from tillhouse.catalog import all_jobs
-from tillhouse.plans.refresh import STAGE_LEASE
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -17,6 +16,8 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 def test_a_generated_warehouse_answers_sql(tmp_path, capsys):
     cli.main(["refresh", "--generate", "0.05", "--target", str(tmp_path)])
     assert "semantic.mv_top_products" in capsys.readouterr().out
+    cli.main(["stage", "3", "--target", str(tmp_path), "--time-limit", "30"])
+    assert "semantic.mv_top_products" in capsys.readouterr().out
 
     counts = """SELECT 'orders', COUNT(*) FROM raw.orders
                 UNION SELECT 'days', COUNT(*) FROM silver.dim_date"""
@@ -38,6 +39,11 @@ def test_a_target_is_refused_by_a_job_that_stores_nothing(capsys):
     assert "stores no table" in capsys.readouterr().err
 
 
+def test_a_stage_without_the_layer_before_it_is_refused(warehouse):
+    with pytest.raises(SystemExit, match="stage 2 needs the tables raw.orders"):
+        cli.main(["stage", "2", "--target", warehouse.root])
+
+
 def test_a_held_lock_is_reported_in_one_line(warehouse):
-    with warehouse.folder("_lock").lock(STAGE_LEASE), pytest.raises(SystemExit, match="not ended"):
+    with warehouse.locked(), pytest.raises(SystemExit, match="not ended"):
         cli.main(["refresh", "--generate", "1", "--target", warehouse.root])

@@ -1,5 +1,7 @@
 """The full refresh: its tables, and what happens when it stops, repeats or meets another run."""
 
+import shutil
+import time
 from datetime import timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from pathlib import Path
@@ -17,19 +19,22 @@ from tests.support import (
     write_extract,
 )
 from tillhouse.definitions import definition
-from tillhouse.marts.tables import TOP_PRODUCTS
+from tillhouse.ingest import jobs as ingest_jobs
+from tillhouse.marts import jobs as mart_jobs
+from tillhouse.marts.tables import SALES_VS_PURCHASES, STORE_PERFORMANCE, TOP_PRODUCTS
 from tillhouse.plans import jobs
-from tillhouse.plans.drill import InterruptedWarehouse
+from tillhouse.plans.drill import InterruptedWarehouse, StalledWarehouse
 from tillhouse.plans.refresh import (
     RAW_STAGE,
     SILVER_STAGE,
-    STAGE_LEASE,
     STAGES,
     WAREHOUSE_TABLES,
     StageFailed,
     refresh,
     refresh_with_retry,
+    run_stage,
 )
+from tillhouse.quality import jobs as quality_jobs
 from tillhouse.quality.log import QUALITY_LOG
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
@@ -69,6 +74,13 @@ def refreshed(spark, awkward_extract, tmp_path_factory) -> Warehouse:
     return Warehouse(spark, target)
 
 
+@pytest.fixture
+def copied(refreshed, warehouse) -> Warehouse:
+    """A copy of the refreshed warehouse that a test may change."""
+    shutil.copytree(refreshed.root, warehouse.root)
+    return warehouse
+
+
 def broken_keys(warehouse: Warehouse) -> list[str]:
     failed = check_star(warehouse).where("failed_records > 0 AND check_name NOT LIKE '%date_key'")
     return as_text(failed, "table_name", "check_name")
@@ -171,18 +183,83 @@ def test_a_row_without_an_id_stops_the_raw_stage(spark, warehouse, tmp_path):
     assert "raw.sales.sale_id is null" in str(stop.value.__cause__)
 
 
-def test_runs_on_one_warehouse_do_not_overlap(spark, empty_extract, warehouse):
-    with warehouse.folder("_lock").lock(STAGE_LEASE), pytest.raises(LockHeld):
-        jobs.warehouse_refresh(spark, empty_extract, warehouse.root)
-    assert not warehouse.folders(RAW_ORDERS)
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.warehouse_refresh,
+        jobs.quality_silver_build,
+        jobs.semantic_layer_refresh,
+        jobs.warehouse_stage_runs,
+        ingest_jobs.raw_layer_load,
+        ingest_jobs.generate_orders,
+        quality_jobs.quality_log,
+        star_jobs.dim_store,
+        mart_jobs.supplier_performance,
+    ],
+)
+def test_runs_on_one_warehouse_do_not_overlap(spark, empty_extract, warehouse, job):
+    with warehouse.locked(), pytest.raises(LockHeld):
+        job(spark, empty_extract, warehouse.root)
+    assert len(warehouse.missing(WAREHOUSE_TABLES)) == 19
 
 
-def test_rebuilding_a_dimension_rebuilds_the_facts_that_hold_its_keys(
-    spark, awkward_extract, empty_extract, warehouse
+def test_rebuilding_a_dimension_rebuilds_the_facts_and_marts_that_hold_its_keys(
+    spark, empty_extract, copied
 ):
-    star_jobs.fact_orders(spark, awkward_extract, warehouse.root)
-    star_jobs.dim_store(spark, empty_extract, warehouse.root)
-    assert warehouse.read(FACT_ORDERS).isEmpty()
+    star_jobs.dim_customer(spark, empty_extract, copied.root)
+    emptied = [table for table in (*FACTS, STORE_PERFORMANCE) if copied.read(table).isEmpty()]
+    assert {FACT_ORDERS, FACT_SALES, STORE_PERFORMANCE} <= set(emptied)
+
+
+def test_marts_and_key_checks_use_a_stored_star_as_it_is(spark, expected_report, copied):
+    mart_jobs.supplier_performance(spark, "no such extract", copied.root)
+    assert set(bag(control_totals(copied, WAREHOUSE_TABLES))) == expected_report
+
+    copied.replace(DIM_STORE, copied.read(DIM_STORE).limit(0))
+    checks = star_jobs.star_key_checks(spark, "no such extract", copied.root)
+    assert checks.where("check_name = 'Orphaned store_key' AND status = 'FAIL'").count() == 3
+
+
+def test_an_overdue_stage_is_ended_with_its_jobs_twice_and_stores_nothing(spark, copied):
+    stalled, began = StalledWarehouse(spark, copied.root), time.monotonic()
+    with pytest.raises(StageFailed, match="attempt 2 of 2") as stop:
+        run_stage(SILVER_STAGE, stalled, EXTRACT_TIME, timedelta(seconds=2), pause=timedelta(0))
+    while spark.sparkContext.statusTracker().getActiveJobsIds():
+        time.sleep(0.1)
+    assert stop.value.timed_out and time.monotonic() - began < 40
+    assert {len(copied.load_ids(table)) for table in WAREHOUSE_TABLES} == {1}
+
+
+def test_a_stage_run_alone_replaces_only_its_own_tables(spark, awkward_extract, expected_report):
+    rows = jobs.warehouse_stage_runs(spark, awkward_extract).collect()
+    runs = {n: {(r.tbl, r.n, r.control_total) for r in rows if r.run_no == n} for n in range(1, 7)}
+
+    def with_current(*layers: str) -> set:
+        current = {row for row in expected_report if row[0].startswith(layers)}
+        return current | {row for row in runs[1] if not row[0].startswith(layers)}
+
+    assert len(rows) == 114 and runs[1] != runs[2] != runs[5] != runs[6]
+    assert runs[2] == runs[3] == runs[4] == with_current("raw")
+    assert runs[5] == with_current("raw", "audit", "silver") and runs[6] == expected_report
+    assert {(r.run_no, r.outcome) for r in rows if r.outcome != "succeeded"} == {(4, "timed_out")}
+
+
+def test_amounts_lost_or_doubled_in_a_stored_table_show_as_gaps(spark, awkward_extract, copied):
+    def audit() -> dict:
+        rows = jobs.warehouse_reconciliation(spark, awkward_extract, copied.root).collect()
+        return {row.table_name: row for row in rows}
+
+    intact = audit()
+    assert {row[-2:] for row in intact.values()} == {(0, 0)}
+    sold, bought = intact["raw.sales"], intact["raw.purchases"].mart_amount
+
+    copied.replace(FACT_SALES, copied.read(FACT_SALES).limit(0))
+    copied.append(SALES_VS_PURCHASES, copied.read(SALES_VS_PURCHASES), "again")
+    assert {name: row[-2:] for name, row in audit().items()} == {
+        "raw.orders": (0, 0),
+        "raw.sales": (sold.fact_amount, -sold.mart_amount),
+        "raw.purchases": (0, -bought),
+    }
 
 
 def test_each_month_of_the_export_is_readable_alone(spark, awkward_extract, warehouse):

@@ -1,10 +1,12 @@
 import os
+import time
 from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.support import as_text, frame, write_extract
 from tillhouse.functions.money import MONEY
@@ -84,6 +86,18 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(warehouse, rows
         assert len(warehouse.folders(KEYED)) <= 3
 
 
+def test_small_upserts_are_folded_without_rewriting_the_table(spark, warehouse, rows, monkeypatch):
+    monkeypatch.setattr(storage, "UPSERTS_PER_REWRITE", 2)
+    warehouse.upsert(KEYED, spark.range(20_000).selectExpr("id", "id AS amount"), "start")
+    (base,) = warehouse.folders(KEYED)
+    for step in range(5):
+        warehouse.upsert(KEYED, rows(("9", -step - 1), (str(step), -1)), f"step {step}")
+    assert warehouse.folders(KEYED)[0] == base and len(warehouse.folders(KEYED)) == 2
+    changed = [f"{step} -1.00" for step in range(5)] + ["9 -5.00"]
+    assert as_text(warehouse.read(KEYED).where("amount < 0")) == changed
+    assert warehouse.read(KEYED).count() == 20_000
+
+
 def test_appends_and_upserts_are_not_mixed(warehouse, rows):
     with pytest.raises(ValueError, match="must be upserted"):
         warehouse.append(KEYED, rows(), "1")
@@ -114,6 +128,29 @@ def test_a_lock_admits_one_holder_and_is_freed_by_an_error(warehouse):
         pass
 
 
+def test_a_lock_outlasts_its_lease_while_its_holder_lives(warehouse):
+    folder, lease = warehouse.folder("_lock"), timedelta(seconds=3)
+    with folder.lock(lease) as confirm:
+        time.sleep(4)
+        with pytest.raises(LockHeld), folder.lock(lease):
+            pytest.fail("two holders")
+        confirm()
+
+
+def test_a_run_that_loses_its_lock_during_a_write_commits_nothing(spark, warehouse):
+    with warehouse.locked() as held:
+        ticket = str(Path(warehouse.root, "_lock", *warehouse.folder("_lock").names()))
+
+        @F.udf("int")
+        def after_a_long_pause(number):
+            os.utime(ticket, (0, 0))
+            return number
+
+        with pytest.raises(LockHeld, match="lapsed"):
+            held.replace(NOTES, spark.range(1).withColumn("amount", after_a_long_pause("id")))
+    assert warehouse.missing([NOTES]) == ["raw.notes"]
+
+
 def test_a_lapsed_lock_passes_on_and_its_holder_is_told(warehouse):
     folder = warehouse.folder("_lock")
     with folder.lock(HOUR) as renew_first:

@@ -4,14 +4,21 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import all_jobs, area_of
 from tillhouse.ingest.synthetic import SyntheticExtract
-from tillhouse.plans.refresh import WAREHOUSE_TABLES, StageFailed, refresh_with_retry
+from tillhouse.plans.refresh import (
+    STAGE_TIME_LIMIT,
+    STAGES,
+    WAREHOUSE_TABLES,
+    StageFailed,
+    refresh_with_retry,
+    run_stage,
+)
 from tillhouse.session import build_session
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folders import LockHeld
@@ -29,6 +36,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if options.command == "run" and options.target and "target" not in _parameters(options.job):
         parser.error(f"{options.job} stores no table; use --output to keep its result")
+    if options.command == "stage" and (options.number == 1) != bool(options.source):
+        parser.error("stage 1 needs --source, and the others read only the warehouse")
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
@@ -36,7 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         result = options.action(build_session(), options)
     except StageFailed as failure:
         raise SystemExit(f"{failure}: {failure.__cause__ or 'no attempt is left'}") from failure
-    except (AnalysisException, LockHeld, SchemaError) as error:
+    except (AnalysisException, LockHeld, LookupError, SchemaError) as error:
         raise SystemExit(str(error)) from error
 
     if options.output:
@@ -51,10 +60,19 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         source = Extract(spark, options.source)
     else:
         source = SyntheticExtract(spark, options.as_of, options.generate)
-    refresh_with_retry(warehouse, source, options.as_of, options.run_id)
+    refresh_with_retry(
+        warehouse, source, options.as_of, options.run_id, time_limit=options.time_limit
+    )
     return control_totals(warehouse, WAREHOUSE_TABLES).orderBy("tbl")
 
 
+def _stage(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    stage, warehouse = STAGES[options.number - 1], Warehouse(spark, options.target)
+    source = Extract(spark, options.source) if options.source else None
+    run_stage(stage, warehouse, options.as_of, options.time_limit, source)
+    return control_totals(warehouse, stage.tables).orderBy("tbl")
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     given = {"target": options.target, "as_of": options.as_of}
     taken = {name: value for name, value in given.items() if name in _parameters(options.job)}
@@ -82,21 +100,39 @@ def _parser() -> argparse.ArgumentParser:
         default=datetime.now().replace(microsecond=0),
         help="the run time, such as 2025-06-30T12:00 (default: now)",
     )
+    staged = argparse.ArgumentParser(add_help=False, parents=[timed])
+    staged.add_argument("--target", required=True, help="the folder of the warehouse")
+    staged.add_argument(
+        "--time-limit",
+        type=lambda minutes: timedelta(minutes=float(minutes)),
+        default=STAGE_TIME_LIMIT,
+        metavar="MINUTES",
+        help="end an attempt at a stage after this long (default: six hours)",
+    )
 
     parser = argparse.ArgumentParser(prog="tillhouse", description="A retail warehouse on PySpark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name and describe the jobs")
 
-    refresh = commands.add_parser("refresh", parents=[timed], help="rebuild a whole warehouse")
+    refresh = commands.add_parser("refresh", parents=[staged], help="rebuild a whole warehouse")
     sources = refresh.add_mutually_exclusive_group(required=True)
     sources.add_argument("--source", help="the folder of the extract")
     sources.add_argument(
         "--generate", type=float, metavar="SCALE", help="generate SCALE times 100,000 raw rows"
     )
-    refresh.add_argument("--target", required=True, help="the folder of the warehouse")
     refresh.add_argument("--run-id", help="resume the run with this id and this --as-of")
     refresh.set_defaults(action=_refresh)
 
+    stage = commands.add_parser("stage", parents=[staged], help="run one stage of the refresh")
+    stage.add_argument(
+        "number",
+        type=int,
+        choices=[one.number for one in STAGES],
+        help=", ".join(f"{one.number}: {one.name}" for one in STAGES),
+    )
+    stage.add_argument("--source", help="the folder of the extract, for stage 1")
+    stage.set_defaults(action=_stage)
+
     run = commands.add_parser("run", parents=[timed], help="run one job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--source", required=True, help="the folder of the extract")

@@ -22,9 +22,9 @@ def raw_layer_load(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Replace the raw orders, sales and purchases, and report what each table now holds."""
-    warehouse = Warehouse(spark, target)
-    raw.load_raw_layer(warehouse, Extract(spark, source), as_of)
-    return raw.raw_layer_report(warehouse, as_of)
+    with Warehouse(spark, target).locked() as warehouse:
+        raw.load_raw_layer(warehouse, Extract(spark, source), as_of)
+        return raw.raw_layer_report(warehouse, as_of)
 
 
 def sales_feed_ingest(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -50,7 +50,8 @@ def generate_orders(
     """Store as many generated orders as the extract has real ones, as a stand-in for them."""
     size = Extract(spark, source).read(RAW_ORDERS).count()
     orders = synthetic.generate_orders(spark, size, as_of=as_of)
-    return Warehouse(spark, target).replace(RAW_ORDERS, orders)
+    with Warehouse(spark, target).locked() as warehouse:
+        return warehouse.replace(RAW_ORDERS, orders)
 
 
 def generate_sales(
@@ -60,7 +61,8 @@ def generate_sales(
     extract = Extract(spark, source)
     size, orders = extract.read(RAW_SALES).count(), extract.read(RAW_ORDERS).count()
     sales = synthetic.generate_sales(spark, size, n_orders=orders, as_of=as_of)
-    return Warehouse(spark, target).replace(RAW_SALES, sales)
+    with Warehouse(spark, target).locked() as warehouse:
+        return warehouse.replace(RAW_SALES, sales)
 
 
 def generate_purchases(
@@ -69,4 +71,5 @@ def generate_purchases(
     """Store as many generated purchases as the extract has real ones, as a stand-in for them."""
     size = Extract(spark, source).read(RAW_PURCHASES).count()
     purchases = synthetic.generate_purchases(spark, size, as_of=as_of)
-    return Warehouse(spark, target).replace(RAW_PURCHASES, purchases)
+    with Warehouse(spark, target).locked() as warehouse:
+        return warehouse.replace(RAW_PURCHASES, purchases)

@@ -1,6 +1,7 @@
 """Storing the marts. They read nothing but the stored star schema."""
 
-from collections.abc import Callable, Iterable
+import logging
+from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
@@ -9,8 +10,9 @@ from pyspark.sql import DataFrame
 
 from tillhouse.marts import summaries, tables
 from tillhouse.operators.parallel import run_together
-from tillhouse.sources.tables import Table
+from tillhouse.sources.tables import Table, TableSource
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.star.build import build_star
 from tillhouse.star.tables import (
     DIM_CUSTOMER,
     DIM_DATE,
@@ -22,6 +24,8 @@ from tillhouse.star.tables import (
     FACT_SALES,
 )
 
+logger = logging.getLogger(__name__)
+
 
 class Recipe(NamedTuple):
     """The function that gives a mart's rows, and the star tables that are its arguments."""
@@ -71,3 +75,22 @@ def build_marts(
 ) -> None:
     """Replace several marts side by side, by default the standard seven."""
     run_together(warehouse.spark, [partial(build_mart, warehouse, mart, as_of) for mart in marts])
+
+
+def restate_star(
+    warehouse: Warehouse, source: TableSource, as_of: datetime, star_tables: Sequence[Table]
+) -> None:
+    """Replace star tables from `source`, and then the stored marts that are built on them."""
+    replaced = build_star(warehouse, source, as_of, star_tables)
+    affected = [mart for mart, recipe in RECIPES.items() if replaced.intersection(recipe.inputs)]
+    build_marts(warehouse, as_of, [mart for mart in affected if warehouse.load_ids(mart)])
+
+
+def ensure_star(
+    warehouse: Warehouse, source: TableSource, as_of: datetime, star_tables: Sequence[Table]
+) -> None:
+    """Leave the star tables as they are if all of them are stored, and else build them."""
+    if warehouse.missing(star_tables):
+        restate_star(warehouse, source, as_of, star_tables)
+    else:
+        logger.info("using the star schema stored under %s, and not the source", warehouse.root)

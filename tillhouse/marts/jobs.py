@@ -1,16 +1,19 @@
-"""Jobs that store one mart, after the part of the star schema that it reads."""
+"""Jobs that store one mart from the star schema in `target`, and change no other table.
+
+Only where the star tables that the mart reads are not stored yet are they built from `source`.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts import tables
-from tillhouse.marts.build import RECIPES, build_mart
+from tillhouse.marts.build import RECIPES, build_mart, ensure_star
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.build import build_star, with_business_ids
+from tillhouse.star.build import with_business_ids
 from tillhouse.star.tables import DIM_PRODUCT
 
 
@@ -31,7 +34,10 @@ def daily_sales_order_grain(
 def weekly_sales(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Orders, units and revenue per trading week from Sunday, and the weekend's part of it."""
+    """Orders, units and revenue per calendar week from Sunday, and the weekend's part of it.
+
+    A week ends with its year, so the days around New Year make two short weeks.
+    """
     return _stored(tables.WEEKLY_SALES, Warehouse(spark, target), source, as_of)
 
 
@@ -87,5 +93,6 @@ def sales_vs_purchases(
 
 
 def _stored(mart: Table, warehouse: Warehouse, source: str, as_of: datetime) -> DataFrame:
-    build_star(warehouse, Extract(warehouse.spark, source), as_of, RECIPES[mart].inputs)
-    return build_mart(warehouse, mart, as_of)
+    with warehouse.locked() as held:
+        ensure_star(held, Extract(held.spark, source), as_of, RECIPES[mart].inputs)
+        return build_mart(held, mart, as_of)

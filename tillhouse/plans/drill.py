@@ -1,15 +1,33 @@
-"""A recovery drill, to show before it matters that a stopped refresh ends with the right tables."""
+"""Drills, which show before it matters that stopped and overdue stages leave the right tables."""
 
 from datetime import datetime, timedelta
+from functools import partial
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.plans.refresh import STAGES, WAREHOUSE_TABLES, refresh_with_retry
+from tillhouse.functions.dates import moment
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.lineage import scratch_table
+from tillhouse.plans.refresh import (
+    RAW_STAGE,
+    SEMANTIC_STAGE,
+    SILVER_STAGE,
+    STAGES,
+    WAREHOUSE_TABLES,
+    StageFailed,
+    refresh_with_retry,
+    run_stage,
+)
+from tillhouse.sources.extract import FilteredSource
 from tillhouse.sources.reports import control_totals
 from tillhouse.sources.tables import Table, TableSource
 from tillhouse.sources.warehouse import Warehouse
 
+_SHORT_LIMIT = timedelta(seconds=1)
+_STALL_MILLISECONDS = 60_000
+
 
 class InterruptedWarehouse(Warehouse):
     """A warehouse that refuses the first `stops` attempts to replace one of its tables."""
@@ -17,15 +35,54 @@ class InterruptedWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, root: str | None, stop_at: Table, stops: int = 1):
         super().__init__(spark, root)
         self._stop_at = stop_at
-        self._stops_left = stops
+        self._stops, self._attempts = stops, count()
 
     def replace(self, table: Table, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
-        if table is self._stop_at and self._stops_left:
-            self._stops_left -= 1
+        if table is self._stop_at and next(self._attempts) < self._stops:
             raise InterruptedError(f"the drill stops the run before {table.name} is stored")
         return super().replace(table, rows, as_of)
 
 
+class StalledWarehouse(Warehouse):
+    """A warehouse in which a Spark task hangs for a minute before any table is replaced."""
+
+    def replace(self, table: Table, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
+        pause = F.lit(_STALL_MILLISECONDS).cast("long")
+        sleep = F.java_method(F.lit("java.lang.Thread"), F.lit("sleep"), pause)
+        self.spark.range(1, numPartitions=1).select(sleep).collect()
+        return super().replace(table, rows, as_of)
+
+
+def stage_drill(warehouse: Warehouse, source: TableSource, as_of: datetime) -> DataFrame:
+    """Bring last month's warehouse up to date stage by stage, and report all tables after each run.
+
+    After the full refresh come the raw load, the marts (still of the old star), a star build that
+    overruns its time limit, one that succeeds, and the marts again.
+    """
+    earlier = FilteredSource(source, F.col("ingested_at") < moment(as_of.date().replace(day=1)))
+    stalled = StalledWarehouse(warehouse.spark, warehouse.root)
+    runs = [
+        partial(refresh_with_retry, warehouse, earlier, as_of),
+        partial(run_stage, RAW_STAGE, warehouse, as_of, source=source),
+        partial(run_stage, SEMANTIC_STAGE, warehouse, as_of),
+        partial(run_stage, SILVER_STAGE, stalled, as_of, _SHORT_LIMIT),
+        partial(run_stage, SILVER_STAGE, warehouse, as_of),
+        partial(run_stage, SEMANTIC_STAGE, warehouse, as_of),
+    ]
+    reports = []
+    for run_no, run in enumerate(runs, start=1):
+        outcome = "succeeded"
+        try:
+            run(pause=timedelta(0))
+        except StageFailed as failure:
+            if not failure.timed_out:
+                raise
+            outcome = "timed_out"
+        totals = scratch_table(control_totals(warehouse, WAREHOUSE_TABLES))
+        reports.append(totals.withColumns({"run_no": F.lit(run_no), "outcome": F.lit(outcome)}))
+    return union_all(reports).select("run_no", "tbl", "outcome", "n", "control_total")
+
+
 def recovery_drill(
     warehouse: InterruptedWarehouse, source: TableSource, as_of: datetime
 ) -> DataFrame:

@@ -1,11 +1,14 @@
-"""Jobs that rebuild whole layers. Each reports the rows and the control total of its tables."""
+"""Jobs that rebuild whole layers. Most report the rows and control totals of their tables."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.marts.build import build_marts
-from tillhouse.plans.drill import InterruptedWarehouse, recovery_drill
+from tillhouse.marts.changes import MART_CHANGES, mart_changes
+from tillhouse.operators.parallel import run_together
+from tillhouse.plans.drill import InterruptedWarehouse, recovery_drill, stage_drill
+from tillhouse.plans.reconciliation import reconcile
 from tillhouse.plans.refresh import (
     SEMANTIC_STAGE,
     SILVER_STAGE,
@@ -14,7 +17,7 @@ from tillhouse.plans.refresh import (
     refresh,
 )
 from tillhouse.settings import EXTRACT_TIME
-from tillhouse.sources.extract import Extract
+from tillhouse.sources.extract import Extract, FilteredSource, arrived_by
 from tillhouse.sources.reports import control_totals
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star.build import build_star
@@ -45,20 +48,57 @@ def warehouse_restart(
     return recovery_drill(warehouse, Extract(spark, source), as_of)
 
 
+def warehouse_stage_runs(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Rehearse running the stages one by one, including one that is ended at its time limit."""
+    return stage_drill(Warehouse(spark, target), Extract(spark, source), as_of)
+
+
 def quality_silver_build(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Log the standard checks and rebuild the star schema, taking amounts as they are stated."""
-    warehouse = Warehouse(spark, target)
-    check_and_build_star(warehouse, Extract(spark, source), as_of)
-    return control_totals(warehouse, SILVER_STAGE.tables)
+    with Warehouse(spark, target).locked() as warehouse:
+        check_and_build_star(warehouse, Extract(spark, source), as_of)
+        return control_totals(warehouse, SILVER_STAGE.tables)
 
 
 def semantic_layer_refresh(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Store the star schema of an extract, and rebuild the seven marts from it."""
-    warehouse = Warehouse(spark, target)
-    build_star(warehouse, Extract(spark, source), as_of)
-    build_marts(warehouse, as_of)
-    return control_totals(warehouse, SEMANTIC_STAGE.tables)
+    with Warehouse(spark, target).locked() as warehouse:
+        build_star(warehouse, Extract(spark, source), as_of)
+        build_marts(warehouse, as_of)
+        return control_totals(warehouse, SEMANTIC_STAGE.tables)
+
+
+def warehouse_reconciliation(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Account for every difference between the totals of an extract, the facts and the marts.
+
+    A stored warehouse is audited as it is, and `as_of` must be the time of its refresh. An empty
+    one is refreshed first.
+    """
+    warehouse, extract = Warehouse(spark, target), Extract(spark, source)
+    if len(warehouse.missing(WAREHOUSE_TABLES)) == len(WAREHOUSE_TABLES):
+        refresh(warehouse, extract, as_of)
+    with warehouse.locked() as held:
+        return reconcile(held, extract, as_of)
+
+
+def refresh_changes(
+    spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
+) -> DataFrame:
+    """Refresh as of now and of the last month end, and store the mart rows in which they differ.
+
+    The earlier run sees only the rows that had arrived by then, and is kept in `target/previous`.
+    """
+    new, extract = Warehouse(spark, target), Extract(spark, source)
+    old, then = Warehouse(spark, f"{new.root}/previous"), as_of.replace(day=1) - timedelta(days=1)
+    known = FilteredSource(extract, arrived_by(then))
+    run_together(spark, [lambda: refresh(old, known, then), lambda: refresh(new, extract, as_of)])
+    with new.locked() as held:
+        return held.replace(MART_CHANGES, mart_changes(old, held))

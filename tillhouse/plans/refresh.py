@@ -1,13 +1,14 @@
 """The full refresh: raw load, then checks and star schema, then marts.
 
 Each stage reads only what the one before stored, and replaces all of its own tables. That makes a
-stage safe to run again, so a run that stopped can be resumed at the stage that failed.
+stage safe to run again, so a run that stopped can be resumed at the stage that failed, and
+any stage can be run alone.
 """
 
 import logging
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import NamedTuple
 from urllib.parse import quote
@@ -15,7 +16,7 @@ from urllib.parse import quote
 from tillhouse.ingest.raw import load_raw_layer
 from tillhouse.marts.build import build_marts
 from tillhouse.marts.tables import MARTS
-from tillhouse.operators.parallel import run_together
+from tillhouse.operators.parallel import run_together, run_within
 from tillhouse.quality.log import QUALITY_LOG, log_checks, raw_tables, status_summary
 from tillhouse.sources.schemas import RAW_TABLES
 from tillhouse.sources.tables import Table, TableSource
@@ -27,20 +28,21 @@ logger = logging.getLogger(__name__)
 
 ATTEMPTS_PER_STAGE = 2
 RETRY_PAUSE = timedelta(seconds=60)
-
-# A run that has not started a new stage for this long is taken to have died, and loses its lock.
-STAGE_LEASE = timedelta(hours=6)
+STAGE_TIME_LIMIT = timedelta(hours=6)
 
 
 class Stage(NamedTuple):
+    """A stage replaces its `tables`, from the stored tables that it `needs`."""
+
     number: int
     name: str
     tables: tuple[Table, ...]
+    needs: tuple[Table, ...] = ()
 
 
 RAW_STAGE = Stage(1, "raw load", RAW_TABLES)
-SILVER_STAGE = Stage(2, "checks and star schema", (QUALITY_LOG, *STAR_TABLES))
-SEMANTIC_STAGE = Stage(3, "marts", MARTS)
+SILVER_STAGE = Stage(2, "checks and star schema", (QUALITY_LOG, *STAR_TABLES), needs=RAW_TABLES)
+SEMANTIC_STAGE = Stage(3, "marts", MARTS, needs=STAR_TABLES)
 STAGES = (RAW_STAGE, SILVER_STAGE, SEMANTIC_STAGE)
 WAREHOUSE_TABLES = tuple(table for stage in STAGES for table in stage.tables)
 
@@ -56,6 +58,11 @@ class StageFailed(RuntimeError):
         self.stage = stage
         self.can_retry = attempts < ATTEMPTS_PER_STAGE
 
+    @property
+    def timed_out(self) -> bool:
+        """Whether the attempt was ended at its time limit."""
+        return isinstance(self.__cause__, TimeoutError)
+
 
 class Journal:
     """Which stages of one run have started and finished, kept as marker files in the warehouse."""
@@ -95,36 +102,48 @@ def check_and_build_star(warehouse: Warehouse, raw: TableSource, as_of: datetime
 
 
 def refresh(
-    warehouse: Warehouse, source: TableSource, as_of: datetime, run_id: str | None = None
+    warehouse: Warehouse,
+    source: TableSource | None,
+    as_of: datetime,
+    run_id: str | None = None,
+    stages: Sequence[Stage] = STAGES,
+    time_limit: timedelta = STAGE_TIME_LIMIT,
 ) -> Journal:
-    """Rebuild all tables of the warehouse from `source`, or resume the run with this `run_id`.
+    """Run `stages`, by default all, or resume the run with this `run_id`.
+
+    Only the raw load reads `source`. An attempt at a stage is ended after `time_limit`.
 
     Raises:
         StageFailed: a stage stopped, and no later one was started.
         LockHeld: another run is at work on the warehouse.
+        LookupError: the layer before a stage is not stored.
     """
+    if RAW_STAGE in stages and source is None:
+        raise ValueError("the raw load needs a source")
     run_id = run_id or uuid.uuid4().hex
     journal = Journal(warehouse, run_id, as_of)
-    work: dict[Stage, Callable[[], None]] = {
-        RAW_STAGE: lambda: load_raw_layer(warehouse, source, as_of),
-        SILVER_STAGE: lambda: check_and_build_star(warehouse, warehouse, as_of),
-        SEMANTIC_STAGE: lambda: build_marts(warehouse, as_of),
+    work: dict[int, Callable[[Warehouse], None]] = {
+        RAW_STAGE.number: lambda target: load_raw_layer(target, source, as_of),
+        SILVER_STAGE.number: lambda target: check_and_build_star(target, target, as_of),
+        SEMANTIC_STAGE.number: lambda target: build_marts(target, as_of),
     }
     logger.info("run %s refreshes %s as of %s", run_id, warehouse.root, as_of.isoformat())
-    with warehouse.folder("_lock").lock(STAGE_LEASE) as renew_lease:
+    with warehouse.locked() as held:
         if journal.overtaken():
             raise ValueError(f"run {run_id} cannot be resumed: a later run has replaced its tables")
-        for stage in STAGES:
+        for stage in stages:
             if journal.finished(stage):
                 continue
             if journal.attempts(stage) >= ATTEMPTS_PER_STAGE:
                 raise StageFailed(stage, run_id, journal.attempts(stage))
-            renew_lease()
+            if missing := held.missing(stage.needs):
+                raise LookupError(f"stage {stage.number} needs the tables {', '.join(missing)}")
             journal.record(stage, "started")
             try:
-                work[stage]()
+                _attempt(held, work[stage.number], time_limit)
             except Exception as error:
                 raise StageFailed(stage, run_id, journal.attempts(stage)) from error
+            held.confirm()
             journal.record(stage, "finished")
             logger.info("run %s finished stage %d (%s)", run_id, stage.number, stage.name)
     return journal
@@ -132,18 +151,43 @@ def refresh(
 
 def refresh_with_retry(
     warehouse: Warehouse,
-    source: TableSource,
+    source: TableSource | None,
     as_of: datetime,
     run_id: str | None = None,
     pause: timedelta = RETRY_PAUSE,
+    stages: Sequence[Stage] = STAGES,
+    time_limit: timedelta = STAGE_TIME_LIMIT,
 ) -> Journal:
     """Like `refresh`, but resume after a pause for as long as the failed stage has an attempt."""
     run_id = run_id or uuid.uuid4().hex
     while True:
         try:
-            return refresh(warehouse, source, as_of, run_id)
+            return refresh(warehouse, source, as_of, run_id, stages, time_limit)
         except StageFailed as failure:
             if not failure.can_retry:
                 raise
             logger.warning("%s: %s", failure, failure.__cause__)
             time.sleep(pause.total_seconds())
+
+
+def run_stage(
+    stage: Stage,
+    warehouse: Warehouse,
+    as_of: datetime,
+    time_limit: timedelta = STAGE_TIME_LIMIT,
+    source: TableSource | None = None,
+    pause: timedelta = RETRY_PAUSE,
+) -> Journal:
+    """Run one stage alone, from the stored layer before it. A failed attempt is made once more."""
+    return refresh_with_retry(warehouse, source, as_of, None, pause, [stage], time_limit)
+
+
+def _attempt(warehouse: Warehouse, work: Callable[[Warehouse], None], limit: timedelta) -> None:
+    """Do the work, which from the time limit on has its jobs cancelled and can commit nothing."""
+    deadline = time.monotonic() + limit.total_seconds()
+
+    def expect_time_left() -> None:
+        if time.monotonic() >= deadline:
+            raise TimeoutError(f"not finished within {limit}")
+
+    run_within(warehouse.spark, limit, lambda: work(warehouse.guarded(expect_time_left)))

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import moment
 from tillhouse.quality.checks import (
     PASS_RATE,
     Check,
@@ -20,6 +19,7 @@ from tillhouse.quality.checks import (
     run_checks,
     unique,
 )
+from tillhouse.sources.extract import arrived_by
 from tillhouse.sources.schemas import (
     ORDER_STATUSES,
     PURCHASE_STATUSES,
@@ -93,8 +93,7 @@ def log_checks(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: dat
 
 def add_to_history(warehouse: Warehouse, tables: Mapping[str, DataFrame], as_of: datetime) -> None:
     """Append a run over the rows that had arrived by `as_of`, unless that run is already there."""
-    arrived = F.isnull("ingested_at") | (F.col("ingested_at") <= moment(as_of))
-    known = {name: rows.where(arrived) for name, rows in tables.items()}
+    known = {name: rows.where(arrived_by(as_of)) for name, rows in tables.items()}
     graded = _standard_run(known, str(uuid.uuid4()), as_of)
     warehouse.append(QUALITY_HISTORY, graded, as_of.isoformat())
 

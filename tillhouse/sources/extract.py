@@ -1,14 +1,17 @@
 """Reading an extract: a folder with one Parquet file or folder per source table."""
 
+import hashlib
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import moment
-from tillhouse.sources.tables import Table
+from tillhouse.sources.folders import Folder
+from tillhouse.sources.tables import Table, TableSource
 
 
 class Extract:
@@ -22,18 +25,54 @@ class Extract:
     def read(self, table: Table) -> DataFrame:
         """The table in its declared schema. Raises `SchemaError` if the files lack a column."""
         if table not in self._tables:
-            path = f"{self.folder}/{source_name(table)}.parquet"
+            path = f"{self.folder}/{_file_name(table)}"
             # Given a schema, Spark reads a missing column as nulls, so look at the files first.
             table.expect_columns(self.spark.read.parquet(path).columns)
             self._tables[table] = self.spark.read.schema(table.schema).parquet(path)
         return self._tables[table]
 
+    def read_optional(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that the extract lacks is empty."""
+        if Folder(self.spark, self.folder).has(_file_name(table)):
+            return self.read(table)
+        return self.spark.createDataFrame([], table.schema)
+
+    def delivery_id(self, *tables: Table) -> str:
+        """An id that is the same only for the same files of these tables: paths, sizes and times.
+
+        An extract is one delivery, so later rows belong in a new folder and not beside these.
+        """
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = reader.load([f"{self.folder}/{_file_name(table)}" for table in tables])
+        listing = files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+        return hashlib.sha256(str(listing.first()[0]).encode()).hexdigest()[:16]
+
+
+@dataclass(frozen=True, eq=False)
+class FilteredSource:
+    """Another source as it would be with only the rows that meet a condition."""
+
+    source: TableSource
+    condition: Column
+
+    def read(self, table: Table) -> DataFrame:
+        return self.source.read(table).where(self.condition)
+
 
 def source_name(table: Table) -> str:
     """What the source systems call a table."""
     return table.name.replace(".", "_")
 
 
+def _file_name(table: Table) -> str:
+    return f"{source_name(table)}.parquet"
+
+
+def arrived_by(time: datetime) -> Column:
+    """Whether a run at this time sees a row. It sees those of unknown arrival."""
+    return F.isnull("ingested_at") | (F.col("ingested_at") <= moment(time))
+
+
 def split_by_arrival(rows: DataFrame, cut_offs: Sequence[date]) -> list[DataFrame]:
     """The deliveries that brought `rows`, had one been made at each of the ascending cut-offs.
 

@@ -1,5 +1,7 @@
 """Empty marker files on whichever file system Spark writes to."""
 
+import logging
+import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
@@ -9,6 +11,10 @@ from datetime import timedelta
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+logger = logging.getLogger(__name__)
+
+_RENEWALS_PER_LEASE = 5
+
 
 class LockHeld(RuntimeError):
     """Another run holds the lock."""
@@ -49,6 +55,15 @@ class Folder:
                 raise FileExistsError(name) from error
             raise
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a file or subfolder a name that is free. On HDFS and local disks it is one step."""
+        if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"{self._child(name)} cannot be renamed to {new_name}")
+
+    def size(self) -> int:
+        """The bytes of all files in the folder and below."""
+        return self._files.getContentSummary(self._path).getLength()
+
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """The path of a newly made subfolder, which is removed when the block ends."""
@@ -61,10 +76,12 @@ class Folder:
 
     @contextmanager
     def lock(self, lease: timedelta) -> Iterator[Callable[[], None]]:
-        """Hold the folder as a lock, or raise `LockHeld`. Yields a function that renews the lease.
+        """Hold the folder as a lock, or raise `LockHeld`.
 
-        Holders take numbered tickets. The ticket of a holder that died lapses after `lease`, and
-        is passed over rather than removed, so two successors still compete for one file name.
+        Holders take numbered tickets, which a thread renews for as long as the block lasts. The
+        ticket of a holder that died lapses after `lease`, and is passed over rather than removed,
+        so two successors still compete for one file name. The yielded function renews the ticket at
+        once, and raises `LockHeld` if it has lapsed.
         """
         tickets = self.names()
         if tickets and self._age(tickets[-1]) < lease:
@@ -75,15 +92,30 @@ class Folder:
         except FileExistsError as error:
             raise LockHeld(f"another run has just taken {self._child(ticket)}") from error
 
-        def renew() -> None:
-            if self.names()[-1:] != [ticket] or self._age(ticket) >= lease:
-                raise LockHeld(f"the lease on {self._child(ticket)} has lapsed")
-            self._files.create(self._child(ticket), True).close()
+        one_at_a_time, released = threading.Lock(), threading.Event()
 
+        def renew() -> None:
+            with one_at_a_time:
+                if released.is_set() or self.names()[-1:] != [ticket] or self._age(ticket) >= lease:
+                    raise LockHeld(f"the lease on {self._child(ticket)} has lapsed")
+                self._files.create(self._child(ticket), True).close()
+
+        def keep_alive() -> None:
+            while not released.wait(lease.total_seconds() / _RENEWALS_PER_LEASE):
+                try:
+                    renew()
+                except LockHeld:
+                    return
+                except Py4JJavaError as error:
+                    logger.warning("ticket %s was not renewed this time: %s", ticket, error)
+
+        threading.Thread(target=keep_alive, daemon=True).start()
         try:
             yield renew
         finally:
-            self._files.delete(self._child(ticket), False)
+            with one_at_a_time:
+                released.set()
+                self._files.delete(self._child(ticket), False)
 
     def _age(self, name: str) -> timedelta:
         written = self._files.getFileStatus(self._child(name)).getModificationTime() / 1000

@@ -126,6 +126,28 @@ QUALITY_RULES = Table(
     ),
 )
 
+# Units held before any sale, purchase or transfer. The rows of a store and product add up.
+OPENING_STOCK = Table(
+    "opening_stock",
+    dict(stock_id=LONG, store_id=TEXT, product_id=TEXT, area=TEXT, quantity=INT, ingested_at=TIME),
+)
+
+# Goods moved between stores and depots. Rows with one id are copies.
+STOCK_TRANSFERS = Table(
+    "stock_transfers",
+    dict(
+        transfer_id=LONG,
+        product_id=TEXT,
+        from_store_id=TEXT,
+        to_store_id=TEXT,
+        quantity=INT,
+        sent_at=TIME,
+        received_at=TIME,
+        ingested_at=TIME,
+    ),
+)
+
+# The tables of a complete extract. The two on stock are optional.
 SOURCE_TABLES = (
     *RAW_TABLES,
     ORDER_UPDATES,

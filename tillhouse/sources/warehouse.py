@@ -6,10 +6,12 @@ only once an empty file in `_loads` names it. A table is its last full load and
 """
 
 import uuid
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from copy import copy
+from datetime import datetime, timedelta
 from itertools import takewhile
-from typing import NamedTuple
+from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +24,14 @@ from tillhouse.sources.tables import TEXT, Table, conform
 
 LAYERS = ("raw", "silver", "semantic", "audit")
 
-# An upsert writes only its own rows. After this many, the next one writes the merged table.
+# An upsert writes only its own rows. After this many, the next one folds them into one load, or
+# into a new full load once they have grown to half of the last.
 UPSERTS_PER_REWRITE = 16
 
-_FULL, _PART = "full", "part"
+# A run that has not renewed its lock for this long is taken to have died.
+LOCK_LEASE = timedelta(minutes=15)
+
+_FULL, _FOLDED, _PART = "full", "folded", "part"
 
 
 class _Load(NamedTuple):
@@ -44,6 +50,27 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}").rstrip("/")
+        self._guards: tuple[Callable[[], None], ...] = ()
+
+    def guarded(self, guard: Callable[[], None]) -> Self:
+        """The same warehouse, in which a write is neither begun nor committed if `guard` raises."""
+        twin = copy(self)
+        twin._guards = (*self._guards, guard)
+        return twin
+
+    def confirm(self) -> None:
+        """Raise what a guard raises, if the warehouse may no longer be written to."""
+        for guard in self._guards:
+            guard()
+
+    @contextmanager
+    def locked(self) -> Iterator[Self]:
+        """Keep other runs out, or raise `LockHeld`. Yields the warehouse to write through.
+
+        That one commits nothing once the lock has been lost or released.
+        """
+        with self.folder("_lock").lock(LOCK_LEASE) as confirm:
+            yield self.guarded(confirm)
 
     def folder(self, relative_path: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{relative_path}")
@@ -77,6 +104,10 @@ class Warehouse:
         """The ids of the table's loads, oldest first."""
         return [load.load_id for load in self._loads(table)]
 
+    def missing(self, tables: Iterable[Table]) -> list[str]:
+        """The names of those tables that have never been stored."""
+        return [table.name for table in tables if not self._loads(table)]
+
     def replace(self, table: Table, rows: DataFrame, as_of: datetime | None = None) -> DataFrame:
         """Put `rows` in the place of the table, all at once, and return them as stored."""
         self._write(table, conform(rows, table, as_of), _FULL, uuid.uuid4().hex)
@@ -97,14 +128,18 @@ class Warehouse:
         if any(load.load_id == load_id for load in loads):
             return
         rows = conform(rows, table)
-        if len(_current(loads)) > UPSERTS_PER_REWRITE:
-            keys = rows.select(*table.merge_key).distinct()
-            kept = skew_safe_join(
-                self.read(table), keys, *table.merge_key, how="left_anti", match_nulls=True
-            )
-            self._write(table, kept.unionByName(rows), _FULL, load_id)
-        else:
+        current = _current(loads)
+        if len(current) <= UPSERTS_PER_REWRITE:
             self._write(table, rows, _PART, load_id)
+            return
+
+        base, *upserts = (Folder(self.spark, folder).size() for folder in self.folders(table))
+        extent, folded = (_FULL, current) if 2 * sum(upserts) >= base else (_FOLDED, current[1:])
+        keys = rows.select(*table.merge_key).distinct()
+        kept = skew_safe_join(
+            self._rows(table, folded), keys, *table.merge_key, how="left_anti", match_nulls=True
+        )
+        self._write(table, kept.unionByName(rows), extent, load_id)
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now."""
@@ -142,7 +177,9 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, extent: str, load_id: str) -> None:
         # The random part keeps a retry out of the folder that a failed attempt left.
         number = f"{len(self._loads(table)) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        self.confirm()
         rows.write.partitionBy(*table.partition_by).parquet(self._load_path(table, number))
+        self.confirm()
         self._markers(table).mark(f"{number}.{extent}.{quote(load_id, safe='')}")
 
     def _rows(self, table: Table, loads: list[_Load]) -> DataFrame:
@@ -180,6 +217,9 @@ class Warehouse:
 
 
 def _current(loads: list[_Load]) -> list[_Load]:
-    """The last full load and all that follow it."""
-    full = [index for index, load in enumerate(loads) if load.extent == _FULL]
-    return loads[full[-1] :] if full else loads
+    """The last full load and all that follow it, but for those that a later one has folded in."""
+    current = []
+    for load in loads:
+        superseded_from = {_FULL: 0, _FOLDED: 1, _PART: len(current)}[load.extent]
+        current[superseded_from:] = [load]
+    return current

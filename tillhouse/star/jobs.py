@@ -1,16 +1,20 @@
-"""Jobs that store one table of the star schema, with the tables it takes its keys from."""
+"""Jobs that store one table of the star schema, with the tables it takes its keys from.
+
+Stored facts and marts that are built on a replaced table are replaced with it.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.dates import time_text
+from tillhouse.marts.build import ensure_star, restate_star
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import tables
-from tillhouse.star.build import build_star, with_business_ids
+from tillhouse.star.build import with_business_ids
 from tillhouse.star.export import SALES_EXPORT, wide_sales
 from tillhouse.star.integrity import check_star
 
@@ -68,24 +72,30 @@ def fact_purchases(
 def sales_star_export(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Publish the sales fact as one wide table with a folder per month, and read it back."""
-    warehouse = Warehouse(spark, target)
-    build_star(warehouse, Extract(spark, source), as_of, [tables.FACT_SALES])
-    return warehouse.replace(SALES_EXPORT, wide_sales(warehouse))
+    """Publish the sales fact as one wide table with a folder per month, and read it back.
+
+    The fact is built from `source` only if `target` does not have it yet.
+    """
+    with Warehouse(spark, target).locked() as warehouse:
+        ensure_star(warehouse, Extract(spark, source), as_of, [tables.FACT_SALES])
+        return warehouse.replace(SALES_EXPORT, wide_sales(warehouse))
 
 
 def star_key_checks(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Store the star schema, verify its keys, and count the facts that lie outside the calendar."""
-    warehouse = Warehouse(spark, target)
-    build_star(warehouse, Extract(spark, source), as_of)
-    return check_star(warehouse)
+    """Verify the keys of the star schema, and count the facts that lie outside the calendar.
+
+    The star is built from `source` only if `target` does not have it yet.
+    """
+    with Warehouse(spark, target).locked() as warehouse:
+        ensure_star(warehouse, Extract(spark, source), as_of, tables.STAR_TABLES)
+        return check_star(warehouse)
 
 
 def _stored(
     table: Table, spark: SparkSession, source: str, target: str | None, as_of: datetime
 ) -> DataFrame:
-    warehouse = Warehouse(spark, target)
-    build_star(warehouse, Extract(spark, source), as_of, [table])
-    return with_business_ids(warehouse, warehouse.read(table), tables.PARENTS.get(table, ()))
+    with Warehouse(spark, target).locked() as warehouse:
+        restate_star(warehouse, Extract(spark, source), as_of, [table])
+        return with_business_ids(warehouse, warehouse.read(table), tables.PARENTS.get(table, ()))
