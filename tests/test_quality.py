@@ -1,10 +1,11 @@
 from decimal import ROUND_HALF_UP, Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import as_text, bag, frame, read_records, table_of
-from tillhouse.quality import checks, jobs
+from tests.support import as_text, bag, frame, read_records, table_of, write_extract
+from tillhouse.quality import checks, jobs, spellings
 from tillhouse.quality.checks import Check, CountRule
 from tillhouse.quality.cleanse import booked_orders
 from tillhouse.quality.log import QUALITY_HISTORY, status_summary
@@ -119,6 +120,35 @@ def grade_rules(spark, rules: list[dict]) -> list[str]:
     return [f"{row.failed_records} {row.status}" for row in graded.orderBy("rule_id").collect()]
 
 
+def test_more_rules_than_one_batch_holds_each_get_a_row(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.quality.rules.RULES_PER_BATCH", 2)
+    bounds = [dict(column_name="quantity", rule_kind="above", lower_bound=n) for n in range(5)]
+    unknown = [dict(column_name="quantity", rule_kind="odd")] * 10_000
+    graded = ["0 PASS", "1 FAIL", "2 FAIL", "2 FAIL", "2 FAIL"]
+    assert grade_rules(spark, unknown + bounds) == ["None INVALID"] * 10_000 + graded
+
+
+def test_ids_are_conformed_to_their_plain_or_commonest_spelling(spark, tmp_path, warehouse):
+    stores = ["s1", "s1", "\u00a0S1\t", "s2", "S2 ", "s3 ", "s3 ", "s3", " ", "", None, "é", "É"]
+    tables = {
+        RAW_ORDERS: [dict(order_id="S2", store_id=store) for store in stores],
+        RAW_SALES: [dict(sale_id="l", order_id="s2", store_id="S1", region="s1")],
+    }
+    source = write_extract(tmp_path / "extract", tables)
+    assert set(bag(jobs.conform_ids(spark, source, warehouse.root))) == {
+        ("order_id", "s2", "S2", 0, 1, 0),
+        ("store_id", "s1", "S1", 2, 0, 0),
+        ("store_id", "\u00a0S1\t", "S1", 1, 0, 0),
+        ("store_id", "s2", "S2 ", 1, 0, 0),
+        ("store_id", "s3", "s3 ", 1, 0, 0),
+    }
+
+    conformed = SimpleNamespace(read=lambda raw: warehouse.read(spellings.CONFORMED[raw]))
+    assert conformed.read(RAW_ORDERS).count() == len(stores)
+    assert as_text(conformed.read(RAW_SALES), "sale_id", "order_id", "region") == ["l S2 s1"]
+    assert spellings.id_repairs(conformed).isEmpty()
+
+
 def test_invalid_rules_stop_no_others(spark):
     unusual = [
         dict(column_name="region", rule_kind="accepted_values", accepted=["North", None]),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.parallel import run_together
-from tillhouse.quality import cleanse, log
+from tillhouse.quality import cleanse, log, spellings
 from tillhouse.quality.rejects import QUARANTINES, rejected_rows
 from tillhouse.quality.rules import RULE_RESULTS, run_rules
 from tillhouse.settings import EXTRACT_TIME
@@ -105,9 +105,15 @@ def silver_rejects(
     )
 
 
+def conform_ids(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """Store copies of the raw tables in which each id has one spelling, and list the repairs."""
+    with Warehouse(spark, target).locked() as warehouse:
+        return spellings.store_conformed(warehouse, Extract(spark, source))
+
+
 def _checked(
     spark: SparkSession, source: str, target: str | None, as_of: datetime
 ) -> tuple[DataFrame, str]:
-    warehouse = Warehouse(spark, target)
-    run_id = log.log_checks(warehouse, log.raw_tables(Extract(spark, source)), as_of)
-    return warehouse.read(log.QUALITY_LOG), run_id
+    with Warehouse(spark, target).locked() as warehouse:
+        run_id = log.log_checks(warehouse, log.raw_tables(Extract(spark, source)), as_of)
+        return warehouse.read(log.QUALITY_LOG), run_id

@@ -2,11 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType
 
+from tillhouse.operators.joins import union_all
+from tillhouse.operators.lineage import scratch_table
 from tillhouse.quality import checks
 from tillhouse.quality.checks import PASS_RATE, Check, CountRule, ParentRule
 from tillhouse.sources.tables import LONG, TEXT, TIME, Table, conform
@@ -18,22 +21,22 @@ RULE_RESULTS = Table(
     dict(rule_id=LONG, table_name=TEXT, column_name=TEXT, rule_kind=TEXT, **_OUTCOME),
 )
 
-# Rules become expressions of one query plan, so their number must stay that of a configuration.
-MAX_RULES = 10_000
+# Rules become expressions of a query plan. This many share one plan and its scans of the tables.
+RULES_PER_BATCH = 200
 
 
 def run_rules(tables: Mapping[str, DataFrame], rules: DataFrame, as_of: datetime) -> DataFrame:
     """Grade every rule. One that cannot be run is marked INVALID and stops no other."""
-    declared = rules.take(MAX_RULES + 1)
-    if len(declared) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} rules; split them over several runs")
-    runnable = {
-        row.rule_id: Check(row.table_name, row.rule_kind, rule)
-        for row in declared
+    runnable = (
+        (row.rule_id, Check(row.table_name, row.rule_kind, rule))
+        for row in rules.toLocalIterator()
         if (rule := declared_rule(row, tables, as_of))
-    }
-    if runnable:
-        graded = checks.grade(checks.measure(tables, runnable))
+    )
+    counts = []
+    while batch := dict(islice(runnable, RULES_PER_BATCH)):
+        counts.append(scratch_table(checks.measure(tables, batch)))
+    if counts:
+        graded = checks.grade(union_all(counts))
         outcomes = graded.select(F.col("check_no").alias("rule_id"), *_OUTCOME)
         results = rules.join(outcomes, "rule_id", "left")
     else:
