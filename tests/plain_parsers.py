@@ -61,7 +61,10 @@ def _typed(value, kind, separator: str):
     if value is None or kind == TEXT:
         return value
     if kind == TIME:
-        return datetime.strptime(str(value), f"%Y-%m-%d{separator}%H:%M:%S")
+        time = datetime.strptime(str(value), f"%Y-%m-%d{separator}%H:%M:%S")
+        if time.isoformat(separator) != value:
+            raise ValueError(f"{value} lacks a digit")
+        return time
     if kind == INT:
         number = int(str(value))
         fits = -(2**31) <= number < 2**31

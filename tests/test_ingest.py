@@ -8,6 +8,7 @@ from tests.plain_parsers import read_message, read_purchase
 from tests.support import as_text, bag, read_records, table_of
 from tillhouse.ingest import jobs, purchase_files, synthetic, till_messages
 from tillhouse.operators import parallel
+from tillhouse.session import session_settings
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources import schemas
 from tillhouse.sources.schemas import (
@@ -41,9 +42,12 @@ PAYLOADS = {
         '{"sale_id":"S"},{"sale_id":"T"}',
         "{'sale_id':'S'}",
         '{"quantity":"two","sale_id":',
+        '{"sale_id":"S1","store_id":"A\t,"quantity":2}',
+        '{"sale_id":"S\t","quantity":{"a":1,"a":2}}',
     ],
     "bad_value": [
         '{"quantity":"3"}',
+        '{"sale_id":"S","quantity":{"a":1,"a":2}}',
         '{"sale_id":"S","quantity":2147483648}',
         '{"sale_id":"S","quantity":1.5}',
         '{"sale_id":"S","quantity":[1]}',
@@ -105,6 +109,27 @@ def test_odd_till_messages(spark):
         assert (row.verdict, row.asDict()) == (verdict, read_message(payload)), payload
 
 
+@pytest.mark.parametrize("partial_results", ["true", "false"])
+def test_every_one_character_corruption_gets_the_verdict_of_a_plain_parser(spark, partial_results):
+    # Made up for the test, and then corrupted on purpose.
+    intact = (
+        '{"sale_id":"S1","store_id":"A\\"","till":{"n":[1,"x"]},"quantity":2,"unit_price":1.50,'
+        '"discount_pct":null,"sale_date":"2024-03-09T14:05:00"}'
+    )
+    payloads = [payload for listed in PAYLOADS.values() for payload in listed]
+    payloads += [
+        intact[:place] + character + intact[place + replaced :]
+        for place in range(len(intact) + 1)
+        for character in [*"\t\n\x00\"'\\{}[],:-x ", ""]
+        for replaced in (0, 1)
+    ]
+    with session_settings(spark, {"spark.sql.json.enablePartialResults": partial_results}):
+        parsed = till_messages.parse_messages(messages(spark, enumerate(payloads)))
+        rows = parsed.orderBy("message_id").drop(*SALES_FEED.columns).collect()
+    found = zip(payloads, rows, strict=True)
+    assert [payload for payload, row in found if row.asDict() != read_message(payload)] == []
+
+
 def test_odd_purchase_lines(spark):
     cases = [(verdict, text) for verdict, texts in LINES.items() for text in texts]
     records = [dict(line_id=n, line_no=n + 2, line_text=text) for n, (_, text) in enumerate(cases)]

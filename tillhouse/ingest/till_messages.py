@@ -22,6 +22,9 @@ MESSAGE_INTAKE = Table(
 _FIELDS = RAW_SALES.columns_except("net_amount", "ingested_at")
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Text whose strings are all in double quotes, closed, and free of raw control characters.
+_STRICT_STRINGS = r"""\A(?:[^"']++|"(?:[^"\\\x00-\x1f]++|\\[^'])*+")*+\z"""
+
 
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Each message with its verdict and, if accepted, the typed line in place of its payload."""
@@ -35,12 +38,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     lines = opened.withColumns({name: typed.get(name, F.col(f"line.{name}")) for name in _FIELDS})
     amount = net_amount(F.col("quantity"), F.col("unit_price"), F.col("discount_pct"), GRAND_TOTAL)
     given = {name: _json_type(name) != "VOID" for name in typed}
-    given["net_amount"] = amount.isNotNull()
+    given["net_amount"] = amount.isNotNull() | F.isnull("line")
     return with_verdict(
         lines.withColumn("net_amount", amount.try_cast(MONEY)),
         TILL_SALES,
         text="payload",
-        malformed=F.isnull("line"),
+        malformed=F.isnull("line") & ~_is_one_object("payload"),
         given=given,
     ).select(*MESSAGE_INTAKE.columns)
 
@@ -59,20 +62,31 @@ def load_messages(warehouse: Warehouse, messages: DataFrame, load_id: str) -> No
 
 
 def _with_line(messages: DataFrame) -> DataFrame:
-    """Add `line`, the payload's fields if it is exactly one JSON object, else null.
+    """Add `line`, the payload's fields if it is one JSON object and all can be read, else null.
 
     Spark's parser ignores whatever follows the first value. So the payload is put in an array in
-    front of a seal, its own hash, which comes second only if nothing lies in between.
+    front of a seal, its own hash, which comes second only if nothing lies in between. The parser
+    may also return part of a broken record, so one that it reports as corrupt is not used at all.
     """
     # Fields that are not text are read as variants, which tell 3 from "3" and from null.
     fields = ", ".join(
         f"{name} {'string' if kind == TEXT else 'variant'}" for name, kind in _FIELDS.items()
     )
     seal = F.xxhash64("payload").cast("string")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"_seal":'), seal, F.lit("}]"))
-    parsed = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", _STRICT_JSON)
-    line = F.when(F.get("objects", 1)["_seal"] == seal, F.get("objects", 0))
-    return messages.withColumn("objects", parsed).withColumn("line", line)
+    sealed = F.concat(F.lit('{"objects":['), "payload", F.lit(',{"_seal":'), seal, F.lit("}]}"))
+    schema = f"objects array<struct<{fields}, _seal string>>, corrupt string"
+    parsed = F.from_json(sealed, schema, _STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"})
+    whole = F.isnull("parsed.corrupt") & (F.get("parsed.objects", 1)["_seal"] == seal)
+    line = F.when(whole, F.get("parsed.objects", 0))
+    return messages.withColumn("parsed", parsed).withColumn("line", line)
+
+
+def _is_one_object(text: str) -> Column:
+    """Whether a text is exactly one well-formed JSON object, whatever its fields hold."""
+    seal = F.xxhash64(text).cast("string")
+    keys = F.json_object_keys(F.concat(F.lit('{"":'), text, F.lit(',"'), seal, F.lit('":0}')))
+    is_object = F.col(text).rlike(r"\A\s*\{") & (keys == F.array(F.lit(""), seal))
+    return (is_object & F.col(text).rlike(_STRICT_STRINGS)).eqNullSafe(True)
 
 
 def _json_type(name: str) -> Column:
