@@ -1,10 +1,21 @@
 """Merges match their SQL definitions through crashes, replays and any order of arrival."""
 
+import re
 from datetime import date
 
 import pytest
 
-from tests.support import CrashingWarehouse, as_text, assert_matches_definition, bag, table_of
+from tests.support import (
+    CrashingWarehouse,
+    WatchedWarehouse,
+    as_text,
+    assert_matches_definition,
+    assert_same_rows,
+    bag,
+    halves,
+    table_of,
+)
+from tillhouse.definitions import definition
 from tillhouse.functions.dates import time_text
 from tillhouse.incremental import customers, jobs, orders, products, sales
 from tillhouse.settings import EXTRACT_TIME
@@ -35,6 +46,26 @@ def test_running_again_after_a_crash(
     assert_matches_definition(result, f"incremental/{job.__name__}", awkward_extract)
 
 
+@pytest.mark.parametrize(
+    ("job", "tells_of_the_loads"),
+    [
+        (jobs.orders_upsert, []),
+        (jobs.customer_history, []),
+        (jobs.dim_product_upsert, ["product_key", "merge_action"]),
+        (jobs.fact_sales_incremental, ["load_no", "waited"]),
+        (jobs.daily_sales_incremental, ["last_load"]),
+    ],
+)
+def test_a_second_extract_is_merged_and_a_replay_is_not(
+    spark, awkward_extract, tmp_path, warehouse, job, tells_of_the_loads
+):
+    first, second = halves(tmp_path, awkward_extract)
+    for source in (first, second, first):
+        result = job(spark, source, warehouse.root).drop(*tells_of_the_loads)
+    whole = definition(f"incremental/{job.__name__}")
+    assert_same_rows(result, f"SELECT {', '.join(result.columns)} FROM ({whole})", awkward_extract)
+
+
 def test_deliveries_make_up_the_table(spark, awkward_extract):
     rows = Extract(spark, awkward_extract).read(RAW_ORDERS)
     first, second, third = map(bag, split_by_arrival(rows, CUT_OFFS))
@@ -43,7 +74,7 @@ def test_deliveries_make_up_the_table(spark, awkward_extract):
 
 def test_order_changes_in_reverse_and_repeated_under_a_new_id(spark, awkward_extract, warehouse):
     read = Extract(spark, awkward_extract).read
-    orders.start_orders(warehouse, read(RAW_ORDERS))
+    orders.start_orders(warehouse, read(RAW_ORDERS), "start")
     first, second, third = split_by_arrival(read(ORDER_UPDATES), CUT_OFFS)
     for number, changes in enumerate([third, second, first, third]):
         orders.merge_order_changes(warehouse, changes, str(number))
@@ -76,7 +107,8 @@ def test_product_keys_stay_and_new_products_follow_on(spark, warehouse):
     ]
 
 
-def test_a_late_order_books_its_line_and_restates_only_that_day(spark, warehouse):
+def test_a_late_order_books_its_line_and_restates_only_that_day(spark, tmp_path, capsys):
+    warehouse = WatchedWarehouse(spark, str(tmp_path))
     order = dict(customer_id="C", store_id="S", order_status="SHIPPED", total_amount="9")
     line = dict(sale_id="L", product_id="P", store_id="S", quantity=1, net_amount="9")
     lines = [
@@ -86,9 +118,13 @@ def test_a_late_order_books_its_line_and_restates_only_that_day(spark, warehouse
     for load_no, (order_id, new_lines) in enumerate([("prompt", lines), ("late", [])], start=1):
         headers = [{**order, "order_id": order_id, "order_date": "2025-01-01"}]
         delivery = table_of(spark, RAW_ORDERS, headers), table_of(spark, RAW_SALES, new_lines)
-        sales.load_sales(warehouse, *delivery, load_no, EXTRACT_TIME)
-        sales.restate_days(warehouse, load_no, EXTRACT_TIME)
+        sales.load_sales(warehouse, *delivery, str(load_no), EXTRACT_TIME)
+        sales.restate_days(warehouse, str(load_no), EXTRACT_TIME)
 
     booked = warehouse.read(sales.BOOKED_SALES)
     assert as_text(booked, "order_id", "load_no", "waited") == ["late 2 True", "prompt 1 False"]
     assert as_text(warehouse.read_load(sales.DAILY_SALES, "2")) == ["2025-01-02 1 1 9.00 2"]
+
+    warehouse.written[sales.DAILY_SALES].explain("formatted")
+    filters = re.findall(r"PartitionFilters: (.*)", capsys.readouterr().out)
+    assert len(filters) == 2 and all(re.search(r"sale_month\S* = 2025-01-01", f) for f in filters)

@@ -1,8 +1,8 @@
-"""Jobs that backfill an incremental table from an extract.
+"""Jobs that merge an extract into an incremental table.
 
 The extract is merged as two deliveries: the rows that arrived before the month of the run, then
-the rest. Running a job again on the same target changes nothing. Later deliveries go through the
-merge functions of this package, each under a load id of its own.
+the rest. A delivery is known by its files, so running a job again changes nothing, while another
+extract is merged on top. Resume a job that stopped with the same `as_of`.
 """
 
 from collections.abc import Iterator
@@ -29,9 +29,9 @@ def orders_upsert(
 ) -> DataFrame:
     """Store one row per order and merge the inserts, updates and deletes of the change log."""
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
-    orders.start_orders(warehouse, extract.read(RAW_ORDERS))
-    for load_no, changes in _deliveries(extract, as_of, ORDER_UPDATES):
-        orders.merge_order_changes(warehouse, changes, str(load_no))
+    orders.start_orders(warehouse, extract.read(RAW_ORDERS), extract.delivery_id(RAW_ORDERS))
+    for load_id, changes in _deliveries(extract, as_of, ORDER_UPDATES):
+        orders.merge_order_changes(warehouse, changes, load_id)
     return orders.current_orders(warehouse)
 
 
@@ -40,8 +40,8 @@ def customer_history(
 ) -> DataFrame:
     """Store every version of each customer's details. `valid_to` is returned as text."""
     warehouse = Warehouse(spark, target)
-    for load_no, profiles in _deliveries(Extract(spark, source), as_of, CUSTOMER_PROFILES):
-        customers.merge_profiles(warehouse, profiles, str(load_no))
+    for load_id, profiles in _deliveries(Extract(spark, source), as_of, CUSTOMER_PROFILES):
+        customers.merge_profiles(warehouse, profiles, load_id)
     return warehouse.read(customers.CUSTOMER_HISTORY).withColumn("valid_to", time_text("valid_to"))
 
 
@@ -50,8 +50,8 @@ def dim_product_upsert(
 ) -> DataFrame:
     """Merge deliveries of lines into a product dimension whose keys never change."""
     warehouse = Warehouse(spark, target)
-    for load_no, lines in _deliveries(Extract(spark, source), as_of, RAW_SALES):
-        products.merge_products(warehouse, lines, str(load_no))
+    for load_id, lines in _deliveries(Extract(spark, source), as_of, RAW_SALES):
+        products.merge_products(warehouse, lines, load_id)
     return products.stable_products(warehouse)
 
 
@@ -60,9 +60,9 @@ def fact_sales_incremental(
 ) -> DataFrame:
     """Append each delivery to a sales fact, holding lines back until their orders arrive."""
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
-    for load_no, headers, lines in _deliveries(extract, as_of, RAW_ORDERS, RAW_SALES):
-        sales.load_sales(warehouse, headers, lines, load_no, as_of)
-    return warehouse.read(sales.BOOKED_SALES).drop("sale_day", "order_key")
+    for load_id, headers, lines in _deliveries(extract, as_of, RAW_ORDERS, RAW_SALES):
+        sales.load_sales(warehouse, headers, lines, load_id, as_of)
+    return warehouse.read(sales.BOOKED_SALES).drop("sale_day", "sale_month", "order_key")
 
 
 def daily_sales_incremental(
@@ -70,13 +70,14 @@ def daily_sales_incremental(
 ) -> DataFrame:
     """Keep daily orders, units and revenue, restating only the days that a delivery touches."""
     extract, warehouse = Extract(spark, source), Warehouse(spark, target)
-    for load_no, headers, lines in _deliveries(extract, as_of, RAW_ORDERS, RAW_SALES):
-        sales.load_sales(warehouse, headers, lines, load_no, as_of)
-        sales.restate_days(warehouse, load_no, as_of)
+    for load_id, headers, lines in _deliveries(extract, as_of, RAW_ORDERS, RAW_SALES):
+        sales.load_sales(warehouse, headers, lines, load_id, as_of)
+        sales.restate_days(warehouse, load_id, as_of)
     return warehouse.read(sales.DAILY_SALES)
 
 
 def _deliveries(extract: Extract, as_of: datetime, *tables: Table) -> Iterator[tuple]:
-    """Each delivery's number, followed by its rows of each table."""
-    month = as_of.date().replace(day=1)
-    return zip((1, 2), *(split_by_arrival(extract.read(table), [month]) for table in tables))
+    """Each delivery's id, followed by its rows of each table."""
+    month, files = as_of.date().replace(day=1), extract.delivery_id(*tables)
+    parts = (split_by_arrival(extract.read(table), [month]) for table in tables)
+    return zip((f"{files}-1", f"{files}-2"), *parts)

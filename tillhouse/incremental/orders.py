@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import having_keys
 from tillhouse.operators.versions import latest_per_key
 from tillhouse.sources.schemas import RAW_ORDERS
 from tillhouse.sources.tables import FLAG, LONG, TIME, Table
@@ -11,7 +12,7 @@ from tillhouse.sources.warehouse import Warehouse
 # A deleted order keeps its row, so that an older change which arrives late cannot revive it.
 CURRENT_ORDERS = Table(
     "silver.current_orders",
-    dict(**RAW_ORDERS.columns_except("ingested_at"), change_id=LONG, changed_at=TIME, deleted=FLAG),
+    dict(**RAW_ORDERS.columns, change_id=LONG, changed_at=TIME, deleted=FLAG),
     merge_key=("order_id",),
 )
 
@@ -24,10 +25,12 @@ def deduplicate_orders(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, ["order_id"], ["ingested_at"])
 
 
-def start_orders(warehouse: Warehouse, orders: DataFrame) -> None:
-    """Store the orders that the change log starts from."""
-    unchanged = {"change_id": F.lit(None), "changed_at": F.lit(None), "deleted": F.lit(False)}
-    warehouse.upsert(CURRENT_ORDERS, deduplicate_orders(orders).withColumns(unchanged), "start")
+def start_orders(warehouse: Warehouse, orders: DataFrame, load_id: str) -> None:
+    """Store orders that the change log starts from. They undo no change and no later arrival."""
+    stored = having_keys(warehouse.read_before(CURRENT_ORDERS, load_id), orders, "order_id")
+    versions = stored.unionByName(orders, allowMissingColumns=True).fillna({"deleted": False})
+    newest = latest_per_key(versions, ["order_id"], [*CHANGE_ORDER, "ingested_at"])
+    warehouse.upsert(CURRENT_ORDERS, newest, load_id)
 
 
 def merge_order_changes(warehouse: Warehouse, changes: DataFrame, load_id: str) -> None:
@@ -50,4 +53,5 @@ def merge_order_changes(warehouse: Warehouse, changes: DataFrame, load_id: str)
 
 def current_orders(warehouse: Warehouse) -> DataFrame:
     """The stored orders that are not deleted, each with the change that decided it, if any."""
-    return warehouse.read(CURRENT_ORDERS).where(~F.col("deleted")).drop("changed_at", "deleted")
+    remaining = warehouse.read(CURRENT_ORDERS).where(~F.col("deleted"))
+    return remaining.drop("ingested_at", "changed_at", "deleted")

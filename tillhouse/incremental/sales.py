@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import in_calendar
+from tillhouse.functions.dates import in_calendar, month_start
 from tillhouse.functions.money import MONEY, total
-from tillhouse.operators.joins import new_matches
+from tillhouse.operators.joins import many_to_many_join, new_matches
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.operators.parallel import run_together
 from tillhouse.quality.cleanse import bookable_lines, booked_orders
@@ -23,7 +23,11 @@ ARRIVED_ORDERS = Table("silver.arrived_orders", dict(order_key=LONG, order_id=TE
 # Matched lines are kept as well as waiting ones, since a later copy of an order books them again.
 ARRIVED_LINES = Table("silver.arrived_lines", dict(**_LINE, arrived_in=INT))
 
-BOOKED_SALES = Table("silver.booked_sales", dict(**_LINE, order_key=LONG, load_no=INT, waited=FLAG))
+BOOKED_SALES = Table(
+    "silver.booked_sales",
+    dict(**_LINE, order_key=LONG, load_no=INT, waited=FLAG, sale_month=DAY),
+    partition_by=("sale_month",),
+)
 
 DAILY_SALES = Table(
     "semantic.daily_sales",
@@ -33,10 +37,10 @@ DAILY_SALES = Table(
 
 
 def load_sales(
-    warehouse: Warehouse, orders: DataFrame, sales: DataFrame, load_no: int, as_of: datetime
+    warehouse: Warehouse, orders: DataFrame, sales: DataFrame, load_id: str, as_of: datetime
 ) -> None:
     """Append the lines that a delivery completes, by bringing the line or its order."""
-    load_id = str(load_no)
+    load_no = _number_of(warehouse, load_id)
     old_orders = warehouse.read_before(ARRIVED_ORDERS, load_id)
     old_lines = warehouse.read_before(ARRIVED_LINES, load_id)
 
@@ -55,31 +59,42 @@ def load_sales(
         warehouse.read_load(ARRIVED_LINES, load_id),
         old_orders,
         warehouse.read_load(ARRIVED_ORDERS, load_id),
-        join=lambda lines, headers: lines.join(headers, "order_id"),
+        join=lambda lines, headers: many_to_many_join(lines, headers, "order_id"),
     )
-    stamps = {"load_no": F.lit(load_no), "waited": F.col("arrived_in") != load_no}
-    warehouse.append(BOOKED_SALES, completed.withColumns(stamps), load_id)
+    added = {
+        "load_no": F.lit(load_no),
+        "waited": F.col("arrived_in") != load_no,
+        "sale_month": month_start("sale_day"),
+    }
+    by_month = completed.withColumns(added).hint("rebalance", "sale_month")
+    warehouse.append(BOOKED_SALES, by_month.sortWithinPartitions("sale_month", "sale_day"), load_id)
 
 
-def restate_days(warehouse: Warehouse, load_no: int, as_of: datetime) -> None:
+def restate_days(warehouse: Warehouse, load_id: str, as_of: datetime) -> None:
     """Work out again the calendar days on which a load booked a line, and no others.
 
     Orders are counted distinctly, so a day is restated from the fact rather than added to.
     """
-    load_id = str(load_no)
     booked = warehouse.read_load(BOOKED_SALES, load_id)
-    # At most one row per calendar day. As a literal list the days reach the Parquet scan.
-    days = booked.where(in_calendar("sale_day", as_of)).select("sale_day").distinct().collect()
+    # At most one row per calendar day. As literal lists, months and days reach the Parquet scan.
+    touched = booked.where(in_calendar("sale_day", as_of)).select("sale_day").distinct()
+    days = [day for (day,) in touched.collect()]
     restated = (
         warehouse.read_before(BOOKED_SALES, load_id)
         .unionByName(booked)
-        .where(F.col("sale_day").isin([day for (day,) in days]))
+        .where(F.col("sale_month").isin(sorted({day.replace(day=1) for day in days})))
+        .where(F.col("sale_day").isin(days))
         .groupBy(F.col("sale_day").alias("full_date"))
         .agg(
             F.count_distinct("order_key").alias("total_orders"),
             F.sum("quantity").alias("total_quantity"),
             total("net_amount").alias("net_revenue"),
-            F.lit(load_no).alias("last_load"),
+            F.lit(_number_of(warehouse, load_id)).alias("last_load"),
         )
     )
     warehouse.upsert(DAILY_SALES, restated, load_id)
+
+
+def _number_of(warehouse: Warehouse, load_id: str) -> int:
+    """The place of a load among all loads, from 1. A new load comes last."""
+    return [*warehouse.load_ids(ARRIVED_LINES), load_id].index(load_id) + 1
