@@ -1,16 +1,28 @@
 """Streams end with the right tables when rows come in any order and a batch dies midway."""
 
+import re
 from collections import Counter, defaultdict
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.plain_parsers import read_message
-from tests.support import CrashingWarehouse, assert_matches_definition, bag, read_records
+from tests.support import (
+    CrashingWarehouse,
+    WatchedWarehouse,
+    assert_matches_definition,
+    bag,
+    halves,
+    read_records,
+    table_of,
+)
+from tillhouse.session import session_settings
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
+from tillhouse.sources.folders import Folder
 from tillhouse.sources.schemas import ORDER_UPDATES, RAW_ORDERS, RAW_SALES, SALES_FEED
 from tillhouse.streaming import jobs, matching, orders, sales
 from tillhouse.streaming.inbox import Inbox
@@ -93,12 +105,53 @@ def test_stalled_orders(run_roughly, awkward_extract, warehouse):
     assert_matches_definition(result, "streaming/stream_stalled_orders", awkward_extract)
 
 
-def test_a_batch_read_twice_passes_through_the_state_once(spark, awkward_extract, warehouse):
-    changes = Extract(spark, awkward_extract).read(ORDER_UPDATES)
-    inbox = Inbox(warehouse, ORDER_UPDATES)
-    inbox.deliver(changes, "all")
-    (state,) = drain(orders.watch_for_stalls(warehouse, inbox.stream())).lastProgress.stateOperators
-    assert state.numRowsUpdated == changes.distinct().count()
+@pytest.mark.parametrize(
+    ("follow", "table", "name"),
+    [
+        (orders.watch_for_stalls, ORDER_UPDATES, "order_waits"),
+        (sales.follow_store_revenue, SALES_FEED, "store_revenue"),
+    ],
+)
+def test_the_state_is_one_count_per_id_and_lies_in_rocksdb_on_any_session(
+    spark, sample_extract, warehouse, follow, table, name
+):
+    rows, inbox = Extract(spark, sample_extract).read(table), Inbox(warehouse, table)
+    inbox.deliver(rows, "all")
+    on_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with session_settings(spark, {"spark.sql.streaming.stateStore.providerClass": on_heap}):
+        (state,) = drain(follow(warehouse, inbox.stream())).lastProgress.stateOperators
+    assert state.numRowsUpdated == rows.distinct().count()
+    assert any(metric.startswith("rocksdb") for metric in state.customMetrics)
+
+    held = spark.read.format("statestore").load(f"{warehouse.root}/_streams/{name}")
+    assert [kind for _, kind in held.select("key.*", "value.*").dtypes] == ["bigint", "bigint"]
+
+
+def test_a_batch_of_lines_reads_only_the_arrivals_around_it(spark, tmp_path, capsys):
+    warehouse = WatchedWarehouse(spark, str(tmp_path))
+    headers, lines = Inbox(warehouse, RAW_ORDERS), Inbox(warehouse, RAW_SALES)
+    writer = matching.match_lines_to_orders(warehouse, headers.stream(), lines.stream())
+    arrivals = [dict(order_id="O", ingested_at=day) for day in ("2024-01-10", "2025-01-10")]
+    headers.deliver(table_of(spark, RAW_ORDERS, arrivals), "orders")
+    drain(writer)
+    lines.deliver(table_of(spark, RAW_SALES, [{**arrivals[1], "sale_id": "L"}]), "line")
+    drain(writer)
+
+    warehouse.written[matching.MATCHED_LINES].explain("formatted")
+    filters = re.findall(r"PartitionFilters: (.*)", capsys.readouterr().out)
+    assert filters and all(re.search(r"folder_no\S* = 628", one) for one in filters)
+    assert warehouse.read(matching.MATCHED_LINES).count() == 1
+
+
+def test_the_orders_at_rest_are_read_once_for_all_batches(spark, awkward_extract, warehouse):
+    read, inbox = Extract(spark, awkward_extract).read, Inbox(warehouse, RAW_SALES)
+    inbox.deliver(read(RAW_SALES).repartition(2), "all")
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda channel: reads.add(1) or channel).asNondeterministic()
+    at_rest = read(RAW_ORDERS).withColumn("channel", counted("channel"))
+    drain(sales.follow_daily_sales(warehouse, inbox.stream(1), at_rest, EXTRACT_TIME))
+    assert len(warehouse.load_ids(sales.DAILY_CHANNEL_SALES)) == 2
+    assert reads.value == read(RAW_ORDERS).count()
 
 
 def assert_store_revenue(warehouse, source):
@@ -133,6 +186,40 @@ def test_a_backfill_comes_in_three_batches_and_is_not_repeated(spark, sample_ext
     assert_store_revenue(warehouse, sample_extract)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.stream_sales_deduplicate,
+        jobs.stream_feed_store_revenue,
+        jobs.stream_daily_sales,
+        jobs.stream_order_line_match,
+        jobs.stream_quality_monitor,
+        jobs.stream_customer_value,
+        jobs.stream_order_state,
+        jobs.stream_stalled_orders,
+    ],
+)
+def test_a_delivery_that_stops_counts_once_and_a_second_extract_is_added(
+    spark, awkward_extract, sample_extract, tmp_path, warehouse, monkeypatch, job
+):
+    def stop(*_):
+        raise InterruptedError
+
+    whole = sample_extract if job is jobs.stream_feed_store_revenue else awkward_extract
+    first, second = halves(tmp_path, whole)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "rename", stop)
+        job(spark, first, warehouse.root)
+    assert any(Path(warehouse.root, "inbox").rglob("*.parquet"))
+
+    job(spark, first, warehouse.root)
+    result = job(spark, second, warehouse.root)
+    if job is jobs.stream_feed_store_revenue:
+        assert_store_revenue(warehouse, whole)
+    else:
+        assert_matches_definition(result, f"streaming/{job.__name__}", whole)
+
+
 def test_a_running_stream_takes_deliveries_as_they_come(spark, awkward_extract, warehouse):
     lines, inbox = Extract(spark, awkward_extract).read(RAW_SALES), Inbox(warehouse, RAW_SALES)
     query = sales.land_distinct_sales(warehouse, inbox.stream()).start()

@@ -5,16 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Streams keep state for as long as late rows may come, which is more than a heap holds.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 SESSION_SETTINGS = {
+    **_STATE_ON_DISK,
     # Adaptive execution measures a join side before it broadcasts it, and splits hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes the checkpoints of this session once nothing reads them any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Streams keep state for as long as late rows may come, which is more than a heap holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     # A refresh compiles several hundred classes, which the default cache would keep evicting.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of plans.
@@ -29,6 +33,20 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def stream_session(spark: SparkSession, state_stores: int | None = None) -> SparkSession:
+    """A copy of a session for starting streams, which keeps their state in RocksDB.
+
+    A stream keeps the shuffle width of its first start as its number of `state_stores` for good.
+    """
+    settings = {**spark.conf.getAll, **_STATE_ON_DISK}
+    if state_stores:
+        settings["spark.sql.shuffle.partitions"] = str(state_stores)
+    session = spark.newSession()
+    for key, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of a running session for the length of a block."""

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.operators.parallel import partitions_for, run_together
-from tillhouse.session import session_settings
+from tillhouse.session import stream_session
 from tillhouse.sources.extract import Extract, split_by_arrival
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -26,23 +26,22 @@ def backfill(
     They are dropped into their inboxes as three deliveries, in order of arrival: earlier years,
     earlier months of this year, and this month. For each, the stream starts from its checkpoint,
     works off what is new and stops. It can then be left running to take further deliveries.
+    A delivery is known by its files, so the same extract is taken once and another is added.
     """
-    spark = warehouse.spark
+    spark, extract = warehouse.spark, Extract(warehouse.spark, source)
     inboxes = [Inbox(warehouse, table) for table in tables]
-    contents = [Extract(spark, source).read(table) for table in tables]
+    contents = [extract.read(table) for table in tables]
+    names = [extract.delivery_id(table) for table in tables]
     month = as_of.date().replace(day=1)
     deliveries = [split_by_arrival(rows, [month.replace(month=1), month]) for rows in contents]
 
-    # A stream keeps the shuffle width of its first start as its number of state stores for good.
-    width = partitions_for(spark, sum(rows.count() for rows in contents))
-    writer = writer_for(warehouse, *(inbox.stream() for inbox in inboxes))
+    session = stream_session(spark, partitions_for(spark, sum(rows.count() for rows in contents)))
+    writer = writer_for(warehouse, *(inbox.stream(session=session) for inbox in inboxes))
 
     for number, parts in enumerate(zip(*deliveries, strict=True), start=1):
         drops = [
-            partial(inbox.deliver, rows, f"backfill-{number}")
-            for inbox, rows in zip(inboxes, parts, strict=True)
+            partial(inbox.deliver, rows, f"{name}-{number}")
+            for inbox, rows, name in zip(inboxes, parts, names, strict=True)
         ]
         run_together(spark, drops)
-        with session_settings(spark, {"spark.sql.shuffle.partitions": str(width)}):
-            query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+        writer.trigger(availableNow=True).start().awaitTermination()

@@ -1,7 +1,10 @@
 """Folders into which deliveries are dropped for a stream to pick up."""
 
-from pyspark.sql import DataFrame
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse.session import stream_session
 from tillhouse.sources.extract import source_name
 from tillhouse.sources.tables import Table, conform
 from tillhouse.sources.warehouse import Warehouse
@@ -19,15 +22,21 @@ class Inbox:
         self._folder = f"inbox/{source_name(table)}"
 
     def deliver(self, rows: DataFrame, delivery_id: str) -> None:
-        """Drop a delivery, unless one with this id is already there."""
-        folder = f"{self._folder}/delivery-{delivery_id}"
-        if not self._warehouse.folder(folder).has("_SUCCESS"):
-            writer = conform(rows, self._table).write.mode("append")
-            writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self._warehouse.root}/{folder}")
-
-    def stream(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """All past and future deliveries, oldest first, in the declared schema."""
-        reader = self._warehouse.spark.readStream.schema(self._table.schema)
+        """Drop a delivery, unless one with this id is already there.
+
+        It is written where no stream looks and then renamed, so it appears whole or not at all.
+        """
+        inbox, name = self._warehouse.folder(self._folder), f"delivery-{delivery_id}"
+        if not inbox.has(name):
+            attempt = f"attempt-{uuid.uuid4().hex}"
+            conform(rows, self._table).write.parquet(f"{inbox.uri}/{attempt}")
+            inbox.rename(attempt, name)
+
+    def stream(
+        self, bytes_per_batch: int = BYTES_PER_BATCH, session: SparkSession | None = None
+    ) -> DataFrame:
+        """All past and future deliveries, oldest first, by default in a new `stream_session`."""
+        session = session or stream_session(self._warehouse.spark)
+        reader = session.readStream.schema(self._table.schema)
         deliveries = f"{self._warehouse.root}/{self._folder}/delivery-*"
         return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(deliveries)

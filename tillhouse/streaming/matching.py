@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.money import MONEY
-from tillhouse.operators.joins import new_matches
+from tillhouse.operators.joins import many_to_many_join, new_matches
 from tillhouse.operators.parallel import run_together
 from tillhouse.sources.tables import INT, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -25,7 +25,15 @@ _ORDER = dict(customer_id=TEXT, channel=TEXT, order_ingested_at=TIME)
 MATCHED_LINES = Table("live.matched_lines", dict(order_id=TEXT, **_LINE, **_ORDER))
 
 # Lines and orders in one table, each with nulls in the columns of the other. Days count from 1970.
-ARRIVALS = Table("live.match_arrivals", dict(**MATCHED_LINES.columns, arrival_day=INT))
+ARRIVALS = Table(
+    "live.match_arrivals",
+    dict(**MATCHED_LINES.columns, arrival_day=INT, folder_no=INT),
+    partition_by=("folder_no",),
+)
+
+# Arrivals lie in numbered folders by day. The numbers wrap around, which bounds any list of them.
+_DAYS_PER_FOLDER = 32
+_FOLDERS = 1024
 
 
 def match_lines_to_orders(
@@ -37,23 +45,38 @@ def match_lines_to_orders(
     )
 
     def store(batch: DataFrame, load_id: str) -> None:
-        # At most one row per day. As a literal list the days reach the Parquet scan.
-        days = batch.select("arrival_day").distinct().collect()
-        reach = range(-within_days, within_days + 1)
-        nearby = sorted({day + offset for (day,) in days for offset in reach})
-        old = warehouse.read_before(ARRIVALS, load_id).where(F.col("arrival_day").isin(nearby))
+        old = _near(warehouse.read_before(ARRIVALS, load_id), batch, within_days)
+        by_period = batch.hint("rebalance", "folder_no")
+        by_day = by_period.sortWithinPartitions("folder_no", "arrival_day")
 
         join = partial(_close_in_time, within_days=within_days)
         pairs = new_matches(_lines(old), _lines(batch), _orders(old), _orders(batch), join)
         writes = [
             partial(warehouse.append, MATCHED_LINES, pairs, load_id),
-            partial(warehouse.append, ARRIVALS, batch, load_id),
+            partial(warehouse.append, ARRIVALS, by_day, load_id),
         ]
         run_together(warehouse.spark, writes)
 
     return warehouse_sink(warehouse, arrivals, "matched_lines", store)
 
 
+def _near(stored: DataFrame, batch: DataFrame, within_days: int) -> DataFrame:
+    """The stored arrivals that the batch may reach, by literal filters that skip other files."""
+    arrived = F.col("arrival_day")
+    reach = F.explode(F.sequence(arrived - within_days, arrived + within_days)).alias("day")
+    days = batch.select(arrived).distinct().select(reach)
+    spans = days.groupBy(_folder_no(F.col("day"))).agg(F.min("day"), F.max("day")).collect()
+    if not spans:
+        return stored.limit(0)
+    folders, firsts, lasts = zip(*spans)
+    in_folders = stored.where(F.col("folder_no").isin(*folders))
+    return in_folders.where(arrived.between(min(firsts), max(lasts)))
+
+
+def _folder_no(day: Column) -> Column:
+    return F.pmod(F.floor(day / _DAYS_PER_FOLDER), F.lit(_FOLDERS)).cast("int")
+
+
 def _close_in_time(lines: DataFrame, orders: DataFrame, within_days: int) -> DataFrame:
     """Join on order id and period, so that a much repeated id is not compared across all time.
 
@@ -67,12 +90,15 @@ def _close_in_time(lines: DataFrame, orders: DataFrame, within_days: int) -> Dat
     reaching = orders.withColumn("period", F.explode(F.array(first, first + 1)))
     placed = lines.withColumn("period", period(F.to_date("sale_ingested_at")))
     gap = F.abs(F.col("sale_ingested_at") - F.col("order_ingested_at"))
-    return placed.join(reaching, ["order_id", "period"]).where(gap <= timedelta(within_days))
+    pairs = many_to_many_join(placed, reaching, "order_id", "period")
+    return pairs.where(gap <= timedelta(within_days))
 
 
 def _arrivals(stream: DataFrame, stamp: str, columns: dict) -> DataFrame:
     known = stream.withColumnRenamed("ingested_at", stamp).dropna(subset=["order_id", stamp])
-    return known.select("order_id", *columns, F.unix_date(F.to_date(stamp)).alias("arrival_day"))
+    day = F.unix_date(F.to_date(stamp))
+    placed = known.withColumns({"arrival_day": day, "folder_no": _folder_no(day)})
+    return placed.select("order_id", *columns, "arrival_day", "folder_no")
 
 
 def _lines(arrivals: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.quality.log import order_row_checks
 from tillhouse.sources.schemas import RAW_ORDERS
 from tillhouse.sources.tables import DAY, LONG, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import first_arrivals, fold_into_stored, warehouse_sink
+from tillhouse.streaming.sinks import first_arrivals_sink, fold_into_stored, warehouse_sink
 
 CLEAN_ORDERS = Table("live.clean_orders", RAW_ORDERS.columns)
 REJECTED_ORDERS = Table("quarantine.live_orders", dict(**RAW_ORDERS.columns, reason=TEXT))
@@ -154,8 +154,8 @@ def follow_order_state(warehouse: Warehouse, changes: DataFrame) -> DataStreamWr
         states = fold_into_stored(warehouse, ORDER_STATE, load_id, counted, **folds)
         warehouse.upsert(ORDER_STATE, states, load_id)
 
-    new = first_arrivals(changes.select("order_id", *details))
-    return warehouse_sink(warehouse, new, "order_state", store)
+    needed = changes.select("order_id", *details)
+    return first_arrivals_sink(warehouse, needed, F.col("change_id"), "order_state", store)
 
 
 def order_states(warehouse: Warehouse) -> DataFrame:
@@ -187,8 +187,8 @@ def watch_for_stalls(
         waits = changed.withColumns({"next_changed_at": following, "stalled_from": flag})
         warehouse.upsert(ORDER_WAITS, waits, load_id)
 
-    new = first_arrivals(due.select(*ORDER_WAITS.columns_except("next_changed_at")))
-    return warehouse_sink(warehouse, new, "order_waits", store)
+    needed = due.select(*ORDER_WAITS.columns_except("next_changed_at"))
+    return first_arrivals_sink(warehouse, needed, F.col("change_id"), "order_waits", store)
 
 
 def stalled_orders(warehouse: Warehouse, as_of: datetime) -> DataFrame:

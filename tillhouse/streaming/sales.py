@@ -12,12 +12,13 @@ from tillhouse.functions.money import MONEY
 from tillhouse.ingest.till_messages import QUARANTINED_MESSAGES, parse_messages
 from tillhouse.ingest.verdicts import ACCEPTED
 from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.lineage import materialize, scratch_space
 from tillhouse.operators.parallel import run_together
 from tillhouse.quality.cleanse import bookable_lines, booked_orders, clean_sales
 from tillhouse.sources.schemas import RAW_SALES
 from tillhouse.sources.tables import DAY, LONG, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.sinks import add_to_totals, first_arrivals, warehouse_sink
+from tillhouse.streaming.sinks import add_to_totals, first_arrivals_sink, warehouse_sink
 
 _TOTALS = dict(line_count=LONG, total_quantity=LONG, net_revenue=MONEY)
 
@@ -34,18 +35,23 @@ DAILY_CHANNEL_SALES = Table(
     merge_key=("full_date", "channel"),
 )
 
+# All that the daily sales need of the orders, sorted by id so that a range of ids is a few files.
+ORDER_CHANNELS = Table("live.order_channels", dict(order_id=TEXT, channel=TEXT, copies=LONG))
+
 
 def land_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
     """Append each line once, however far apart its resends arrive. Amended lines all stay."""
-    new = first_arrivals(sales.select(*DISTINCT_SALES.columns))
-    return warehouse_sink(warehouse, new, "sales", partial(warehouse.append, DISTINCT_SALES))
+    as_text = F.array(*(F.col(name).cast("string") for name in DISTINCT_SALES.columns))
+    digest = F.unhex(F.sha2(F.to_json(as_text), 256))
+    store = partial(warehouse.append, DISTINCT_SALES)
+    return first_arrivals_sink(warehouse, sales.drop("ingested_at"), digest, "sales", store)
 
 
 def follow_store_revenue(warehouse: Warehouse, messages: DataFrame) -> DataStreamWriter:
     """Keep revenue per store and hour from till messages, and quarantine the unreadable ones."""
-    needed = [*REJECTED_MESSAGES.columns, "store_id", "sale_date", "quantity", "net_amount"]
 
-    def store(batch: DataFrame, load_id: str) -> None:
+    def store(new: DataFrame, load_id: str) -> None:
+        batch = materialize(parse_messages(new))
         rejected = batch.where(F.col("verdict") != ACCEPTED)
         amounts = (
             clean_sales(batch)
@@ -59,16 +65,19 @@ def follow_store_revenue(warehouse: Warehouse, messages: DataFrame) -> DataStrea
         ]
         run_together(warehouse.spark, writes)
 
-    # Parsing comes first, so that the state holds a few fields of a message and not its payload.
-    new = first_arrivals(parse_messages(messages).select(*needed))
-    return warehouse_sink(warehouse, new, "store_revenue", store)
+    return first_arrivals_sink(warehouse, messages, F.col("message_id"), "store_revenue", store)
 
 
 def follow_daily_sales(
     warehouse: Warehouse, sales: DataFrame, orders: DataFrame, as_of: datetime
 ) -> DataStreamWriter:
-    """Keep units and revenue per calendar day and channel, for lines of the `orders` at rest."""
-    channels = booked_orders(orders, as_of).select("order_id", "channel")
+    """Keep units and revenue per calendar day and channel, for lines of the `orders` at rest.
+
+    The orders are read once, here. A batch looks up only the range of order ids that it names.
+    """
+    counts = booked_orders(orders, as_of).groupBy("order_id", "channel").count()
+    lookup = counts.withColumnRenamed("count", "copies").orderBy("order_id")
+    channels = warehouse.replace(ORDER_CHANNELS, lookup)
 
     def store(batch: DataFrame, load_id: str) -> None:
         order_days = (
@@ -81,8 +90,13 @@ def follow_daily_sales(
                 F.sum("net_amount").alias("net_revenue"),
             )
         )
-        amounts = skew_safe_join(channels, order_days, "order_id")
-        add_to_totals(warehouse, DAILY_CHANNEL_SALES, load_id, amounts)
+        with scratch_space(warehouse.spark) as scratch:
+            order_days = scratch(order_days)
+            first, last = order_days.agg(F.min("order_id"), F.max("order_id")).first()
+            in_range = channels.where(F.col("order_id").between(first, last))
+            per_copy = {name: F.col(name) * F.col("copies") for name in _TOTALS}
+            amounts = skew_safe_join(in_range, order_days, "order_id").withColumns(per_copy)
+            add_to_totals(warehouse, DAILY_CHANNEL_SALES, load_id, amounts)
 
     needed = ["order_id", "product_id", "store_id", "quantity", "net_amount", "sale_date"]
     return warehouse_sink(warehouse, sales.select(*needed), "daily_sales", store)

@@ -12,9 +12,11 @@ from tillhouse.operators.lineage import materialize
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+BatchStore = Callable[[DataFrame, str], None]
+
 
 def warehouse_sink(
-    warehouse: Warehouse, stream: DataFrame, name: str, store: Callable[[DataFrame, str], None]
+    warehouse: Warehouse, stream: DataFrame, name: str, store: BatchStore
 ) -> DataStreamWriter:
     """A writer that calls `store(batch, load_id)`. The caller sets a trigger and starts it.
 
@@ -31,15 +33,26 @@ def warehouse_sink(
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch that first brings it.
+def first_arrivals_sink(
+    warehouse: Warehouse, stream: DataFrame, identity: Column, name: str, store: BatchStore
+) -> DataStreamWriter:
+    """Like `warehouse_sink`, but of all rows that ever share an `identity`, `store` gets one.
 
-    `dropDuplicates` would send every copy of a row to one task. An aggregate folds copies before
-    the shuffle: a row is new if the first and the last batch that brought it have the same time.
+    The stream's state holds only each identity and its number of rows so far. The rows themselves
+    pass beside it, and an identity is new if all of its rows are in the batch. Unlike
+    `dropDuplicates`, the two counts fold copies before any shuffle.
     """
-    stamped = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return stamped.groupBy(*stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
+    rows = stream.select(identity.alias("identity"), F.struct("*").alias("row"))
+    totals = rows.groupBy("identity").agg(F.count("*").alias("so_far"))
+
+    def store_new(batch: DataFrame, load_id: str) -> None:
+        firsts = batch.groupBy("identity").agg(
+            F.any_value("row", True).alias("row"), (F.count("row") == F.max("so_far")).alias("new")
+        )
+        store(materialize(firsts.where("new").select("row.*")), load_id)
+
+    both = rows.unionByName(totals, allowMissingColumns=True)
+    return warehouse_sink(warehouse, both, name, store_new)
 
 
 def fold_into_stored(
