@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import as_text, bag, frame
+from tillhouse.baskets import centrality
 from tillhouse.baskets.bundles import frequent_product_sets
 from tillhouse.baskets.centrality import cross_sell_rank
 from tillhouse.baskets.pairs import frequent_pairs
@@ -41,7 +42,7 @@ def test_the_pairs_of_giant_baskets_are_never_listed(spark):
     items = items_of(spark, [["1", "2"], ["3", "other"]]).union(giants)
     assert as_text(frequent_pairs(items)) == ["1 2 3"]
 
-    ranks = cross_sell_rank(items.where("basket != 'G2'"), iterations=1)
+    ranks = cross_sell_rank(items, iterations=1)
     assert bag(ranks.select("partners")) == {(99_999,): 99_999, (100_000,): 1, (1,): 1}
 
 
@@ -58,8 +59,17 @@ def test_bundles_of_every_size(spark):
     assert max(row.set_size for row in found) == 6
 
 
+def test_a_basket_of_ten_thousand_frequent_products_counts_for_its_bundles(spark):
+    # Each run of four products has four baskets of its own, and needs the giant for a fifth.
+    own = [F.expr(f"'{copy}-' || (id DIV 4)") for copy in range(4)]
+    items = spark.range(10_000).select(F.explode(F.array(F.lit("giant"), *own)), F.hex("id"))
+    found = frequent_product_sets(items.toDF("basket", "product_id"), one_in=10**6)
+    assert bag(found.select("set_size", "baskets")) == {(2, 5): 15000, (3, 5): 10000, (4, 5): 2500}
+
+
 @pytest.mark.parametrize("broadcast_products", [0, 1000], ids=["shuffled", "broadcast"])
-def test_page_rank_and_partners(spark, baskets, broadcast_products):
+def test_page_rank_and_partners(spark, baskets, broadcast_products, monkeypatch):
+    monkeypatch.setattr(centrality, "GIANT_BASKET", 50)
     edges = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     weights = Counter(a for a, _ in edges.elements())
     scores = dict.fromkeys(weights, 1 / len(weights))

@@ -6,14 +6,18 @@ substitute: one basket with a thousand frequent products overflows its executors
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.baskets.items import basket_count, baskets_per_product
-from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
+from tillhouse.baskets.items import basket_count, basket_sizes, baskets_per_product
+from tillhouse.baskets.pairs import frequent_pairs
 from tillhouse.operators.joins import having_keys, skew_safe_join, union_all
 from tillhouse.operators.lineage import scratch_table
 
+# A set is tried with every product of a basket of up to this many. In a larger basket, the products
+# that would make it a candidate are looked up instead.
+_SMALL_BASKET = 32
+
 
 def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int = 2000) -> DataFrame:
     """The sets of two or more products that lie in `min_baskets`, and in one of every `one_in`."""
@@ -22,26 +26,19 @@ def frequent_product_sets(items: DataFrame, min_baskets: int = 5, one_in: int =
     popular = baskets_per_product(items).where(F.col("baskets") >= needed)
     items = scratch_table(having_keys(items, popular, "product_id"))
 
-    rarer = F.least(
-        F.struct(F.col("baskets_a").alias("baskets"), F.col("product_a").alias("product_id")),
-        F.struct(F.col("baskets_b").alias("baskets"), F.col("product_b").alias("product_id")),
-    )
-    pairs = scratch_table(
-        with_product_baskets(frequent_pairs(items, needed), items).select(
-            F.array("product_a", "product_b").alias("products"),
-            rarer.alias("rarest"),
-            F.col("pair_baskets").alias("baskets"),
-        )
+    pairs = frequent_pairs(items, needed).select(
+        F.array("product_a", "product_b").alias("products"), F.col("pair_baskets").alias("baskets")
     )
+    found = [scratch_table(pairs)]
+    sized = scratch_table(skew_safe_join(items, basket_sizes(items).where("size > 2"), "basket"))
+    singles = sized.select("basket", "size", F.array("product_id").alias("products"))
+    occurrences = _extended(singles, found[0], sized)
 
-    # Popular products number at most `one_in` times the mean basket size at any scale, which
-    # bounds these lists. Baskets with the same list are then counted as one, with a weight.
-    lists = items.groupBy("basket").agg(F.sort_array(F.collect_list("product_id")).alias("held"))
-    contents = scratch_table(lists.where(F.size("held") > 2).groupBy("held").count())
-
-    found = [pairs]
-    while not found[-1].isEmpty():
-        counted = _count(_one_larger(found[-1], pairs), contents, size=len(found) + 2)
+    while not (candidates := scratch_table(_one_larger(found[-1], found[0]))).isEmpty():
+        prefixes = candidates.select(_all_but_last().alias("products"))
+        useful = scratch_table(having_keys(occurrences, prefixes, "products"))
+        occurrences = scratch_table(_extended(useful, candidates, sized))
+        counted = occurrences.groupBy("products").agg(F.count("*").alias("baskets"))
         found.append(scratch_table(counted.where(F.col("baskets") >= needed)))
 
     return union_all(found).select(
@@ -56,22 +53,30 @@ def _one_larger(sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """Candidates made of two sets that overlap in all but their ends, which must be a pair."""
     first = F.element_at("products", 1).alias("first")
     last = F.element_at("products", -1).alias("last")
-    overlap = F.size("products") - 1
-    heads = sets.select(first, F.slice("products", 2, overlap).alias("middle"), "rarest")
-    tails = sets.select(F.slice("products", 1, overlap).alias("middle"), last, "rarest")
+    heads = sets.select(first, F.slice("products", 2, F.size("products")).alias("middle"))
+    tails = sets.select(_all_but_last().alias("middle"), last)
     return (
-        heads.join(tails.withColumnRenamed("rarest", "rarest_of_tail"), "middle")
+        heads.join(tails, "middle")
         .join(pairs.select(first, last), ["first", "last"], "left_semi")
-        .select(
-            F.concat(F.array("first"), "middle", F.array("last")).alias("products"),
-            F.least("rarest", "rarest_of_tail").alias("rarest"),
-        )
+        .select(F.concat(F.array("first"), "middle", F.array("last")).alias("products"))
+    )
+
+
+def _extended(occurrences: DataFrame, candidates: DataFrame, items: DataFrame) -> DataFrame:
+    """From a row per set and basket that holds it, the same for candidates one product longer."""
+    last = F.element_at("products", -1).alias("product_id")
+    steps = candidates.select(_all_but_last().alias("products"), last)
+    small = F.col("size") <= _SMALL_BASKET
+
+    with_every_product = occurrences.where(small).join(items.where(small).drop("size"), "basket")
+    with_every_step = skew_safe_join(occurrences.where(~small), steps, "products")
+    in_small = skew_safe_join(with_every_product, steps, "products", "product_id", how="left_semi")
+    in_large = skew_safe_join(
+        with_every_step, items.where(~small), "basket", "product_id", how="left_semi"
     )
+    longer = F.array_append("products", F.col("product_id")).alias("products")
+    return in_small.unionByName(in_large).select("basket", "size", longer)
 
 
-def _count(candidates: DataFrame, contents: DataFrame, size: int) -> DataFrame:
-    """The baskets of each candidate. It is tried only on the baskets of its rarest product."""
-    holders = contents.where(F.size("held") >= size).withColumn("product_id", F.explode("held"))
-    tried = skew_safe_join(holders, candidates.select("*", "rarest.product_id"), "product_id")
-    complete = F.forall("products", lambda product: F.array_contains("held", product))
-    return tried.where(complete).groupBy("products", "rarest").agg(F.sum("count").alias("baskets"))
+def _all_but_last() -> Column:
+    return F.slice("products", 1, F.size("products") - 1)

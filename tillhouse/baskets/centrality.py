@@ -7,18 +7,21 @@ into their baskets and back out, which takes time in proportion to the items.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.baskets.items import basket_sizes
-from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize, scratch_table
+from tillhouse.operators.joins import many_to_many_join, skew_safe_join
+from tillhouse.operators.lineage import Store, materialize, scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.operators.parallel import partitions_for
 
 # Up to this many products, their scores (16 bytes each) are broadcast and the items never move.
 BROADCAST_PRODUCTS = 2_000_000
 
+# Baskets of more products than this are united once for all products that have the same of them.
+GIANT_BASKET = 1_000
+
 
 def cross_sell_rank(
     items: DataFrame,
@@ -32,10 +35,12 @@ def cross_sell_rank(
     """
     shared = materialize(skew_safe_join(items, basket_sizes(items).where("size > 1"), "basket"))
     weights = shared.groupBy("product_id").agg(
-        F.sum(F.col("size") - 1).alias("weight"), F.max(F.struct("size", "basket")).alias("largest")
+        F.count("*").alias("baskets"),
+        F.sum(F.col("size") - 1).alias("weight"),
+        F.max(F.struct("size", "basket")).alias("largest"),
     )
     products = with_surrogate_key(weights, "node", [F.desc("weight"), "product_id"], start=0)
-    members = materialize(skew_safe_join(shared, products, "product_id").drop("product_id", "size"))
+    members = materialize(skew_safe_join(shared, products, "product_id").drop("product_id"))
 
     nodes = products.count()
     even_share = 1 / max(nodes, 1)
@@ -47,11 +52,11 @@ def cross_sell_rank(
         width = partitions_for(items.sparkSession, edges.count())
         by_basket = edges.repartition(width, "basket").sortWithinPartitions("basket").persist()
         try:
-            scores = iterate(partial(_pool_in_place, by_basket))
+            scores = iterate(partial(_pool_in_place, by_basket), materialize)
         finally:
             by_basket.unpersist()
     else:
-        scores = iterate(partial(_pool_by_shuffle, edges))
+        scores = iterate(partial(_pool_by_shuffle, edges, products), scratch_table)
 
     partners = F.col("largest.size") - 1 + F.zeroifnull("further")
     return (
@@ -67,12 +72,13 @@ def _iterate(
     floor: float,
     damping: float,
     pool: Callable[[DataFrame], DataFrame],
+    store: Store,
 ) -> DataFrame:
-    """`pool` gives each item what its product `sent` per edge, and what its basket has `pooled`."""
+    """`pool` lists what each product's baskets have `pooled`, and how much of that it `sent`."""
     received = F.sum(F.col("pooled") - F.col("sent"))
     score = (floor + damping * received).alias("score")
     for _ in range(iterations):
-        scores = materialize(pool(scores).groupBy("node").agg(score))
+        scores = store(pool(scores).groupBy("node").agg(score))
     return scores
 
 
@@ -81,10 +87,12 @@ def _pool_in_place(by_basket: DataFrame, scores: DataFrame) -> DataFrame:
     return sending.withColumn("pooled", F.sum("sent").over(Window.partitionBy("basket")))
 
 
-def _pool_by_shuffle(edges: DataFrame, scores: DataFrame) -> DataFrame:
-    sending = scratch_table(_sending(skew_safe_join(edges, scores, "node")))
+def _pool_by_shuffle(edges: DataFrame, products: DataFrame, scores: DataFrame) -> DataFrame:
+    sending = _sending(skew_safe_join(edges, scores, "node"))
     pools = sending.groupBy("basket").agg(F.sum("sent").alias("pooled"))
-    return skew_safe_join(sending, pools, "basket")
+    pooled = skew_safe_join(edges, pools, "basket").selectExpr("node", "pooled", "0D AS sent")
+    own = products.join(scores, "node").selectExpr("node", "0D", "score / weight * baskets")
+    return pooled.union(own)
 
 
 def _sending(scored: DataFrame) -> DataFrame:
@@ -96,17 +104,46 @@ def _partners_beyond_largest_basket(members: DataFrame) -> DataFrame:
 
     A basket is held as words of 64 bits, one bit per product, with the popular products side by
     side. A product's other baskets are united word by word, and its largest one is only looked up.
+    Products that lie in the same giant baskets share one union of those, made for their `leader`.
     """
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("node") % 64).cast("int"))
-    words = members.groupBy("basket", F.shiftright("node", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
-    )
-    others = members.where(F.col("basket") != F.col("largest.basket"))
+    by_word = members.groupBy("basket", F.shiftright("node", 6).alias("word"))
+    words = scratch_table(by_word.agg(F.bit_or(bit).alias("bits")))
+    is_giant, is_largest = F.col("size") > GIANT_BASKET, F.col("basket") == F.col("largest.basket")
+    leaders = scratch_table(_leaders(members.where(is_giant)))
+    others = members.where(~is_largest)
+
+    leading = leaders.where("node = leader").select("node")
+    in_giants = _unions(skew_safe_join(others.where(is_giant), leading, "node"), words)
+    known = scratch_table(in_giants.toDF("leader", "word", "known"))
+    led = skew_safe_join(_unions(others.where(~is_giant), words), leaders, "node", how="left")
+    elsewhere = skew_safe_join(led, known, "leader", "word", how="left")
+
+    through_leader = known.groupBy("leader").agg(F.sum(F.bit_count("known")).alias("further"))
+    counts = skew_safe_join(leaders, through_leader, "leader").select("node", "further")
+    counts = counts.union(elsewhere.select("node", F.bit_count(_without("met", "known"))))
+    return counts.groupBy("node").agg(F.sum("further").alias("further"))
+
+
+def _leaders(members: DataFrame) -> DataFrame:
+    """Each `node` with its `leader`, the lowest node whose baskets have the same 128-bit digest."""
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("high", "low")]
+    digests = members.groupBy("node").agg(*halves)
+    lowest = digests.groupBy("high", "low").agg(F.min("node").alias("leader"))
+    return skew_safe_join(digests, lowest, "high", "low").select("node", "leader")
+
+
+def _unions(members: DataFrame, words: DataFrame) -> DataFrame:
+    """Per `node` and `word`, the products `met` in these baskets and not in the node's largest."""
+    held = members.select("node", "basket", F.col("largest.basket").alias("largest"))
     met = (
-        skew_safe_join(others, words, "basket")
-        .groupBy("node", F.col("largest.basket").alias("basket"), "word")
+        many_to_many_join(held, words, "basket")
+        .groupBy("node", F.col("largest").alias("basket"), "word")
         .agg(F.bit_or("bits").alias("met"))
     )
-    new = F.col("met").bitwiseAND(F.bitwise_not(F.zeroifnull("bits")))
     compared = skew_safe_join(met, words, "basket", "word", how="left")
-    return compared.groupBy("node").agg(F.sum(F.bit_count(new)).alias("further"))
+    return compared.select("node", "word", _without("met", "bits").alias("met"))
+
+
+def _without(bits: str, removed: str) -> Column:
+    return F.col(bits).bitwiseAND(F.bitwise_not(F.zeroifnull(removed)))
