@@ -101,6 +101,15 @@ def test_repeat_orders_are_ranked_and_calibrated(spark, sample_extract, orders_b
     assert fmean(row.probability for row in rows) == pytest.approx(len(came) / len(rows), abs=0.1)
 
 
+def test_a_short_history_still_gives_fitted_and_calibrated_probabilities(spark, data_dir):
+    orders = booked_orders(Extract(spark, data_dir / "sf0.1").read(RAW_ORDERS), EXTRACT_TIME)
+    rows = repeat_order_model(orders.where(F.year("order_date") == 2025), APRIL.date()).collect()
+    came, stayed_away = (np.array([r[3] for r in rows if r[2] == did]) for did in (True, False))
+    # Within ninety days nobody has been away for long, which is what tells most in a long history.
+    assert (np.sign(came[:, None] - stayed_away).mean() + 1) / 2 >= 0.62
+    assert fmean(row.probability for row in rows) == pytest.approx(len(came) / len(rows), abs=0.1)
+
+
 def test_later_orders_change_no_probability(read):
     orders = booked_orders(read(RAW_ORDERS), EXTRACT_TIME)
     whole, blind = (
@@ -219,14 +228,15 @@ def test_recommendations_are_the_exact_top_of_all_unbought_products(recommended)
 
     products = sorted(holders)
     shared = np.array([[len(holders[a] & holders[b]) for b in products] for a in products])
-    confidence = shared / (shared.diagonal()[:, None] + 10)
-    confidence[(shared < 3) | (confidence < recommendations.MIN_CONFIDENCE)] = 0
+    beyond_luck = np.maximum(shared - recommendations.LUCKY_BASKETS, 0)
+    confidence = beyond_luck / (shared.diagonal()[:, None] + recommendations.PRIOR_BASKETS)
     popularity = shared.diagonal() / len({order for _, order, _ in bought})
+    strengths = popularity + recommendations.PERSONAL_WEIGHT * confidence
 
     assert set(lists) <= set(owned)
     for customer, own in owned.items():
-        taste = np.array([own[product] for product in products]) / own.total()
-        scores = popularity + recommendations.PERSONAL_WEIGHT * taste @ confidence
+        suggestions = [math.sqrt(times) * strengths[products.index(p)] for p, times in own.items()]
+        scores = np.max(suggestions, axis=0)
         unbought = {p: score for p, score in zip(products, scores, strict=True) if p not in own}
         best = sorted(unbought.values(), reverse=True)[:10]
         found = lists.get(customer, [])

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.customers import customer_activity
@@ -16,9 +16,7 @@ from tillhouse.sources.schemas import CUSTOMER_SEGMENTS
 
 REPEAT_HORIZON_DAYS = 90
 
-# With fewer customers than this on either side, a fit would mostly learn noise.
-_FEWEST_OUTCOMES = 10
-
+_FEATURES = 6
 _MOST_STARTS = 3
 
 
@@ -54,21 +52,31 @@ def repeat_order_model(
 
     A logistic regression learns from the horizon that ends at the cut-off: customers as they were
     at its start, and whether they ordered in it. It then scores them as they are at the cut-off.
+
+    Half of all past orders must lie before that stretch, so a short history shortens it. Customers
+    are then scored with their history shrunk to the length that the regression saw, and the chance
+    is compounded up to the full horizon.
     """
     past = orders.where(F.to_date("order_date") < cut_off)
-    training = materialize(_snapshot(past, cut_off - timedelta(horizon_days), horizon_days))
-    returned, customers = training.agg(F.count_if("ordered_again"), F.count("*")).first()
+    # An exact median holds one counter per day.
+    middle = past.agg(F.median(days_between("order_date", F.lit(cut_off)))).first()[0] or 1
+    stretch = int(min(horizon_days, middle))
+    training = materialize(_snapshot(past, cut_off - timedelta(stretch), stretch))
+    labelled = training.withColumn("label", F.col("ordered_again").cast("double"))
+
+    regression = GeneralizedLinearRegression(family="binomial", regParam=0.001)
+    model = regression.fit(labelled.select("features", "label").union(_prior(orders.sparkSession)))
+    current = _snapshot(orders, cut_off, horizon_days, shrink=1 - stretch / (2 * middle))
+    probability = 1 - F.pow(1 - F.col("prediction"), horizon_days / stretch)
+    return model.transform(current).select(
+        "customer_id", "past_orders", "ordered_again", probability.alias("probability")
+    )
+
 
-    current = _snapshot(orders, cut_off, horizon_days)
-    if min(returned, customers - returned) < _FEWEST_OUTCOMES:
-        scored = current.withColumn("probability", F.lit((returned + 1) / (customers + 2)))
-    else:
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=0.001, predictionCol="probability"
-        )
-        labelled = training.withColumn("label", F.col("ordered_again").cast("double"))
-        scored = regression.fit(labelled).transform(current)
-    return scored.select("customer_id", "past_orders", "ordered_again", "probability")
+def _prior(spark: SparkSession) -> DataFrame:
+    """Two made-up customers with each outcome, which keep a fit on few or no real ones finite."""
+    features = array_to_vector(F.array_repeat(F.floor(F.col("id") / 2).cast("double"), _FEATURES))
+    return spark.range(4, numPartitions=1).select(features, (F.col("id") % 2).cast("double"))
 
 
 def _cluster(points: DataFrame, seed: int) -> KMeansModel:
@@ -83,17 +91,17 @@ def _cluster(points: DataFrame, seed: int) -> KMeansModel:
     return min(fits, key=lambda fit: fit.summary.trainingCost)
 
 
-def _snapshot(orders: DataFrame, day: date, horizon_days: int) -> DataFrame:
+def _snapshot(orders: DataFrame, day: date, horizon_days: int, shrink: float = 1.0) -> DataFrame:
     """Customers known before `day`: `features` from before it, and the outcome from then on."""
     age = days_between("order_date", F.lit(day))
-    past_age = F.when(age > 0, age)
+    past_age = F.when(age > 0, age * shrink)
     features = F.array(
         F.log1p(F.min(past_age)),
         F.least(F.min(past_age) / 365, F.lit(2.0)),
         F.log1p(F.max(past_age)),
-        F.log1p(F.count(past_age)),
-        F.log1p(F.count_if(past_age <= 90)),
-        F.log1p(F.count_if(past_age <= 365)),
+        F.log1p(F.count(past_age) * shrink),
+        F.log1p(F.count_if(past_age <= 90) * shrink),
+        F.log1p(F.count_if(past_age <= 365) * shrink),
     )
     customers = orders.groupBy("customer_id").agg(
         F.count(past_age).alias("past_orders"),

@@ -9,17 +9,16 @@ from tillhouse.baskets.items import basket_count, baskets_per_product
 from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import scratch_table
-from tillhouse.operators.ordering import with_surrogate_key
+from tillhouse.operators.ordering import SumBefore, over_ordered_groups, with_surrogate_key
 from tillhouse.quality.cleanse import bookable_lines
 
-# One product suggests another if at least this share of its baskets hold the other as well.
-MIN_CONFIDENCE = 0.02
+# How much what sells together counts against a product's popularity with everyone.
+PERSONAL_WEIGHT = 0.5
 
-# How much a customer's own history counts against a product's popularity with everyone.
-PERSONAL_WEIGHT = 2.0
-
-# Confidence is taken as if the product had this many more baskets, which damps lucky pairs.
-_PRIOR_BASKETS = 10
+# Confidence is estimated with this many shared baskets put down to luck, and as if the owned
+# product had this many more. So a pair that met only by luck scores just as one that never met.
+LUCKY_BASKETS = 2
+PRIOR_BASKETS = 10
 
 # A product's owners are salted into one group for every so many of its baskets.
 BASKETS_PER_SALT = 20_000
@@ -30,10 +29,13 @@ def product_recommendations(
 ) -> DataFrame:
     """The best unbought products for each customer with a booked line before `cut_off`.
 
-    A product scores its share of all baskets, plus the confidence with which the customer's own
-    products suggest it, averaged over their purchases. The result is the exact top of that score
-    over all products, though few are scored: a product that nothing suggests can only place by
-    popularity, and so only if it is among the most popular ones that the customer lacks.
+    An owned product suggests every other with that one's share of all baskets plus the confidence
+    that they sell together, times the root of how often the customer bought the owned one. A
+    product scores its strongest suggestion.
+
+    The result is the exact top of that score over all products, though few are scored. An owned
+    product ranks the others alike for all its owners, and a product that `places` unbought ones
+    precede in the ranking behind its strongest suggestion is beaten by all of those.
     """
     lines = bookable_lines(sales).where(F.to_date("sale_date") < cut_off)
     buyers = orders.select("order_id", "customer_id").distinct()
@@ -42,16 +44,17 @@ def product_recommendations(
     )
     items = scratch_table(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
     chart = _popularity_chart(items, page_size=2 * places)
-    owned = scratch_table(skew_safe_join(_shares_of_purchases(bought), chart, "product_id"))
+    owned = scratch_table(skew_safe_join(_holdings(bought), chart, "product_id"))
 
-    popularity = F.max("baskets") / max(basket_count(items), 1)
-    score = F.round(popularity + PERSONAL_WEIGHT * F.zeroifnull(F.sum("pull")), 12)
+    all_baskets = max(basket_count(items), 1)
+    by_popularity = (F.col("keenest") * (F.col("baskets") / all_baskets)).alias("score")
+    popular = _popular(owned, chart, places).select("customer_id", "product_id", by_popularity)
     unbought = (
-        _suggested(owned, items)
-        .unionByName(_popular(owned, chart, places), allowMissingColumns=True)
+        _suggested(owned, _rankings(items, all_baskets, 2 * places), places)
+        .unionByName(popular)
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(score.alias("score"), F.count("share").alias("owned"))
+        .agg(F.max("score").alias("score"), F.count("keenness").alias("owned"))
         .where(F.col("owned") == 0)
     )
 
@@ -69,46 +72,56 @@ def _popularity_chart(items: DataFrame, page_size: int) -> DataFrame:
     return ranked.select("product_id", "baskets", F.floor(F.col("rank") / page_size).alias("page"))
 
 
-def _shares_of_purchases(bought: DataFrame) -> DataFrame:
-    """The products of each customer, with the `share` of their purchases that each makes up."""
-    times = bought.groupBy("customer_id", "product_id").agg(F.count("*").alias("times"))
-    totals = bought.groupBy("customer_id").agg(F.count("*").alias("purchases"))
-    share = (F.col("times") / F.col("purchases")).alias("share")
-    return skew_safe_join(times, totals, "customer_id").select("customer_id", "product_id", share)
-
+def _holdings(bought: DataFrame) -> DataFrame:
+    """Each customer's products with their `keenness`, its maximum, and how many are `held`."""
+    products = bought.groupBy("customer_id", "product_id").agg(
+        F.sqrt(F.count("*")).alias("keenness")
+    )
+    totals = products.groupBy("customer_id").agg(
+        F.max("keenness").alias("keenest"), F.count("*").alias("held")
+    )
+    return skew_safe_join(products, totals, "customer_id")
 
-def _suggested(owned: DataFrame, items: DataFrame) -> DataFrame:
-    """One row per owned product and product that it suggests, with the strength of its `pull`.
 
-    The join multiplies a best seller's owners by its rules. Spark judges skew by the input alone,
-    and would notice too late, so the join is salted.
-    """
-
-    def salts(baskets: str) -> Column:
-        return F.ceil(F.col(baskets) / BASKETS_PER_SALT)
+def _rankings(items: DataFrame, all_baskets: int, page_size: int) -> DataFrame:
+    """The products that each product suggests beyond their popularity, by `page` of `strength`."""
 
     def rule(given: str, then: str) -> Column:
-        confidence = F.col("pair_baskets") / (F.col(f"baskets_{given}") + _PRIOR_BASKETS)
+        beyond_luck = F.col("pair_baskets") - LUCKY_BASKETS
+        confidence = beyond_luck / (F.col(f"baskets_{given}") + PRIOR_BASKETS)
+        strength = F.col(f"baskets_{then}") / all_baskets + PERSONAL_WEIGHT * confidence
         return F.struct(
             F.col(f"product_{given}").alias("product_id"),
-            salts(f"baskets_{given}").alias("salts"),
+            F.ceil(F.col(f"baskets_{given}") / BASKETS_PER_SALT).alias("salts"),
             F.col(f"product_{then}").alias("suggested"),
-            F.col(f"baskets_{then}").alias("suggested_baskets"),
-            confidence.alias("confidence"),
+            strength.alias("strength"),
         )
 
-    rules = (
-        with_product_baskets(frequent_pairs(items), items)
-        .select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    pairs = with_product_baskets(frequent_pairs(items, LUCKY_BASKETS + 1), items)
+    rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
+    strongest_first = [F.desc("strength"), "suggested"]
+    ranked = over_ordered_groups(rules, ["product_id"], strongest_first, place=SumBefore(F.lit(1)))
+    return scratch_table(ranked.withColumn("page", F.floor(F.col("place") / page_size)))
+
+
+def _suggested(owned: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
+    """Enough pages of each owned product's ranking to hold `places` unbought products.
+
+    The join multiplies a best seller's owners by a page. Spark judges skew by the input alone,
+    and would notice too late, so the join is salted.
+    """
+    ends = rankings.groupBy("product_id", "salts").agg(F.max("page").alias("last_page"))
+    last_needed = F.least("last_page", F.floor((F.col("held") + places) / (2 * places)))
+    readers = (
+        skew_safe_join(owned, ends, "product_id")
+        .withColumn("page", F.explode(F.sequence(F.lit(0), last_needed)))
+        .withColumn("salt", F.pmod(F.xxhash64("customer_id"), F.col("salts")))
     )
-    owners = owned.withColumn("salt", F.pmod(F.xxhash64("customer_id"), salts("baskets")))
-    return skew_safe_join(owners, rules, "product_id", "salt").select(
+    pages = rankings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    return skew_safe_join(readers, pages.drop("salts"), "product_id", "page", "salt").select(
         "customer_id",
         F.col("suggested").alias("product_id"),
-        F.col("suggested_baskets").alias("baskets"),
-        (F.col("share") * F.col("confidence")).alias("pull"),
+        (F.col("keenness") * F.col("strength")).alias("score"),
     )
 
 
@@ -120,10 +133,11 @@ def _popular(owned: DataFrame, chart: DataFrame, places: int) -> DataFrame:
     """
     # The first page is one short list. Joining to it would bring all customers to one key.
     first_page = chart.where("page = 0").agg(F.collect_list(F.struct("product_id", "baskets")))
-    customers = owned.select("customer_id").distinct().withColumn("listed", first_page.scalar())
+    customer = ["customer_id", "keenest"]
+    customers = owned.select(*customer).distinct().withColumn("listed", first_page.scalar())
 
-    crowded = owned.groupBy("customer_id", "page").count().where(F.col("count") > places)
+    crowded = owned.groupBy(*customer, "page").count().where(F.col("count") > places)
     further = skew_safe_join(crowded.withColumn("page", F.col("page") + 1), chart, "page")
-    return customers.select("customer_id", F.inline("listed")).union(
-        further.select("customer_id", "product_id", "baskets")
+    return customers.select(*customer, F.inline("listed")).union(
+        further.select(*customer, "product_id", "baskets")
     )
