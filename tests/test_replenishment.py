@@ -5,7 +5,8 @@ import pytest
 from tests.support import as_text, table_of
 from tillhouse.inventory import jobs
 from tillhouse.inventory.replenishment import Policy, replenishment_plan
-from tillhouse.sources.schemas import RAW_PURCHASES, RAW_SALES
+from tillhouse.inventory.stock import store_holdings
+from tillhouse.sources.schemas import OPENING_STOCK, RAW_PURCHASES, RAW_SALES, STOCK_TRANSFERS
 
 AS_OF = datetime(2025, 3, 31, 18)
 POLICY = Policy(demand_days=10)
@@ -33,9 +34,12 @@ def bought(quantity, days_ago, took=None, supplier="V", cost="3", store="S", sta
 
 @pytest.fixture
 def plan(spark):
-    return lambda sales, purchases: replenishment_plan(
-        table_of(spark, RAW_SALES, sales), table_of(spark, RAW_PURCHASES, purchases), AS_OF, POLICY
-    )
+    def planned(sales, purchases, opening=(), transfers=()):
+        stock = table_of(spark, OPENING_STOCK, opening), table_of(spark, STOCK_TRANSFERS, transfers)
+        goods = table_of(spark, RAW_SALES, sales), table_of(spark, RAW_PURCHASES, purchases)
+        return replenishment_plan(*goods, store_holdings(*stock, AS_OF, 90), AS_OF, POLICY)
+
+    return planned
 
 
 TWO_A_DAY = [sold(2, days_ago) for days_ago in range(10)]
@@ -53,6 +57,22 @@ def test_steady_demand_is_covered_until_the_order_after_next_arrives(plan):
     assert order.arrives_on == date(2025, 4, 5)
 
 
+def test_opening_stock_and_transfers_count_once(plan):
+    def moved(number, quantity, route, days_ago, took=None):
+        sent = AS_OF - timedelta(days_ago)
+        ends = dict(from_store_id=route[0], to_store_id=route[1])
+        times = dict(sent_at=sent, received_at=took and sent + timedelta(took))
+        return dict(transfer_id=number, product_id="P", quantity=quantity, **ends, **times)
+
+    opening = [dict(store_id="S", product_id="P", quantity=units) for units in (10, 10, None)]
+    twice = [moved(1, 9, "DS", 20, took=1)] * 2
+    transfers = [*twice, moved(2, 2, "SD", 5), moved(3, 4, "DS", 1, took=3)]
+    ignored = [moved(4, 50, "DS", 200), moved(5, 50, "DS", -1), moved(6, -50, "DS", 9, took=1)]
+    # On hand are 20 + 9 - 2, less the 20 sold.
+    proposed = plan(TWO_A_DAY, [], opening, transfers + ignored)
+    assert as_text(proposed, "on_hand", "on_order") == ["7 4"]
+
+
 def test_uneven_demand_needs_a_safety_stock(plan):
     # The variance of one day of 20 in ten is 36, so the margin is 1.645 * sqrt(12 * 36).
     assert as_text(plan([sold(20, 4)], [bought(20, 30, took=5)]), "order_quantity") == ["58"]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.inventory import costing, replenishment, stock, suppliers
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
-from tillhouse.sources.schemas import RAW_PURCHASES, RAW_SALES
+from tillhouse.sources.schemas import OPENING_STOCK, RAW_PURCHASES, RAW_SALES, STOCK_TRANSFERS
 
 
 def stock_balance(spark: SparkSession, source: str) -> DataFrame:
@@ -40,8 +40,13 @@ def open_purchases_by_day(
 def replenishment_plan(
     spark: SparkSession, source: str, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """What each store should order now, from which supplier, and the figures behind it."""
-    return replenishment.replenishment_plan(*_goods(spark, source), as_of)
+    """What each store should order now, from which supplier, and the figures behind it.
+
+    Opening stock and transfers between stores count if the extract has them.
+    """
+    read, policy = Extract(spark, source).read_optional, replenishment.Policy()
+    held = stock.store_holdings(read(OPENING_STOCK), read(STOCK_TRANSFERS), as_of, policy.open_days)
+    return replenishment.replenishment_plan(*_goods(spark, source), held, as_of, policy)
 
 
 def _goods(spark: SparkSession, source: str) -> tuple[DataFrame, DataFrame]:

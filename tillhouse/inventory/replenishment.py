@@ -36,21 +36,33 @@ class Policy:
 
 
 def replenishment_plan(
-    sales: DataFrame, purchases: DataFrame, as_of: datetime, policy: Policy = Policy()
+    sales: DataFrame,
+    purchases: DataFrame,
+    holdings: DataFrame,
+    as_of: datetime,
+    policy: Policy = Policy(),
 ) -> DataFrame:
     """One proposed order for each store and product whose stock will not meet its demand.
 
     The target is the demand expected until the order after this one arrives, plus a safety stock
     for the swings in demand and delivery time, to the nearest unit. What is on hand or on order is
     taken off. A product that was never bought is listed without a supplier, for a buyer to source.
+
+    `holdings` are the `store_holdings`. Books that still end below 0 are read as an empty shelf.
     """
     placed = purchases.where(F.col("purchase_date") <= moment(as_of))
-    shelves = _shelves(sales, purchases, as_of, policy).join(
-        _on_order(placed, as_of, policy), ["store_id", "product_id"], "left"
+    shelf = ["store_id", "product_id"]
+    shelves = (
+        _shelves(sales, purchases, as_of, policy)
+        .join(_on_order(placed, as_of, policy), shelf, "left")
+        .join(holdings, shelf, "left")
+        .fillna(0, ["on_order", "held", "under_way"])
+        .withColumn("on_hand", F.greatest(F.col("traded") + F.col("held"), F.lit(0)))
+        .withColumn("on_order", F.col("on_order") + F.col("under_way"))
     )
     offers = preferred_suppliers(placed, as_of, policy)
     sourced = skew_safe_join(shelves, offers, "product_id", how="left").fillna(
-        {"on_order": 0, "lead_days": policy.default_lead_days, "lead_variance": 0.0}
+        {"lead_days": policy.default_lead_days, "lead_variance": 0.0}
     )
 
     demand, cover = F.col("daily_demand"), F.col("lead_days") + policy.cycle_days
@@ -104,10 +116,7 @@ def preferred_suppliers(purchases: DataFrame, as_of: datetime, policy: Policy) -
 
 
 def _shelves(sales: DataFrame, purchases: DataFrame, as_of: datetime, policy: Policy) -> DataFrame:
-    """Stock and daily demand of each product that a store has lately sold.
-
-    The books start from 0 and miss transfers, so a negative balance is read as an empty shelf.
-    """
+    """The balance of trade and the daily demand of each product that a store has lately sold."""
     days = (
         stock_movements(sales, purchases)
         .where(F.col("store_id").isNotNull() & (F.col("moved_at") <= moment(as_of)))
@@ -122,7 +131,7 @@ def _shelves(sales: DataFrame, purchases: DataFrame, as_of: datetime, policy: Po
     demand = F.sum(recent) / policy.demand_days
     variance = F.sum(recent * recent) / policy.demand_days - demand * demand
     shelves = days.groupBy("store_id", "product_id").agg(
-        F.greatest(F.sum("change"), F.lit(0)).alias("on_hand"),
+        F.sum("change").alias("traded"),
         demand.alias("daily_demand"),
         F.greatest(variance, F.lit(0.0)).alias("demand_variance"),
     )

@@ -1,8 +1,12 @@
 """Goods in and goods out."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import days_between, moment
+
 # Purchases that have not been cancelled.
 LIVE_PURCHASE_STATUSES = ("ORDERED", "IN_TRANSIT", "DELIVERED")
 
@@ -36,6 +40,29 @@ def stock_movements(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     )
 
 
+def store_holdings(
+    opening: DataFrame, transfers: DataFrame, as_of: datetime, open_days: int
+) -> DataFrame:
+    """Per store and product, the units `held` other than through trade, and those `under_way`.
+
+    Goods leave when they are sent and arrive when they are booked in. A transfer that is delivered
+    twice counts once, and one that has been under way for more than `open_days` counts as lost.
+    """
+    quantity, now, none = F.col("quantity").cast("long"), moment(as_of), F.lit(0)
+    sent = transfers.distinct().where((quantity > 0) & (F.col("sent_at") <= now))
+    arrived = (F.col("received_at") <= now).eqNullSafe(True)
+    awaited = ~arrived & (days_between("sent_at", now) <= open_days)
+    incoming = F.when(arrived, quantity).otherwise(0), F.when(awaited, quantity).otherwise(0)
+    return (
+        opening.select("store_id", "product_id", F.zeroifnull(quantity), none)
+        .union(sent.select("from_store_id", "product_id", -quantity, none))
+        .union(sent.select("to_store_id", "product_id", *incoming))
+        .toDF("store_id", "product_id", "held", "under_way")
+        .groupBy("store_id", "product_id")
+        .agg(F.sum("held").alias("held"), F.sum("under_way").alias("under_way"))
+    )
+
+
 def stock_balance(sales: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each product's movements per day and its stock at the end of the day, counted from 0."""
     days = (
