@@ -1,16 +1,24 @@
 """Every job that has a SQL definition returns exactly the rows that the SQL does."""
 
-from importlib.resources import files
-
 import pytest
 
 from tests.support import assert_matches_definition
 from tillhouse.catalog import all_jobs, area_of
 
+# Jobs that estimate, learn, draw, parse or rehearse. Every other job must have its SQL file.
+CHECKED_OTHERWISE = """
+    warehouse_refresh warehouse_restart warehouse_stage_runs warehouse_reconciliation
+    refresh_changes sales_feed_ingest purchase_files_ingest generate_orders generate_sales
+    generate_purchases quality_rule_checks star_key_checks stream_feed_store_revenue column_profile
+    approx_hot_keys audit_sample approx_order_value_quantiles approx_active_customers
+    replenishment_plan customer_segments repeat_order_model delivery_days_model
+    store_demand_forecast product_recommendations product_category_model order_anomaly_scores
+""".split()
+
 DEFINED = {
     f"{area_of(job)}/{name}": job
     for name, job in all_jobs().items()
-    if files("tillhouse").joinpath(area_of(job), f"{name}.sql").is_file()
+    if name not in CHECKED_OTHERWISE
 }
 
 
