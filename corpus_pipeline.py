@@ -14,7 +14,7 @@ from tillhouse.llm.documents import keep_documents
 from tillhouse.llm.mixing import cycling_weights, mix_sources
 from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.quality import score_quality
-from tillhouse.llm.tokens import Vocabulary, encode, tokenizer_file
+from tillhouse.llm.tokens import Vocabulary, round_trip, tokenizer_file
 from tillhouse.operators.lineage import scratch_space, scratch_table
 
 
@@ -50,9 +50,12 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row as its `doc_id`, `source`, token `ids` and `n_tokens`. A null text has no tokens."""
-    encoded = encode(docs, Vocabulary.load(tokenizer_file(jobs.TOKENIZER)))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").cast("long").alias("n_tokens"))
+    """Each row as its token `ids`, with their number and digests of them and of their decoding.
+
+    A null text has no tokens.
+    """
+    encoded = round_trip(docs, Vocabulary.load(tokenizer_file(jobs.TOKENIZER)))
+    return encoded.select("doc_id", "source", "ids", *jobs.token_digests())
 
 
 STAGES = [
