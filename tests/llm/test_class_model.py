@@ -120,5 +120,5 @@ def test_the_unigram_scores_match_their_definition(scored):
 
 def test_a_model_of_no_rows_still_scores(spark):
     model = fit_class_model(documents(spark, []))
-    (row,) = score_texts(documents(spark, ["a b"]), model).collect()
+    (row,) = score_texts(documents(spark, ["a b"]).select("text"), model).collect()
     assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and -10 < row.score < 0

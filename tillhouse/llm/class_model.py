@@ -31,7 +31,7 @@ from tillhouse.llm.batches import (
     struct_of,
     whole_text,
 )
-from tillhouse.llm.documents import quoted, unpacked
+from tillhouse.llm.documents import unpacked
 from tillhouse.llm.exchange import BOUNDARY, class_pairs, exchange_classes
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import scratch_table
@@ -150,7 +150,7 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     tables = model.tables
     returns = "words long, log_steps double, log_slots double, known long, rare array<string>"
     partial = over_texts("text", returns, lambda: tables.partial_scores)
-    row = F.struct(*(quoted(name) for name in docs.columns if name != "text"))
+    row = F.struct("*").withField("text", F.lit(""))
     numbered = docs.select(
         row.alias("row"), F.monotonically_increasing_id().alias("number"), partial.alias("partial")
     )
@@ -174,7 +174,8 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
         score.alias("score"),
         F.pow(10.0, -score / tokens).alias("perplexity"),
     )
-    return unpacked(rows.join(looked_up, "number", "left").select("row", added.alias("added")))
+    scored = rows.join(looked_up, "number", "left").select("row", added.alias("added"))
+    return unpacked(scored).drop("text")
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

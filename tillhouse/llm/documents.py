@@ -1,4 +1,4 @@
-"""What the operators share about tables of documents, which have a `doc_id` and a `text`.
+"""What the operators share about documents, which have an integer `doc_id` and a `text`.
 
 An id may be null or repeated, so it does not identify a row. Operators that judge documents
 against each other therefore return a `key` of id and text, by which their verdict is applied.
