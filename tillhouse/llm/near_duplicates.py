@@ -24,10 +24,11 @@ from tillhouse.llm.batches import offsets_of, over_texts, scramble, struct_of, w
 from tillhouse.llm.documents import document_key
 from tillhouse.llm.setsketch import REGISTERS, band_width, estimate_similarity, sketch
 from tillhouse.llm.shingles import overlaps, shingle_sets
+from tillhouse.llm.sieve import sieved
 from tillhouse.llm.tiles import BLOCK_ROWS, as_binary, as_matrix, spanning_links
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import scratch_space, scratch_table
+from tillhouse.operators.lineage import Store, scratch_space, scratch_table
 
 BLOCK_TEXT_BYTES = 4 << 20
 # An estimate may fall short of the threshold by this many standard errors and still be verified.
@@ -111,8 +112,8 @@ def find_near_duplicates(
         nodes = rows.where("n_shingles > 0").groupBy("digest").agg(first_row.alias("first"))
         nodes = store(nodes.select("digest", "first.*"))
 
-        buckets = store(_buckets(nodes, band_width(similarity, miss_rate)))
-        sketches = nodes.select("node", "n_shingles", "registers")
+        buckets = store(_buckets(nodes, band_width(similarity, miss_rate), store))
+        sketches = sieved(nodes.select("node", "n_shingles", "registers"), buckets, "node")
         likely = spanning_links(buckets, sketches, likeness.likely, store)
 
         crowds = store(_crowds(connected_components(likely, store), nodes))
@@ -121,7 +122,7 @@ def find_near_duplicates(
         return scratch_table(_verdicts(rows, nodes, connected_components(links, store)))
 
 
-def _buckets(nodes: DataFrame, width: int) -> DataFrame:
+def _buckets(nodes: DataFrame, width: int, store: Store) -> DataFrame:
     """The members of buckets with several nodes. Of those with the same members, one will do."""
     band = F.explode(F.sequence(F.lit(0), F.lit(REGISTERS // width - 1))).alias("band")
     values = F.col("registers").substr(F.col("band") * width + 1, F.lit(width))
@@ -132,8 +133,8 @@ def _buckets(nodes: DataFrame, width: int) -> DataFrame:
         F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("members")
     )
     alike = buckets.where("size > 1").groupBy("size", "members")
-    distinct = alike.agg(F.min("group").alias("group")).select("group")
-    shared = skew_safe_join(entries, distinct, "group", how="left_semi")
+    distinct = store(alike.agg(F.min("group").alias("group")).select("group"))
+    shared = skew_safe_join(sieved(entries, distinct, "group"), distinct, "group", how="left_semi")
     return shared.withColumn("weight", F.lit(1 / BLOCK_ROWS))
 
 
@@ -148,7 +149,7 @@ def _crowds(components: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _texts(crowds: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(document_key().alias("key"), "text")
+    texts = sieved(docs.select(document_key().alias("key"), "text"), crowds, "key")
     fetched = skew_safe_join(texts, crowds.select("key", "node"), "key")
     return fetched.select("node", whole_text("text").alias("text")).dropDuplicates(["node"])
 

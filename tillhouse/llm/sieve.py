@@ -1,0 +1,26 @@
+"""Thinning out the large side of a join before it is shuffled."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_KEYS_PER_WORD = 4
+# The bound on what is broadcast, in rows of two numbers.
+MOST_WORDS = 1 << 22
+
+
+def sieved(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """All rows whose key `members` has, and about one in a hundred of the others.
+
+    This is a Bloom filter that sets three bits of one 64-bit word per key. It stops growing at some
+    16 million members and then lets more rows through, which the join that follows still removes.
+    """
+    hashed, words = F.xxhash64(key), min(members.count() // _KEYS_PER_WORD + 1, MOST_WORDS)
+
+    def bit(place: int) -> Column:
+        position = F.shiftright(hashed, 6 * place).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("long"), position)
+
+    word, bits = F.pmod(F.shiftright(hashed, 18), words), bit(0).bitwiseOR(bit(1)).bitwiseOR(bit(2))
+    sieve = members.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (F.col("_word") == word) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(sieve), passes, "left_semi")
