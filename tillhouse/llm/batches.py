@@ -38,14 +38,16 @@ def whole_text(column: str) -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
-def over_texts(column: str, returns: str, prepare: Callable[[], BatchFunction]) -> Column:
+def over_texts(
+    column: str, returns: str, prepare: Callable[[], BatchFunction], size: int = BATCH_BYTES
+) -> Column:
     """One value of type `returns` per text. Each task calls `prepare` for its batch function."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = None
         for batch in batches:
             compute = compute or prepare()
-            yield from map(compute, bounded_batches(batch))
+            yield from map(compute, bounded_batches(batch, size))
 
     # The mark keeps the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(apply, returns).asNondeterministic()(whole_text(column))

@@ -1,4 +1,4 @@
-"""Byte-pair encoding of one word in linear time, by dynamic programming over its prefixes.
+"""Byte-pair encoding of words in linear time, by dynamic programming over their prefixes.
 
 Cutting the last token off an encoding leaves the encoding of a shorter prefix. And a sequence of
 tokens is an encoding exactly if every two neighbours in it would stay apart when encoded together.
@@ -6,25 +6,18 @@ So of all tokens that end a prefix, just one fits the last token of what precede
 lists those tokens, the fitting one is stored per prefix, and the stored tokens are read backwards.
 """
 
-from collections import deque
 from collections.abc import Mapping, Sequence
+from functools import cached_property
 
-from tillhouse.llm.batches import BoundedCache
+import numpy as np
+import pandas as pd
 
-CACHED_PAIRS = 1 << 19
+from tillhouse.llm.batches import BoundedCache, offsets_of
 
+CACHE_ENTRIES = 1 << 19
 
-class _State(dict):
-    """A prefix of some token, which maps each next symbol to a longer one.
-
-    `fallback` is its longest proper suffix that is a state too. `matches` holds the id and length
-    of every token that it ends with, longest first.
-    """
-
-    __slots__ = ("fallback", "matches")
-
-    def __init__(self):
-        self.matches = ()
+# Words of up to this many symbols advance together, one position at a time, as arrays.
+SHORT_WORD = 128
 
 
 class PrefixEncoder:
@@ -39,31 +32,64 @@ class PrefixEncoder:
             if left in spellings and right in spellings and self._stay_apart(left, right, rank):
                 self._origin[merged] = (rank, left, right)
                 spellings[merged] = spellings[left] + spellings[right]
-        self._start = _suffix_automaton(spellings)
-        self._length = {token: len(spelling) for token, spelling in spellings.items()}
-        ranks, self._ids = len(merges), max(spellings) + 1
-        self._fits = BoundedCache(
-            lambda pair: self._stay_apart(*divmod(pair, self._ids), ranks), CACHED_PAIRS
-        )
+        self._ranks, self._ids = len(merges), max(spellings) + 1
+        self._length = np.array([len(spellings.get(token, ())) for token in range(self._ids)])
+        self._automaton = _SuffixAutomaton(spellings)
 
-    def encode(self, symbols: Sequence[int]) -> list[int]:
-        """The ids that applying the merges in order of rank, leftmost first, would leave."""
-        state, fits, ids = self._start, self._fits, self._ids
-        last_tokens = [None]
-        for end, symbol in enumerate(symbols, 1):
-            while symbol not in state:
-                state = state.fallback
-            state = state[symbol]
-            for token, length in state.matches:
-                if length == end or fits[last_tokens[end - length] * ids + token]:
-                    last_tokens.append(token)
-                    break
+    def encode(self, symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of consecutive words of these sizes, and how many ids each word has.
 
-        tokens, end = [], len(symbols)
-        while end:
-            tokens.append(last_tokens[end])
-            end -= self._length[last_tokens[end]]
-        return tokens[::-1]
+        They are what applying the merges in order of rank, leftmost first, would leave.
+        """
+        bounds = offsets_of(sizes)
+        starts, ends, short = bounds[:-1], bounds[1:], sizes <= SHORT_WORD
+        last_tokens = np.zeros(len(symbols), np.int64)
+        self._fill_together(last_tokens, symbols, starts[short], sizes[short])
+        for start, end in zip(starts[~short], ends[~short]):
+            last_tokens[start:end] = self._last_tokens(symbols[start:end].tolist())
+
+        ends_a_token = np.zeros(len(symbols), bool)
+        while (unread := ends > starts).any():
+            starts, ends = starts[unread], ends[unread]
+            ends_a_token[ends - 1] = True
+            ends = ends - self._length[last_tokens[ends - 1]]
+        return last_tokens[ends_a_token], np.diff(offsets_of(ends_a_token)[bounds])
+
+    def _last_tokens(self, word: list[int]) -> list[int]:
+        """The last token of each prefix of one word."""
+        automaton, found, state = self._automaton, [], 0
+        for end, symbol in enumerate(word, 1):
+            state = automaton.steps[state * automaton.symbols + symbol]
+            token = automaton.longest.item(state)
+            while (length := self._length.item(token)) < end:
+                if self._fits[found[-length] * self._ids + token]:
+                    break
+                token = automaton.shorter.item(token)
+            found.append(token)
+        return found
+
+    def _fill_together(
+        self, found: np.ndarray, symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+    ) -> None:
+        """Write `_last_tokens` of many words to their places in `found`."""
+        automaton, states = self._automaton, np.zeros(len(sizes), np.int64)
+        for end in range(1, sizes.max(initial=0) + 1):
+            starts, states, sizes = (values[sizes >= end] for values in (starts, states, sizes))
+            places = starts + end - 1
+            states = _looked_up(automaton.steps, states * automaton.symbols + symbols[places])
+            found[places] = automaton.longest[states]
+            while len(places := places[self._length[found[places]] < end]):
+                tokens = found[places]
+                pairs = found[places - self._length[tokens]] * self._ids + tokens
+                places = places[_looked_up(self._fits, pairs) == 0]
+                found[places] = automaton.shorter[found[places]]
+
+    @cached_property
+    def _fits(self) -> Mapping[int, bool]:
+        """Whether two tokens, packed into one number, can be neighbours."""
+        return BoundedCache(
+            lambda pair: self._stay_apart(*divmod(pair, self._ids), self._ranks), CACHE_ENTRIES
+        )
 
     def _stay_apart(self, left: int, right: int, before_rank: int) -> bool:
         """Whether no merge below `before_rank` reaches across the seam between two tokens.
@@ -84,27 +110,43 @@ class PrefixEncoder:
         return False
 
 
-def _suffix_automaton(spellings: dict[int, tuple[int, ...]]) -> _State:
-    """The start of an Aho-Corasick automaton over the spellings of the tokens."""
-    start = _State()
-    for token, spelling in spellings.items():
-        state = start
-        for symbol in spelling:
-            if symbol not in state:
-                state[symbol] = _State()
-            state = state[symbol]
-        state.matches = ((token, len(spelling)),)
-
-    for state in start.values():
-        state.fallback = start
-    waiting = deque(start.values())
-    while waiting:
-        state = waiting.popleft()
-        for symbol, longer in state.items():
-            suffix = state.fallback
-            while symbol not in suffix:
-                suffix = suffix.fallback
-            longer.fallback = suffix[symbol]
-            longer.matches += longer.fallback.matches
-            waiting.append(longer)
-    return start
+class _SuffixAutomaton:
+    """An Aho-Corasick automaton. Its state is the longest suffix so far that begins some token.
+
+    The tokens that end in a state are its `longest` one, the next `shorter` one, and so on.
+    """
+
+    def __init__(self, spellings: Mapping[int, tuple[int, ...]]):
+        token_of = {spelling: token for token, spelling in spellings.items()}
+        prefixes = sorted({one[:end] for one in token_of for end in range(len(one) + 1)}, key=len)
+        state_of = {prefix: state for state, prefix in enumerate(prefixes)}
+        self.symbols = max(map(max, token_of)) + 1
+        self.longest = np.zeros(len(prefixes), np.int64)
+        self.shorter = np.zeros(max(spellings) + 1, np.int64)
+        self._edges, self._fallback = {}, [0] * len(prefixes)
+        for state, prefix in enumerate(prefixes[1:], 1):
+            parent, symbol = state_of[prefix[:-1]], prefix[-1]
+            self._edges[parent * self.symbols + symbol] = state
+            if parent:
+                self._fallback[state] = self._step(self._fallback[parent] * self.symbols + symbol)
+            inherited = self.longest[self._fallback[state]]
+            self.longest[state] = token_of.get(prefix, inherited)
+            if prefix in token_of:
+                self.shorter[token_of[prefix]] = inherited
+
+    @cached_property
+    def steps(self) -> Mapping[int, int]:
+        """The next state, for a state and a symbol packed into one number."""
+        return BoundedCache(self._step, CACHE_ENTRIES)
+
+    def _step(self, packed: int) -> int:
+        while packed not in self._edges:
+            state, symbol = divmod(packed, self.symbols)
+            packed = self._fallback[state] * self.symbols + symbol
+        return self._edges[packed]
+
+
+def _looked_up(table: Mapping[int, int], keys: np.ndarray) -> np.ndarray:
+    """The table's value for each key, asking once for each distinct one."""
+    places, distinct = pd.factorize(keys)
+    return np.fromiter(map(table.__getitem__, distinct.tolist()), np.int64, len(distinct))[places]

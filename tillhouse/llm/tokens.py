@@ -4,12 +4,10 @@ The tokenizer is a JSON file in the format of the `tokenizers` library, and the
 library's. Only the machine that starts the job needs the file. Nothing is shuffled.
 """
 
-import gc
 import json
 import os
 import re
 import unicodedata
-from array import array
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -21,16 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers, pre_tokenizers
 
-from tillhouse.llm.batches import BatchFunction, BoundedCache, offsets_of, over_texts, struct_of
+from tillhouse.llm.batches import BatchFunction, offsets_of, over_texts, struct_of
 from tillhouse.llm.documents import with_fields
 from tillhouse.llm.prefix_bpe import PrefixEncoder
 
-WORD_CACHE_BYTES = 80 << 20
+# Within a batch of this much text, a word that recurs is encoded once.
+BATCH_BYTES = 12 << 20
 
 # A symbol is a byte, plus this if the byte is the last of its word.
 _WORD_END = 256
 _TEXT_STEPS = ["NFC", "Replace", "Lowercase", "Split", "ByteLevel"]
-_BEYOND_LATIN = re.compile("[\u0370-\U0010ffff]")
+_BEYOND_LATIN = "[\u0300-\U0010ffff]"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -43,8 +42,7 @@ class Vocabulary:
     """A tokenizer file, reduced to what is sent to the executors."""
 
     tokens: pa.Array
-    merges: np.ndarray
-    alphabet: dict[int, int]
+    encoder: PrefixEncoder
     special_tokens: dict[str, int]
     word_pattern: str
 
@@ -69,10 +67,10 @@ class Vocabulary:
         by_id = {number: token for token, number in (ids | special).items()}
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         symbols = [letter + end for end in ("", suffix) for letter in _byte_letters()]
+        alphabet = {symbol: ids[token] for symbol, token in enumerate(symbols)}
         return cls(
             tokens=pa.array([by_id.get(number) for number in range(max(by_id) + 1)]),
-            merges=np.array([(ids[a], ids[b], ids[a + b]) for a, b in pairs], np.int32),
-            alphabet={symbol: ids[token] for symbol, token in enumerate(symbols)},
+            encoder=PrefixEncoder(alphabet, [(ids[a], ids[b], ids[a + b]) for a, b in pairs]),
             special_tokens=special,
             word_pattern=steps[_TEXT_STEPS.index("Split")]["pattern"]["Regex"],
         )
@@ -83,7 +81,8 @@ class Vocabulary:
         known = (ids >= 0) & (ids < len(self.tokens))
         known[known] = self.tokens.is_valid().to_numpy(zero_copy_only=False)[ids[known]]
         ends = offsets_of(pc.list_value_length(id_lists).fill_null(0).to_numpy())
-        lists = pa.ListArray.from_arrays(offsets_of(known)[ends], self.tokens.take(ids[known]))
+        ends -= np.flatnonzero(~known).searchsorted(ends)
+        lists = pa.ListArray.from_arrays(ends, self.tokens.take(ids[known]))
         return pc.binary_join(lists, " ")
 
 
@@ -95,55 +94,66 @@ def _byte_letters() -> list[str]:
 
 
 class _TextEncoder:
-    """Encodes batches of texts within one task, and a word that recurs only once."""
+    """Encodes batches of texts, cut at ASCII white space into chunks and then into words."""
 
     def __init__(self, vocabulary: Vocabulary):
-        # The encoder of the worker's previous task is held by reference cycles.
-        gc.collect()
-        self._special = vocabulary.special_tokens
-        names = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
-        self._around_special = re.compile(f"({names or '(?!)'})")
-        self._word = regex.compile(vocabulary.word_pattern)
+        self._encoder, self._special = vocabulary.encoder, vocabulary.special_tokens
+        names = [re.escape(name) for name in sorted(self._special, key=len, reverse=True)]
+        self._around_special = re.compile(f"({'|'.join(names) or '(?!)'})")
+        self._needs_care = "|".join([_BEYOND_LATIN, *names])
+        self._find_words = regex.compile(vocabulary.word_pattern).findall
         self._normaliser = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self._splitter = pre_tokenizers.Split(Regex(vocabulary.word_pattern), "removed", True)
-        self._encoder = PrefixEncoder(vocabulary.alphabet, vocabulary.merges.tolist())
-        self._packed_ids = BoundedCache(self._encode_word, WORD_CACHE_BYTES, _entry_bytes)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [
-            b"".join(map(self._encode_part, self._around_special.split(text)))
-            for text in texts.to_pylist()
-        ]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return pa.ListArray.from_arrays(offsets_of([*map(len, packed)]) // ids.itemsize, ids)
+        return _piece_by_piece(pc.ascii_split_whitespace(texts), self._encode_chunks)
 
-    def _encode_part(self, part: str) -> bytes:
-        if part in self._special:
-            return array("i", [self._special[part]]).tobytes()
-        return b"".join(map(self._packed_ids.__getitem__, self._words(part)))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        careful = pc.match_substring_regex(chunks, self._needs_care).to_numpy(zero_copy_only=False)
+        words, ends = [], [0]
+        for chunk, needs_care in zip(chunks.to_numpy(zero_copy_only=False), careful.tolist()):
+            words += self._words_of(chunk) if needs_care else self._find_words(chunk.lower())
+            ends.append(len(words))
+        lists = pa.ListArray.from_arrays(ends, pa.array(words, pa.string()))
+        return _piece_by_piece(lists, self._encode_words)
 
-    def _words(self, text: str) -> list[str]:
-        """Normalise and split a text.
+    def _words_of(self, chunk: str) -> list[str]:
+        """The special tokens and the normalised words of any chunk.
 
         Python is several times quicker at this than the library. But it has Unicode tables of
         another age, and a rule of its own for a capital sigma, so it gets no text where they count.
         """
-        rare = set(_BEYOND_LATIN.findall(text))
-        unassigned = "Cn" in map(unicodedata.category, rare)
-        if unassigned or "Σ" in rare or not unicodedata.is_normalized("NFC", text):
-            placed = self._splitter.pre_tokenize_str(self._normaliser.normalize_str(text))
-            return [word for word, _ in placed]
-        return self._word.findall(text.lower(), concurrent=False)
-
-    def _encode_word(self, word: str) -> bytes:
-        symbols = list(word.encode())
-        symbols[-1] += _WORD_END
-        return array("i", self._encoder.encode(symbols)).tobytes()
-
-
-def _entry_bytes(word: str) -> int:
-    """About the memory that a word and its ids take in the cache."""
-    return 140 + 4 * len(word)
+        words = []
+        for part in self._around_special.split(chunk):
+            unassigned = "Cn" in map(unicodedata.category, part)
+            if part in self._special:
+                words.append(part)
+            elif unassigned or "Σ" in part or not unicodedata.is_normalized("NFC", part):
+                placed = self._splitter.pre_tokenize_str(self._normaliser.normalize_str(part))
+                words += [word for word, _ in placed]
+            else:
+                words += self._find_words(part.lower())
+        return words
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        sizes = pc.binary_length(words).to_numpy()
+        spelt = "".join(words.to_numpy(zero_copy_only=False)).encode()
+        symbols = np.frombuffer(spelt, np.uint8).astype(np.int16)
+        symbols[np.cumsum(sizes) - 1] += _WORD_END
+        ids, counts = self._encoder.encode(symbols, sizes)
+
+        merged = pa.ListArray.from_arrays(offsets_of(counts), ids.astype(np.int32))
+        whole = pa.array([[number] for number in self._special.values()], merged.type)
+        special = pc.index_in(words, pa.array(list(self._special), pa.string()))
+        own = np.arange(len(words), dtype=np.int32) + len(whole)
+        return pa.concat_arrays([whole, merged]).take(pc.coalesce(special, own))
+
+
+def _piece_by_piece(lists: pa.Array, encode_pieces: BatchFunction) -> pa.Array:
+    """The ids of all pieces of each list, end to end. Each distinct piece is encoded once."""
+    pieces = lists.flatten().dictionary_encode()
+    ids = encode_pieces(pieces.dictionary).take(pieces.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(lists.offsets), ids.values)
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -151,7 +161,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     No token is added, cut off or padded. A special token that is spelt out in a text gets its id.
     """
-    ids = over_texts("text", "array<int>", lambda: _TextEncoder(vocabulary))
+    ids = over_texts("text", "array<int>", lambda: _TextEncoder(vocabulary), BATCH_BYTES)
     return docs.withColumn("ids", ids)
 
 
@@ -179,4 +189,5 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return both_ways
 
-    return with_fields(docs, over_texts("text", "ids array<int>, decoded string", prepare))
+    both = over_texts("text", "ids array<int>, decoded string", prepare, BATCH_BYTES)
+    return with_fields(docs, both)
