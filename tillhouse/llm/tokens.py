@@ -24,7 +24,7 @@ from tillhouse.llm.documents import with_fields
 from tillhouse.llm.prefix_bpe import PrefixEncoder
 
 # Within a batch of this much text, a word that recurs is encoded once.
-BATCH_BYTES = 12 << 20
+BATCH_BYTES = 4 << 20
 
 # A symbol is a byte, plus this if the byte is the last of its word.
 _WORD_END = 256
