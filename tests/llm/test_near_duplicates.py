@@ -22,6 +22,7 @@ from tests.support import as_text, frame
 from tillhouse.llm import near_duplicates, sieve
 from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.setsketch import REGISTERS, estimate_similarity, merge, sketch
+from tillhouse.llm.shingles import overlaps
 from tillhouse.llm.tiles import tile_places
 
 
@@ -61,6 +62,13 @@ def test_the_joint_estimate_is_unbiased_and_beats_counting_equal_registers(share
     assert found.std() < 1.1 * np.sqrt(similarity * (1 - similarity) / REGISTERS)
 
 
+def test_overlaps_are_exact_for_empty_small_and_large_sets():
+    chance = np.random.default_rng(17)
+    sets = [chance.permutation(20_000)[:size] for size in (0, 5, 15_000, 9_000, 300, 0)]
+    found = overlaps(np.concatenate(sets), np.array([len(one) for one in sets]), left=3)
+    assert found.tolist() == [[len(np.intersect1d(a, b)) for b in sets[3:]] for a in sets[:3]]
+
+
 def test_tiles_bring_members_of_different_cliques_together_once(spark):
     rows = [(size, n, min(n, 25), 0.1) for size in (1, 8, 70) for n in range(size)]
     members = frame(spark, "group int, node int, clique int, weight double", rows)

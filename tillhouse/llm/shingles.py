@@ -46,14 +46,14 @@ def overlaps(hashes: np.ndarray, sizes: np.ndarray, left: int) -> np.ndarray:
     on_both_sides = np.ones(len(distinct), bool)
     for side in (owner < left, owner >= left):
         on_both_sides &= np.bincount(shingle[side], minlength=len(distinct)) > 0
-    counted = on_both_sides[shingle]
+    counted = np.flatnonzero(on_both_sides[shingle])
+    counted = counted[np.argsort(shingle[counted])]
     owner, column = owner[counted], np.cumsum(on_both_sides)[shingle[counted]] - 1
 
     shared = np.zeros((left, len(sizes) - left), np.int64)
-    columns = int(on_both_sides.sum())
-    for start in range(0, columns, _MATRIX_COLUMNS):
-        holds = np.zeros((len(sizes), min(_MATRIX_COLUMNS, columns - start)), np.float32)
-        inside = column // _MATRIX_COLUMNS == start // _MATRIX_COLUMNS
+    for start in range(0, on_both_sides.sum(), _MATRIX_COLUMNS):
+        inside = slice(*column.searchsorted([start, start + _MATRIX_COLUMNS]))
+        holds = np.zeros((len(sizes), column[inside][-1] - start + 1), np.float32)
         holds[owner[inside], column[inside] - start] = 1
         shared += (holds[:left] @ holds[left:].T).astype(np.int64)
     return shared
