@@ -4,8 +4,8 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import write_extract
-from tillhouse.session import build_session, session_settings
+from tests.support import session_settings, write_extract
+from tillhouse.session import build_session
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -5,10 +5,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from tests.plain_parsers import read_message, read_purchase
-from tests.support import as_text, bag, read_records, table_of
+from tests.support import as_text, bag, read_records, session_settings, table_of
 from tillhouse.ingest import jobs, purchase_files, synthetic, till_messages
 from tillhouse.operators import parallel
-from tillhouse.session import session_settings
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources import schemas
 from tillhouse.sources.schemas import (

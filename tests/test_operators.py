@@ -10,7 +10,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import as_text, bag, frame, largest_partition
+from tests.support import as_text, bag, frame, largest_partition, session_settings
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import many_to_many_join, skew_safe_join, with_membership
 from tillhouse.operators.lineage import materialize, scratch_space, scratch_table, shared_folder
@@ -25,7 +25,6 @@ from tillhouse.operators.ordering import (
 from tillhouse.operators.parallel import run_together
 from tillhouse.operators.sampling import stratified_sample
 from tillhouse.operators.versions import latest_per_key
-from tillhouse.session import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 

@@ -17,9 +17,9 @@ from tests.support import (
     bag,
     halves,
     read_records,
+    session_settings,
     table_of,
 )
-from tillhouse.session import session_settings
 from tillhouse.settings import EXTRACT_TIME
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folders import Folder

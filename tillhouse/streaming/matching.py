@@ -46,8 +46,8 @@ def match_lines_to_orders(
 
     def store(batch: DataFrame, load_id: str) -> None:
         old = _near(warehouse.read_before(ARRIVALS, load_id), batch, within_days)
-        by_period = batch.hint("rebalance", "folder_no")
-        by_day = by_period.sortWithinPartitions("folder_no", "arrival_day")
+        by_folder = batch.hint("rebalance", "folder_no")
+        by_day = by_folder.sortWithinPartitions("folder_no", "arrival_day")
 
         join = partial(_close_in_time, within_days=within_days)
         pairs = new_matches(_lines(old), _lines(batch), _orders(old), _orders(batch), join)
