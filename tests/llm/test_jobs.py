@@ -124,11 +124,13 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path, library):
         (corpus_pipeline.drop_near_copies, ["1 None", "2 s", "3 a", "3 s"]),
     ],
 )
-def test_a_dropping_stage_keeps_one_whole_row_per_group(spark, stage, kept):
+def test_a_dropping_stage_keeps_one_whole_row_per_group(spark, capsys, stage, kept):
     rows = [(1, None, None), (2, " ", "s"), *[(3, "x y", "s")] * 50, (3, "x y", "a"), (3, "z", "s")]
     docs = with_clashing_columns(table(spark, "documents", [*rows, (None, "X Y", "s")]))
     result = stage(spark, docs, "unused")
     assert result.columns == docs.columns and as_text(result, "doc_id", "source") == kept
+    result.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(key") == 1
 
 
 def test_executors_need_no_copy_of_the_library(tmp_path):

@@ -25,9 +25,12 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     keyed = docs.select(
         document_key().alias("key"), F.struct("*").alias("row"), details.alias("details")
     )
-    # Repeated rows collapse before the shuffle, and the join needs no second one of the texts.
-    single = keyed.groupBy("key").agg(F.min_by("row", "details").alias("row"))
-    return single.join(verdicts.where("kept").select("key"), "key", "left_semi").select("row.*")
+    # One aggregate in place of a join: texts are shuffled once, and repeated rows collapse first.
+    both = keyed.unionByName(verdicts.where("kept").select("key", "kept"), allowMissingColumns=True)
+    single = both.groupBy("key").agg(
+        F.min_by("row", "details").alias("row"), F.bool_or("kept").alias("kept")
+    )
+    return single.where("kept AND row IS NOT NULL").select("row.*")
 
 
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
