@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 # Streams keep state for as long as late rows may come, which is more than a heap holds.
@@ -42,5 +44,7 @@ def stream_session(spark: SparkSession, state_stores: int | None = None) -> Spar
         settings["spark.sql.shuffle.partitions"] = str(state_stores)
     session = spark.newSession()
     for key, value in settings.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        # A session that was joined also lists settings of the application, which cannot be set.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
     return session
