@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, prose, table, with_clashing_columns
 from tillhouse.llm.segments import ChanceModel, maximal_segments
-from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
+from tillhouse.llm.toxicity import Lexicon, fit_toxicity, score_toxicity
 
 INSULTS = ["zork", "Blarg", "snörf", "grunk"]
 
@@ -60,6 +60,26 @@ def test_only_the_insults_are_learnt_and_not_the_words_of_a_much_copied_text(mod
     assert set(model.lexicon.log_odds) == {"you", *map(str.lower, INSULTS)}
 
 
+def test_a_word_scores_as_itself_then_as_its_longest_stem():
+    lexicon = Lexicon({"zorks": 5.0}, {"zor*": 2.0, "zork*": 3.0}, background=-0.1)
+    scores = {word: lexicon.score(word) for word in ("zorks", "zorked", "zork", "zor", "azork")}
+    assert scores == {"zorks": 5.0, "zorked": 3.0, "zork": 2.0, "zor": -0.1, "azork": -0.1}
+
+
+def test_inflections_that_no_labelled_text_has_are_found(spark):
+    chance = random.Random(18)
+
+    def inflected(number: int) -> str:
+        return " ".join(f"{prose(chance, 20)} grunk{number}{ending}" for ending in "abc")
+
+    texts = [*map(inflected, range(30)), *(prose(chance, 60) for _ in range(300))]
+    labels = table(spark, "labels", [(n, 1, int(n < 30)) for n in range(len(texts))])
+    model = fit_toxicity(documents(spark, texts), labels)
+    unseen = documents(spark, [inflected(99), prose(chance, 60)])
+    toxic, harmless = sorted(score_toxicity(unseen, model).collect())
+    assert toxic.score > 0.9 and harmless.score < 0.1 and model.lexicon.background < 0
+
+
 def test_every_toxic_passage_of_a_long_text_is_found(spark, model):
     chance = random.Random(12)
     passages = [abuse(chance) for _ in range(3)]

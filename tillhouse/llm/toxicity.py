@@ -1,9 +1,10 @@
 """Finding toxic passages as the maximal-scoring segments of a text.
 
 Each word scores the log-odds of toxic against harmless text, under a Dirichlet prior (Monroe,
-Colaresi and Quinn, 2008). Words that the labels say nothing clear about share one slightly negative
-score. A linear scan finds every segment that stands out, an extreme-value law says how surprising
-each is in a text of that length, and their total surprise is mapped to a probability.
+Colaresi and Quinn, 2008). A word that the labels say nothing clear about scores as its longest
+telling stem, which catches rare inflections. All other words share one slightly negative score.
+A linear scan finds every segment that stands out, an extreme-value law says how surprising each is
+in a text of that length, and their total surprise is mapped to a probability.
 
 Law and mapping are fitted on scores that each training text got from the labels of other texts, so
 they describe unseen text. Scoring shuffles nothing.
@@ -12,7 +13,7 @@ they describe unseen text. Scoring shuffles nothing.
 import math
 import re
 from dataclasses import dataclass
-from itertools import repeat
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.attention import sigmoid
-from tillhouse.llm.batches import offsets_of, over_texts, owners_of
+from tillhouse.llm.batches import BoundedCache, offsets_of, over_texts, owners_of
 from tillhouse.llm.documents import labelled_sample, with_fields
 from tillhouse.llm.segments import ChanceModel, Segment, maximal_segments
 from tillhouse.llm.shingles import shingle_sets
@@ -29,10 +30,14 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.lineage import Store, scratch_space
 
 FOLDS = 5
-# A word enters the lexicon with at least these log-odds and this likelihood-ratio statistic.
-MIN_LOG_ODDS = 1.0
+# A term enters the lexicon with at least these log-odds and this likelihood-ratio statistic.
+MIN_LOG_ODDS = 2.0
 MIN_EVIDENCE = 13.0
+# A term is a word or a stem: the first so many letters of a longer word, followed by the mark.
+STEM_LETTERS = range(3, 8)
+STEM_MARK = "*"
 
+_CACHED_LETTERS = 2_000_000
 _WORD = re.compile(r"\w+")
 _PASSAGE = [("start", pa.int32()), ("end", pa.int32()), ("log_odds", "f8"), ("p_value", "f8")]
 _VERDICT = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(_PASSAGE)))])
@@ -40,17 +45,26 @@ _VERDICT = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(_
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The log-odds of telling words, and the `background` log-odds of all other words."""
+    """The log-odds of telling words and `stems`, and the `background` of all other words."""
 
     log_odds: dict[str, float]
+    stems: dict[str, float]
     background: float
 
+    def score(self, word: str) -> float:
+        """The log-odds of a word itself, or else of its longest stem, or else the background."""
+        if word in self.log_odds:
+            return self.log_odds[word]
+        return next(filter(None, map(self.stems.get, _stems(word))), self.background)
+
     def segments(self, text: str) -> tuple[list[Segment], int]:
         """The maximal-scoring runs of words in a text, and its number of words."""
-        words = _words(text)
-        if self.log_odds.keys().isdisjoint(words):
-            return [], len(words)
-        return maximal_segments(map(self.log_odds.get, words, repeat(self.background))), len(words)
+        scores = list(map(self._scores.__getitem__, _words(text)))
+        return maximal_segments(scores) if max(scores, default=0) > 0 else [], len(scores)
+
+    @cached_property
+    def _scores(self) -> BoundedCache:
+        return BoundedCache(self.score, _CACHED_LETTERS, weigh=len)
 
 
 @dataclass(frozen=True)
@@ -87,8 +101,8 @@ def fit_toxicity(
     """Learn from the texts of `docs` and the 0/1 column `label` of `labels`, matched by `doc_id`.
 
     The sample is the whole texts of up to `max_documents` ids, in which near copies count once.
-    The lexicon has room for the `max_words` telling words that most toxic texts use. Without
-    examples of both labels it is empty, and every text will score about the mean label.
+    The lexicon has room for the `max_words` telling words and stems that most toxic texts use.
+    Without examples of both labels it is empty, and every text will score about the mean label.
     """
     with scratch_space(docs.sparkSession) as store:
         drawn = labelled_sample(docs, labels, label, max_documents)
@@ -133,8 +147,16 @@ def _words(text: str) -> list[str]:
     return _WORD.findall(text.replace("İ", "i").lower())
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    return pa.array([list(set(_words(text))) for text in texts.to_pylist()], pa.list_(pa.string()))
+def _stems(word: str) -> list[str]:
+    """The stems of a word, the longest first."""
+    return [word[:size] + STEM_MARK for size in reversed(STEM_LETTERS) if size < len(word)]
+
+
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    stems = BoundedCache(_stems, _CACHED_LETTERS, weigh=len)
+    distinct = (set(_words(text)) for text in texts.to_pylist())
+    terms = [list(words.union(*map(stems.__getitem__, words))) for words in distinct]
+    return pa.array(terms, pa.list_(pa.string()))
 
 
 def _families(texts: pa.Array) -> pa.Array:
@@ -146,41 +168,49 @@ def _families(texts: pa.Array) -> pa.Array:
 
 
 def _lexicons(sample: DataFrame, max_words: int, store: Store) -> list[Lexicon]:
-    """A lexicon without each fold in turn, and then one from all. A text counts a word once."""
-    words = over_texts("text", "array<string>", lambda: _distinct_words).alias("words")
-    uses = sample.select("label", "fold", words).withColumn("word", F.explode("words"))
+    """A lexicon without each fold in turn, and then one from all. A text counts a term once."""
+    terms = over_texts("text", "array<string>", lambda: _distinct_terms).alias("terms")
+    uses = sample.select("label", "fold", terms).withColumn("term", F.explode("terms"))
     columns = [(f"toxic{left_out}", f"harmless{left_out}") for left_out in range(FOLDS + 1)]
     tallies = [
         F.count_if((F.col("label") == label) & (F.col("fold") != left_out)).alias(name)
         for left_out, names in enumerate(columns)
         for label, name in zip((1, 0), names)
     ]
-    counts = store(uses.groupBy("word").agg(*tallies))
+    counts = store(uses.groupBy("term").agg(*tallies))
     sums = (F.zeroifnull(F.sum(name)).alias(name) for names in columns for name in names)
-    totals = counts.agg(*sums).first()
+    totals = counts.where(~F.col("term").endswith(STEM_MARK)).agg(*sums).first()
 
     scores = [
         _log_odds(F.col(toxic), F.col(harmless), totals[toxic], totals[harmless])
         for toxic, harmless in columns
     ]
     telling = counts.withColumn("scores", F.array(*scores)).where(F.array_max("scores") > 0)
-    rows = telling.orderBy(F.desc(f"toxic{FOLDS}"), "word").limit(max_words).collect()
+    rows = telling.orderBy(F.desc(f"toxic{FOLDS}"), "term").limit(max_words).collect()
 
     def lexicon(left_out: int) -> Lexicon:
-        known = [row for row in rows if row.scores[left_out]]
+        known = {row.term: row.scores[left_out] for row in rows if row.scores[left_out]}
+        stems = {term: score for term, score in known.items() if term.endswith(STEM_MARK)}
+        words = {term: score for term, score in known.items() if term not in stems}
+        # The uses of a term under a shorter telling stem are already among that stem's.
+        broadest = [
+            row
+            for row in rows
+            if row.term in known and stems.keys().isdisjoint(_stems(row.term.rstrip(STEM_MARK)))
+        ]
         toxic, harmless = (
-            1 - sum(row[name] for row in known) / (totals[name] + 1) for name in columns[left_out]
+            1 - sum(row[name] for row in broadest) / (totals[name] + 1)
+            for name in columns[left_out]
         )
-        log_odds = {row.word: row.scores[left_out] for row in known}
-        return Lexicon(log_odds, background=math.log(toxic / harmless))
+        return Lexicon(words, stems, background=math.log(toxic / harmless))
 
     return [lexicon(left_out) for left_out in range(FOLDS + 1)]
 
 
 def _log_odds(toxic: Column, harmless: Column, all_toxic: int, all_harmless: int) -> Column:
-    """A word's log-odds ratio if it is large and significant, or else null.
+    """A term's log-odds ratio if it is large and significant, or else null.
 
-    The Dirichlet prior gives each word one use, divided between the labels as all uses are.
+    The Dirichlet prior gives each term one use, divided between the labels as all uses are.
     """
     if not (all_toxic and all_harmless):
         return F.lit(None).cast("double")
