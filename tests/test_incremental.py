@@ -128,3 +128,25 @@ def test_a_late_order_books_its_line_and_restates_only_that_day(spark, tmp_path,
     warehouse.written[sales.DAILY_SALES].explain("formatted")
     filters = re.findall(r"PartitionFilters: (.*)", capsys.readouterr().out)
     assert len(filters) == 2 and all(re.search(r"sale_month\S* = 2025-01-01", f) for f in filters)
+
+
+def test_a_delivery_joins_little_more_history_than_it_touches(spark, warehouse, monkeypatch):
+    order = dict(customer_id="C", order_status="SHIPPED", total_amount="9", order_date="2025-01-01")
+    line = dict(sale_id="L", product_id="P", quantity=1, net_amount="9", sale_date="2025-01-01")
+
+    def deliver(load_id: str, count: int) -> None:
+        ids = [dict(order_id=f"O{number}", store_id="S") for number in range(count)]
+        headers = table_of(spark, RAW_ORDERS, [order | one for one in ids])
+        lines = table_of(spark, RAW_SALES, [line | one for one in ids])
+        sales.load_sales(warehouse, headers, lines, load_id, EXTRACT_TIME)
+
+    def watched_join(lines, headers, key):
+        joined_rows.append(lines.count() + headers.count())
+        return lines.join(headers, key)
+
+    joined_rows = []
+    deliver("history", 2000)
+    monkeypatch.setattr(sales, "many_to_many_join", watched_join)
+    deliver("resent", 20)
+    assert warehouse.read_load(sales.BOOKED_SALES, "resent").count() == 3 * 20
+    assert 5 * 20 <= sum(joined_rows) < 200

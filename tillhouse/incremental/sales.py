@@ -10,6 +10,7 @@ from tillhouse.functions.money import MONEY, total
 from tillhouse.operators.joins import many_to_many_join, new_matches
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.operators.parallel import run_together
+from tillhouse.operators.sieve import sieved
 from tillhouse.quality.cleanse import bookable_lines, booked_orders
 from tillhouse.sources.tables import DAY, FLAG, INT, LONG, TEXT, Table
 from tillhouse.sources.warehouse import Warehouse
@@ -39,7 +40,11 @@ DAILY_SALES = Table(
 def load_sales(
     warehouse: Warehouse, orders: DataFrame, sales: DataFrame, load_id: str, as_of: datetime
 ) -> None:
-    """Append the lines that a delivery completes, by bringing the line or its order."""
+    """Append the lines that a delivery completes, by bringing the line or its order.
+
+    Earlier rows are sieved by the delivery's order ids where they are read, so that only those
+    which it touches are shuffled, however long the history is.
+    """
     load_no = _number_of(warehouse, load_id)
     old_orders = warehouse.read_before(ARRIVED_ORDERS, load_id)
     old_lines = warehouse.read_before(ARRIVED_LINES, load_id)
@@ -54,11 +59,13 @@ def load_sales(
         warehouse.append(ARRIVED_LINES, bookable_lines(sales).withColumns(added), load_id)
 
     run_together(warehouse.spark, [keep_orders, keep_lines])
+    new_orders = warehouse.read_load(ARRIVED_ORDERS, load_id)
+    new_lines = warehouse.read_load(ARRIVED_LINES, load_id)
     completed = new_matches(
-        old_lines,
-        warehouse.read_load(ARRIVED_LINES, load_id),
-        old_orders,
-        warehouse.read_load(ARRIVED_ORDERS, load_id),
+        sieved(old_lines, new_orders, "order_id"),
+        new_lines,
+        sieved(old_orders, new_lines, "order_id"),
+        new_orders,
         join=lambda lines, headers: many_to_many_join(lines, headers, "order_id"),
     )
     added = {
