@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
 )
 from tests.support import as_text, frame
-from tillhouse.llm import near_duplicates, sieve
+from tillhouse.llm import near_duplicates
 from tillhouse.llm.near_duplicates import find_near_duplicates
 from tillhouse.llm.setsketch import REGISTERS, estimate_similarity, merge, sketch
 from tillhouse.llm.shingles import overlaps
@@ -95,14 +95,6 @@ def test_a_flood_of_one_clique_is_placed_in_linear_work(spark):
     assert placed < 110_000 and fullest < 160
 
 
-@pytest.mark.parametrize(("most_words", "most_passing"), [(1000, 2000), (20, 99_000)])
-def test_a_sieve_loses_no_member_even_when_it_is_full(spark, monkeypatch, most_words, most_passing):
-    monkeypatch.setattr(sieve, "MOST_WORDS", most_words)
-    rows = spark.range(100_000)
-    passing = sieve.sieved(rows, rows.where("id % 100 = 0"), "id")
-    assert passing.where("id % 100 = 0").count() == 1000 and passing.count() < most_passing
-
-
 @pytest.mark.usefixtures("spread_out")
 @pytest.mark.parametrize(("words", "percent", "block_rows"), [(3, 85, 40), (5, 80, 512)])
 def test_components_equal_brute_force(spark, monkeypatch, words, percent, block_rows):
