@@ -1,6 +1,7 @@
 """All texts and insults here are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -66,6 +67,14 @@ def test_a_word_scores_as_itself_then_as_its_longest_stem():
     assert scores == {"zorks": 5.0, "zorked": 3.0, "zork": 2.0, "zor": -0.1, "azork": -0.1}
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from(["Zor", "k", "s", "é", "ab", "😀", " ", "-"])).map("".join))
+def test_searching_for_terms_equals_scoring_every_word(text):
+    lexicon = Lexicon({"zorks": 5.0, "ab": 4.0}, {"zor*": 2.0, "zork*": 3.0}, background=-1.5)
+    scores = map(lexicon.score, re.findall(r"\w+", text.lower()))
+    assert lexicon.segments(text) == maximal_segments(scores)
+
+
 def test_inflections_that_no_labelled_text_has_are_found(spark):
     chance = random.Random(18)
 

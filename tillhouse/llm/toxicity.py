@@ -14,7 +14,9 @@ import math
 import re
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import repeat
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -39,6 +41,7 @@ STEM_MARK = "*"
 
 _CACHED_LETTERS = 2_000_000
 _WORD = re.compile(r"\w+")
+_WHOLE_WORD = re.compile(r"\b\w+")
 _PASSAGE = [("start", pa.int32()), ("end", pa.int32()), ("log_odds", "f8"), ("p_value", "f8")]
 _VERDICT = pa.struct([("score", pa.float64()), ("passages", pa.list_(pa.struct(_PASSAGE)))])
 
@@ -57,14 +60,26 @@ class Lexicon:
             return self.log_odds[word]
         return next(filter(None, map(self.stems.get, _stems(word))), self.background)
 
-    def segments(self, text: str) -> tuple[list[Segment], int]:
-        """The maximal-scoring runs of words in a text, and its number of words."""
-        scores = list(map(self._scores.__getitem__, _words(text)))
-        return maximal_segments(scores) if max(scores, default=0) > 0 else [], len(scores)
+    def segments(self, text: str) -> list[Segment]:
+        """The maximal-scoring runs of words in a text."""
+        telling = self._telling_words(_folded(text)) if self.log_odds or self.stems else {}
+        if not telling:
+            return []
+        return maximal_segments(map(telling.get, _words(text), repeat(self.background)))
+
+    def _telling_words(self, folded: str) -> dict[str, float]:
+        """The words that score above the background. Most texts have none and are never split."""
+        starts = {last - size + 1 for last, size in self._terms.iter(folded)}
+        words = {match[0] for start in starts if (match := _WHOLE_WORD.match(folded, start))}
+        return {word: score for word in words if (score := self.score(word)) > 0}
 
     @cached_property
-    def _scores(self) -> BoundedCache:
-        return BoundedCache(self.score, _CACHED_LETTERS, weigh=len)
+    def _terms(self) -> ahocorasick.Automaton:
+        automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        for term in (*self.log_odds, *self.stems):
+            automaton.add_word(term.rstrip(STEM_MARK))
+        automaton.make_automaton()
+        return automaton
 
 
 @dataclass(frozen=True)
@@ -78,11 +93,11 @@ class ToxicityModel:
 
     def judge(self, text: str, significance: float) -> tuple[float, list[tuple]]:
         """A text's probability of being toxic, and its significant passages."""
-        segments, words = self.lexicon.segments(text)
+        segments = self.lexicon.segments(text)
         if not segments:
             return sigmoid(self.intercept), []
-        surprises = self.chance.surprise(np.array([one.score for one in segments]), words)
         spans = [match.span() for match in _WORD.finditer(text)]
+        surprises = self.chance.surprise(np.array([one.score for one in segments]), len(spans))
         passages = [
             (spans[one.start][0], spans[one.end - 1][1], one.score, p_value)
             for one, p_value in zip(segments, np.exp(-surprises))
@@ -142,9 +157,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, significance: float =
     return with_fields(docs, verdict)
 
 
-def _words(text: str) -> list[str]:
+def _folded(text: str) -> str:
     # The dotted capital I alone would turn into two code points, of which one is not a letter.
-    return _WORD.findall(text.replace("İ", "i").lower())
+    return text.replace("İ", "i").lower()
+
+
+def _words(text: str) -> list[str]:
+    return _WORD.findall(_folded(text))
 
 
 def _stems(word: str) -> list[str]:
@@ -229,8 +248,10 @@ def _log_odds(toxic: Column, harmless: Column, all_toxic: int, all_harmless: int
 
 def _segment_scores(lexicon: Lexicon) -> Column:
     def scan(texts: pa.Array) -> pa.Array:
-        found = map(lexicon.segments, texts.to_pylist())
-        rows = [([one.score for one in segments], words) for segments, words in found]
+        rows = [
+            ([one.score for one in lexicon.segments(text)], len(_words(text)))
+            for text in texts.to_pylist()
+        ]
         return pa.array(rows, pa.struct([("scores", pa.list_(pa.float64())), ("words", "i8")]))
 
     return over_texts("text", "scores array<double>, words long", lambda: scan).alias("found")
