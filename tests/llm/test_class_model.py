@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -18,8 +19,8 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tillhouse.llm.class_model import fit_class_model, score_texts
-from tillhouse.llm.exchange import BOUNDARY, class_pairs, exchange_classes
+from tillhouse.llm.class_model import ENDING_LETTERS, MIN_UNIT_COUNT, fit_class_model, score_texts
+from tillhouse.llm.exchange import BOUNDARY, PAIR_COUNTS, Layout, exchange_classes
 
 PARTS_OF_SPEECH = [["the", "a", "this"], ["cat", "dog", "hen", "fox"], ["sees", "likes", "bites"]]
 CLASSES = 4
@@ -52,45 +53,80 @@ def scored(spark, training, model):
     return docs.toArrow(), score_texts(with_clashing_columns(docs), model).collect()
 
 
-def classes_of(model, words: list) -> list[int]:
-    return model.tables.class_of_unit[model.tables.units.of(pa.array(words, pa.string()))].tolist()
-
-
-def test_no_single_move_improves_the_clustering():
-    text = [BOUNDARY, *np.random.default_rng(6).zipf(1.3, 900) % 14, BOUNDARY]
+@pytest.fixture(scope="module")
+def classes_of(model) -> Callable[[list], list[int]]:
+    seen = dict(model.vocabulary.select("word", "class").collect())
+    endings = dict(model.endings.select("ending", "class").collect())
+    return lambda words: [
+        seen.get(word, endings.get(word[-ENDING_LETTERS:], model.other_class))
+        for word in pa.array(words, pa.string()).to_pylist()
+    ]
+
+
+@pytest.mark.parametrize("blocks", [1, 5])
+def test_no_single_move_improves_the_clustering(spark, blocks):
+    text = np.array([BOUNDARY, *np.random.default_rng(6).zipf(1.3, 900) % 14, BOUNDARY])
     pairs = np.zeros((14, 14))
     np.add.at(pairs, (text[:-1], text[1:]), 1)
 
+    def class_pairs(class_of: np.ndarray) -> np.ndarray:
+        members = np.eye(4)[class_of]
+        return members.T @ pairs @ members
+
     def likelihood(class_of: np.ndarray) -> float:
-        counts = class_pairs(pairs, class_of, 3)
+        counts = class_pairs(class_of)
         cells, sizes = (n * np.log(np.maximum(n, 1)) for n in (counts, counts.sum(axis=1)))
         return cells.sum() - 2 * sizes.sum()
 
-    found = exchange_classes(pairs, 3)
+    layout = Layout(14, blocks)
+    counted = pa.Table.from_batches(layout.count_pairs(text[:-1], text[1:]))
+    classes, steps = exchange_classes(spark.createDataFrame(counted, PAIR_COUNTS), layout, 3)
+    found = np.array([row["class"] for row in sorted(classes.collect())])
+    assert (steps == class_pairs(found)).all()
     for unit in range(1, 14):
         for target in (1, 2, 3):
             moved = np.where(np.arange(14) == unit, target, found)
             assert likelihood(moved) <= likelihood(found) + 1e-6
 
 
-def test_the_classes_are_the_parts_of_speech(model):
-    found = [set(classes_of(model, part)) for part in PARTS_OF_SPEECH]
+def test_the_classes_are_the_parts_of_speech(classes_of):
+    found = [set(classes_of(part)) for part in PARTS_OF_SPEECH]
     assert [len(classes) for classes in found] == [1, 1, 1] and len(set.union(*found)) == 3
 
 
-def test_scores_equal_counting_by_hand(training, model, scored):
+@pytest.mark.parametrize("by_ending", [False, True])
+def test_each_of_thousands_of_frequent_words_or_endings_gets_the_class_of_its_use(spark, by_ending):
+    def word(number: int, use: int) -> str:
+        return f"{use}-{number:03x}" if by_ending else f"{number}ing"
+
+    # Even numbers begin a text and odd ones end it, which their spelling does not give away.
+    forms, numbers = ["{} left", "right {}"], range(3000)
+    texts = [forms[n % 2].format(word(n, use)) for n in numbers for use in range(MIN_UNIT_COUNT)]
+    model = fit_class_model(documents(spark, texts), CLASSES)
+    tried = [form.format(word(n, MIN_UNIT_COUNT)) for n in numbers for form in forms]
+    scores = score_texts(documents(spark, tried), model).orderBy("doc_id").toArrow()["score"]
+    assert scores.to_numpy().reshape(-1, 2).argmax(axis=1).tolist() == [n % 2 for n in numbers]
+
+
+def test_the_words_that_are_sent_along_change_no_class(spark, training, model):
+    all_sent = fit_class_model(documents(spark, training), CLASSES)
+    assert sorted(all_sent.vocabulary.collect()) == sorted(model.vocabulary.collect())
+    assert (all_sent.tables.log_steps == model.tables.log_steps).all()
+
+
+def test_scores_equal_counting_by_hand(training, classes_of, scored):
     uses = Counter(word for text in training for word in words_of(text))
     class_uses, class_words, steps = Counter(), Counter(), Counter()
-    for word, kind in zip(uses, classes_of(model, list(uses)), strict=True):
+    for word, kind in zip(uses, classes_of(list(uses)), strict=True):
         class_uses[kind] += uses[word]
         class_words[kind] += 1
     for text in training:
-        steps.update(pairwise([BOUNDARY, *classes_of(model, words_of(text)), BOUNDARY]))
+        steps.update(pairwise([BOUNDARY, *classes_of(words_of(text)), BOUNDARY]))
     class_uses[BOUNDARY] = len(training)
 
     for row in scored[1]:
         words = words_of(row.given)
-        kinds = classes_of(model, words)
+        kinds = classes_of(words)
         chances = [
             (steps[a, b] + 1) / (class_uses[a] + CLASSES + 1)
             for a, b in pairwise([BOUNDARY, *kinds, BOUNDARY])

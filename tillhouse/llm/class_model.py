@@ -3,22 +3,24 @@
 A word's probability is that of its class after the previous word's class, times that of the word
 within its class. Both are add-one estimates, and each class has one more slot for unseen words.
 
-Classes are found by exchange clustering of units. A frequent word is a unit of its own, and all
-other words move together with those that end alike. So every word has a class, seen or not, while
-the table of unit pairs has a fixed size and still counts every bigram of the corpus.
+Classes are found by exchange clustering of units. Every word with `MIN_UNIT_COUNT` uses is a unit
+of its own, and rarer words move together with those that end alike. So every word has a class, seen
+or not, and every bigram of the corpus is counted.
 
-Every word keeps its own count, in a table that grows with the corpus. The counts of the commonest
-words are sent to all tasks and the others are joined, which affects the cost and not the result.
+Every word keeps its own count and class, in a table that grows with the corpus. Those of the
+commonest words are sent to all tasks and the others are joined, which affects the cost and not the
+result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
@@ -32,31 +34,18 @@ from tillhouse.llm.batches import (
     whole_text,
 )
 from tillhouse.llm.documents import unpacked
-from tillhouse.llm.exchange import BOUNDARY, class_pairs, exchange_classes
+from tillhouse.llm.exchange import BOUNDARY, PAIR_COUNTS, Layout, exchange_classes
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import scratch_table
+from tillhouse.operators.lineage import Store, scratch_space, scratch_table
+from tillhouse.operators.ordering import with_surrogate_key
 
 ENDING_LETTERS = 3
 # A word or an ending needs this many uses to be a unit; fewer would only fit its class to noise.
 MIN_UNIT_COUNT = 10
 _MAX_SENT_WORD_BYTES = 64
-
-
-@dataclass(frozen=True)
-class Units:
-    """After the boundary come the `words` with a unit each, then `endings`, then all the rest."""
-
-    words: pa.Array
-    endings: pa.Array
-
-    def __len__(self) -> int:
-        return len(self.words) + len(self.endings) + 2
-
-    def of(self, words: pa.Array) -> np.ndarray:
-        """The unit of each word."""
-        by_word = _places(words, self.words)
-        by_ending = _places(pc.utf8_slice_codeunits(words, -ENDING_LETTERS), self.endings)
-        return 1 + np.where(by_word < len(self.words), by_word, len(self.words) + by_ending)
+_PAIR_BATCHES_AT_ONCE = 100
+# Stands for the unit or the class of a word that was not sent, until that has been joined.
+_PENDING = -1
 
 
 @dataclass(frozen=True)
@@ -67,35 +56,41 @@ class ClassTables:
     A word that was seen n times has n + 1 slots.
     """
 
-    units: Units
-    class_of_unit: np.ndarray
     log_steps: np.ndarray
     common_words: pa.Array
     common_counts: np.ndarray
+    common_classes: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> pa.Array:
-        """All that is known of each text without the counts of its `rare` words."""
+        """All that is known of each text without the counts and classes of its `rare` words."""
         words, sizes = split_words(texts)
-        coded = words.dictionary_encode()
-        word, text = coded.indices.to_numpy(), owners_of(sizes)
-        classes = _with_boundaries(self.class_of_unit[self.units.of(coded.dictionary)][word], sizes)
-        counts = np.append(self.common_counts, 0)[_places(coded.dictionary, self.common_words)]
-        is_rare = (counts == 0)[word]
+        place, text = _places(words, self.common_words), owners_of(sizes)
+        run = _with_boundaries(np.append(self.common_classes, _PENDING)[place], sizes)
+        steps = np.where(_settled(run), self.log_steps[run[:-1], run[1:]], 0)
+        slots = np.log10(np.append(self.common_counts, 0) + 1)[place]
+        is_rare = place == len(self.common_words)
         rare_sizes = np.bincount(text[is_rare], minlength=len(sizes))
+        at = np.flatnonzero(run == _PENDING)
+        rare = struct_of(word=words.filter(is_rare), before=run[at - 1], after=run[at + 1])
         return struct_of(
             words=sizes,
-            log_steps=np.bincount(owners_of(sizes + 1), self.log_steps[classes[:-1], classes[1:]]),
-            log_slots=np.bincount(text, np.log10(counts + 1)[word], len(sizes)).astype(float),
+            log_steps=np.bincount(owners_of(sizes + 1), steps),
+            log_slots=np.bincount(text, slots, len(sizes)).astype(float),
             known=sizes - rare_sizes,
-            rare=pa.ListArray.from_arrays(offsets_of(rare_sizes), words.filter(is_rare)),
+            rare=pa.ListArray.from_arrays(offsets_of(rare_sizes), rare),
         )
 
 
 @dataclass(frozen=True)
 class ClassModel:
-    """The `vocabulary` of each `word` with its `uses`, its totals, and the classes."""
+    """The `vocabulary` of each `word` with its `uses` and `class`, and its totals.
+
+    An unseen word has the `class` of its `ending` in `endings`, or else `other_class`.
+    """
 
     vocabulary: DataFrame
+    endings: DataFrame
+    other_class: int
     texts: int
     words: int
     distinct_words: int
@@ -105,38 +100,43 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     classes: int = 48,
-    word_units: int = 1500,
-    ending_units: int = 700,
     common_words: int = 200_000,
+    block_words: int = 4_000_000,
 ) -> ClassModel:
     """Learn from every whole `text` of `docs`. Null counts as empty, and repeated rows each count.
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. `common_words` bounds
-    the number of counts that are sent to all tasks. No rows give a uniform model.
+    the number of words that are sent to all tasks, and the clustering has one block of units for
+    every `block_words` words of text. No rows give a uniform model.
     """
     texts = docs.select(whole_text("text").alias("text"))
-    counted = texts.mapInArrow(_count_words, "word string, uses long")
-    vocabulary = scratch_table(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-    distinct_words, words = vocabulary.agg(F.count("*"), F.sum("uses")).first()
-
-    common = _commonest(vocabulary, max(common_words, word_units))
-    own = common[:word_units].filter(pc.field("uses") >= MIN_UNIT_COUNT)["word"].combine_chunks()
-    units = Units(own, _commonest_endings(vocabulary, own, ending_units))
-    pairs = _unit_pairs(texts, units)
-    class_of_unit = exchange_classes(pairs, classes)
+    with scratch_space(docs.sparkSession) as store:
+        counted = texts.mapInArrow(_count_words, "word string, uses long")
+        counted = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+        totals = counted.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0)))
+        distinct_words, words = totals.first()
+
+        members, endings, other_unit = _units(counted, store)
+        sent = _commonest(members, common_words)
+        layout = Layout(other_unit + 1, min(words // block_words + 1, other_unit))
+        pairs = _unit_pairs(texts, members, sent, layout, store)
+        class_of_unit, steps = exchange_classes(pairs, layout, classes)
+        vocabulary = scratch_table(skew_safe_join(members, class_of_unit, "unit").drop("unit"))
+        endings = scratch_table(endings.join(class_of_unit, "unit").drop("unit"))
+    other_class = class_of_unit.where(F.col("unit") == other_unit).first()["class"]
 
-    steps = class_pairs(pairs, class_of_unit, classes)
     class_uses = steps.sum(axis=1)
-    class_words = np.bincount(class_of_unit, _words_per_unit(vocabulary, units), classes + 1)
-    slots = class_uses + class_words + 1
+    class_words = dict(vocabulary.groupBy("class").count().collect())
+    slots = class_uses + [class_words.get(number, 0) for number in range(classes + 1)] + 1
     slots[BOUNDARY] = 1
     log_steps = np.log10((steps + 1) / (class_uses[:, None] + classes + 1) / slots)
 
-    sent = common[:common_words]
-    tables = ClassTables(
-        units, class_of_unit, log_steps, sent["word"].combine_chunks(), sent["uses"].to_numpy()
+    common = vocabulary.where(sent).toArrow()
+    numbers = (common[name].to_numpy() for name in ("uses", "class"))
+    tables = ClassTables(log_steps, common["word"].combine_chunks(), *numbers)
+    return ClassModel(
+        vocabulary, endings, other_class, int(class_uses[BOUNDARY]), words, distinct_words, tables
     )
-    return ClassModel(vocabulary, int(class_uses[BOUNDARY]), words or 0, distinct_words, tables)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -148,23 +148,22 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     end. Repeated rows are each scored. Other columns are passed on unless their names clash.
     """
     tables = model.tables
-    returns = "words long, log_steps double, log_slots double, known long, rare array<string>"
+    returns = (
+        "words long, log_steps double, log_slots double, known long,"
+        " rare array<struct<word string, before long, after long>>"
+    )
     partial = over_texts("text", returns, lambda: tables.partial_scores)
     row = F.struct("*").withField("text", F.lit(""))
     numbered = docs.select(
         row.alias("row"), F.monotonically_increasing_id().alias("number"), partial.alias("partial")
     )
     rows = scratch_table(numbered.select("row", "number", "partial.*"))
-    rare = rows.select("number", F.explode("rare").alias("word"))
-    found = skew_safe_join(rare, model.vocabulary, "word")
-    looked_up = found.groupBy("number").agg(
-        F.count("*").alias("rare_known"), F.sum(F.log10(F.col("uses") + 1)).alias("rare_slots")
-    )
+    looked_up = _rare_scores(rows, model)
 
     tokens = F.col("words") + 1
     known = F.col("known") + F.coalesce("rare_known", F.lit(0)) + min(model.texts, 1)
     log_slots = F.col("log_slots") + F.coalesce("rare_slots", F.lit(0.0))
-    score = F.col("log_steps") + log_slots
+    score = F.col("log_steps") + F.coalesce("rare_steps", F.lit(0.0)) + log_slots
     all_slots = model.words + model.texts + model.distinct_words + min(model.texts, 1) + 1
     base_score = log_slots + math.log10(model.texts + 1) - tokens * math.log10(all_slots)
     added = F.struct(
@@ -178,62 +177,129 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     return unpacked(scored).drop("text")
 
 
+def _rare_scores(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """What the `rare` words of each row add to its known words, its slots and its steps."""
+    rare = rows.select("number", F.posexplode("rare")).select("number", "pos", "col.*")
+    found = skew_safe_join(rare, model.vocabulary, "word", how="left")
+    found = skew_safe_join(
+        found.withColumn("ending", _ending()).drop("word"),
+        model.endings.withColumnRenamed("class", "by_ending"),
+        "ending",
+        how="left",
+    ).withColumn("class", F.coalesce("class", "by_ending", F.lit(model.other_class)))
+
+    size, log_steps = len(model.tables.log_steps), F.lit(model.tables.log_steps.ravel())
+
+    def step(first: Column, second: Column) -> Column:
+        settled = (first != _PENDING) & (second != _PENDING)
+        return F.when(settled, log_steps[first * size + second]).otherwise(0.0)
+
+    def with_rare_word(side: str) -> Column:
+        listed = F.when(F.col(side) == _PENDING, F.col("pos").cast("long") * size + F.col("class"))
+        return F.sort_array(F.collect_list(listed))
+
+    own = F.col("class")
+    summed = found.groupBy("number").agg(
+        F.count("uses").alias("rare_known"),
+        F.sum(F.log10(F.col("uses") + 1)).alias("rare_slots"),
+        F.sum(step(F.col("before"), own) + step(own, F.col("after"))).alias("steps"),
+        with_rare_word("after").alias("firsts"),
+        with_rare_word("before").alias("seconds"),
+    )
+    # The nth word with a rare word after it is followed by the nth with a rare word before it.
+    between = F.zip_with("firsts", "seconds", lambda a, b: step(a % size, b % size))
+    steps = F.aggregate(between, F.col("steps"), lambda total, one: total + one)
+    return summed.select("number", "rare_known", "rare_slots", steps.alias("rare_steps"))
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for texts in bounded_batches(batch["text"], 4 * BATCH_BYTES):
             yield pa.record_batch(split_words(texts)[0].value_counts().flatten(), ["word", "uses"])
 
 
-def _commonest(vocabulary: DataFrame, limit: int) -> pa.Table:
-    """Up to `limit` short words, the most used first. Words that tie are all in or all out."""
-    short = vocabulary.where(F.octet_length("word") <= _MAX_SENT_WORD_BYTES)
-    levels = short.groupBy("uses").count().orderBy(F.desc("uses")).limit(limit + 1).toArrow()
+def _commonest(vocabulary: DataFrame, limit: int) -> Column:
+    """True for up to `limit` short words, the most used. Words that tie are all in or all out."""
+    is_short = F.octet_length("word") <= _MAX_SENT_WORD_BYTES
+    levels = vocabulary.where(is_short).groupBy("uses").count()
+    levels = levels.orderBy(F.desc("uses")).limit(limit + 1).toArrow()
     too_low = levels["uses"].to_numpy()[np.cumsum(levels["count"].to_numpy()) > limit]
-    words = short.where(F.col("uses") > int(too_low.max(initial=0))).toArrow()
-    return words.sort_by([("uses", "descending"), ("word", "ascending")])
+    return is_short & (F.col("uses") > int(too_low.max(initial=0)))
 
 
-def _commonest_endings(vocabulary: DataFrame, own_units: pa.Array, limit: int) -> pa.Array:
-    own = vocabulary.sparkSession.createDataFrame(pa.table({"word": own_units}))
-    endings = (
-        vocabulary.join(F.broadcast(own), "word", "left_anti")
-        .groupBy(F.right("word", F.lit(ENDING_LETTERS)).alias("ending"))
-        .agg(F.sum("uses").alias("uses"))
-        .where(F.col("uses") >= MIN_UNIT_COUNT)
-    )
-    rows = endings.orderBy(F.desc("uses"), "ending").limit(limit).collect()
-    return pa.array([row.ending for row in rows], pa.string())
+def _units(counted: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, int]:
+    """The `unit` of each word, that of each `ending` which has one, and that of all the rest.
 
+    Units are numbered from the boundary on by falling use, with the rest last.
+    """
+    often = F.col("uses") >= MIN_UNIT_COUNT
+    rarer = counted.where(~often).withColumn("ending", _ending())
+    endings = rarer.groupBy("ending").agg(F.sum("uses").alias("uses"))
+    units = store(counted.unionByName(endings, allowMissingColumns=True).where(often))
+    units = with_surrogate_key(units, "unit", [F.desc("uses"), "word", "ending"], store=store)
+    other_unit = units.count() + 1
 
-def _unit_pairs(texts: DataFrame, units: Units) -> np.ndarray:
-    """How often each unit is followed by each, summed first within tasks and then by pair."""
-    size = len(units)
+    endings = units.select("ending", "unit").dropna()
+    rarer = skew_safe_join(rarer, endings, "ending", how="left").fillna({"unit": other_unit})
+    members = units.dropna(subset="word").unionByName(rarer).drop("ending")
+    return store(members), endings, other_unit
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uses = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for words, sizes in map(split_words, bounded_batches(batch["text"])):
-                coded = words.dictionary_encode()
-                run = _with_boundaries(units.of(coded.dictionary)[coded.indices.to_numpy()], sizes)
-                np.add.at(uses, run[:-1] * size + run[1:], 1)
-        seen = np.flatnonzero(uses)
-        yield pa.record_batch([seen, uses[seen]], ["pair", "uses"])
 
-    return _totals(texts.mapInArrow(count, "pair long, uses long"), size * size).reshape(size, size)
+def _unit_pairs(
+    texts: DataFrame, members: DataFrame, sent: Column, layout: Layout, store: Store
+) -> DataFrame:
+    """How often each unit is followed by each, as rows of `PAIR_COUNTS`.
+
+    Pairs of words that are `sent` are counted where the texts lie. The other words are joined.
+    """
+    unit_of_word = members.select("word", "unit")
+    common = members.where(sent).toArrow()
+    common_words = common["word"].combine_chunks()
+    common_units = np.append(common["unit"].to_numpy(), _PENDING)
+
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
+        for batch in batches:
+            for words, sizes in map(split_words, bounded_batches(batch["text"], 2 * BATCH_BYTES)):
+                units = common_units[_places(words, common_words)]
+                yield _with_boundaries(units, sizes), words.filter(units == _PENDING)
+
+    def count_settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, _ in runs(batches):
+            settled = _settled(run)
+            yield from layout.count_pairs(run[:-1][settled], run[1:][settled])
+
+    def list_pending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run, words in runs(batches):
+            at = np.flatnonzero(run == _PENDING)
+            following = words.take(pa.array(np.arange(len(at)) + 1, mask=run[at + 1] != _PENDING))
+            columns = dict(word=words, before=run[at - 1], after=run[at + 1], following=following)
+            yield pa.record_batch(columns)
+
+    def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _PAIR_BATCHES_AT_ONCE)):
+            firsts, seconds = pa.Table.from_batches(some).columns
+            yield from layout.count_pairs(firsts.to_numpy(), seconds.to_numpy())
+
+    rare = texts.mapInArrow(list_pending, "word string, before long, after long, following string")
+    rare = store(skew_safe_join(rare, unit_of_word, "word").drop("word"))
+    twice_rare = rare.select(F.col("unit").alias("before"), F.col("following").alias("word"))
+    joined = (
+        skew_safe_join(twice_rare.dropna(), unit_of_word, "word")
+        .select("before", "unit")
+        .union(rare.where(F.col("before") != _PENDING).select("before", "unit"))
+        .union(rare.where(F.col("after") != _PENDING).select("unit", "after"))
+    )
+    settled = texts.mapInArrow(count_settled, PAIR_COUNTS)
+    return settled.union(joined.mapInArrow(count_joined, PAIR_COUNTS))
 
 
-def _words_per_unit(vocabulary: DataFrame, units: Units) -> np.ndarray:
-    unit = over_texts("word", "long", lambda: lambda words: pa.array(units.of(words), pa.int64()))
-    return _totals(vocabulary.select(unit, F.lit(1)), len(units))
+def _ending() -> Column:
+    return F.right("word", F.lit(ENDING_LETTERS))
 
 
-def _totals(counts: DataFrame, size: int) -> np.ndarray:
-    """From rows of a number below `size` and a count, the total count of each number."""
-    summed = counts.toDF("number", "count").groupBy(F.col("number").cast("int")).sum("count")
-    totals = np.zeros(size)
-    for batch in summed.toArrow().to_batches():
-        totals[batch[0].to_numpy()] = batch[1].to_numpy()
-    return totals
+def _settled(run: np.ndarray) -> np.ndarray:
+    """For each two values in a row, whether neither is pending."""
+    return (run[:-1] != _PENDING) & (run[1:] != _PENDING)
 
 
 def _with_boundaries(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -1,74 +1,326 @@
-"""Exchange clustering for a class bigram model (Kneser and Ney, 1993).
+"""Exchange clustering for a class bigram model (Kneser and Ney, 1993), spread over tasks.
 
-Each unit in turn is taken out of its class and put into the class where it makes the training text
-likeliest. The likelihood depends only on the counts of class pairs, so a move is judged from the
-unit's own counts and never lowers it.
+Each unit is taken out of its class and put into the class where it makes the training text
+likeliest. The likelihood depends only on the counts of class pairs, so a move is judged from those
+and from the classes that stand before and after the unit.
+
+Units are dealt into blocks, whose number grows with the corpus. The counts of a block's pairs stay
+where they are, and between sweeps the blocks tell each other the classes of the units that they
+share a pair with. Only the counts of class pairs are ever gathered in one place.
 """
 
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.llm.batches import offsets_of, owners_of
+from tillhouse.operators.lineage import Store, scratch_space, scratch_table
 
 # The unit that stands between texts. It has a class to itself, with the same number.
 BOUNDARY = 0
 
+PAIR_COUNTS = "block long, pairs binary, uses binary"
+_BLOCKS = "block long, first long, sizes binary, neighbours binary, uses binary, wanted binary"
+_NOTICES = "block long, sender long, classes binary"
+_MOST_JUDGED_AT_ONCE = 512
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The numbers below `units`, dealt in turn into `blocks`."""
+
+    units: int
+    blocks: int
+
+    @property
+    def depth(self) -> int:
+        """The most units that a block has."""
+        return -(-self.units // self.blocks)
+
+    @property
+    def places(self) -> int:
+        return self.blocks * self.depth
+
+    def units_of(self, block: int) -> np.ndarray:
+        return np.arange(block, self.units, self.blocks)
+
+    def count_pairs(self, firsts: np.ndarray, seconds: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Rows of `PAIR_COUNTS`, in which each pair is counted for the blocks of both its units."""
+        a, b = (unit % self.blocks * self.depth + unit // self.blocks for unit in (firsts, seconds))
+        both_ways = np.concatenate([2 * a * self.places + b, (2 * b + 1) * self.places + a])
+        pairs, uses = np.unique(both_ways, return_counts=True)
+        blocks, pairs = np.divmod(pairs, 2 * self.depth * self.places)
+        rows = [
+            dict(block=block, pairs=_packed(np.diff(pairs[at], prepend=0)), uses=_packed(uses[at]))
+            for block, at in _runs(blocks)
+        ]
+        if rows:
+            yield pa.RecordBatch.from_pylist(rows)
+
+
+def exchange_classes(
+    pairs: DataFrame, layout: Layout, classes: int, max_sweeps: int = 20
+) -> tuple[DataFrame, np.ndarray]:
+    """The `class` of each `unit`, and how often each class is followed by each.
+
+    `pairs` holds rows of `layout.count_pairs`. Classes are numbered from 1 to `classes`. The first
+    units, which should be the most frequent, start in one each, and all others in the last. Sweeps
+    end when no unit moves.
+    """
+    spark, nothing = pairs.sparkSession, F.lit(_packed(np.arange(0)))
+    every_block = spark.range(layout.blocks, numPartitions=1).select("id", nothing, nothing)
+    grouped = pairs.union(every_block).groupBy("block")
+    blocks = grouped.applyInArrow(lambda rows: _summed(rows, layout), _BLOCKS)
+    # Kept with their partitioning, so that a sweep shuffles classes and no pairs.
+    blocks = blocks.repartition(layout.blocks, "block").persist(StorageLevel.DISK_ONLY)
+    try:
+        with scratch_space(spark) as store:
+            clustering = _Clustering(blocks, layout, classes, store)
+            for _ in range(max_sweeps):
+                if not clustering.sweep():
+                    break
+            return scratch_table(clustering.unit_classes()), clustering.counts
+    finally:
+        blocks.unpersist()
+
+
+class _Clustering:
+    """The classes so far, as a table of what each block knows of them, and their pair counts."""
+
+    def __init__(self, blocks: DataFrame, layout: Layout, classes: int, store: Store):
+        def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                own = np.minimum(layout.units_of(row["block"]), classes)
+                yield from _notices(row, own, layout).to_batches()
+
+        self._blocks, self._layout, self._size, self._store = blocks, layout, classes + 1, store
+        self._notices = store(blocks.select("block", "wanted").mapInArrow(start, _NOTICES))
+        self.counts = self._class_pairs(self._notices)
+
+    def sweep(self, movers: range | None = None) -> bool:
+        """Let every unit of some blocks, by default all, choose its class. Tells if any moved.
+
+        Blocks do not see each other's moves. Should those clash, so that the text becomes no
+        likelier, they are dropped and each half of the blocks has a turn of its own.
+        """
+        movers, counts = movers or range(self._layout.blocks), self.counts
+
+        def move(block: _Block) -> pa.Table:
+            moves = block.sweep(counts.copy()) if block.number in movers else 0
+            notices = block.notices()
+            return notices.append_column("moves", pa.repeat(moves, len(notices)))
 
-def exchange_classes(pairs: np.ndarray, classes: int, max_sweeps: int = 20) -> np.ndarray:
-    """The class of each unit, given how often each unit is followed by each.
+        notices = self._store(self._over_blocks(self._notices, move, f"{_NOTICES}, moves long"))
+        new_counts = self._class_pairs(notices)
+        if _gain(counts, new_counts - counts) > 0:
+            self._notices, self.counts = notices, new_counts
+            return True
+        if len(movers) == 1 or notices.where("moves > 0").isEmpty():
+            return False
+        return self.sweep(movers[::2]) | self.sweep(movers[1::2])
 
-    Classes are numbered from 1 to `classes`. The most frequent units start in one each, and all
-    others in the last. Sweeps end when no unit moves.
+    def unit_classes(self) -> DataFrame:
+        return self._over_blocks(self._notices, _Block.unit_classes, "unit long, class long")
+
+    def _class_pairs(self, notices: DataFrame) -> np.ndarray:
+        cells = self._over_blocks(
+            notices, partial(_Block.class_pairs, size=self._size), "cell long, uses double"
+        )
+        summed = cells.groupBy("cell").sum("uses").toArrow()
+        counts = np.zeros((self._size, self._size))
+        counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
+        return counts
+
+    def _over_blocks(self, notices: DataFrame, compute: Callable, returns: str) -> DataFrame:
+        layout = self._layout
+        both = self._blocks.groupBy("block").cogroup(notices.groupBy("block"))
+        return both.applyInArrow(lambda rows, told: compute(_Block(rows, told, layout)), returns)
+
+
+class _Block:
+    """Some units, the most frequent first, each with the units after it and then those before it.
+
+    `neighbours` are places in `class_of`, where the block's own units stand from `first` on.
     """
-    totals = pairs.sum(axis=1)
-    units = [unit for unit in np.argsort(-totals, kind="stable") if unit != BOUNDARY]
-    class_of = np.full(len(pairs), BOUNDARY)
-    class_of[units] = np.minimum(np.arange(len(units)) + 1, classes)
-    counts = class_pairs(pairs, class_of, classes)
-
-    for _ in range(max_sweeps):
-        before = class_of.copy()
-        for unit in units:
-            _move(unit, pairs, class_of, counts)
-        if (class_of == before).all():
-            break
-    return class_of
-
-
-def class_pairs(pairs: np.ndarray, class_of: np.ndarray, classes: int) -> np.ndarray:
-    """How often each class is followed by each."""
-    members = np.eye(classes + 1)[class_of]
-    return members.T @ pairs @ members
-
-
-def _move(unit: int, pairs: np.ndarray, class_of: np.ndarray, counts: np.ndarray) -> None:
-    """Put one unit into its best class, and update the `counts` of class pairs."""
-    home, with_itself = class_of[unit], pairs[unit, unit]
-    after = np.bincount(class_of, pairs[unit], len(counts))
-    before = np.bincount(class_of, pairs[:, unit], len(counts))
-    after[home] -= with_itself
-    before[home] -= with_itself
-
-    def book(target: int, sign: int) -> None:
-        counts[target] += sign * after
-        counts[:, target] += sign * before
-        counts[target, target] += sign * with_itself
-
-    book(home, -1)
-    diagonal = counts.diagonal()
+
+    def __init__(self, rows: pa.Table, notices: pa.Table, layout: Layout):
+        (self.row,), self.layout = rows.to_pylist(), layout
+        self.number, self.first = self.row["block"], self.row["first"]
+        self.sizes, self.neighbours, self.uses = (
+            _unpacked(self.row[name]) for name in ("sizes", "neighbours", "uses")
+        )
+        self.offsets = offsets_of(self.sizes)
+        told = notices.sort_by("sender")["classes"].to_pylist()
+        self.class_of = np.concatenate([_unpacked(classes) for classes in told], dtype=np.int32)
+        self.own = self.class_of[self.first : self.first + len(self.sizes) // 2]
+
+    def notices(self) -> pa.Table:
+        return _notices(self.row, self.own, self.layout)
+
+    def unit_classes(self) -> pa.Table:
+        units = self.layout.units_of(self.number)
+        return pa.table({"unit": units, "class": self.own.astype(np.int64)})
+
+    def class_pairs(self, size: int) -> pa.Table:
+        """The counts of class pairs, over the pairs that begin with one of the block's units."""
+        # The units that stand before are counted in a spare row.
+        rows = np.column_stack([self.own, np.full(len(self.own), size)]).ravel()
+        cells = np.repeat(rows * size, self.sizes)
+        cells += self.class_of.take(self.neighbours)
+        uses = np.bincount(cells, self.uses)[: size * size].astype(float)
+        return pa.table({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
+
+    def sweep(self, counts: np.ndarray) -> int:
+        """Put each unit into its best class, and tell how many moved.
+
+        Frequent units go one by one. Rarer ones change the counts less, and go in longer runs.
+        """
+        before, start = self.own.copy(), 0
+        while start < len(self.own):
+            end = min(start + 1 + start // 16, start + _MOST_JUDGED_AT_ONCE, len(self.own))
+            self._move(start, end, counts)
+            start = end
+        return int((self.own != before).sum())
+
+    def _move(self, start: int, end: int, counts: np.ndarray) -> None:
+        """Move a run of units and update `counts`. If their moves clash, the run is halved."""
+        size, home = len(counts), self.own[start:end]
+        at = slice(self.offsets[2 * start], self.offsets[2 * end])
+        rows, uses = owners_of(self.sizes[2 * start : 2 * end]), self.uses[at].astype(float)
+        neighbours = self.neighbours[at].astype(np.int64)
+        around = np.bincount(rows * size + self.class_of[neighbours], uses, 2 * len(home) * size)
+        after, before = around.astype(float).reshape(-1, 2, size).swapaxes(0, 1)
+
+        neighbours -= self.first + start
+        inner = np.flatnonzero((neighbours >= 0) & (neighbours < len(home)))
+        inner = inner[rows[inner] % 2 == 0]
+        firsts, seconds, uses = rows[inner] // 2, neighbours[inner], uses[inner]
+        with_itself = np.bincount(firsts, uses * (firsts == seconds), len(home))
+
+        best = _best_classes(home, after, before, with_itself, counts)
+        if (best == home).all():
+            return
+        shift = np.eye(size)[best] - np.eye(size)[home]
+        change = shift.T @ after + before.T @ shift + (shift[firsts].T * uses) @ shift[seconds]
+        if _gain(counts, change) > 0:
+            counts += change
+            home[:] = best
+        elif len(home) > 1:
+            self._move(start, (start + end) // 2, counts)
+            self._move((start + end) // 2, end, counts)
+
+
+def _best_classes(
+    home: np.ndarray,
+    after: np.ndarray,
+    before: np.ndarray,
+    with_itself: np.ndarray,
+    counts: np.ndarray,
+) -> np.ndarray:
+    """The best class of each unit if it alone moves, given its uses with each class either side."""
+    size, with_itself = len(counts), with_itself[:, None]
+    at_home = np.eye(size, dtype=bool)[home]
+    uses = after.sum(axis=1, keepdims=True)
+    after, before = after - at_home * with_itself, before - at_home * with_itself
+    # Taking a unit out changes only the row and the column of its class.
+    row = counts[home] - after - at_home * (before + with_itself)
+    column = counts.T[home] - before - at_home * (after + with_itself)
+    diagonal = np.where(at_home, row, counts.diagonal())
+
+    def one_side(table: np.ndarray, added: np.ndarray, along: np.ndarray, across: np.ndarray):
+        # Most units have the same few small counts, whose growth is worked out once.
+        cases = np.where(at_home, 0, added).astype(np.int64) * size + np.arange(size)
+        distinct, case = np.unique(cases, return_inverse=True)
+        grown = _growth(table.T[distinct % size], (distinct // size)[:, None])
+        gains = _growth(across, added[at_home][:, None])
+        for of_class in case.reshape(cases.shape).T:
+            gains += grown.take(of_class, axis=0)
+        gains[at_home] = _growth(along, added).sum(axis=1)
+        return gains
+
     gains = (
-        _growth(counts, after).sum(axis=1)
-        + _growth(counts.T, before).sum(axis=1)
+        one_side(counts, after, row, column)
+        + one_side(counts.T, before, column, row)
         # The cell of a class with itself takes row, column and repeats at once.
-        + _growth(diagonal, after + before + with_itself)
-        - _growth(diagonal, after)
+        + _growth(diagonal + after, before + with_itself)
         - _growth(diagonal, before)
-        - 2 * _growth(counts.sum(axis=1) + before, after.sum() + with_itself)
+        - 2 * _growth(counts.sum(axis=1) - at_home * uses, uses)
+    )
+    gains[:, BOUNDARY] = -np.inf
+    stays = (home == BOUNDARY) | np.isclose(gains.max(axis=1), gains[at_home], rtol=1e-9)
+    return np.where(stays, home, gains.argmax(axis=1))
+
+
+def _summed(rows: pa.Table, layout: Layout) -> pa.Table:
+    """One row of `_BLOCKS` from all of a block's `PAIR_COUNTS`.
+
+    `wanted` lists for each block which units of this one it has pairs with.
+    """
+    block = rows["block"][0].as_py()
+    pairs = np.concatenate([_unpacked(d.as_py()).cumsum(dtype=np.int64) for d in rows["pairs"]])
+    uses = np.concatenate([_unpacked(d.as_py()) for d in rows["uses"]])[pairs.argsort()]
+    pairs.sort()
+    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
+    uses = _packed(np.add.reduceat(uses, starts, dtype=np.int64))
+    sides, pairs = np.divmod(pairs[starts], layout.places)
+
+    own = block * layout.depth + np.arange(len(layout.units_of(block)))
+    known = np.union1d(pairs, own)
+    wanted = np.union1d(pairs - pairs % layout.depth + sides // 2, own)
+    summed = dict(
+        block=block,
+        first=int(known.searchsorted(block * layout.depth)),
+        sizes=_packed(np.bincount(sides, minlength=2 * len(own))),
+        neighbours=_packed(known.searchsorted(pairs)),
+        uses=uses,
+        wanted=_packed(np.diff(wanted, prepend=0)),
     )
-    gains[BOUNDARY] = -np.inf
-    if not np.isclose(gains.max(), gains[home], rtol=1e-9):
-        class_of[unit] = gains.argmax()
-    book(class_of[unit], 1)
+    return pa.Table.from_pylist([summed])
+
+
+def _notices(row: dict, own: np.ndarray, layout: Layout) -> pa.Table:
+    """For each block, those of one block's `own` classes that it needs."""
+    blocks, units = np.divmod(_unpacked(row["wanted"]).cumsum(dtype=np.int64), layout.depth)
+    return pa.Table.from_pylist(
+        [
+            dict(block=block, sender=row["block"], classes=_packed(own[units[at]]))
+            for block, at in _runs(blocks)
+        ]
+    )
+
+
+def _gain(counts: np.ndarray, change: np.ndarray) -> float:
+    """How much the log likelihood grows with a change in the counts of class pairs."""
+    return _growth(counts, change).sum() - 2 * _growth(counts.sum(axis=1), change.sum(axis=1)).sum()
 
 
 def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     """How much n log n grows when `added` is added to the counts."""
     grown = counts + added
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
+
+
+def _runs(numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct one of some sorted whole numbers, and where it stands."""
+    for start, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
+        yield int(numbers[start]), slice(start, end)
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """Whole numbers, compressed with their bytes of equal weight side by side."""
+    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
+    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
+    return np.stack(list(planes), axis=1).ravel().view(f"<u{data[0]}")
