@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support import as_text, frame, write_extract
 from tillhouse.functions.money import MONEY
-from tillhouse.sources import warehouse as storage
 from tillhouse.sources.extract import Extract
 from tillhouse.sources.folders import LockHeld
 from tillhouse.sources.reports import control_totals
@@ -76,8 +75,7 @@ def test_an_append_is_applied_once_per_load_id(warehouse, rows):
     assert as_text(warehouse.read_before(NOTES, "2024/03.a")) == []
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_PER_REWRITE", 2)
+def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(warehouse, rows):
     warehouse.upsert(KEYED, rows(("a", 1), ("a", 2), ("b", 3), (None, 4)), "start")
     for step in range(5):
         warehouse.upsert(KEYED, rows(("a", step), (None, step)), f"step {step}")
@@ -86,18 +84,30 @@ def test_an_upsert_replaces_all_rows_of_its_keys_across_rewrites(warehouse, rows
         assert len(warehouse.folders(KEYED)) <= 3
 
 
-def test_small_upserts_are_folded_without_rewriting_the_table(spark, warehouse, rows, monkeypatch):
-    monkeypatch.setattr(storage, "UPSERTS_PER_REWRITE", 2)
+def test_an_upsert_rewrites_only_the_buckets_that_it_touches(spark, warehouse, rows):
     warehouse.upsert(KEYED, spark.range(20_000).selectExpr("id", "id AS amount"), "start")
-    (base,) = warehouse.folders(KEYED)
     for step in range(5):
+        before = set(warehouse.folders(KEYED))
         warehouse.upsert(KEYED, rows(("9", -step - 1), (str(step), -1)), f"step {step}")
-    assert warehouse.folders(KEYED)[0] == base and len(warehouse.folders(KEYED)) == 2
+        after, superseded = set(warehouse.folders(KEYED)), set(warehouse.superseded_folders(KEYED))
+        assert 1 <= len(before - after) == len(after - before) <= 2 < len(after)
+        assert all({old, os.path.dirname(old)} & superseded for old in before - after)
+        assert not any({live, os.path.dirname(live)} & superseded for live in after)
+    assert spark.read.parquet(*after).count() == 20_000
+    assert as_text(warehouse.read_load(KEYED, "step 1")) == ["1 -1.00", "9 -2.00"]
+    earlier = warehouse.read_before(KEYED, "step 1")
+    assert as_text(earlier.where("amount < 0")) == ["0 -1.00", "9 -1.00"]
     changed = [f"{step} -1.00" for step in range(5)] + ["9 -5.00"]
     assert as_text(warehouse.read(KEYED).where("amount < 0")) == changed
     assert warehouse.read(KEYED).count() == 20_000
 
 
+def test_a_keyed_table_that_was_stored_without_buckets_is_refused(warehouse, rows):
+    warehouse.append(Table(KEYED.name, KEYED.columns), rows(("a", 1)), "1")
+    with pytest.raises(ValueError, match="not in key buckets"):
+        warehouse.read(KEYED)
+
+
 def test_appends_and_upserts_are_not_mixed(warehouse, rows):
     with pytest.raises(ValueError, match="must be upserted"):
         warehouse.append(KEYED, rows(), "1")

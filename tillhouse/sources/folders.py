@@ -60,10 +60,6 @@ class Folder:
         if self.has(new_name) or not self._files.rename(self._child(name), self._child(new_name)):
             raise OSError(f"{self._child(name)} cannot be renamed to {new_name}")
 
-    def size(self) -> int:
-        """The bytes of all files in the folder and below."""
-        return self._files.getContentSummary(self._path).getLength()
-
     @contextmanager
     def temporary_child(self) -> Iterator[str]:
         """The path of a newly made subfolder, which is removed when the block ends."""

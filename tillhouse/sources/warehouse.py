@@ -3,6 +3,9 @@
 Overwriting Parquet in place leaves readers with no table if the job dies, and cannot read the
 table it replaces. So every write goes to a new folder, `<layer>/<table>/load=<number>`, and counts
 only once an empty file in `_loads` names it. A table is its last full load and the loads since.
+
+A table with a merge key is partitioned by a hash of that key. An upsert writes the buckets that it
+touches anew, so each bucket is read from the last load that has it.
 """
 
 import uuid
@@ -14,24 +17,26 @@ from itertools import takewhile
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import shared_folder
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import TEXT, Table, conform
+from tillhouse.sources.tables import FLAG, TEXT, Table, conform
 
 LAYERS = ("raw", "silver", "semantic", "audit")
 
-# An upsert writes only its own rows. After this many, the next one folds them into one load, or
-# into a new full load once they have grown to half of the last.
-UPSERTS_PER_REWRITE = 16
+# Part of the stored layout: a table must be read with the number that it was written with.
+KEY_BUCKETS = 16
 
 # A run that has not renewed its lock for this long is taken to have died.
 LOCK_LEASE = timedelta(minutes=15)
 
-_FULL, _FOLDED, _PART = "full", "folded", "part"
+_FULL, _PART = "full", "part"
+_BUCKET = "key_bucket"
+# True in the rows that an upsert only carried over with their bucket.
+_CARRIED = "_carried"
 
 
 class _Load(NamedTuple):
@@ -97,8 +102,12 @@ class Warehouse:
         return self._rows(table, earlier)
 
     def read_load(self, table: Table, load_id: str) -> DataFrame:
-        """The rows that one append added."""
-        return self._rows(table, [load for load in self._loads(table) if load.load_id == load_id])
+        """The rows that one append or upsert was given."""
+        loads = [load for load in self._loads(table) if load.load_id == load_id]
+        rows = self._scan(table, self._folders(table, loads))
+        if table.merge_key:
+            rows = rows.where(F.col(_CARRIED).isNull())
+        return rows.select(*table.columns)
 
     def load_ids(self, table: Table) -> list[str]:
         """The ids of the table's loads, oldest first."""
@@ -128,37 +137,40 @@ class Warehouse:
         if any(load.load_id == load_id for load in loads):
             return
         rows = conform(rows, table)
-        current = _current(loads)
-        if len(current) <= UPSERTS_PER_REWRITE:
-            self._write(table, rows, _PART, load_id)
-            return
-
-        base, *upserts = (Folder(self.spark, folder).size() for folder in self.folders(table))
-        extent, folded = (_FULL, current) if 2 * sum(upserts) >= base else (_FOLDED, current[1:])
-        keys = rows.select(*table.merge_key).distinct()
-        kept = skew_safe_join(
-            self._rows(table, folded), keys, *table.merge_key, how="left_anti", match_nulls=True
-        )
-        self._write(table, kept.unionByName(rows), extent, load_id)
+        self.confirm()
+        # Staged, the rows are computed once and cannot stray from the buckets found for them.
+        with Folder(self.spark, self._path(table)).temporary_child() as staging:
+            rows.write.parquet(f"{staging}/rows")
+            rows = self.spark.read.schema(table.schema).parquet(f"{staging}/rows")
+            numbers = rows.select(_bucket(table)).distinct().collect()
+            touched = {f"{_BUCKET}={number}" for (number,) in numbers}
+            buckets = self._buckets(table, loads)
+            stored = self._scan(table, [buckets[name] for name in buckets if name in touched])
+            keys = rows.select(*table.merge_key).distinct()
+            kept = skew_safe_join(stored, keys, *table.merge_key, how="left_anti", match_nulls=True)
+            kept = kept.select(*table.columns, F.lit(True).alias(_CARRIED))
+            self._write(table, kept.unionByName(rows, allowMissingColumns=True), _PART, load_id)
 
     def folders(self, table: Table) -> list[str]:
         """The Parquet folders that make up the table now."""
-        return [self._load_path(table, load.number) for load in _current(self._loads(table))]
+        return self._folders(table, self._loads(table))
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Folders of replaced loads and failed writes.
+        """Folders of replaced loads, replaced buckets and failed writes.
 
         They are never removed here, as a reader may still be scanning them. Expiring them is left
         to the owner's retention policy.
         """
-        current = [load.number for load in _current(self._loads(table))]
-        names = Folder(self.spark, self._path(table)).names()
-        numbers = [name.removeprefix("load=") for name in names if name.startswith("load=")]
-        return [
-            self._load_path(table, number)
-            for number in numbers
-            if current and number < current[-1] and number not in current
-        ]
+        loads = self._loads(table)
+        current = set(self._folders(table, loads))
+        superseded = []
+        for name in Folder(self.spark, self._path(table)).names():
+            path = f"{self._path(table)}/{name}"
+            if loads and "load=" < name < f"load={loads[-1].number}" and path not in current:
+                names = Folder(self.spark, path).names()
+                buckets = {f"{path}/{child}" for child in names if child.startswith(_BUCKET)}
+                superseded += sorted(buckets - current) if buckets & current else [path]
+        return superseded
 
     def register(self, tables: Iterable[Table]) -> None:
         """Let Spark SQL query tables without a merge key by name, as in `FROM silver.fact_sales`.
@@ -177,31 +189,45 @@ class Warehouse:
     def _write(self, table: Table, rows: DataFrame, extent: str, load_id: str) -> None:
         # The random part keeps a retry out of the folder that a failed attempt left.
         number = f"{len(self._loads(table)) + 1:08d}-{uuid.uuid4().hex[:8]}"
+        partitions = table.partition_by
+        if table.merge_key:
+            partitions = (_BUCKET, *partitions)
+            rows = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", *partitions)
         self.confirm()
-        rows.write.partitionBy(*table.partition_by).parquet(self._load_path(table, number))
+        rows.write.partitionBy(*partitions).parquet(self._load_path(table, number))
         self.confirm()
         self._markers(table).mark(f"{number}.{extent}.{quote(load_id, safe='')}")
 
     def _rows(self, table: Table, loads: list[_Load]) -> DataFrame:
-        loads = _current(loads)
-        if not loads:
-            # The filter lets the optimizer see that there are no rows, and drop joins to them.
-            return self.spark.createDataFrame([], table.schema).where(F.lit(False))
-
-        rows = self._scan(table, loads)
-        if table.merge_key and len(loads) > 1:
-            # Scanned on their own, small upserts are seen to be small and spare the rest a shuffle.
-            upserted = self._scan(table, loads[1:])
-            newest = upserted.groupBy(*table.merge_key).agg(F.max("load").alias("newest_load"))
-            rows = skew_safe_join(rows, newest, *table.merge_key, how="left", match_nulls=True)
-            rows = rows.where(F.col("load") == F.coalesce("newest_load", "load"))
-        return rows.select(*table.columns)
+        return self._scan(table, self._folders(table, loads)).select(*table.columns)
 
-    def _scan(self, table: Table, loads: list[_Load]) -> DataFrame:
-        reader = self.spark.read.schema(table.schema.add("load", TEXT))
-        folders = [self._load_path(table, load.number) for load in loads]
+    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+        schema = table.schema.add(_CARRIED, FLAG).add("load", TEXT)
+        if not folders:
+            # The filter lets the optimizer see that there are no rows, and drop joins to them.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
+        reader = self.spark.read.schema(schema)
         return reader.option("basePath", self._path(table)).parquet(*folders)
 
+    def _folders(self, table: Table, loads: list[_Load]) -> list[str]:
+        if table.merge_key:
+            return sorted(self._buckets(table, loads).values())
+        return [self._load_path(table, load.number) for load in _current(loads)]
+
+    def _buckets(self, table: Table, loads: list[_Load]) -> dict[str, str]:
+        """The newest folder of each bucket, by its name."""
+        newest = {}
+        for load in reversed(_current(loads)):
+            path = self._load_path(table, load.number)
+            for name in Folder(self.spark, path).names():
+                if name.startswith(_BUCKET):
+                    newest.setdefault(name, f"{path}/{name}")
+                elif not name.startswith(("_", ".")):
+                    raise ValueError(f"{path} is not in key buckets; load {table.name} afresh")
+            if len(newest) == KEY_BUCKETS:
+                break
+        return newest
+
     def _loads(self, table: Table) -> list[_Load]:
         markers = (name.split(".", 2) for name in self._markers(table).names())
         return [_Load(number, extent, unquote(load_id)) for number, extent, load_id in markers]
@@ -216,10 +242,11 @@ class Warehouse:
         return f"{self.root}/{table.name.replace('.', '/')}"
 
 
+def _bucket(table: Table) -> Column:
+    return F.pmod(F.xxhash64(*table.merge_key), F.lit(KEY_BUCKETS))
+
+
 def _current(loads: list[_Load]) -> list[_Load]:
-    """The last full load and all that follow it, but for those that a later one has folded in."""
-    current = []
-    for load in loads:
-        superseded_from = {_FULL: 0, _FOLDED: 1, _PART: len(current)}[load.extent]
-        current[superseded_from:] = [load]
-    return current
+    """The last full load and all that follow it."""
+    full = [place for place, load in enumerate(loads) if load.extent == _FULL]
+    return loads[max(full, default=0) :]
