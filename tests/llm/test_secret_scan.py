@@ -32,7 +32,7 @@ def by_pattern(text: str) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 16),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in kinds
         for match in re.finditer(pattern, text)
         if len(match[group]) >= length
@@ -59,6 +59,12 @@ def test_pattern_spans_equal_a_plain_search(spark, tmp_path):
     assert all(sum(row[column] for row in rows) > 3 for column in (1, 2, 3))
 
 
+def test_an_assignment_spans_its_keyword_and_is_judged_by_its_value(spark, tmp_path):
+    texts = ['😀 Token = "0123456789abcdef"', "password=elevenchars", "my_apikey:twelve.chars"]
+    rows = jobs.secret_spans(spark, write_corpus(tmp_path, documents=enumerate(texts))).collect()
+    assert [row.spans for row in sorted(rows)] == ["assign:2:27,hex:11:27", "", "assign:3:22"]
+
+
 def test_random_strings_are_found_without_a_keyword(spark):
     chance = random.Random(8)
     alphabets = [ascii_letters + digits + "+/", ascii_lowercase + digits]
