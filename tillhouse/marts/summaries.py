@@ -1,7 +1,9 @@
 """The rows of each mart, from the facts and dimensions of the star schema.
 
 Facts are aggregated before they are joined wherever the result allows it, so that a best seller
-or a guest account reaches the join as a single row.
+or a guest account reaches the join as a single row. Amounts are summed apart from the orders behind
+them where they would otherwise be shuffled with nearly every line. That gives the same figures,
+since the order key of a line stands for exactly one row of the orders fact.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY, mean, percentage, ratio, total
 from tillhouse.marts.tables import MEAN_DAYS
+from tillhouse.operators.joins import broadcast_if_small
 
 # Lifetime value tiers with the spend from which each applies, and the tier below them all.
 VALUE_TIERS = {"Gold": 5000, "Silver": 2000, "Bronze": 500}
@@ -31,28 +34,21 @@ def daily_sales_summary(
 
     In `avg_order_value` an order weighs as much as it has lines that day, unless `order_grain`.
     """
-    order_days = (
-        _on_calendar(sales, "sale_date_key", dates, "full_date")
-        .groupBy("order_key", "full_date")
-        .agg(
-            F.count("*").alias("lines"),
-            F.sum("quantity").alias("quantity"),
-            F.sum(F.col("quantity") * F.col("unit_price")).alias("gross"),
-            F.sum("net_amount").alias("net"),
-        )
+    lines = _on_calendar(sales, "sale_date_key", dates, "full_date")
+    selling = lines.groupBy("full_date").agg(
+        F.sum("quantity").alias("total_quantity"),
+        F.sum(F.col("quantity") * F.col("unit_price")).cast(MONEY).alias("gross_revenue"),
+        total("net_amount").alias("net_revenue"),
     )
-    weight = F.lit(1) if order_grain else F.col("lines")
-    return (
-        order_days.join(orders.select("order_key", "total_amount"), "order_key")
+    order_days = lines.select("order_key", "full_date")
+    values = (
+        (order_days.distinct() if order_grain else order_days)
+        .join(orders.select("order_key", "total_amount").hint("merge"), "order_key")
         .groupBy("full_date")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum("quantity").alias("total_quantity"),
-            F.sum("gross").cast(MONEY).alias("gross_revenue"),
-            total("net").alias("net_revenue"),
-            ratio(F.sum(weight * F.col("total_amount")), F.sum(weight)).alias("avg_order_value"),
-        )
+        .agg(ratio(F.sum("total_amount"), F.count("*")).alias("avg_order_value"))
     )
+    ordering = _count_orders(lines, ["full_date"], "total_orders")
+    return ordering.join(selling, "full_date").join(values, "full_date")
 
 
 def weekly_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
@@ -73,16 +69,15 @@ def weekly_sales(sales: DataFrame, dates: DataFrame) -> DataFrame:
 
 def monthly_revenue(sales: DataFrame, dates: DataFrame, products: DataFrame) -> DataFrame:
     """Orders, units and revenue per sale month of the calendar and category of the product."""
-    return (
-        _on_calendar(sales, "sale_date_key", dates, "year", "month", "month_name")
-        .join(products.select("product_key", "category"), "product_key")
-        .groupBy("year", "month", "month_name", "category")
-        .agg(
-            F.count_distinct("order_key").alias("total_orders"),
-            F.sum("quantity").alias("total_quantity"),
-            total("net_amount").alias("net_revenue"),
-        )
-    )
+    month = ["year", "month", "month_name"]
+    categories = broadcast_if_small(products.select("product_key", "category"))
+    return _count_orders(
+        _on_calendar(sales, "sale_date_key", dates, *month).join(categories, "product_key"),
+        [*month, "category"],
+        "total_orders",
+        total_quantity=F.sum("quantity"),
+        net_revenue=F.sum("net_amount"),
+    ).withColumn("net_revenue", F.zeroifnull("net_revenue").cast(MONEY))
 
 
 def customer_lifetime_value(orders: DataFrame, customers: DataFrame, dates: DataFrame) -> DataFrame:
@@ -109,10 +104,10 @@ def top_products(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum("quantity").alias("total_quantity_sold"),
         total("net_amount").alias("total_revenue"),
         mean("unit_price").alias("avg_unit_price"),
-        F.count_distinct("order_key").alias("order_count"),
     )
+    ordering = _count_orders(sales, ["product_key"], "order_count")
     names = products.select("product_key", "product_id", "product_name", "category")
-    return names.join(selling, "product_key")
+    return names.join(selling.join(ordering, "product_key"), "product_key")
 
 
 def store_performance(
@@ -129,7 +124,7 @@ def store_performance(
     weight = F.lit(1) if order_grain else F.coalesce("lines", F.lit(1))
     revenue = F.sum(weight * F.col("total_amount"))
     trading = (
-        orders.join(lines, "order_key", "left")
+        orders.join(lines.hint("merge"), "order_key", "left")
         .groupBy("store_key")
         .agg(
             F.count("*").alias("total_orders"),
@@ -185,7 +180,21 @@ def sales_vs_purchases(
         .withColumn("gross_margin", (F.col("revenue") - F.col("cost")).cast(MONEY))
         .withColumn("margin_pct", F.coalesce(margin_pct, F.lit(0)))
     )
-    return months.join(products.select("product_key", "product_name", "category"), "product_key")
+    names = broadcast_if_small(products.select("product_key", "product_name", "category"))
+    return months.join(names, "product_key")
+
+
+def _count_orders(lines: DataFrame, groups: list[str], name: str, **sums: Column) -> DataFrame:
+    """Per group: the exact number of distinct order keys as `name`, and aggregates that add up.
+
+    The keys are bits in words of 64, so a task sends one row for all orders that share a word.
+    """
+    key = F.col("order_key")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+    words = lines.groupBy(*groups, F.shiftright(key, 6)).agg(
+        F.bit_count(F.bit_or(bit)).alias(name), *(value.alias(n) for n, value in sums.items())
+    )
+    return words.groupBy(*groups).agg(_units(name).alias(name), *(F.sum(n).alias(n) for n in sums))
 
 
 def _on_calendar(facts: DataFrame, day_key: str, dates: DataFrame, *parts: str) -> DataFrame:

@@ -16,6 +16,23 @@ CELL_ROWS = 500
 
 _MOST_TASKS = 50_000
 
+# The most that `broadcast_if_small` sends, and what a row takes in memory besides its text.
+BROADCAST_BYTES = 128 << 20
+_ROW_BYTES = 48
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """A few columns of a stored table, marked for broadcast if they fit into `BROADCAST_BYTES`.
+
+    Use it where the other side is many times larger, so that shuffling that costs far more than
+    Spark's own threshold assumes. A session that has turned broadcasts off gets none.
+    """
+    if lookup.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return lookup
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
+    size = lookup.agg(F.sum(sum(texts, F.lit(_ROW_BYTES)))).first()[0] or 0
+    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+
 
 def skew_safe_join(
     rows: DataFrame, other: DataFrame, *keys: str, how: str = "inner", match_nulls: bool = False

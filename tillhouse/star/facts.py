@@ -4,8 +4,11 @@ A row whose id a dimension lacks drops out. Repeated rows all stay. A fact's own
 no particular order, which spares the largest tables a sort. The rows wait in `staging` while they
 are counted for it.
 
-No join is hinted, because every dimension grows with the data. Spark broadcasts those that it
-finds small, and splits the hot keys of the others, for which they should be stored tables.
+Every dimension grows with the data, so it is broadcast only while it is found small. Spark splits
+the hot keys of the others, for which they should be stored tables.
+
+Orders and lines both end with a merge join on the order id. So the lines of neighbouring order keys
+lie together, which makes them cheap to store and to count by order.
 """
 
 from datetime import datetime
@@ -14,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import date_key, days_between
-from tillhouse.operators.joins import many_to_many_join, skew_safe_join
+from tillhouse.operators.joins import broadcast_if_small, many_to_many_join
 from tillhouse.operators.lineage import Store, scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
 from tillhouse.quality.cleanse import clean_orders, clean_purchases, clean_sales
@@ -31,14 +34,14 @@ def fact_orders(
     staging: Store = scratch_table,
 ) -> DataFrame:
     """One row per clean order. `item_count` counts its raw lines, rejected ones included."""
-    line_counts = sales.groupBy("order_id").agg(F.count("*").alias("item_count"))
+    line_counts = staging(sales.groupBy("order_id").agg(F.count("*").alias("item_count")))
     keyed = (
-        clean_orders(orders, as_of)
+        _dated(clean_orders(orders, as_of), "order_date")
         .join(stores.select("store_id", "store_key"), "store_id")
-        .join(customers.select("customer_id", "customer_key"), "customer_id")
+        .join(broadcast_if_small(customers.select("customer_id", "customer_key")), "customer_id")
     )
-    counted = skew_safe_join(keyed, line_counts, "order_id", how="left").fillna({"item_count": 0})
-    return _numbered(counted, FACT_ORDERS, "order_date", staging)
+    counted = keyed.join(line_counts.hint("merge"), "order_id", "left").fillna({"item_count": 0})
+    return _numbered(counted, FACT_ORDERS, staging)
 
 
 def fact_sales(
@@ -50,12 +53,13 @@ def fact_sales(
 ) -> DataFrame:
     """One row per clean line and fact row of its order. The store is the line's own."""
     keyed = (
-        clean_sales(sales)
+        _dated(clean_sales(sales), "sale_date")
         .join(stores.select("store_id", "store_key"), "store_id")
-        .join(products.select("product_id", "product_key"), "product_id")
+        .join(broadcast_if_small(products.select("product_id", "product_key")), "product_id")
     )
-    booked = many_to_many_join(keyed, order_facts.select("order_id", "order_key"), "order_id")
-    return _numbered(booked, FACT_SALES, "sale_date", staging)
+    order_keys = order_facts.select("order_id", "order_key").hint("merge")
+    booked = many_to_many_join(keyed, order_keys, "order_id")
+    return _numbered(booked, FACT_SALES, staging)
 
 
 def fact_purchases(
@@ -67,17 +71,21 @@ def fact_purchases(
 ) -> DataFrame:
     """One row per clean purchase of a known product for a known store, with its delivery days."""
     keyed = (
-        clean_purchases(purchases)
+        _dated(clean_purchases(purchases), "purchase_date")
         .join(stores.select("store_id", "store_key"), "store_id")
         .join(suppliers.select("supplier_id", "supplier_key"), "supplier_id")
-        .join(products.select("product_id", "product_key"), "product_id")
+        .join(broadcast_if_small(products.select("product_id", "product_key")), "product_id")
         .withColumn("delivery_days", days_between("purchase_date", "actual_delivery"))
     )
-    return _numbered(keyed, FACT_PURCHASES, "purchase_date", staging)
+    return _numbered(keyed, FACT_PURCHASES, staging)
+
+
+def _dated(rows: DataFrame, event_time: str) -> DataFrame:
+    """Add the date key. Taken before the joins, it keeps the full time out of their shuffles."""
+    return rows.withColumn(f"{event_time}_key", date_key(event_time))
 
 
-def _numbered(rows: DataFrame, fact: Table, event_time: str, staging: Store) -> DataFrame:
-    """The fact's columns but for the load time, with its date key and its own key added."""
-    dated = rows.withColumn(f"{event_time}_key", date_key(event_time))
-    narrow = dated.select(*fact.columns_except(fact.id_column, "loaded_at"))
+def _numbered(rows: DataFrame, fact: Table, staging: Store) -> DataFrame:
+    """The fact's columns but for the load time, with its own key added."""
+    narrow = rows.select(*fact.columns_except(fact.id_column, "loaded_at"))
     return with_surrogate_key(narrow, fact.id_column, store=staging)
