@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import MONEY
 from tillhouse.marts import tables
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import broadcast_if_small, union_all
 from tillhouse.sources.tables import DAY, TEXT, Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.star.build import with_business_ids
 from tillhouse.star.tables import DIM_PRODUCT
 
 MART_CHANGES = Table(
@@ -55,7 +54,8 @@ def _changes(mart: Table, old: Warehouse, new: Warehouse) -> DataFrame:
     def side(warehouse: Warehouse, name: str) -> DataFrame:
         rows = warehouse.read(mart)
         if mart is tables.SALES_VS_PURCHASES:
-            rows = with_business_ids(warehouse, rows, [DIM_PRODUCT])
+            ids = warehouse.read(DIM_PRODUCT).select("product_key", "product_id")
+            rows = rows.join(broadcast_if_small(ids), "product_key")
         return rows.select(identity.alias("identity"), F.struct(*compared).alias(name))
 
     before, after = F.col("old"), F.col("new")

@@ -54,6 +54,7 @@ CUSTOMER_LIFETIME_VALUE = Table(
         refreshed_at=TIME,
     ),
     control="total_spend",
+    compact=True,
 )
 
 TOP_PRODUCTS = Table(
@@ -121,6 +122,7 @@ SALES_VS_PURCHASES = Table(
         refreshed_at=TIME,
     ),
     control="gross_margin",
+    compact=True,
 )
 
 MARTS = (

@@ -28,6 +28,7 @@ RAW_ORDERS = Table(
     ),
     required=("order_id",),
     control="total_amount",
+    compact=True,
 )
 
 RAW_SALES = Table(
@@ -49,6 +50,7 @@ RAW_SALES = Table(
     ),
     required=("sale_id",),
     control="net_amount",
+    compact=True,
 )
 
 RAW_PURCHASES = Table(
@@ -71,6 +73,7 @@ RAW_PURCHASES = Table(
     ),
     required=("purchase_id",),
     control="total_cost",
+    compact=True,
 )
 
 RAW_TABLES = (RAW_ORDERS, RAW_SALES, RAW_PURCHASES)

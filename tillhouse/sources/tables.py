@@ -21,6 +21,15 @@ TIME = T.TimestampNTZType()
 _STAMPS = ("ingested_at", "logged_at", "loaded_at", "refreshed_at")
 _FLAGS = ("is_current", "is_active")
 
+# Version 2 stores ids, keys and times as differences, which leaves little of them to compress.
+COMPACT_PARQUET = {
+    "compression": "zstd",
+    "parquet.writer.version": "v2",
+    # Lines repeat their order just often enough for a dictionary to be chosen over differences.
+    "parquet.enable.dictionary#order_id": "false",
+    "parquet.enable.dictionary#order_key": "false",
+}
+
 
 class SchemaError(ValueError):
     """Rows lack a column that their table declares."""
@@ -37,6 +46,8 @@ class Table:
         control: the amount whose sum is reported after a load.
         merge_key: the columns by which an upsert replaces rows.
         partition_by: columns that become folders.
+        compact: whether to store it as `COMPACT_PARQUET`. Spark judges a join side by its files,
+            so a join to such a table should say whether it may be broadcast.
     """
 
     name: str
@@ -45,6 +56,7 @@ class Table:
     control: str | None = None
     merge_key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    compact: bool = False
 
     @property
     def schema(self) -> T.StructType:

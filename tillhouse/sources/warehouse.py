@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import shared_folder
 from tillhouse.sources.folders import Folder
-from tillhouse.sources.tables import FLAG, TEXT, Table, conform
+from tillhouse.sources.tables import COMPACT_PARQUET, FLAG, TEXT, Table, conform
 
 LAYERS = ("raw", "silver", "semantic", "audit")
 
@@ -193,8 +193,9 @@ class Warehouse:
         if table.merge_key:
             partitions = (_BUCKET, *partitions)
             rows = rows.withColumn(_BUCKET, _bucket(table)).hint("rebalance", *partitions)
+        writer = rows.write.options(**COMPACT_PARQUET) if table.compact else rows.write
         self.confirm()
-        rows.write.partitionBy(*partitions).parquet(self._load_path(table, number))
+        writer.partitionBy(*partitions).parquet(self._load_path(table, number))
         self.confirm()
         self._markers(table).mark(f"{number}.{extent}.{quote(load_id, safe='')}")
 

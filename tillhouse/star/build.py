@@ -78,7 +78,8 @@ def with_business_ids(warehouse: Warehouse, rows: DataFrame, parents: Iterable[T
     columns = rows.columns
     for parent in parents:
         key, business_id, *_ = parent.columns
-        rows = rows.join(warehouse.read(parent).select(key, business_id), key)
+        ids = warehouse.read(parent).select(key, business_id)
+        rows = rows.join(ids.hint("merge") if parent.compact else ids, key)
         columns.insert(columns.index(key) + 1, business_id)
     return rows.select(*columns)
 

@@ -43,7 +43,7 @@ def wide_sales(star: TableSource) -> DataFrame:
     sale_month = F.substring_index(F.col("sale_day").cast("string"), "-", 2)
     return (
         star.read(FACT_SALES)
-        .join(orders, "order_key")
+        .join(orders.hint("merge"), "order_key")
         .join(star.read(DIM_PRODUCT), "product_key")
         .join(star.read(DIM_STORE), "store_key")
         .withColumn("sale_day", sale_day)

@@ -92,6 +92,7 @@ FACT_ORDERS = Table(
         loaded_at=TIME,
     ),
     control="total_amount",
+    compact=True,
 )
 
 FACT_SALES = Table(
@@ -110,6 +111,7 @@ FACT_SALES = Table(
         loaded_at=TIME,
     ),
     control="net_amount",
+    compact=True,
 )
 
 FACT_PURCHASES = Table(
@@ -129,6 +131,7 @@ FACT_PURCHASES = Table(
         loaded_at=TIME,
     ),
     control="total_cost",
+    compact=True,
 )
 
 DIMENSIONS = (DIM_DATE, DIM_CUSTOMER, DIM_PRODUCT, DIM_SUPPLIER, DIM_STORE)
