@@ -45,13 +45,16 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession) -> Iterator[Store]:
-    """Yields a function like `scratch_table`, whose tables are removed when the block ends."""
+def scratch_space(spark: SparkSession, **options: str) -> Iterator[Store]:
+    """Yields a function like `scratch_table`, whose tables are removed when the block ends.
+
+    `options` are those of the Parquet writer.
+    """
     with Folder(spark, shared_folder(spark)).temporary_child() as folder:
-        yield lambda rows: _written_under(folder, rows)
+        yield lambda rows: _written_under(folder, rows, **options)
 
 
-def _written_under(parent: str, rows: DataFrame) -> DataFrame:
+def _written_under(parent: str, rows: DataFrame, **options: str) -> DataFrame:
     folder = f"{parent}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

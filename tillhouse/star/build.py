@@ -10,7 +10,7 @@ from tillhouse.operators.lineage import scratch_space
 from tillhouse.operators.parallel import run_together
 from tillhouse.settings import CALENDAR_DAYS
 from tillhouse.sources.schemas import RAW_ORDERS, RAW_PURCHASES, RAW_SALES
-from tillhouse.sources.tables import Table, TableSource
+from tillhouse.sources.tables import COMPACT_PARQUET, Table, TableSource
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.star import dimensions, facts
 from tillhouse.star.tables import (
@@ -61,7 +61,7 @@ def build_star(
             return
         build, raw_tables = fact_recipes[table]
         inputs = [*map(raw, raw_tables), *map(warehouse.read, PARENTS[table])]
-        with scratch_space(warehouse.spark) as staging:
+        with scratch_space(warehouse.spark, **COMPACT_PARQUET) as staging:
             warehouse.replace(table, build(*inputs, staging=staging), as_of)
 
     wanted = _with_parents(tables)
