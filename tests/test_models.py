@@ -1,6 +1,7 @@
 """Models are accurate on held-out rows, learn nothing from those rows, and always answer."""
 
 import math
+import re
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 from statistics import fmean, median
@@ -246,6 +247,29 @@ def test_recommendations_are_the_exact_top_of_all_unbought_products(recommended)
         assert [unbought[row.product_id] for row in found] == pytest.approx(best)
 
 
+def test_suggestions_travel_as_pages_unless_a_customer_has_very_many_products(
+    spark, monkeypatch, capsys
+):
+    monkeypatch.setattr(recommendations, "MOST_HELD_IN_ONE_TASK", 2)
+    baskets = {"few": "a", "many": "acd", "x": "ab", "y": "ab", "z": "ab", "other": "e"}
+    orders = [dict(order_id=name, customer_id=name) for name in baskets]
+    line = dict(store_id="S", quantity=1, net_amount="1", sale_date="2025-03-01")
+    lines = [line | dict(order_id=o, product_id=p) for o, own in baskets.items() for p in own]
+    found = recommendations.product_recommendations(
+        table_of(spark, RAW_ORDERS, orders), table_of(spark, RAW_SALES, lines), APRIL.date()
+    )
+    found.explain("formatted")
+    paged = r"listed#\d+\]\nArguments: hashpartitioning\(customer_id#\d+, \d+\)"
+    assert re.search(paged, capsys.readouterr().out)
+
+    rows = sorted(found.collect())
+    for customer, expected in {"few": "bcde", "many": "be"}.items():
+        own = [row for row in rows if row.customer_id == customer]
+        scores = [3 / 6 + 0.5 * 1 / 15] + [1 / 6] * (len(expected) - 1)
+        assert [row.product_id for row in own] == list(expected)
+        assert [row.score for row in own] == pytest.approx(scores)
+
+
 def test_recommendations_beat_popularity(spark, data_dir):
     source = str(data_dir / "sf0.1")
     before, after = defaultdict(set), defaultdict(set)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.baskets.items import basket_count, baskets_per_product
 from tillhouse.baskets.pairs import frequent_pairs, with_product_baskets
-from tillhouse.operators.joins import skew_safe_join
+from tillhouse.operators.joins import broadcast_if_small, skew_safe_join, union_all
 from tillhouse.operators.lineage import scratch_table
 from tillhouse.operators.ordering import SumBefore, over_ordered_groups, with_surrogate_key
+from tillhouse.operators.parallel import partitions_for
 from tillhouse.quality.cleanse import bookable_lines
 
 # How much what sells together counts against a product's popularity with everyone.
@@ -23,6 +24,12 @@ PRIOR_BASKETS = 10
 # A product's owners are salted into one group for every so many of its baskets.
 BASKETS_PER_SALT = 20_000
 
+# A customer with more products than this, such as a guest account, is scored by many tasks.
+MOST_HELD_IN_ONE_TASK = 500
+
+# An offer is a short list of products for a customer, each to score `keenness` times its strength.
+_OFFER = ("customer_id", "keenness", "listed")
+
 
 def product_recommendations(
     orders: DataFrame, sales: DataFrame, cut_off: date, places: int = 10
@@ -43,18 +50,36 @@ def product_recommendations(
         skew_safe_join(lines.select("order_id", "product_id").distinct(), buyers, "order_id")
     )
     items = scratch_table(bought.select(F.col("order_id").alias("basket"), "product_id").distinct())
-    chart = _popularity_chart(items, page_size=2 * places)
-    owned = scratch_table(skew_safe_join(_holdings(bought), chart, "product_id"))
-
     all_baskets = max(basket_count(items), 1)
-    by_popularity = (F.col("keenest") * (F.col("baskets") / all_baskets)).alias("score")
-    popular = _popular(owned, chart, places).select("customer_id", "product_id", by_popularity)
+    chart = _popularity_chart(items, all_baskets, page_size=2 * places)
+    chart_places = broadcast_if_small(chart.select("product_id", "page"))
+    owned = scratch_table(skew_safe_join(_holdings(bought), chart_places, "product_id"))
+    chart_pages = scratch_table(chart.groupBy("page").agg(_listed("product_id")))
+    rankings = _rankings(items, all_baskets, 2 * places)
+
+    def offers(own: DataFrame) -> DataFrame:
+        # A product that is listed without a strength is ruled out.
+        no_strength = F.lit(None).cast("double").alias("strength")
+        bans = own.withColumn("listed", F.array(F.struct("product_id", no_strength)))
+        kinds = [_suggested(own, rankings, places), _popular(own, chart_pages, places), bans]
+        return union_all(kind.select(*_OFFER) for kind in kinds)
+
+    # Offers reach their customer's task as whole pages, and are scored there with no more shuffle.
+    few = F.col("held") <= MOST_HELD_IN_ONE_TASK
+    tasks = partitions_for(owned.sparkSession, owned.count() * 2 * places)
+    gathered = offers(owned.where(few)).repartition(tasks, "customer_id")
+    return _best(gathered, places).unionByName(_best(offers(owned.where(~few)), places))
+
+
+def _best(offers: DataFrame, places: int) -> DataFrame:
+    """Each customer's products with the highest scores, but for those that are ruled out."""
     unbought = (
-        _suggested(owned, _rankings(items, all_baskets, 2 * places), places)
-        .unionByName(popular)
-        .unionByName(owned, allowMissingColumns=True)
+        offers.select("customer_id", "keenness", F.inline("listed"))
         .groupBy("customer_id", "product_id")
-        .agg(F.max("score").alias("score"), F.count("keenness").alias("owned"))
+        .agg(
+            F.max(F.col("keenness") * F.col("strength")).alias("score"),
+            F.count_if(F.isnull("strength")).alias("owned"),
+        )
         .where(F.col("owned") == 0)
     )
 
@@ -65,18 +90,23 @@ def product_recommendations(
     return chosen.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _popularity_chart(items: DataFrame, page_size: int) -> DataFrame:
-    """Each product's `baskets`, and its `page` when products are listed from the most popular."""
+def _listed(product: str) -> Column:
+    """Aggregate: the products of one page with their strengths."""
+    return F.collect_list(F.struct(F.col(product).alias("product_id"), "strength")).alias("listed")
+
+
+def _popularity_chart(items: DataFrame, all_baskets: int, page_size: int) -> DataFrame:
+    """Each product's share of all baskets as its `strength`, and its `page` from the top."""
     by_popularity = [F.desc("baskets"), "product_id"]
     ranked = with_surrogate_key(baskets_per_product(items), "rank", by_popularity, start=0)
-    return ranked.select("product_id", "baskets", F.floor(F.col("rank") / page_size).alias("page"))
+    share = (F.col("baskets") / all_baskets).alias("strength")
+    return ranked.select("product_id", share, F.floor(F.col("rank") / page_size).alias("page"))
 
 
 def _holdings(bought: DataFrame) -> DataFrame:
     """Each customer's products with their `keenness`, its maximum, and how many are `held`."""
-    products = bought.groupBy("customer_id", "product_id").agg(
-        F.sqrt(F.count("*")).alias("keenness")
-    )
+    keenness = F.sqrt(F.count("*")).alias("keenness")
+    products = scratch_table(bought.groupBy("customer_id", "product_id").agg(keenness))
     totals = products.groupBy("customer_id").agg(
         F.max("keenness").alias("keenest"), F.count("*").alias("held")
     )
@@ -84,7 +114,7 @@ def _holdings(bought: DataFrame) -> DataFrame:
 
 
 def _rankings(items: DataFrame, all_baskets: int, page_size: int) -> DataFrame:
-    """The products that each product suggests beyond their popularity, by `page` of `strength`."""
+    """The products that each product suggests beyond their popularity, `listed` by `page`."""
 
     def rule(given: str, then: str) -> Column:
         beyond_luck = F.col("pair_baskets") - LUCKY_BASKETS
@@ -101,7 +131,8 @@ def _rankings(items: DataFrame, all_baskets: int, page_size: int) -> DataFrame:
     rules = pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a"))))
     strongest_first = [F.desc("strength"), "suggested"]
     ranked = over_ordered_groups(rules, ["product_id"], strongest_first, place=SumBefore(F.lit(1)))
-    return scratch_table(ranked.withColumn("page", F.floor(F.col("place") / page_size)))
+    page = F.floor(F.col("place") / page_size).alias("page")
+    return scratch_table(ranked.groupBy("product_id", "salts", page).agg(_listed("suggested")))
 
 
 def _suggested(owned: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
@@ -118,26 +149,20 @@ def _suggested(owned: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
         .withColumn("salt", F.pmod(F.xxhash64("customer_id"), F.col("salts")))
     )
     pages = rankings.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
-    return skew_safe_join(readers, pages.drop("salts"), "product_id", "page", "salt").select(
-        "customer_id",
-        F.col("suggested").alias("product_id"),
-        (F.col("keenness") * F.col("strength")).alias("score"),
-    )
+    return skew_safe_join(readers, pages.drop("salts"), "product_id", "page", "salt")
 
 
-def _popular(owned: DataFrame, chart: DataFrame, places: int) -> DataFrame:
+def _popular(owned: DataFrame, chart_pages: DataFrame, places: int) -> DataFrame:
     """Enough of the most popular products for each customer to lack `places` of them.
 
     A page of the chart has twice that many. Everyone gets the first page, and also the page after
     each one of which they own more than half.
     """
     # The first page is one short list. Joining to it would bring all customers to one key.
-    first_page = chart.where("page = 0").agg(F.collect_list(F.struct("product_id", "baskets")))
-    customer = ["customer_id", "keenest"]
+    first_page = chart_pages.where("page = 0").select("listed")
+    customer = ["customer_id", F.col("keenest").alias("keenness")]
     customers = owned.select(*customer).distinct().withColumn("listed", first_page.scalar())
 
     crowded = owned.groupBy(*customer, "page").count().where(F.col("count") > places)
-    further = skew_safe_join(crowded.withColumn("page", F.col("page") + 1), chart, "page")
-    return customers.select(*customer, F.inline("listed")).union(
-        further.select(*customer, "product_id", "baskets")
-    )
+    further = skew_safe_join(crowded.withColumn("page", F.col("page") + 1), chart_pages, "page")
+    return customers.unionByName(further.select(*_OFFER))
