@@ -19,6 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
+from tillhouse.llm import exchange
 from tillhouse.llm.class_model import ENDING_LETTERS, MIN_UNIT_COUNT, fit_class_model, score_texts
 from tillhouse.llm.exchange import BOUNDARY, PAIR_COUNTS, Layout, exchange_classes
 
@@ -89,6 +90,34 @@ def test_no_single_move_improves_the_clustering(spark, blocks):
             assert likelihood(moved) <= likelihood(found) + 1e-6
 
 
+@pytest.mark.parametrize("words", [40, 50_000])
+def test_bounds_spare_work_and_change_no_move(monkeypatch, words):
+    chance, layout, size = np.random.default_rng(9), Layout(401, 1), CLASSES + 1
+    units = 1 + np.arange(words) % CLASSES + CLASSES * chance.integers(100, size=words)
+    text = np.array([BOUNDARY, *units, units[-1], BOUNDARY])
+    rows = exchange._summed(pa.Table.from_batches(layout.count_pairs(text[:-1], text[1:])), layout)
+    start = exchange._notices(rows.to_pylist()[0], np.minimum(np.arange(401), CLASSES), layout)
+    best_classes, judged = exchange._best_classes, []
+
+    def watched(home, *others):
+        judged[-1] += len(home)
+        return best_classes(home, *others)
+
+    def history() -> list[list[int]]:
+        judged.append(0)
+        block, found = exchange._Block(rows, start, layout), []
+        for _ in range(10):
+            cells, uses = block.class_pairs(size).columns
+            block.sweep(np.bincount(cells, uses, size * size).reshape(size, size))
+            found.append(block.own.tolist())
+        return found
+
+    monkeypatch.setattr(exchange, "_best_classes", watched)
+    bounded = history()
+    monkeypatch.setattr(exchange, "_may_move", lambda home, *_: np.full(len(home), True))
+    assert bounded == history() and judged[0] < judged[1] / 2
+
+
 def test_the_classes_are_the_parts_of_speech(classes_of):
     found = [set(classes_of(part)) for part in PARTS_OF_SPEECH]
     assert [len(classes) for classes in found] == [1, 1, 1] and len(set.union(*found)) == 3

@@ -205,7 +205,10 @@ class _Block:
         firsts, seconds, uses = rows[inner] // 2, neighbours[inner], uses[inner]
         with_itself = np.bincount(firsts, uses * (firsts == seconds), len(home))
 
-        best = _best_classes(home, after, before, with_itself, counts)
+        best, judged = home.copy(), (with_itself > 0) | _may_move(home, after, before, counts)
+        if judged.any():
+            parts = (part[judged] for part in (home, after, before, with_itself))
+            best[judged] = _best_classes(*parts, counts)
         if (best == home).all():
             return
         shift = np.eye(size)[best] - np.eye(size)[home]
@@ -218,6 +221,27 @@ class _Block:
             self._move((start + end) // 2, end, counts)
 
 
+def _may_move(
+    home: np.ndarray, after: np.ndarray, before: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    """False where no other class can suit a unit better, provided it never follows itself.
+
+    Adding d to a count n adds between d (1 + log n) and d * d / n more than that to n log n. These
+    bounds take only a few matrix products, and after the first sweep they settle most units.
+    """
+    cells, units = np.maximum(counts, 1), np.arange(len(home))
+    # The cell of a class with itself changes on both sides, which at most doubles its slack.
+    logs, weights = np.log(cells), (1 + np.eye(len(counts))) / cells
+    log_sizes = np.log(np.maximum(counts.sum(axis=1), 1 / np.e))
+    linear = after @ (logs.T - 2 * log_sizes) + before @ logs
+    slack = after**2 @ weights.T + before**2 @ weights
+    moved = 2 * after.sum(axis=1, keepdims=True)
+    # Where d is positive the excess is at most half that, and at most d log(1 + d) for any n.
+    at_most = linear + np.minimum(slack / 2, moved * np.log1p(moved))
+    at_most[units, home] = at_most[:, BOUNDARY] = -np.inf
+    return at_most.max(axis=1) > linear[units, home] - slack[units, home]
+
+
 def _best_classes(
     home: np.ndarray,
     after: np.ndarray,
