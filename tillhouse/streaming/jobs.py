@@ -35,8 +35,9 @@ def stream_daily_sales(
     spark: SparkSession, source: str, target: str | None = None, as_of: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """Keep daily units and revenue per channel from a stream of lines and the orders at rest."""
-    warehouse, at_rest = Warehouse(spark, target), Extract(spark, source).read(RAW_ORDERS)
-    follow = partial(sales.follow_daily_sales, orders=at_rest, as_of=as_of)
+    warehouse, extract = Warehouse(spark, target), Extract(spark, source)
+    at_rest, delivery_id = extract.read(RAW_ORDERS), extract.delivery_id(RAW_ORDERS)
+    follow = partial(sales.follow_daily_sales, orders=at_rest, as_of=as_of, delivery_id=delivery_id)
     backfill(warehouse, source, as_of, follow, RAW_SALES)
     return warehouse.read(sales.DAILY_CHANNEL_SALES)
 

@@ -12,11 +12,11 @@ from tillhouse.functions.money import MONEY
 from tillhouse.ingest.till_messages import QUARANTINED_MESSAGES, parse_messages
 from tillhouse.ingest.verdicts import ACCEPTED
 from tillhouse.operators.joins import skew_safe_join
-from tillhouse.operators.lineage import materialize, scratch_space
+from tillhouse.operators.lineage import materialize
 from tillhouse.operators.parallel import run_together
 from tillhouse.quality.cleanse import bookable_lines, booked_orders, clean_sales
 from tillhouse.sources.schemas import RAW_SALES
-from tillhouse.sources.tables import DAY, LONG, TEXT, TIME, Table
+from tillhouse.sources.tables import DAY, INT, LONG, TEXT, TIME, Table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.sinks import add_to_totals, first_arrivals_sink, warehouse_sink
 
@@ -36,7 +36,14 @@ DAILY_CHANNEL_SALES = Table(
 )
 
 # All that the daily sales need of the orders, sorted by id so that a range of ids is a few files.
-ORDER_CHANNELS = Table("live.order_channels", dict(order_id=TEXT, channel=TEXT, copies=LONG))
+ORDER_CHANNELS = Table(
+    "live.delivered_order_channels", dict(order_id=TEXT, channel=TEXT, copies=LONG, delivery_no=INT)
+)
+# Each batch's lines, kept for the orders that come after the `deliveries` which it has seen.
+ORDER_DAYS = Table(
+    "live.order_days", dict(order_id=TEXT, full_date=DAY, **_TOTALS, deliveries=INT)
+)
+_ORDERS_LOAD = "orders-"
 
 
 def land_distinct_sales(warehouse: Warehouse, sales: DataFrame) -> DataStreamWriter:
@@ -69,15 +76,38 @@ def follow_store_revenue(warehouse: Warehouse, messages: DataFrame) -> DataStrea
 
 
 def follow_daily_sales(
-    warehouse: Warehouse, sales: DataFrame, orders: DataFrame, as_of: datetime
+    warehouse: Warehouse,
+    sales: DataFrame,
+    orders: DataFrame,
+    as_of: datetime,
+    delivery_id: str | None = None,
 ) -> DataStreamWriter:
     """Keep units and revenue per calendar day and channel, for lines of the `orders` at rest.
 
     The orders are read once, here. A batch looks up only the range of order ids that it names.
+    With a `delivery_id` they are added, once, to the earlier orders, and count for earlier lines
+    too. Without one they replace those orders for the lines to come.
     """
     counts = booked_orders(orders, as_of).groupBy("order_id", "channel").count()
-    lookup = counts.withColumnRenamed("count", "copies").orderBy("order_id")
-    channels = warehouse.replace(ORDER_CHANNELS, lookup)
+    number = F.lit(len(warehouse.load_ids(ORDER_CHANNELS)))
+    lookup = counts.withColumnRenamed("count", "copies").withColumn("delivery_no", number)
+    if delivery_id is None:
+        warehouse.replace(ORDER_CHANNELS, lookup.orderBy("order_id"))
+    else:
+        warehouse.append(ORDER_CHANNELS, lookup.orderBy("order_id"), _ORDERS_LOAD + delivery_id)
+    channels, deliveries = warehouse.read(ORDER_CHANNELS), warehouse.load_ids(ORDER_CHANNELS)
+
+    def book(known: DataFrame, order_days: DataFrame, load_id: str) -> None:
+        per_copy = {name: F.col(name) * F.col("copies") for name in _TOTALS}
+        amounts = skew_safe_join(known, order_days, "order_id").withColumns(per_copy)
+        add_to_totals(warehouse, DAILY_CHANNEL_SALES, load_id, amounts)
+
+    if warehouse.load_ids(ORDER_DAYS):
+        booked = set(warehouse.load_ids(DAILY_CHANNEL_SALES))
+        for delivery_no, late in enumerate(deliveries[1:], start=1):
+            if late.startswith(_ORDERS_LOAD) and late not in booked:
+                earlier = warehouse.read(ORDER_DAYS).where(F.col("deliveries") <= delivery_no)
+                book(warehouse.read_load(ORDER_CHANNELS, late), earlier, late)
 
     def store(batch: DataFrame, load_id: str) -> None:
         order_days = (
@@ -89,14 +119,15 @@ def follow_daily_sales(
                 F.sum("quantity").alias("total_quantity"),
                 F.sum("net_amount").alias("net_revenue"),
             )
+            .withColumn("deliveries", F.lit(len(deliveries)))
         )
-        with scratch_space(warehouse.spark) as scratch:
-            order_days = scratch(order_days)
-            first, last = order_days.agg(F.min("order_id"), F.max("order_id")).first()
-            in_range = channels.where(F.col("order_id").between(first, last))
-            per_copy = {name: F.col(name) * F.col("copies") for name in _TOTALS}
-            amounts = skew_safe_join(in_range, order_days, "order_id").withColumns(per_copy)
-            add_to_totals(warehouse, DAILY_CHANNEL_SALES, load_id, amounts)
+        warehouse.append(ORDER_DAYS, order_days, load_id)
+        # A repeated batch goes by the deliveries that it saw first. Later ones have booked it.
+        order_days = warehouse.read_load(ORDER_DAYS, load_id)
+        bounds = order_days.agg(F.min("order_id"), F.max("order_id"), F.max("deliveries"))
+        first, last, seen = bounds.first()
+        in_range = channels.where(F.col("order_id").between(first, last))
+        book(in_range.where(F.col("delivery_no") < seen), order_days, load_id)
 
     needed = ["order_id", "product_id", "store_id", "quantity", "net_amount", "sale_date"]
     return warehouse_sink(warehouse, sales.select(*needed), "daily_sales", store)
