@@ -19,7 +19,7 @@ from tests.llm.support import (
     with_clashing_columns,
     words_of,
 )
-from tillhouse.llm import exchange
+from tillhouse.llm import class_model, exchange
 from tillhouse.llm.class_model import ENDING_LETTERS, MIN_UNIT_COUNT, fit_class_model, score_texts
 from tillhouse.llm.exchange import BOUNDARY, PAIR_COUNTS, Layout, exchange_classes
 
@@ -118,6 +118,94 @@ def test_bounds_spare_work_and_change_no_move(monkeypatch, words):
     assert bounded == history() and judged[0] < judged[1] / 2
 
 
+def class_counts(text: np.ndarray, class_of: np.ndarray, size: int) -> np.ndarray:
+    run = class_of[text]
+    return np.bincount(run[:-1] * size + run[1:], minlength=size**2).reshape(size, size) * 1.0
+
+
+def log_likelihood(counts: np.ndarray) -> float:
+    cells, sizes = (n * np.log(np.maximum(n, 1)) for n in (counts, counts.sum(axis=1)))
+    return cells.sum() - 2 * sizes.sum()
+
+
+def test_blocks_that_clash_read_their_pairs_only_to_choose_new_moves(spark, monkeypatch):
+    units, size, layout = 81, 6, Layout(81, 6)
+    text = np.array([BOUNDARY, *np.random.default_rng(3).zipf(1.1, 4000) % units, BOUNDARY])
+    expected, choices = np.minimum(np.arange(units), size - 1), []
+
+    def likelihood(class_of: np.ndarray) -> float:
+        return log_likelihood(class_counts(text, class_of, size))
+
+    def sweep_by_hand(movers: range, new_choice: bool = True) -> bool:
+        choices.extend([len(movers)] * new_choice)
+        together = expected.copy()
+        for own in map(layout.units_of, movers):
+            alone = expected
+            for unit in own[own != BOUNDARY]:
+                tried = (np.where(np.arange(units) == unit, to, alone) for to in range(1, size))
+                alone = max(alone, *tried, key=likelihood)
+            together[own] = alone[own]
+        if likelihood(together) > likelihood(expected):
+            expected[:] = together
+            return True
+        if len(movers) == 1 or (together == expected).all():
+            return False
+        return sweep_by_hand(movers[::2], new_choice=False) | sweep_by_hand(movers[1::2])
+
+    while sweep_by_hand(range(layout.blocks)):
+        pass
+    assert min(choices) < layout.blocks / 2
+
+    reads, over_blocks = spark.sparkContext.accumulator(0), exchange._Clustering._over_blocks
+
+    def watched(clustering, which, compute, returns):
+        return over_blocks(clustering, which, lambda block: reads.add(1) or compute(block), returns)
+
+    monkeypatch.setattr(exchange._Clustering, "_over_blocks", watched)
+    counted = pa.Table.from_batches(layout.count_pairs(text[:-1], text[1:]))
+    classes, steps = exchange_classes(spark.createDataFrame(counted, PAIR_COUNTS), layout, size - 1)
+    assert [row["class"] for row in sorted(classes.collect())] == expected.tolist()
+    assert (steps == class_counts(text, expected, size)).all()
+    # Besides, each block is read for the first counts and for the result.
+    assert reads.value == sum(choices) + 2 * layout.blocks
+
+
+@pytest.mark.parametrize("repeats", [1, 10**7])
+def test_bounds_in_single_precision_never_rule_out_the_best_class(repeats):
+    chance, units, size = np.random.default_rng(2), 300, 9
+    # Three kinds of unit mostly take turns. Each has two classes to choose from, and one is empty.
+    text = np.cumsum(chance.random(20_000) < 0.9) % 3 + 3 * (chance.zipf(1.2, 20_000) % 100)
+    text, home = np.append(text, text[0]), 1 + (np.arange(units) + (chance.random(units) < 0.1)) % 6
+    pairs, members = repeats * class_counts(text, np.arange(units), units), np.eye(size)[home]
+    counts, others = members.T @ pairs @ members, pairs - np.diag(pairs.diagonal())
+    around = np.column_stack([others @ members, others.T @ members, pairs.diagonal()])
+    lines = np.column_stack([counts, counts.T, counts.diagonal()])
+    options = exchange._may_move(home, around, lines).T
+    best = exchange._best_classes(home, around, lines, np.full((units, size), True))
+    assert (options[np.arange(units), best] | (best == home)).all() and options.mean() < 0.9
+
+
+def test_a_word_is_joined_once_a_chunk_and_chunks_change_no_score(spark, training, monkeypatch):
+    joined, join_words = [], class_model.join_words
+
+    def watched(*arguments):
+        joined.append((found := join_words(*arguments)).count())
+        return found
+
+    def scores() -> np.ndarray:
+        docs = documents(spark, training).coalesce(1).sortWithinPartitions("doc_id")
+        scored = score_texts(docs, fit_class_model(docs, CLASSES, common_words=0))
+        return np.array(sorted(scored.select("doc_id", "n_known", "base_score", "score").collect()))
+
+    monkeypatch.setattr(class_model, "join_words", watched)
+    in_one_chunk = scores()
+    assert joined == [len({word for text in training for word in words_of(text)})] * 2
+    monkeypatch.setattr(class_model, "CHUNK_BYTES", 600)
+    monkeypatch.setattr(class_model, "_PAIRS_AT_ONCE", 7)
+    assert scores() == pytest.approx(in_one_chunk, rel=1e-12)
+    assert joined[2] == joined[3] > joined[0]
+
+
 def test_the_classes_are_the_parts_of_speech(classes_of):
     found = [set(classes_of(part)) for part in PARTS_OF_SPEECH]
     assert [len(classes) for classes in found] == [1, 1, 1] and len(set.union(*found)) == 3

@@ -7,15 +7,14 @@ Classes are found by exchange clustering of units. Every word with `MIN_UNIT_COU
 of its own, and rarer words move together with those that end alike. So every word has a class, seen
 or not, and every bigram of the corpus is counted.
 
-Every word keeps its own count and class, in a table that grows with the corpus. Those of the
-commonest words are sent to all tasks and the others are joined, which affects the cost and not the
-result.
+Every word keeps its own count and class, in a table that grows with the corpus. For scoring, those
+of the commonest words are sent to all tasks and the others are joined, which affects the cost and
+not the result.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +23,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import (
-    BATCH_BYTES,
     bounded_batches,
     offsets_of,
     over_texts,
     owners_of,
-    split_words,
     struct_of,
     whole_text,
 )
 from tillhouse.llm.documents import unpacked
 from tillhouse.llm.exchange import BOUNDARY, PAIR_COUNTS, Layout, exchange_classes
+from tillhouse.llm.packing import LONG_ROWS, pack, unpack
+from tillhouse.llm.word_chunks import CHUNK_BYTES, chunk_words, coded, join_words, over_chunks
 from tillhouse.operators.joins import skew_safe_join
 from tillhouse.operators.lineage import Store, scratch_space, scratch_table
 from tillhouse.operators.ordering import with_surrogate_key
@@ -43,8 +42,9 @@ ENDING_LETTERS = 3
 # A word or an ending needs this many uses to be a unit; fewer would only fit its class to noise.
 MIN_UNIT_COUNT = 10
 _MAX_SENT_WORD_BYTES = 64
-_PAIR_BATCHES_AT_ONCE = 100
-# Stands for the unit or the class of a word that was not sent, until that has been joined.
+_PAIRS_AT_ONCE = 1 << 22
+_CHUNKS = "words array<string>, uses array<long>, run binary"
+# Stands for the class of a word that was not sent, until that has been joined.
 _PENDING = -1
 
 
@@ -62,22 +62,33 @@ class ClassTables:
     common_classes: np.ndarray
 
     def partial_scores(self, texts: pa.Array) -> pa.Array:
-        """All that is known of each text without the counts and classes of its `rare` words."""
-        words, sizes = split_words(texts)
-        place, text = _places(words, self.common_words), owners_of(sizes)
-        run = _with_boundaries(np.append(self.common_classes, _PENDING)[place], sizes)
-        steps = np.where(_settled(run), self.log_steps[run[:-1], run[1:]], 0)
-        slots = np.log10(np.append(self.common_counts, 0) + 1)[place]
-        is_rare = place == len(self.common_words)
-        rare_sizes = np.bincount(text[is_rare], minlength=len(sizes))
+        """All that is known of each text without the counts and classes of its rare words.
+
+        The texts are one chunk. The first, at `position` 0, carries the distinct `rare_words` of
+        all, and as `rare_uses` how many each text has, which, and the classes on either side.
+        """
+        words, sizes = chunk_words(texts)
+        places = pc.index_in(words, self.common_words)
+        rare_words, rare_places = coded(words.filter(places.is_null()))
+        sent, edges = len(self.common_words), offsets_of(sizes + 1)
+        places = _with_boundaries(places.fill_null(sent).to_numpy(), sizes, sent + 1)
+        slots = np.log10(np.append(self.common_counts, [0, 0]) + 1)
+        log_slots = np.add.reduceat(slots.take(places), edges[:-1])
+
+        run = np.append(self.common_classes, [_PENDING, BOUNDARY]).astype(np.int32).take(places)
+        # Steps from and to a pending class fall into a last row and column of zeros.
+        steps = np.pad(self.log_steps, (0, 1))[run[:-1], run[1:]]
         at = np.flatnonzero(run == _PENDING)
-        rare = struct_of(word=words.filter(is_rare), before=run[at - 1], after=run[at + 1])
+        rare_sizes = np.diff(at.searchsorted(edges))
+        rare_uses = (rare_sizes, rare_places, run[at - 1] - _PENDING, run[at + 1] - _PENDING)
         return struct_of(
             words=sizes,
-            log_steps=np.bincount(owners_of(sizes + 1), steps),
-            log_slots=np.bincount(text, slots, len(sizes)).astype(float),
+            log_steps=np.add.reduceat(steps, edges[:-1]),
+            log_slots=log_slots,
             known=sizes - rare_sizes,
-            rare=pa.ListArray.from_arrays(offsets_of(rare_sizes), rare),
+            position=np.arange(len(texts)),
+            rare_words=_in_first_row(rare_words, len(texts)),
+            rare_uses=_in_first_row(pa.array(map(pack, rare_uses)), len(texts)),
         )
 
 
@@ -110,16 +121,19 @@ def fit_class_model(
     every `block_words` words of text. No rows give a uniform model.
     """
     texts = docs.select(whole_text("text").alias("text"))
-    with scratch_space(docs.sparkSession) as store:
-        counted = texts.mapInArrow(_count_words, "word string, uses long")
-        counted = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
-        totals = counted.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0)))
-        distinct_words, words = totals.first()
-
-        members, endings, other_unit = _units(counted, store)
-        sent = _commonest(members, common_words)
-        layout = Layout(other_unit + 1, min(words // block_words + 1, other_unit))
-        pairs = _unit_pairs(texts, members, sent, layout, store)
+    with scratch_space(docs.sparkSession, **LONG_ROWS) as store:
+        with scratch_space(docs.sparkSession, **LONG_ROWS) as store_chunks:
+            chunks = texts.mapInArrow(_chunks, _CHUNKS)
+            chunks = store_chunks(chunks.withColumn("chunk", F.monotonically_increasing_id()))
+            counted = chunks.select(F.inline(F.arrays_zip("words", "uses"))).toDF("word", "uses")
+            counted = store(counted.groupBy("word").agg(F.sum("uses").alias("uses")))
+            totals = counted.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0)))
+            distinct_words, words = totals.first()
+
+            members, endings, other_unit = _units(counted, store)
+            layout = Layout(other_unit + 1, min(words // block_words + 1, other_unit))
+            found = join_words(chunks, members, distinct_words)
+            pairs = store(_unit_pairs(chunks, found, layout))
         class_of_unit, steps = exchange_classes(pairs, layout, classes)
         vocabulary = scratch_table(skew_safe_join(members, class_of_unit, "unit").drop("unit"))
         endings = scratch_table(endings.join(class_of_unit, "unit").drop("unit"))
@@ -131,7 +145,7 @@ def fit_class_model(
     slots[BOUNDARY] = 1
     log_steps = np.log10((steps + 1) / (class_uses[:, None] + classes + 1) / slots)
 
-    common = vocabulary.where(sent).toArrow()
+    common = vocabulary.where(_commonest(vocabulary, common_words)).toArrow()
     numbers = (common[name].to_numpy() for name in ("uses", "class"))
     tables = ClassTables(log_steps, common["word"].combine_chunks(), *numbers)
     return ClassModel(
@@ -150,9 +164,9 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     tables = model.tables
     returns = (
         "words long, log_steps double, log_slots double, known long,"
-        " rare array<struct<word string, before long, after long>>"
+        " position long, rare_words array<string>, rare_uses array<binary>"
     )
-    partial = over_texts("text", returns, lambda: tables.partial_scores)
+    partial = over_texts("text", returns, lambda: tables.partial_scores, CHUNK_BYTES)
     row = F.struct("*").withField("text", F.lit(""))
     numbered = docs.select(
         row.alias("row"), F.monotonically_increasing_id().alias("number"), partial.alias("partial")
@@ -178,44 +192,55 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
 
 
 def _rare_scores(rows: DataFrame, model: ClassModel) -> DataFrame:
-    """What the `rare` words of each row add to its known words, its slots and its steps."""
-    rare = rows.select("number", F.posexplode("rare")).select("number", "pos", "col.*")
-    found = skew_safe_join(rare, model.vocabulary, "word", how="left")
+    """What the rare words of each row add to its known words, its slots and its steps."""
+    chunks = rows.where(F.col("position") == 0).select(
+        F.col("number").alias("chunk"), F.col("rare_words").alias("words"), "rare_uses"
+    )
+    found = join_words(chunks, model.vocabulary, model.distinct_words)
     found = skew_safe_join(
         found.withColumn("ending", _ending()).drop("word"),
         model.endings.withColumnRenamed("class", "by_ending"),
         "ending",
         how="left",
-    ).withColumn("class", F.coalesce("class", "by_ending", F.lit(model.other_class)))
-
-    size, log_steps = len(model.tables.log_steps), F.lit(model.tables.log_steps.ravel())
-
-    def step(first: Column, second: Column) -> Column:
-        settled = (first != _PENDING) & (second != _PENDING)
-        return F.when(settled, log_steps[first * size + second]).otherwise(0.0)
-
-    def with_rare_word(side: str) -> Column:
-        listed = F.when(F.col(side) == _PENDING, F.col("pos").cast("long") * size + F.col("class"))
-        return F.sort_array(F.collect_list(listed))
-
-    own = F.col("class")
-    summed = found.groupBy("number").agg(
-        F.count("uses").alias("rare_known"),
-        F.sum(F.log10(F.col("uses") + 1)).alias("rare_slots"),
-        F.sum(step(F.col("before"), own) + step(own, F.col("after"))).alias("steps"),
-        with_rare_word("after").alias("firsts"),
-        with_rare_word("before").alias("seconds"),
+    ).select(
+        "chunk",
+        "place",
+        F.zeroifnull("uses").alias("uses"),
+        F.coalesce("class", "by_ending", F.lit(model.other_class)).alias("class"),
     )
-    # The nth word with a rare word after it is followed by the nth with a rare word before it.
-    between = F.zip_with("firsts", "seconds", lambda a, b: step(a % size, b % size))
-    steps = F.aggregate(between, F.col("steps"), lambda total, one: total + one)
-    return summed.select("number", "rare_known", "rare_slots", steps.alias("rare_steps"))
+    log_steps = np.pad(model.tables.log_steps, (0, 1))
+
+    def add_up(chunk: dict, uses: np.ndarray, classes: np.ndarray) -> pa.Table:
+        sizes, places, *sides = (unpack(part).astype(np.int64) for part in chunk["rare_uses"])
+        before, after = (side + _PENDING for side in sides)
+        text, uses, own = owners_of(sizes), uses[places], classes[places]
+        # The step between two rare words counts for the first.
+        after = np.where(after == _PENDING, np.roll(own, -1), after)
+        steps = log_steps[before, own] + log_steps[own, after]
+        sums = dict(
+            number=chunk["chunk"] + np.arange(len(sizes)),
+            rare_known=np.bincount(text[uses > 0], minlength=len(sizes)),
+            rare_slots=np.bincount(text, np.log10(uses + 1), len(sizes)).astype(float),
+            rare_steps=np.bincount(text, steps, len(sizes)).astype(float),
+        )
+        return pa.table(sums)
+
+    returns = "number long, rare_known long, rare_slots double, rare_steps double"
+    return over_chunks(chunks.drop("words"), found, add_up, returns)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of `_CHUNKS`. A `run` has each word's place, and one past the last between texts."""
     for batch in batches:
-        for texts in bounded_batches(batch["text"], 4 * BATCH_BYTES):
-            yield pa.record_batch(split_words(texts)[0].value_counts().flatten(), ["word", "uses"])
+        for texts in bounded_batches(batch["text"], CHUNK_BYTES):
+            words, sizes = chunk_words(texts)
+            words, places = coded(words)
+            columns = dict(
+                words=_in_first_row(words, 1),
+                uses=_in_first_row(pa.array(np.bincount(places)), 1),
+                run=[pack(_with_boundaries(places, sizes, len(words)))],
+            )
+            yield pa.record_batch(columns)
 
 
 def _commonest(vocabulary: DataFrame, limit: int) -> Column:
@@ -245,68 +270,29 @@ def _units(counted: DataFrame, store: Store) -> tuple[DataFrame, DataFrame, int]
     return store(members), endings, other_unit
 
 
-def _unit_pairs(
-    texts: DataFrame, members: DataFrame, sent: Column, layout: Layout, store: Store
-) -> DataFrame:
-    """How often each unit is followed by each, as rows of `PAIR_COUNTS`.
+def _unit_pairs(chunks: DataFrame, found: DataFrame, layout: Layout) -> DataFrame:
+    """Rows of `PAIR_COUNTS`, given the `unit` that was `found` for each word of each chunk."""
 
-    Pairs of words that are `sent` are counted where the texts lie. The other words are joined.
-    """
-    unit_of_word = members.select("word", "unit")
-    common = members.where(sent).toArrow()
-    common_words = common["word"].combine_chunks()
-    common_units = np.append(common["unit"].to_numpy(), _PENDING)
-
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, pa.Array]]:
-        for batch in batches:
-            for words, sizes in map(split_words, bounded_batches(batch["text"], 2 * BATCH_BYTES)):
-                units = common_units[_places(words, common_words)]
-                yield _with_boundaries(units, sizes), words.filter(units == _PENDING)
-
-    def count_settled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, _ in runs(batches):
-            settled = _settled(run)
-            yield from layout.count_pairs(run[:-1][settled], run[1:][settled])
-
-    def list_pending(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run, words in runs(batches):
-            at = np.flatnonzero(run == _PENDING)
-            following = words.take(pa.array(np.arange(len(at)) + 1, mask=run[at + 1] != _PENDING))
-            columns = dict(word=words, before=run[at - 1], after=run[at + 1], following=following)
-            yield pa.record_batch(columns)
+    def count(chunk: dict, units: np.ndarray) -> pa.Table:
+        units = np.append(units, BOUNDARY).astype(np.min_scalar_type(layout.units))
+        run = units.take(unpack(chunk["run"]))
+        parts = (run[at : at + _PAIRS_AT_ONCE + 1] for at in range(0, len(run), _PAIRS_AT_ONCE))
+        counted = (rows for part in parts for rows in layout.count_pairs(part[:-1], part[1:]))
+        return pa.Table.from_batches(counted)
 
-    def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while some := list(islice(batches, _PAIR_BATCHES_AT_ONCE)):
-            firsts, seconds = pa.Table.from_batches(some).columns
-            yield from layout.count_pairs(firsts.to_numpy(), seconds.to_numpy())
-
-    rare = texts.mapInArrow(list_pending, "word string, before long, after long, following string")
-    rare = store(skew_safe_join(rare, unit_of_word, "word").drop("word"))
-    twice_rare = rare.select(F.col("unit").alias("before"), F.col("following").alias("word"))
-    joined = (
-        skew_safe_join(twice_rare.dropna(), unit_of_word, "word")
-        .select("before", "unit")
-        .union(rare.where(F.col("before") != _PENDING).select("before", "unit"))
-        .union(rare.where(F.col("after") != _PENDING).select("unit", "after"))
-    )
-    settled = texts.mapInArrow(count_settled, PAIR_COUNTS)
-    return settled.union(joined.mapInArrow(count_joined, PAIR_COUNTS))
+    runs, units = chunks.select("chunk", "run"), found.select("chunk", "place", "unit")
+    return over_chunks(runs, units, count, PAIR_COUNTS)
 
 
 def _ending() -> Column:
     return F.right("word", F.lit(ENDING_LETTERS))
 
 
-def _settled(run: np.ndarray) -> np.ndarray:
-    """For each two values in a row, whether neither is pending."""
-    return (run[:-1] != _PENDING) & (run[1:] != _PENDING)
-
-
-def _with_boundaries(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Consecutive texts of these sizes with a boundary before, between and after them."""
-    return np.insert(values, offsets_of(sizes), BOUNDARY)
+def _with_boundaries(values: np.ndarray, sizes: np.ndarray, boundary: int) -> np.ndarray:
+    """Consecutive texts of these sizes with a `boundary` before, between and after them."""
+    return np.insert(values, offsets_of(sizes), boundary)
 
 
-def _places(values: pa.Array, listed: pa.Array) -> np.ndarray:
-    """Where each value stands in a list; one past its end if it is not there."""
-    return pc.index_in(values, listed).fill_null(len(listed)).to_numpy().astype(np.int64)
+def _in_first_row(values: pa.Array, rows: int) -> pa.Array:
+    """So many lists, of which the first has all the values."""
+    return pa.ListArray.from_arrays(np.append(0, np.full(rows, len(values))), values)

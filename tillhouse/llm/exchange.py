@@ -6,23 +6,25 @@ and from the classes that stand before and after the unit.
 
 Units are dealt into blocks, whose number grows with the corpus. The counts of a block's pairs stay
 where they are, and between sweeps the blocks tell each other the classes of the units that they
-share a pair with. Only the counts of class pairs are ever gathered in one place.
+share a pair with. Only the counts of class pairs are ever gathered in one place. They are counted
+once, and then kept exact from the pairs of the units that move.
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import cached_property, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import offsets_of, owners_of
-from tillhouse.operators.lineage import Store, scratch_space, scratch_table
+from tillhouse.llm.packing import LONG_ROWS, pack, runs_of, sort_by_key, sum_by_key, unpack
+from tillhouse.operators.lineage import scratch_space, scratch_table
 
 # The unit that stands between texts. It has a class to itself, with the same number.
 BOUNDARY = 0
@@ -30,7 +32,12 @@ BOUNDARY = 0
 PAIR_COUNTS = "block long, pairs binary, uses binary"
 _BLOCKS = "block long, first long, sizes binary, neighbours binary, uses binary, wanted binary"
 _NOTICES = "block long, sender long, classes binary"
+_PROPOSALS = f"{_NOTICES}, moved array<binary>"
+_CELLS = "cell long, uses double"
 _MOST_JUDGED_AT_ONCE = 512
+_BLOCKS_PER_TASK = 4
+# For each class, more than the relative error of two single-precision sums with two terms a class.
+_ROUNDING = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -54,17 +61,26 @@ class Layout:
 
     def count_pairs(self, firsts: np.ndarray, seconds: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Rows of `PAIR_COUNTS`, in which each pair is counted for the blocks of both its units."""
-        a, b = (unit % self.blocks * self.depth + unit // self.blocks for unit in (firsts, seconds))
-        both_ways = np.concatenate([2 * a * self.places + b, (2 * b + 1) * self.places + a])
-        pairs, uses = np.unique(both_ways, return_counts=True)
-        blocks, pairs = np.divmod(pairs, 2 * self.depth * self.places)
-        rows = [
-            dict(block=block, pairs=_packed(np.diff(pairs[at], prepend=0)), uses=_packed(uses[at]))
-            for block, at in _runs(blocks)
-        ]
+        pairs = self._place(firsts) * self.places + self._place(seconds)
+        pairs, uses = np.unique(pairs, return_counts=True)
+        rows = list(self._rows(pairs, uses, side=0))
+        firsts = pairs // self.places
+        turned = (pairs - firsts * self.places) * self.places + firsts
+        rows += self._rows(*sort_by_key(turned, uses), side=1)
         if rows:
             yield pa.RecordBatch.from_pylist(rows)
 
+    def _place(self, units: np.ndarray) -> np.ndarray:
+        ranks = units // self.blocks
+        return (units - ranks * self.blocks).astype(np.int64) * self.depth + ranks
+
+    def _rows(self, pairs: np.ndarray, uses: np.ndarray, side: int) -> Iterator[dict]:
+        """Sorted pairs of places by block, as the units after (side 0) or before (1) its own."""
+        for block, at in runs_of(pairs // (self.depth * self.places)):
+            own = pairs[at] - block * self.depth * self.places
+            own += (own // self.places + side) * self.places
+            yield dict(block=block, pairs=pack(np.diff(own, prepend=0)), uses=pack(uses[at]))
+
 
 def exchange_classes(
     pairs: DataFrame, layout: Layout, classes: int, max_sweeps: int = 20
@@ -75,15 +91,16 @@ def exchange_classes(
     units, which should be the most frequent, start in one each, and all others in the last. Sweeps
     end when no unit moves.
     """
-    spark, nothing = pairs.sparkSession, F.lit(_packed(np.arange(0)))
+    spark, nothing = pairs.sparkSession, F.lit(pack(np.arange(0)))
     every_block = spark.range(layout.blocks, numPartitions=1).select("id", nothing, nothing)
     grouped = pairs.union(every_block).groupBy("block")
     blocks = grouped.applyInArrow(lambda rows: _summed(rows, layout), _BLOCKS)
-    # Kept with their partitioning, so that a sweep shuffles classes and no pairs.
-    blocks = blocks.repartition(layout.blocks, "block").persist(StorageLevel.DISK_ONLY)
+    tasks = max(spark.sparkContext.defaultParallelism, layout.blocks // _BLOCKS_PER_TASK)
+    # Kept with their partitioning, so that a sweep shuffles only the pairs of the units that move.
+    blocks = blocks.repartition(min(tasks, layout.blocks), "block").persist(StorageLevel.DISK_ONLY)
     try:
-        with scratch_space(spark) as store:
-            clustering = _Clustering(blocks, layout, classes, store)
+        with ExitStack() as cleanup:
+            clustering = _Clustering(blocks, layout, classes, cleanup)
             for _ in range(max_sweeps):
                 if not clustering.sweep():
                     break
@@ -92,56 +109,114 @@ def exchange_classes(
         blocks.unpersist()
 
 
+class _Moved(NamedTuple):
+    """What class pairs `gained` and `lost` by one block's moves, if no other block moves.
+
+    `sizes` counts the pairs that each moved unit begins with units of blocks that may move too.
+    The `gaps` lead from one second unit to the next, round and round the classes that those blocks
+    tell this one. Before any move they had `second_classes`.
+    """
+
+    gained: np.ndarray
+    lost: np.ndarray
+    old_classes: np.ndarray
+    new_classes: np.ndarray
+    sizes: np.ndarray
+    gaps: np.ndarray
+    second_classes: np.ndarray
+    uses: np.ndarray
+
+
+class _Notices(NamedTuple):
+    """Stored `rows`, the `senders` whose latest notices they are, and how to `remove` them."""
+
+    rows: DataFrame
+    senders: set[int]
+    remove: Callable[[], None]
+
+
+class _Proposal(NamedTuple):
+    """The `notices` that some blocks would send, and what their moves would do.
+
+    `changes` in the counts of class pairs and numbers of `moves` are given for each of `_turns`.
+    """
+
+    notices: _Notices
+    changes: dict[range, np.ndarray]
+    moves: dict[range, float]
+
+
 class _Clustering:
-    """The classes so far, as a table of what each block knows of them, and their pair counts."""
+    """The classes so far, as tables of what each block knows of them, and their pair counts."""
 
-    def __init__(self, blocks: DataFrame, layout: Layout, classes: int, store: Store):
+    def __init__(self, blocks: DataFrame, layout: Layout, classes: int, cleanup: ExitStack):
         def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in (row for batch in batches for row in batch.to_pylist()):
                 own = np.minimum(layout.units_of(row["block"]), classes)
                 yield from _notices(row, own, layout).to_batches()
 
-        self._blocks, self._layout, self._size, self._store = blocks, layout, classes + 1, store
-        self._notices = store(blocks.select("block", "wanted").mapInArrow(start, _NOTICES))
-        self.counts = self._class_pairs(self._notices)
+        self._blocks, self._layout, self._size, self._cleanup = blocks, layout, classes + 1, cleanup
+        self._all = range(layout.blocks)
+        self._latest = [self._store(blocks.select("block", "wanted").mapInArrow(start, _NOTICES))]
+        self._latest[0].senders.update(self._all)
+        cells = self._over_blocks(self._all, partial(_Block.class_pairs, size=self._size), _CELLS)
+        self.counts = _totals(cells, self._size**2).reshape(self._size, self._size)
 
-    def sweep(self, movers: range | None = None) -> bool:
+    def sweep(self, movers: range | None = None, proposal: _Proposal | None = None) -> bool:
         """Let every unit of some blocks, by default all, choose its class. Tells if any moved.
 
         Blocks do not see each other's moves. Should those clash, so that the text becomes no
-        likelier, they are dropped and each half of the blocks has a turn of its own.
+        likelier, each half of the blocks has a turn of its own. The first half would only choose
+        the same moves again, so it keeps its `proposal`.
         """
-        movers, counts = movers or range(self._layout.blocks), self.counts
-
-        def move(block: _Block) -> pa.Table:
-            moves = block.sweep(counts.copy()) if block.number in movers else 0
-            notices = block.notices()
-            return notices.append_column("moves", pa.repeat(moves, len(notices)))
-
-        notices = self._store(self._over_blocks(self._notices, move, f"{_NOTICES}, moves long"))
-        new_counts = self._class_pairs(notices)
-        if _gain(counts, new_counts - counts) > 0:
-            self._notices, self.counts = notices, new_counts
+        movers = movers or self._all
+        proposal = proposal or self._propose(movers)
+        if _gain(self.counts, proposal.changes[movers]) > 0:
+            self.counts = self.counts + proposal.changes[movers]
+            self._send(proposal.notices, movers)
             return True
-        if len(movers) == 1 or notices.where("moves > 0").isEmpty():
+        if len(movers) == 1 or not proposal.moves[movers]:
             return False
-        return self.sweep(movers[::2]) | self.sweep(movers[1::2])
+        return self.sweep(movers[::2], proposal) | self.sweep(movers[1::2])
 
     def unit_classes(self) -> DataFrame:
-        return self._over_blocks(self._notices, _Block.unit_classes, "unit long, class long")
-
-    def _class_pairs(self, notices: DataFrame) -> np.ndarray:
-        cells = self._over_blocks(
-            notices, partial(_Block.class_pairs, size=self._size), "cell long, uses double"
-        )
-        summed = cells.groupBy("cell").sum("uses").toArrow()
-        counts = np.zeros((self._size, self._size))
-        counts.flat[summed[0].to_numpy()] = summed[1].to_numpy()
-        return counts
-
-    def _over_blocks(self, notices: DataFrame, compute: Callable, returns: str) -> DataFrame:
+        return self._over_blocks(self._all, _Block.unit_classes, "unit long, class long")
+
+    def _propose(self, movers: range) -> _Proposal:
+        size, turns = self._size, _turns(movers)
+        propose = partial(_Block.proposal, counts=self.counts, movers=movers)
+        notices = self._store(self._over_blocks(movers, propose, _PROPOSALS))
+        grouped = notices.rows.where(_among(movers)).groupBy("block")
+        cells = grouped.applyInArrow(lambda rows: _outcomes(rows, turns, size), _CELLS)
+        outcomes = _totals(cells, len(turns) * (size**2 + 1)).reshape(len(turns), -1)
+        changes, moves = outcomes[:, :-1].reshape(-1, size, size), outcomes[:, -1]
+        return _Proposal(notices, dict(zip(turns, changes)), dict(zip(turns, moves)))
+
+    def _store(self, rows: DataFrame) -> _Notices:
+        space = self._cleanup.enter_context(ExitStack())
+        store = space.enter_context(scratch_space(rows.sparkSession, **LONG_ROWS))
+        return _Notices(store(rows), set(), space.close)
+
+    def _send(self, notices: _Notices, senders: range) -> None:
+        """Put the notices of these blocks in place of their earlier ones."""
+        for earlier in self._latest:
+            earlier.senders.difference_update(senders)
+            if not earlier.senders:
+                earlier.remove()
+        notices.senders.update(senders)
+        self._latest = [table for table in (*self._latest, notices) if table.senders]
+
+    def _over_blocks(self, numbers: range, compute: Callable, returns: str) -> DataFrame:
         layout = self._layout
-        both = self._blocks.groupBy("block").cogroup(notices.groupBy("block"))
+        latest = (
+            table.rows.drop("moved").where(f"sender IN ({', '.join(map(str, table.senders))})")
+            for table in self._latest
+        )
+        blocks, notices = (
+            rows.where(_among(numbers)).groupBy("block")
+            for rows in (self._blocks, reduce(DataFrame.union, latest))
+        )
+        both = blocks.cogroup(notices)
         return both.applyInArrow(lambda rows, told: compute(_Block(rows, told, layout)), returns)
 
 
@@ -154,13 +229,17 @@ class _Block:
     def __init__(self, rows: pa.Table, notices: pa.Table, layout: Layout):
         (self.row,), self.layout = rows.to_pylist(), layout
         self.number, self.first = self.row["block"], self.row["first"]
-        self.sizes, self.neighbours, self.uses = (
-            _unpacked(self.row[name]) for name in ("sizes", "neighbours", "uses")
-        )
+        self.neighbours, self.uses = unpack(self.row["neighbours"]), unpack(self.row["uses"])
+        self.sizes = unpack(self.row["sizes"]).astype(np.int64)
         self.offsets = offsets_of(self.sizes)
-        told = notices.sort_by("sender")["classes"].to_pylist()
-        self.class_of = np.concatenate([_unpacked(classes) for classes in told], dtype=np.int32)
-        self.own = self.class_of[self.first : self.first + len(self.sizes) // 2]
+        notices = notices.sort_by("sender")
+        told = [unpack(classes) for classes in notices["classes"].to_pylist()]
+        self.senders, self.told_sizes = notices["sender"].to_pylist(), list(map(len, told))
+        self.class_of = np.concatenate(told)
+
+    @property
+    def own(self) -> np.ndarray:
+        return self.class_of[self.first : self.first + len(self.sizes) // 2]
 
     def notices(self) -> pa.Table:
         return _notices(self.row, self.own, self.layout)
@@ -178,41 +257,105 @@ class _Block:
         uses = np.bincount(cells, self.uses)[: size * size].astype(float)
         return pa.table({"cell": np.flatnonzero(uses), "uses": uses[uses > 0]})
 
-    def sweep(self, counts: np.ndarray) -> int:
-        """Put each unit into its best class, and tell how many moved.
+    def proposal(self, counts: np.ndarray, movers: range) -> pa.Table:
+        """The notices after a sweep. The one to the block itself tells `_outcomes` what `moved`."""
+        old, new_counts = self.class_of.copy(), counts.copy()
+        self.sweep(new_counts)
+        moved, change = np.flatnonzero(self.class_of != old), (new_counts - counts).astype(np.int64)
+        sides = 2 * (moved - self.first)
+        sizes, starts = self.sizes[sides], offsets_of(self.sizes[sides])
+        at = np.repeat(self.offsets[sides] - starts[:-1], sizes) + np.arange(starts[-1])
+        of_movers = np.repeat([sender in movers for sender in self.senders], self.told_sizes)
+        kept = np.flatnonzero(of_movers.take(self.neighbours.take(at)))
+        at = at.take(kept)
+        seconds = self.neighbours.take(at)
+        gaps = np.diff(of_movers.cumsum().take(seconds), prepend=1)
+        gaps[gaps < 0] += np.count_nonzero(of_movers)
+        parts = _Moved(
+            gained=np.maximum(change, 0).ravel(),
+            lost=np.maximum(-change, 0).ravel(),
+            old_classes=old[moved],
+            new_classes=self.class_of[moved],
+            sizes=np.diff(kept.searchsorted(starts)),
+            gaps=gaps,
+            second_classes=old.take(seconds),
+            uses=self.uses.take(at),
+        )
+        notices, packed = self.notices(), [pack(part) for part in parts]
+        told = [packed if block == self.number else None for block in notices["block"].to_pylist()]
+        return notices.append_column("moved", pa.array(told, pa.list_(pa.binary())))
+
+    def sweep(self, counts: np.ndarray) -> None:
+        """Put each unit into its best class, and update `counts`.
 
         Frequent units go one by one. Rarer ones change the counts less, and go in longer runs.
         """
-        before, start = self.own.copy(), 0
-        while start < len(self.own):
-            end = min(start + 1 + start // 16, start + _MOST_JUDGED_AT_ONCE, len(self.own))
+        self.class_of = self.class_of.astype(np.min_scalar_type(len(counts)))
+        start, units = 0, len(self.own)
+        while start < units:
+            end = min(start + 1 + start // 16, start + _MOST_JUDGED_AT_ONCE, units)
             self._move(start, end, counts)
             start = end
-        return int((self.own != before).sum())
+
+    @cached_property
+    def _inner(self) -> tuple[np.ndarray, np.ndarray]:
+        """How often each unit follows itself, and the other pairs that may lie within one run.
+
+        Those are three rows: their first units in order, their second units and their uses.
+        """
+        last = self.first + len(self.own) - 1
+        at = np.flatnonzero((self.neighbours >= self.first) & (self.neighbours <= last))
+        sides = owners_of(np.diff(at.searchsorted(self.offsets)))
+        firsts, seconds = sides >> 1, self.neighbours.take(at).astype(np.int64) - self.first
+        near = np.flatnonzero((sides & 1 == 0) & (abs(firsts - seconds) < _MOST_JUDGED_AT_ONCE))
+        firsts, seconds, uses = firsts[near], seconds[near], self.uses[at[near]].astype(np.int64)
+        with_itself = np.bincount(firsts, uses * (firsts == seconds), len(self.own))
+        return with_itself, np.stack([firsts, seconds, uses]).compress(firsts != seconds, axis=1)
+
+    def _around(self, start: int, end: int, size: int) -> np.ndarray:
+        """For each unit of a run, its uses with others of each class after it, then before it.
+
+        The last column is how often it follows itself.
+        """
+        units, at = np.arange(end - start), slice(self.offsets[2 * start], self.offsets[2 * end])
+        rows = units[:, None] * (2 * size + 1) + (0, size)
+        cells = rows.repeat(self.sizes[2 * start : 2 * end])
+        cells += self.class_of.take(self.neighbours[at])
+        around = np.bincount(cells, self.uses[at], len(units) * (2 * size + 1))
+        around, with_itself = around.astype(float, copy=False), self._inner[0][start:end]
+        around[rows + self.own[start:end, None]] -= with_itself[:, None]
+        around[2 * size :: 2 * size + 1] = with_itself
+        return around.reshape(len(units), -1)
 
     def _move(self, start: int, end: int, counts: np.ndarray) -> None:
         """Move a run of units and update `counts`. If their moves clash, the run is halved."""
         size, home = len(counts), self.own[start:end]
-        at = slice(self.offsets[2 * start], self.offsets[2 * end])
-        rows, uses = owners_of(self.sizes[2 * start : 2 * end]), self.uses[at].astype(float)
-        neighbours = self.neighbours[at].astype(np.int64)
-        around = np.bincount(rows * size + self.class_of[neighbours], uses, 2 * len(home) * size)
-        after, before = around.astype(float).reshape(-1, 2, size).swapaxes(0, 1)
-
-        neighbours -= self.first + start
-        inner = np.flatnonzero((neighbours >= 0) & (neighbours < len(home)))
-        inner = inner[rows[inner] % 2 == 0]
-        firsts, seconds, uses = rows[inner] // 2, neighbours[inner], uses[inner]
-        with_itself = np.bincount(firsts, uses * (firsts == seconds), len(home))
-
-        best, judged = home.copy(), (with_itself > 0) | _may_move(home, after, before, counts)
-        if judged.any():
-            parts = (part[judged] for part in (home, after, before, with_itself))
-            best[judged] = _best_classes(*parts, counts)
-        if (best == home).all():
+        around = self._around(start, end, size)
+        # For each class, the counts that the columns of `around` add to.
+        lines = np.concatenate([counts, counts.T, counts.diagonal()[:, None]], axis=1)
+        options = _may_move(home, around, lines) & (np.arange(size)[:, None] != home)
+        options[BOUNDARY] = options[:, home == BOUNDARY] = False
+        (judged,) = options.any(axis=0).nonzero()
+        if not len(judged):
+            return
+        best = home.copy()
+        best[judged] = _best_classes(home[judged], around[judged], lines, options.T[judged])
+        (moved,) = (best != home).nonzero()
+        if not len(moved):
             return
-        shift = np.eye(size)[best] - np.eye(size)[home]
-        change = shift.T @ after + before.T @ shift + (shift[firsts].T * uses) @ shift[seconds]
+
+        members, around = np.eye(size), around[moved]
+        shift = members[best[moved]] - members[home[moved]]
+        sums = shift.T @ around
+        change = sums[:, :size] + sums[:, size:-1].T + members * sums[:, -1]
+        inner = self._inner[1]
+        firsts, seconds, uses = inner[:, slice(*inner[0].searchsorted((start, end)))]
+        rank = np.full(len(self.own), -1, np.int16)
+        rank[start + moved] = np.arange(len(moved))
+        firsts, seconds = rank[firsts], rank[seconds]
+        (both,) = (np.minimum(firsts, seconds) >= 0).nonzero()
+        if len(both):
+            change += (shift[firsts[both]].T * uses[both]) @ shift[seconds[both]]
         if _gain(counts, change) > 0:
             counts += change
             home[:] = best
@@ -221,66 +364,104 @@ class _Block:
             self._move((start + end) // 2, end, counts)
 
 
-def _may_move(
-    home: np.ndarray, after: np.ndarray, before: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
-    """False where no other class can suit a unit better, provided it never follows itself.
+def _turns(movers: range) -> list[range]:
+    """Some blocks, every second of them, every second of those, and so on down to the first."""
+    return [movers] if len(movers) == 1 else [movers, *_turns(movers[::2])]
+
+
+def _among(blocks: range) -> Column:
+    """Whether `block` is one of these, which go on in equal steps to the last block."""
+    return F.col("block") % blocks.step == blocks.start
+
+
+def _outcomes(rows: pa.Table, turns: list[range], size: int) -> pa.Table:
+    """One block's share of `_CELLS`: for each turn the changes in class pairs, then the moves.
+
+    `rows` are the `_PROPOSALS` to the block. What a block works out alone is wrong only for pairs
+    whose other unit moved in another block, and the block of the first unit makes up for that.
+    """
+    (packed,), block = rows["moved"].drop_null().to_pylist(), rows["block"][0].as_py()
+    moved, rows = _Moved(*map(unpack, packed)), rows.drop_columns("moved").sort_by("sender")
+    told = [unpack(classes) for classes in rows["classes"].to_pylist()]
+    ends = np.cumsum([len(classes) for classes in told])
+    seconds = moved.gaps.cumsum(dtype=np.int64)
+    seconds -= seconds // ends[-1] * ends[-1]
+    classes = np.concatenate(told).take(seconds)
+    both = np.flatnonzero(classes != moved.second_classes)
+    senders = rows["sender"].to_numpy()[ends.searchsorted(seconds[both], "right")]
+    firsts = owners_of(np.diff(both.searchsorted(offsets_of(moved.sizes))))
+    outcomes = np.zeros((len(turns), size * size + 1))
+    for turn, outcome in zip(turns, outcomes):
+        if block in turn:
+            outcome += np.append(moved.gained.astype(float) - moved.lost, len(moved.sizes))
+            kept = (senders != block) & (senders % turn.step == turn.start)
+            both, senders, firsts = both[kept], senders[kept], firsts[kept]
+            uses, new, old = moved.uses[both], classes[both], moved.second_classes[both]
+            for first_classes, sign in ((moved.new_classes, 1), (moved.old_classes, -1)):
+                row = (first_classes.astype(np.int64) * size)[firsts]
+                outcome += sign * np.bincount(row + new, uses, len(outcome))
+                outcome -= sign * np.bincount(row + old, uses, len(outcome))
+    return pa.table({"cell": np.flatnonzero(outcomes), "uses": outcomes[outcomes != 0]})
+
+
+def _totals(cells: DataFrame, length: int) -> np.ndarray:
+    """The sum of the `uses` of each `cell` below `length`."""
+    summed, totals = cells.groupBy("cell").sum("uses").toArrow(), np.zeros(length)
+    totals[summed[0].to_numpy()] = summed[1].to_numpy()
+    return totals
+
+
+def _may_move(home: np.ndarray, around: np.ndarray, lines: np.ndarray) -> np.ndarray:
+    """For each class and unit, false if the class cannot be the best one for the unit.
 
     Adding d to a count n adds between d (1 + log n) and d * d / n more than that to n log n. These
-    bounds take only a few matrix products, and after the first sweep they settle most units.
+    bounds take only two matrix products, and leave few classes open for most units.
     """
-    cells, units = np.maximum(counts, 1), np.arange(len(home))
-    # The cell of a class with itself changes on both sides, which at most doubles its slack.
-    logs, weights = np.log(cells), (1 + np.eye(len(counts))) / cells
-    log_sizes = np.log(np.maximum(counts.sum(axis=1), 1 / np.e))
-    linear = after @ (logs.T - 2 * log_sizes) + before @ logs
-    slack = after**2 @ weights.T + before**2 @ weights
-    moved = 2 * after.sum(axis=1, keepdims=True)
+    size, units = len(lines), np.arange(len(home))
+    cells, around = np.maximum(lines, 1, dtype=np.float32), around.astype(np.float32).T
+    logs, weights = np.log(cells), 1 / cells
+    log_sizes = 2 * np.log(np.maximum(lines[:, :size].sum(axis=1), 1 / np.e), dtype=np.float32)
+    logs[:, :size] -= log_sizes[:, None]
+    logs[:, -1] -= log_sizes
+    # The cell of a class with itself is in three columns, which at most triples its slack.
+    for same_cell in (slice(0, None, 2 * size + 2), slice(size, None, 2 * size + 2)):
+        weights.flat[same_cell] *= 3
+    weights[:, -1] *= 3
+    linear, slack = logs @ around, (weights * (1 + size * _ROUNDING)) @ np.square(around)
+    moved = around.sum(axis=0)
+    staying = linear[home, units] - slack[home, units]
     # Where d is positive the excess is at most half that, and at most d log(1 + d) for any n.
-    at_most = linear + np.minimum(slack / 2, moved * np.log1p(moved))
-    at_most[units, home] = at_most[:, BOUNDARY] = -np.inf
-    return at_most.max(axis=1) > linear[units, home] - slack[units, home]
+    linear += np.minimum(slack / 2, moved * np.log1p(moved))
+    return linear > staying - moved * (size * _ROUNDING * abs(logs).max())
 
 
 def _best_classes(
-    home: np.ndarray,
-    after: np.ndarray,
-    before: np.ndarray,
-    with_itself: np.ndarray,
-    counts: np.ndarray,
+    home: np.ndarray, around: np.ndarray, lines: np.ndarray, options: np.ndarray
 ) -> np.ndarray:
-    """The best class of each unit if it alone moves, given its uses with each class either side."""
-    size, with_itself = len(counts), with_itself[:, None]
-    at_home = np.eye(size, dtype=bool)[home]
-    uses = after.sum(axis=1, keepdims=True)
-    after, before = after - at_home * with_itself, before - at_home * with_itself
+    """The best class of each unit if it alone moves: its own, or one of its row of `options`."""
+    size, every = len(lines), np.arange(len(home))
+    options[every, home] = True
+    units, classes = options.nonzero()
+    added, cells, left = around[units], lines[classes], home[units]
+    uses = (around[:, :size].sum(axis=1) + around[:, -1])[units]
+    sizes = lines[:, :size].sum(axis=1)[classes]
+    stays, rows = classes == left, np.arange(len(units)) * (2 * size + 1)
+    flat_added, flat_cells, diagonal = added.reshape(-1), cells.reshape(-1), rows + classes
+    after, before = flat_added[diagonal], flat_added[diagonal + size]
+    # The cell of a class with itself takes row, column and repeats at once.
+    added[:, -1] += after + before
+    flat_added[diagonal] = flat_added[diagonal + size] = 0
     # Taking a unit out changes only the row and the column of its class.
-    row = counts[home] - after - at_home * (before + with_itself)
-    column = counts.T[home] - before - at_home * (after + with_itself)
-    diagonal = np.where(at_home, row, counts.diagonal())
-
-    def one_side(table: np.ndarray, added: np.ndarray, along: np.ndarray, across: np.ndarray):
-        # Most units have the same few small counts, whose growth is worked out once.
-        cases = np.where(at_home, 0, added).astype(np.int64) * size + np.arange(size)
-        distinct, case = np.unique(cases, return_inverse=True)
-        grown = _growth(table.T[distinct % size], (distinct // size)[:, None])
-        gains = _growth(across, added[at_home][:, None])
-        for of_class in case.reshape(cases.shape).T:
-            gains += grown.take(of_class, axis=0)
-        gains[at_home] = _growth(along, added).sum(axis=1)
-        return gains
-
-    gains = (
-        one_side(counts, after, row, column)
-        + one_side(counts.T, before, column, row)
-        # The cell of a class with itself takes row, column and repeats at once.
-        + _growth(diagonal + after, before + with_itself)
-        - _growth(diagonal, before)
-        - 2 * _growth(counts.sum(axis=1) - at_home * uses, uses)
-    )
-    gains[:, BOUNDARY] = -np.inf
-    stays = (home == BOUNDARY) | np.isclose(gains.max(axis=1), gains[at_home], rtol=1e-9)
-    return np.where(stays, home, gains.argmax(axis=1))
+    cells[stays] -= added[stays]
+    flat_cells[rows + left] -= before
+    flat_cells[rows + left + size] -= after
+
+    (at,), gains = (flat_added > 0).nonzero(), np.full(options.shape, -np.inf)
+    grown = np.bincount(at // (2 * size + 1), _growth(flat_cells[at], flat_added[at]), len(units))
+    gains[options] = grown - 2 * _growth(sizes - stays * uses, uses)
+    at_home = gains[every, home]
+    better = gains.max(axis=1) - at_home > 1e-8 + 1e-9 * abs(at_home)
+    return np.where(better, gains.argmax(axis=1), home)
 
 
 def _summed(rows: pa.Table, layout: Layout) -> pa.Table:
@@ -289,34 +470,42 @@ def _summed(rows: pa.Table, layout: Layout) -> pa.Table:
     `wanted` lists for each block which units of this one it has pairs with.
     """
     block = rows["block"][0].as_py()
-    pairs = np.concatenate([_unpacked(d.as_py()).cumsum(dtype=np.int64) for d in rows["pairs"]])
-    uses = np.concatenate([_unpacked(d.as_py()) for d in rows["uses"]])[pairs.argsort()]
-    pairs.sort()
-    starts = np.flatnonzero(np.diff(pairs, prepend=-1))
-    uses = _packed(np.add.reduceat(uses, starts, dtype=np.int64))
-    sides, pairs = np.divmod(pairs[starts], layout.places)
-
+    pairs, uses = sum_by_key(
+        np.concatenate([unpack(gaps.as_py()).cumsum(dtype=np.int64) for gaps in rows["pairs"]]),
+        np.concatenate([unpack(uses.as_py()) for uses in rows["uses"]]),
+    )
+    sides = pairs // layout.places
+    pairs -= sides * layout.places
     own = block * layout.depth + np.arange(len(layout.units_of(block)))
-    known = np.union1d(pairs, own)
-    wanted = np.union1d(pairs - pairs % layout.depth + sides // 2, own)
+
+    def with_own(places: np.ndarray) -> np.ndarray:
+        present = np.zeros(layout.places, bool)
+        present[places] = present[own] = True
+        return np.flatnonzero(present)
+
+    known, wanted = with_own(pairs), with_own(pairs // layout.depth * layout.depth + sides // 2)
+    ranks = np.empty(layout.places, np.min_scalar_type(len(known)))
+    ranks[known] = np.arange(len(known))
     summed = dict(
         block=block,
         first=int(known.searchsorted(block * layout.depth)),
-        sizes=_packed(np.bincount(sides, minlength=2 * len(own))),
-        neighbours=_packed(known.searchsorted(pairs)),
-        uses=uses,
-        wanted=_packed(np.diff(wanted, prepend=0)),
+        sizes=pack(np.bincount(sides, minlength=2 * len(own))),
+        neighbours=pack(ranks[pairs]),
+        uses=pack(uses),
+        wanted=pack(np.diff(wanted, prepend=0)),
     )
     return pa.Table.from_pylist([summed])
 
 
 def _notices(row: dict, own: np.ndarray, layout: Layout) -> pa.Table:
     """For each block, those of one block's `own` classes that it needs."""
-    blocks, units = np.divmod(_unpacked(row["wanted"]).cumsum(dtype=np.int64), layout.depth)
+    wanted = unpack(row["wanted"]).cumsum(dtype=np.int64)
+    blocks = wanted // layout.depth
+    classes = own.take(wanted - blocks * layout.depth)
     return pa.Table.from_pylist(
         [
-            dict(block=block, sender=row["block"], classes=_packed(own[units[at]]))
-            for block, at in _runs(blocks)
+            dict(block=block, sender=row["block"], classes=pack(classes[at]))
+            for block, at in runs_of(blocks)
         ]
     )
 
@@ -330,21 +519,3 @@ def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
     """How much n log n grows when `added` is added to the counts."""
     grown = counts + added
     return grown * np.log(np.maximum(grown, 1)) - counts * np.log(np.maximum(counts, 1))
-
-
-def _runs(numbers: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each distinct one of some sorted whole numbers, and where it stands."""
-    for start, end in pairwise(np.flatnonzero(np.diff(numbers, prepend=-1, append=-1))):
-        yield int(numbers[start]), slice(start, end)
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    """Whole numbers, compressed with their bytes of equal weight side by side."""
-    width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-    return bytes([width]) + zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
-    return np.stack(list(planes), axis=1).ravel().view(f"<u{data[0]}")
